@@ -1,0 +1,159 @@
+"""Random forests and gradient boosting, grown by MLlib and kept as a node table for scoring and explanation."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml import Estimator, Model
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import DataFrame, SparkSession
+
+from tabwright.functions import sql
+from tabwright.models.ensemble import LEAF, MAX_NODES, TreeModel, collect_nodes
+from tabwright.models.weights import Weighting, balanced, binary_class_sizes, positives_like_negatives
+from tabwright.operators.encode import FEATURES, feature_arities, feature_names
+from tabwright.operators.split import SEED
+from tabwright.operators.steps import Learner
+from tabwright.session import checkpoint, work_folder
+
+BINS = 64
+
+# Boosting runs one job per tree level, so on a small table the number of tasks matters more than their size.
+_BOOSTING_ROWS_PER_TASK = 8000
+_FOREST_ROWS_PER_TASK = 200
+
+
+def _training_rows(dataset: DataFrame, label: str, weighting: Weighting | None, rows_per_task: int) -> DataFrame:
+    """Weighted vectors with their category metadata. The checkpoint keeps the plan out of thousands of small jobs."""
+    arities = feature_arities(dataset)
+    nominal = [{"idx": index, "num_vals": arity} for index, arity in enumerate(arities) if arity]
+    numeric = [{"idx": index} for index, arity in enumerate(arities) if not arity]
+    attributes = {kind: listed for kind, listed in (("nominal", nominal), ("numeric", numeric)) if listed}
+    vector = array_to_vector(FEATURES).alias(FEATURES, metadata={"ml_attr": {"attrs": attributes, "num_attrs": len(arities)}})
+    if weighting:
+        sizes = binary_class_sizes(dataset, label)
+        count, weight = sum(sizes.values()), sql.lookup(sql.quote(label), weighting(sizes))
+    else:
+        count, weight = dataset.count(), "1D"
+    rows = dataset.select(vector, *sql.aliased({"label": f"double({sql.quote(label)})", "weight": weight}))
+    cores = dataset.sparkSession.sparkContext.defaultParallelism
+    tasks = math.ceil(count / rows_per_task)
+    if tasks < cores or rows.rdd.getNumPartitions() < cores:
+        rows = rows.repartition(max(min(tasks, cores), 1))
+    return checkpoint(rows)
+
+
+def _depths(nodes: pa.Table) -> np.ndarray:
+    """Each node's depth, for nodes sorted by id in which every tree's root has the lowest id."""
+    ids, trees = nodes["node_id"].to_numpy(), nodes["tree_id"].to_numpy()
+    children = np.searchsorted(ids, np.column_stack([nodes["left_id"].to_numpy(), nodes["right_id"].to_numpy()]))
+    depths, level, depth = np.zeros(len(ids), np.int32), np.unique(trees, return_index=True)[1], 0
+    while len(level):
+        depths[level] = depth
+        level, depth = children[level[children[level, 0] != level]].ravel(), depth + 1
+    return depths
+
+
+def _node_table(spark: SparkSession, fitted: Model, names: Sequence[str], leaf_value: str, cover: str) -> pa.Table:
+    """Read the trees from MLlib's saved form, the only public one that has each node's training weight."""
+    folder = work_folder(spark, "trees")
+    fitted.write().save(folder)
+    saved = spark.read.parquet(f"{folder}/data").selectExpr("treeID AS tree", "nodeData.*")
+    is_leaf, is_categorical = "leftChild < 0", "split.numCategories > 0"
+    columns = {
+        "node_id": "shiftleft(bigint(tree), 32) + id",
+        "tree_id": "bigint(tree)",
+        "feature": f"if({is_leaf}, {sql.literal(LEAF)}, get({sql.literal(list(names))}, split.featureIndex))",
+        "threshold": f"if({is_leaf} OR {is_categorical}, 0D, get(split.leftCategoriesOrThreshold, 0))",
+        "left_id": f"shiftleft(bigint(tree), 32) + if({is_leaf}, id, leftChild)",
+        "right_id": f"shiftleft(bigint(tree), 32) + if({is_leaf}, id, rightChild)",
+        "null_left": "false",
+        "leaf_value": f"if({is_leaf}, {leaf_value}, 0D)",
+        "cover": cover,
+        "left_levels": f"if({is_categorical}, cast(split.leftCategoriesOrThreshold AS array<int>), NULL)",
+    }
+    nodes = collect_nodes(saved.select(*sql.aliased(columns))).sort_by("node_id")
+    # MLlib sends a value equal to the threshold left, a node table sends it right.
+    thresholds = pa.array(np.nextafter(nodes["threshold"].to_numpy(), np.inf))
+    nodes = nodes.set_column(nodes.schema.get_field_index("threshold"), "threshold", thresholds)
+    return nodes.append_column("node_depth", pa.array(_depths(nodes)))
+
+
+def _grow(learner: Estimator, dataset: DataFrame, rows: DataFrame) -> Model:
+    bins = max(BINS, *feature_arities(dataset))
+    return learner.setParams(weightCol="weight", maxBins=bins, seed=SEED).fit(rows)
+
+
+def _boosted_model(dataset: DataFrame, fitted: Model, scale: float, link: str) -> TreeModel:
+    names, weights = feature_names(dataset), [scale * weight for weight in fitted.treeWeights]
+    leaf_value = f"prediction * {sql.literal(weights)}[tree]"
+    return TreeModel(names, _node_table(dataset.sparkSession, fitted, names, leaf_value, "impurityStats[0]"), link)
+
+
+@dataclass
+class RandomForest(Learner):
+    """Bootstrap trees split by Gini impurity on a square root of the features; predicts the mean share of class 1.
+
+    A leaf holds at least the share of the weight that keeps the forest within ``MAX_NODES``. That is less than one row
+    on tables of up to some ten thousand rows, and keeps the model's size from growing with larger ones.
+    """
+
+    label: str
+    trees: int = 200
+    depth: int = 30
+    weighting: Weighting = balanced
+
+    def _fit(self, dataset: DataFrame) -> TreeModel:
+        learner = RandomForestClassifier(
+            numTrees=self.trees,
+            maxDepth=self.depth,
+            featureSubsetStrategy="sqrt",
+            minWeightFractionPerNode=2 * self.trees / MAX_NODES,
+            cacheNodeIds=True,
+        )
+        fitted = _grow(learner, dataset, _training_rows(dataset, self.label, self.weighting, _FOREST_ROWS_PER_TASK))
+        names, cover = feature_names(dataset), "aggregate(impurityStats, 0D, (total, weight) -> total + weight)"
+        share = f"coalesce(try_divide(get(impurityStats, 1), {cover}), 0D) / {self.trees}"
+        return TreeModel(names, _node_table(dataset.sparkSession, fitted, names, share, cover), "share")
+
+
+@dataclass
+class BoostedClassifier(Learner):
+    """Boosting on the weighted log-loss. Coded categories are split as unordered sets, without one-hot encoding."""
+
+    label: str
+    trees: int
+    depth: int
+    rate: float
+    weighting: Weighting = positives_like_negatives
+    min_leaf_rows: int = 1
+
+    def _fit(self, dataset: DataFrame) -> TreeModel:
+        learner = GBTClassifier(
+            maxIter=self.trees, maxDepth=self.depth, stepSize=self.rate, minInstancesPerNode=self.min_leaf_rows
+        )
+        fitted = _grow(learner, dataset, _training_rows(dataset, self.label, self.weighting, _BOOSTING_ROWS_PER_TASK))
+        # MLlib's trees add up to half the log-odds.
+        return _boosted_model(dataset, fitted, 2.0, "log_odds")
+
+
+@dataclass
+class BoostedRegressor(Learner):
+    """Boosting on the squared error. ``link`` says what the label is: 'identity', or 'log1p' of the quantity."""
+
+    label: str
+    trees: int
+    depth: int
+    rate: float
+    link: str = "identity"
+
+    def _fit(self, dataset: DataFrame) -> TreeModel:
+        learner = GBTRegressor(maxIter=self.trees, maxDepth=self.depth, stepSize=self.rate)
+        fitted = _grow(learner, dataset, _training_rows(dataset, self.label, None, _BOOSTING_ROWS_PER_TASK))
+        return _boosted_model(dataset, fitted, 1.0, self.link)
