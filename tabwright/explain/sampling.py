@@ -1,8 +1,9 @@
 """Shapley values of any model, estimated from its predictions alone (Štrumbelj and Kononenko 2014).
 
 A walk starts at a background row and takes over the explained row's features one by one; each change in the prediction
-is credited to the feature that caused it. Every background row gets its own random orders, each also walked backwards,
-which is exact for interactions of two features. The credits add up exactly, however few walks are taken.
+is credited to the feature that caused it. Every background row gets its own random order. It is also walked with its
+halves swapped, so that each feature comes both early and late, and both are walked backwards, which is exact for
+interactions of two features. The credits add up exactly, however few walks are taken.
 """
 
 from __future__ import annotations
@@ -27,9 +28,11 @@ _CELLS_PER_CHUNK = 2**17
 
 def _plan_walks(background: np.ndarray, walks: int) -> tuple[np.ndarray, np.ndarray]:
     """At least ``walks`` walks, equally many per background row: each one's starting row and its order of features."""
-    starts = np.tile(np.arange(len(background)), math.ceil(walks / 2 / len(background)))
-    orders = np.random.default_rng(SEED).permuted(np.tile(np.arange(background.shape[1]), (len(starts), 1)), axis=1)
-    return background[np.concatenate([starts, starts])], np.vstack([orders, orders[:, ::-1]])
+    rows, width = background.shape
+    starts = np.tile(np.arange(rows), math.ceil(walks / 4 / rows))
+    drawn = np.random.default_rng(SEED).permuted(np.tile(np.arange(width), (len(starts), 1)), axis=1)
+    forwards = np.vstack([drawn, np.roll(drawn, width // 2, axis=1)])
+    return background[np.tile(starts, 4)], np.vstack([forwards, forwards[:, ::-1]])
 
 
 def explain_function(df: DataFrame, predict: MatrixFunction, background: np.ndarray, walks: int = WALKS) -> DataFrame:

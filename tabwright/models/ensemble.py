@@ -6,7 +6,7 @@ is one of them. A null goes left where ``null_left``. The margin is the sum of t
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -81,17 +81,23 @@ class Ensemble:
             left = np.where(level_set > 0, self.level_sets[level_set, codes], left)
         return np.where(absent, self.null_left[nodes], left) if absent.any() else left
 
+    def leaves(self, matrix: np.ndarray) -> np.ndarray:
+        """Rows × trees: the leaf that each row reaches in each tree."""
+        return np.vstack([leaves.astype(np.int32) for leaves in self._walk(matrix)])
+
     def margins(self, matrix: np.ndarray) -> np.ndarray:
-        """Walk all rows down all trees, one level at a time."""
-        margins, children = np.empty(len(matrix)), self.children.ravel()
+        return np.concatenate([self.value[leaves].sum(axis=1) for leaves in self._walk(matrix)])
+
+    def _walk(self, matrix: np.ndarray) -> Iterator[np.ndarray]:
+        """Take chunks of rows down all trees at once, one level at a time."""
+        children = self.children.ravel()
         for part in chunks(len(matrix), _WALKS_PER_CHUNK // max(len(self.roots), 1)):
             rows = np.ascontiguousarray(matrix[part])
             starts = np.arange(len(rows))[:, None] * rows.shape[1]
             nodes = np.tile(self.roots, (len(rows), 1))
             for _ in range(self.depth):
                 nodes = children[2 * nodes + 1 - self.goes_left(nodes, rows.ravel()[starts + self.feature[nodes]])]
-            margins[part] = self.value[nodes].sum(axis=1)
-        return margins
+            yield nodes
 
 
 def collect_nodes(nodes: DataFrame) -> pa.Table:

@@ -7,7 +7,7 @@ seventy or more for six.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tabwright.functions import sql
 from tabwright.functions.matrices import to_matrix
 from tabwright.models.base import MatrixFunction, Predictor, logistic
+from tabwright.models.sums import sum_over_rows
 from tabwright.models.weights import Weighting, balanced, binary_class_sizes
 from tabwright.operators.encode import FEATURES, feature_names
 from tabwright.operators.steps import Learner
@@ -61,25 +62,15 @@ def _newton_step(
     if size > MAX_FEATURES + 1:
         raise ValueError(f"a linear model can have at most {MAX_FEATURES:,} features")
 
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, gradient, curvature = 0.0, np.zeros(size), np.zeros((size, size))
-        for batch in batches:
-            x = np.column_stack([to_matrix(batch[FEATURES]), np.ones(batch.num_rows)])
-            value, slope, bend = loss(x @ coefficients, batch["label"].to_numpy())
-            total += value
-            gradient += slope @ x
-            x *= np.sqrt(bend)[:, None]
-            curvature += x.T @ x
-        sums = np.concatenate([[total], gradient, curvature[np.triu_indices(size)]])
-        slots = np.flatnonzero(sums)
-        yield pa.record_batch({"slot": slots, "part": sums[slots]})
-
-    parts = rows.mapInArrow(partial_sums, "slot bigint, part double")
-    found = sql.aggregate(parts, ["slot"], {"total": "sum(part)"}).toArrow()
-    if found.num_rows == 0:
+    def block_sums(block: pa.Table) -> np.ndarray:
+        x = np.column_stack([to_matrix(block[FEATURES]), np.ones(len(block))])
+        value, slope, bend = loss(x @ coefficients, block["label"].to_numpy())
+        weighted = x * np.sqrt(bend)[:, None]
+        return np.concatenate([[value], slope @ x, (weighted.T @ weighted)[np.triu_indices(size)]])
+
+    sums = sum_over_rows(rows, block_sums, 1 + size + size * (size + 1) // 2)
+    if not sums.any():
         raise ValueError("there are no rows to fit on")
-    sums = np.zeros(1 + size + size * (size + 1) // 2)
-    sums[found["slot"].to_numpy()] = found["total"].to_numpy()
     upper = np.zeros((size, size))
     upper[np.triu_indices(size)] = sums[1 + size :]
     shrinkage = np.append(np.full(size - 1, penalty), 0)

@@ -1,0 +1,100 @@
+"""Handing rows to MLlib's tree learners, and reading their trees back as a node table."""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml import Model
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from tabwright.functions import sql
+from tabwright.models.ensemble import LEAF, collect_nodes
+from tabwright.operators.encode import FEATURES, feature_arities
+from tabwright.session import work_folder
+
+BINS = 64
+
+_NODE = re.compile(r"^ +(?:If \(feature (\d+) (?:<= (\S+)|in \{(.*)\})\)|Predict: \S+)$", re.MULTILINE)
+_SHAPE = pa.schema(
+    {
+        "node_id": pa.int64(),
+        "tree_id": pa.int64(),
+        "feature": pa.string(),
+        "threshold": pa.float64(),
+        "left_levels": pa.list_(pa.int32()),
+        "left_id": pa.int64(),
+        "right_id": pa.int64(),
+    }
+)
+
+
+def vector_column(df: DataFrame) -> Column:
+    """``features`` as an MLlib vector whose metadata marks the coded categories."""
+    arities = feature_arities(df)
+    nominal = [{"idx": index, "num_vals": arity} for index, arity in enumerate(arities) if arity]
+    numeric = [{"idx": index} for index, arity in enumerate(arities) if not arity]
+    attributes = {kind: listed for kind, listed in (("nominal", nominal), ("numeric", numeric)) if listed}
+    metadata = {"ml_attr": {"attrs": attributes, "num_attrs": len(arities)}}
+    return array_to_vector(FEATURES).alias(FEATURES, metadata=metadata)
+
+
+def bins_for(df: DataFrame) -> int:
+    return max(BINS, *feature_arities(df))
+
+
+def _completed(shape: pa.Table) -> pa.Table:
+    """Add depths and the rule for nulls to nodes that are sorted by id, with each tree's root first."""
+    ids, trees = shape["node_id"].to_numpy(), shape["tree_id"].to_numpy()
+    children = np.searchsorted(ids, np.column_stack([shape["left_id"].to_numpy(), shape["right_id"].to_numpy()]))
+    depths, level, depth = np.zeros(len(ids), np.int32), np.unique(trees, return_index=True)[1], 0
+    while len(level):
+        depths[level] = depth
+        level, depth = children[level[children[level, 0] != level]].ravel(), depth + 1
+    # MLlib sends a value equal to the threshold left, a node table sends it right.
+    thresholds = np.nextafter(shape["threshold"].fill_null(0).to_numpy(), np.inf)
+    added = {"threshold": thresholds, "node_depth": depths, "null_left": np.zeros(len(ids), bool)}
+    return pa.table({**dict(zip(shape.column_names, shape.columns)), **added})
+
+
+def split_nodes(fitted: Model, names: Sequence[str], first_tree: int, first_node: int) -> pa.Table:
+    """An ensemble's splits, without values or weights. They come from its description, which takes no Spark job."""
+    nodes, awaiting_right, tree = [], [], first_tree - 1
+    for number, (feature, threshold, levels) in enumerate(_NODE.findall(fitted.toDebugString), first_node):
+        if not awaiting_right:
+            tree += 1
+        elif awaiting_right[-1]["left_id"] != number:
+            awaiting_right.pop()["right_id"] = number
+        node = {"node_id": number, "tree_id": tree, "feature": LEAF, "left_id": number, "right_id": number}
+        if feature:
+            test = {"threshold": float(threshold)} if threshold else {"left_levels": [int(float(code)) for code in levels.split(",")]}
+            node.update(feature=names[int(feature)], left_id=number + 1, **test)
+            awaiting_right.append(node)
+        nodes.append(node)
+    if len(nodes) != fitted.totalNumNodes:
+        raise RuntimeError("this version of MLlib describes its trees in an unknown way")
+    return _completed(pa.Table.from_pylist(nodes, _SHAPE))
+
+
+def class_share_nodes(spark: SparkSession, fitted: Model, names: Sequence[str]) -> pa.Table:
+    """A forest's nodes with leaves that add up to the mean share of class 1, read from MLlib's saved form."""
+    folder = work_folder(spark, "forest")
+    fitted.write().save(folder)
+    saved = spark.read.parquet(f"{folder}/data").selectExpr("bigint(treeID) AS tree", "nodeData.*")
+    is_leaf, is_categorical = "leftChild < 0", "split.numCategories > 0"
+    cover = "aggregate(impurityStats, 0D, (total, weight) -> total + weight)"
+    columns = {
+        "node_id": "shiftleft(tree, 32) + id",
+        "tree_id": "tree",
+        "feature": f"if({is_leaf}, {sql.literal(LEAF)}, get({sql.literal(list(names))}, split.featureIndex))",
+        "threshold": f"if({is_categorical}, NULL, get(split.leftCategoriesOrThreshold, 0))",
+        "left_levels": f"if({is_categorical}, cast(split.leftCategoriesOrThreshold AS array<int>), NULL)",
+        "left_id": f"shiftleft(tree, 32) + if({is_leaf}, id, leftChild)",
+        "right_id": f"shiftleft(tree, 32) + if({is_leaf}, id, rightChild)",
+        "leaf_value": f"if({is_leaf}, coalesce(get(impurityStats, 1), 0D) / {cover} / {fitted.getNumTrees}, 0D)",
+        "cover": cover,
+    }
+    return _completed(collect_nodes(saved.select(*sql.aliased(columns))).sort_by("node_id"))

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.functions import sql
 from tabwright.functions.numeric import percent
+from tabwright.models.boosting import BoostedClassifier
 from tabwright.models.linear import Logistic
-from tabwright.models.trees import BoostedClassifier
 from tabwright.models.validation import Classification, cross_validate
 from tabwright.operators.checks import null_cells
 from tabwright.operators.clean import (
@@ -165,11 +165,9 @@ def compare_imputers(patients: DataFrame) -> DataFrame:
 
 def run_imputer_comparison(spark: SparkSession, source: str, output: str, source_format: str = "parquet") -> DataFrame:
     """Write and return the ``comparison``; name the chosen method in ``report.json`` and quarantine unlabelled rows."""
-    patients, rejected_lines = read_source(spark, PATIENTS, source, source_format)
+    patients = read_source(spark, PATIENTS, source, source_format, output)
     with documents.producing(spark, output):
         write_table(unlabelled(patients), f"{output}/quarantine/rows")
-        if rejected_lines is not None:
-            write_table(rejected_lines, f"{output}/quarantine/lines")
         comparison = write_table(compare_imputers(patients), f"{output}/comparison")
         folds = sorted(report_rows(comparison), key=lambda row: (row["method"], row["fold"]))
         chosen = next(row["method"] for row in folds if row["is_best"])

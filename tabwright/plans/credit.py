@@ -6,8 +6,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
 from tabwright.functions import sql
+from tabwright.models.boosting import BoostedClassifier
 from tabwright.models.linear import LinearModel, Logistic
-from tabwright.models.trees import BoostedClassifier
 from tabwright.models.validation import Classification
 from tabwright.operators.checks import completeness_check, flag_rates, range_check, rows_removed
 from tabwright.operators.clean import CapAndFlag, FlagRules
@@ -113,7 +113,7 @@ EXPERIMENT = Experiment(
     id_column="loan_id",
     task=Classification(LABEL),
     shared=FEATURE_STAGES,
-    candidates={"logistic": [LOGISTIC], "boosted": [BoostedClassifier(LABEL, trees=300, depth=6, rate=0.3)]},
+    candidates={"logistic": [LOGISTIC], "boosted": [BoostedClassifier(LABEL, trees=300, depth=6, rate=0.3, trees_per_stage=20)]},
     explainer=explain_prediction,
     explained_rows=1000,
 )

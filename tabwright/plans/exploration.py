@@ -85,7 +85,7 @@ def run_exploration(spark: SparkSession, source: str, output: str, source_format
     Beside it go the tables ``box_stats``, ``time_histogram`` and ``amount_histogram``, and ``overview.json`` with the
     column types and the first five rows.
     """
-    payments, rejected_lines = read_source(spark, CARD_TXNS, source, source_format)
+    payments = read_source(spark, CARD_TXNS, source, source_format, output)
     tables = {
         "report": payment_report,
         "box_stats": partial(box_stats, label=LABEL, column="amount"),
@@ -101,7 +101,5 @@ def run_exploration(spark: SparkSession, source: str, output: str, source_format
         documents.write_json(spark, f"{output}/overview.json", overview)
 
     with documents.producing(spark, output):
-        if rejected_lines is not None:
-            write_table(rejected_lines, f"{output}/quarantine/lines")
         report, *_ = run_together(spark, [*(partial(write, name) for name in tables), write_overview])
     return report

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from tabwright.functions import sql
 from tabwright.functions.clock import hour_of_day
 from tabwright.functions.numeric import percent
-from tabwright.models.trees import BoostedClassifier, RandomForest
+from tabwright.models.boosting import BoostedClassifier
+from tabwright.models.forest import RandomForest
 from tabwright.models.validation import Classification
 from tabwright.operators.encode import FeatureArray
 from tabwright.operators.features import CyclicTime, LogFeatures
@@ -75,7 +76,7 @@ EXPERIMENT = Experiment(
     id_column="txn_id",
     task=Classification(LABEL),
     shared=[FEATURE_ARRAY],
-    candidates={"forest": [FOREST], "boosted": [BoostedClassifier(LABEL, trees=300, depth=5, rate=0.1)]},
+    candidates={"forest": [FOREST], "boosted": [BoostedClassifier(LABEL, trees=300, depth=5, rate=0.1, trees_per_stage=20)]},
     explainer=explain_margin,
     explained_rows=1000,
 )

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions import sql
+from tabwright.models.boosting import BoostedRegressor
 from tabwright.models.linear import Ridge
-from tabwright.models.trees import BoostedRegressor
 from tabwright.models.validation import Regression
 from tabwright.operators.cases import residual_cases
 from tabwright.operators.encode import AssembleFeatures
@@ -125,7 +125,7 @@ RIDGE = (ScaleStandard(NUMERIC_PREDICTORS), _ENCODE, Ridge(LOG_PRICE, alpha=10.0
 BOOSTED = (
     ImputeMean(NUMERIC_PREDICTORS),
     _ENCODE,
-    BoostedRegressor(LOG_PRICE, trees=300, depth=4, rate=0.05, link="log1p"),
+    BoostedRegressor(LOG_PRICE, trees=300, depth=4, rate=0.05, trees_per_stage=20, link="log1p"),
 )
 
 EXPERIMENT = Experiment(

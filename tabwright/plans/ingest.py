@@ -11,7 +11,7 @@ from tabwright.session import cached, materialize, run_together
 from tabwright.sources import csv_lines
 from tabwright.sources.batch_tables import BatchTable
 from tabwright.sources.schemas import CSV_LINES
-from tabwright.sources.tables import Table
+from tabwright.sources.tables import Table, write_table
 
 SOURCE_FORMATS = ("parquet", "csv")
 
@@ -23,21 +23,19 @@ def read_feed(spark: SparkSession, source: str, feed: str, source_format: str =
     return CSV_LINES.read(spark, source).where(f"feed = {literal(feed)}").drop("feed")
 
 
-def read_source(
-    spark: SparkSession, table: Table, source: str, source_format: str = "parquet"
-) -> tuple[DataFrame, DataFrame | None]:
-    """A raw table against its declared schema and, for CSV files, the lines that do not fit it.
+def read_source(spark: SparkSession, table: Table, source: str, source_format: str, output: str) -> DataFrame:
+    """A raw table against its declared schema. CSV lines that do not fit it go to ``quarantine/lines`` in ``output``.
 
     Files whose header is one field short lack the table's first column, its id, and get their line's position instead.
     """
     if source_format == "parquet":
-        return table.read(spark, source), None
+        return table.read(spark, source)
     lines, id_column = csv_lines.read_lines(spark, source), table.columns[0]
     has_id = len(csv_lines.read_header(lines)) != len(table.columns) - 1
     parsed = materialize(csv_lines.parse_records(lines, table if has_id else table.without(id_column)))
+    write_table(csv_lines.rejected(parsed), f"{output}/quarantine/lines")
     records = csv_lines.accepted(parsed)
-    identified = records if has_id else records.withColumnRenamed("line_id", id_column)
-    return table.conform(identified), csv_lines.rejected(parsed)
+    return table.conform(records if has_id else records.withColumnRenamed("line_id", id_column))
 
 
 @dataclass(frozen=True)

@@ -86,13 +86,13 @@ def report_rows(df: DataFrame) -> list[dict]:
     return [row.asDict(recursive=True) for row in collect_bounded(df, MAX_REPORT_ROWS, "rows in a report")]
 
 
-def write_prepared(recipe: Recipe, raw: DataFrame, output: str, rejected_lines: DataFrame | None = None) -> Prepared:
+def write_prepared(recipe: Recipe, raw: DataFrame, output: str) -> Prepared:
     """Prepare a raw table and write, replacing the output of an earlier run:
 
     - ``tables/split=train`` and ``tables/split=test``
     - ``preparation``, the fitted steps
     - ``report.json``
-    - ``quarantine/rows`` and ``quarantine/lines``, where the recipe or the source can have any
+    - ``quarantine/rows``, if the recipe can find rows unusable
     """
     spark = raw.sparkSession
     with documents.producing(spark, output):
@@ -108,8 +108,6 @@ def write_prepared(recipe: Recipe, raw: DataFrame, output: str, rejected_lines:
         writes = [write_report, partial(save_model, spark, prepared.model, f"{output}/preparation")]
         if recipe.unusable:
             writes.append(partial(write_table, recipe.unusable(raw), f"{output}/quarantine/rows"))
-        if rejected_lines is not None:
-            writes.append(partial(write_table, rejected_lines, f"{output}/quarantine/lines"))
         run_together(spark, writes)
     return prepared
 
@@ -118,8 +116,7 @@ def run_preparation(
     spark: SparkSession, recipe: Recipe, source: str, output: str, source_format: str = "parquet"
 ) -> DataFrame:
     """:func:`write_prepared` for a Parquet table or CSV files with a header; returns the rows of both tables."""
-    raw, rejected_lines = read_source(spark, recipe.table, source, source_format)
-    return write_prepared(recipe, raw, output, rejected_lines).rows
+    return write_prepared(recipe, read_source(spark, recipe.table, source, source_format, output), output).rows
 
 
 def read_prepared(spark: SparkSession, folder: str) -> tuple[DataFrame, PipelineModel]:
