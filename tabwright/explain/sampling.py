@@ -23,32 +23,43 @@ from tabwright.operators.split import SEED
 
 WALKS = 400
 
-_CELLS_PER_CHUNK = 2**17
+_CELLS_PER_CHUNK = 2**18
 
 
 def _plan_walks(background: np.ndarray, walks: int) -> tuple[np.ndarray, np.ndarray]:
     """At least ``walks`` walks, equally many per background row: each one's starting row and its order of features."""
     rows, width = background.shape
-    starts = np.tile(np.arange(rows), math.ceil(walks / 4 / rows))
-    drawn = np.random.default_rng(SEED).permuted(np.tile(np.arange(width), (len(starts), 1)), axis=1)
-    forwards = np.vstack([drawn, np.roll(drawn, width // 2, axis=1)])
-    return background[np.tile(starts, 4)], np.vstack([forwards, forwards[:, ::-1]])
+    pairs = math.ceil(walks / 2 / rows)
+    drawn = np.random.default_rng(SEED).permuted(np.tile(np.arange(width), (rows * math.ceil(pairs / 2), 1)), axis=1)
+    forwards = np.vstack([drawn, np.roll(drawn, width // 2, axis=1)])[: rows * pairs]
+    return np.tile(background, (2 * pairs, 1)), np.vstack([forwards, forwards[:, ::-1]])
+
+
+def _predict_again(predict: MatrixFunction, mixed: np.ndarray, changed: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """Predictions for features × walks × rows values. Flags mostly agree already, and then only the rest is predicted."""
+    if changed.mean() > 0.5:
+        return predict(mixed.reshape(len(mixed), -1).T).reshape(changed.shape)
+    after = before.copy()
+    if changed.any():
+        after[changed] = predict(mixed[:, changed].T)
+    return after
 
 
 def explain_function(df: DataFrame, predict: MatrixFunction, background: np.ndarray, walks: int = WALKS) -> DataFrame:
     """Explain any function from a rows × features matrix to one number per row. No rows are shuffled."""
     starts, orders = _plan_walks(background, walks)
-    at_start, every_walk, width = predict(starts), np.arange(len(starts)), background.shape[1]
+    at_start, every_walk = predict(starts), np.arange(len(starts))
 
     def attributions(matrix: np.ndarray) -> np.ndarray:
         phi = np.zeros(matrix.shape)
         for rows in chunks(len(matrix), _CELLS_PER_CHUNK // starts.size):
             own = matrix[rows].T
             mixed = np.repeat(starts.T[:, :, None], own.shape[1], axis=2)
-            credits, before = np.empty(mixed.shape), at_start[:, None]
+            credits, before = np.empty(mixed.shape), np.repeat(at_start[:, None], own.shape[1], axis=1)
             for taken in orders.T:
+                changed = mixed[taken, every_walk] != own[taken]
                 mixed[taken, every_walk] = own[taken]
-                after = predict(mixed.reshape(width, -1).T).reshape(len(starts), -1)
+                after = _predict_again(predict, mixed, changed, before)
                 credits[taken, every_walk], before = after - before, after
             phi[rows] = credits.mean(axis=1).T
         return phi

@@ -48,6 +48,11 @@ def inline(rows: Iterable[Mapping[str, str]]) -> str:
     return f"inline({array(struct(row) for row in rows)})"
 
 
+def once(value: str) -> str:
+    """A generator that gives the value. Catalyst copies a plain column's expression into later filters, but not this."""
+    return f"explode(array({value}))"
+
+
 def is_in(value: str, choices: Iterable[Any]) -> str:
     listed = ", ".join(literal(choice) for choice in choices)
     return f"({value} IN ({listed}))" if listed else "false"

@@ -30,7 +30,11 @@ _WALKS_PER_CHUNK = 2**15
 
 @dataclass(frozen=True)
 class Ensemble:
-    """The node table as parallel arrays. A leaf has ``feature`` -1 and is its own child."""
+    """The node table as parallel arrays.
+
+    A leaf has ``feature`` -1 and is its own child. A categorical node has its row of ``level_sets`` and a threshold that
+    nothing is below; any other has the empty row 0.
+    """
 
     roots: np.ndarray
     feature: np.ndarray
@@ -61,7 +65,7 @@ class Ensemble:
         return cls(
             roots=np.flatnonzero(column["node_depth"] == 0),
             feature=feature,
-            threshold=column["threshold"],
+            threshold=np.where(level_set > 0, -np.inf, column["threshold"]),
             null_left=column["null_left"],
             level_set=level_set,
             level_sets=level_sets,
@@ -73,13 +77,13 @@ class Ensemble:
 
     def goes_left(self, nodes: np.ndarray, values: np.ndarray) -> np.ndarray:
         """The outcome of each node's test on the corresponding value."""
-        left = values < self.threshold[nodes]
-        absent = np.isnan(values)
+        left = values < self.threshold.take(nodes)
         if len(self.level_sets) > 1:
-            codes = np.clip(np.nan_to_num(values), 0, self.level_sets.shape[1] - 1).astype(np.intp)
-            level_set = self.level_set[nodes]
-            left = np.where(level_set > 0, self.level_sets[level_set, codes], left)
-        return np.where(absent, self.null_left[nodes], left) if absent.any() else left
+            n_codes = self.level_sets.shape[1]
+            codes = np.fmin(np.fmax(values, 0), n_codes - 1).astype(np.intp)
+            left |= self.level_sets.take(self.level_set.take(nodes) * n_codes + codes)
+        absent = np.isnan(values)
+        return np.where(absent, self.null_left.take(nodes), left) if absent.any() else left
 
     def leaves(self, matrix: np.ndarray) -> np.ndarray:
         """Rows × trees: the leaf that each row reaches in each tree."""
@@ -90,13 +94,13 @@ class Ensemble:
 
     def _walk(self, matrix: np.ndarray) -> Iterator[np.ndarray]:
         """Take chunks of rows down all trees at once, one level at a time."""
-        children = self.children.ravel()
         for part in chunks(len(matrix), _WALKS_PER_CHUNK // max(len(self.roots), 1)):
             rows = np.ascontiguousarray(matrix[part])
             starts = np.arange(len(rows))[:, None] * rows.shape[1]
             nodes = np.tile(self.roots, (len(rows), 1))
             for _ in range(self.depth):
-                nodes = children[2 * nodes + 1 - self.goes_left(nodes, rows.ravel()[starts + self.feature[nodes]])]
+                left = self.goes_left(nodes, rows.take(starts + self.feature.take(nodes)))
+                nodes = self.children.take(2 * nodes + ~left)
             yield nodes
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions import sql
-from tabwright.functions.matrices import to_matrix
+from tabwright.functions.matrices import map_matrix, to_matrix
 from tabwright.models.base import MatrixFunction, Predictor, logistic
 from tabwright.models.sums import sum_over_rows
 from tabwright.models.weights import Weighting, balanced, binary_class_sizes
@@ -26,6 +26,7 @@ from tabwright.session import cached
 
 MAX_FEATURES = 4096
 
+_MAX_TERMS_IN_SQL = 64
 _SETTLED_STEP = 1e-5
 _LOSS_NOISE = 1e-12
 
@@ -43,8 +44,12 @@ class LinearModel(Predictor):
     link: str
 
     def margin_column(self) -> Column:
-        products = f"zip_with({FEATURES}, {sql.literal(list(self.weights))}, (x, weight) -> x * weight)"
-        return F.expr(f"aggregate({products}, {sql.literal(self.intercept)}, (total, term) -> total + term)")
+        if len(self.weights) <= _MAX_TERMS_IN_SQL:
+            products = (f"{FEATURES}[{index}] * {sql.literal(weight)}" for index, weight in enumerate(self.weights))
+            return F.expr(" + ".join([sql.literal(self.intercept), *products]))
+        # Unlike a matrix product, this adds up every row in the same order, so equal rows get equal margins.
+        weights, intercept = np.array(self.weights), self.intercept
+        return map_matrix(lambda matrix: (matrix * weights).sum(axis=1) + intercept, FEATURES, "double")
 
     def margin_function(self) -> MatrixFunction:
         weights, intercept = np.array(self.weights), self.intercept

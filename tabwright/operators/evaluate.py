@@ -20,7 +20,7 @@ RATES = {
     "f1": ratio_or_zero("2 * tp", "2 * tp + fp + fn"),
 }
 
-_SCORE_CELLS_PER_OCTAVE = 128
+_LEADING_SCORE_BITS = 8
 _CELLS_SUBDIVIDED_PER_PASS = 32
 _PARTS_PER_CELL = 256
 
@@ -117,7 +117,7 @@ def estimate_average_precision(df: DataFrame, label: str, scores: Mapping[str, s
     cause it are subdivided in another scan; usually the first scan is enough.
     """
     positive = f"{quote(label)} = 1"
-    cells = count_cells(df, scores, _SCORE_CELLS_PER_OCTAVE, positive)
+    cells = count_cells(df, scores, _LEADING_SCORE_BITS, positive)
     while True:
         bounds = {name: _precision_bounds(found) for name, found in cells.items()}
         loose = {name: _loosest(found, tolerance) for name, found in bounds.items()}

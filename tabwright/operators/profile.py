@@ -8,19 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions import sql
-from tabwright.functions.numeric import percent
+from tabwright.functions.numeric import nan_to_null, percent
 from tabwright.functions.sql import literal, quote
 from tabwright.operators.ordering import over
 from tabwright.operators.quantiles import QUARTILES, exact_quantiles, quantiles_by_group, sketched
 from tabwright.operators.rows import without_nans
 
-_MOMENTS = {
-    "n": "count({x})",
-    "mean": "avg({x})",
-    "std": "stddev_samp({x})",
-    "lowest": "double(min({x}))",
-    "highest": "double(max({x}))",
-}
+_MOMENTS = {"n": "count(x)", "mean": "avg(x)", "std": "stddev_samp(x)", "lowest": "min(x)", "highest": "max(x)"}
 _QUARTILE_COLUMNS = ("double(quantiles[0]) AS q1", "double(quantiles[1]) AS median", "double(quantiles[2]) AS q3")
 _DESCRIPTION = ("n", "mean", "std", "lowest", *_QUARTILE_COLUMNS, "highest")
 
@@ -45,6 +39,22 @@ def per_column(
     return sql.select(sql.aggregate(without_nans(df), by, {"_rows": rows}), by, "inline(_rows)")
 
 
+def _indices(df: DataFrame, count: int) -> DataFrame:
+    """A row per ``index``, added to an aggregate's input so that the columns of an empty table are reported too."""
+    return df.sparkSession.range(0, count, 1, 1).selectExpr("int(id) AS index")
+
+
+def per_number(df: DataFrame, columns: Sequence[str], statistics: Mapping[str, str]) -> DataFrame:
+    """:func:`per_column` for aggregates of a double ``x``.
+
+    Moments of dozens of columns side by side generate more code than the JVM compiles, so the table is unpivoted.
+    """
+    numbers = sql.array(nan_to_null(f"double({quote(column)})") for column in columns)
+    cells = df.selectExpr(f"posexplode({numbers}) AS (index, x)")
+    found = sql.aggregate(cells.unionByName(_indices(df, len(columns)), allowMissingColumns=True), ["index"], statistics)
+    return found.selectExpr(f"{literal(columns)}[index] AS column_name", *statistics)
+
+
 def null_profile(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """``n_rows`` and ``n_missing`` per group and column."""
     return per_column(df, columns, {"n_rows": "count(1)", "n_missing": "count(1) - count({x})"}, by)
@@ -78,7 +88,7 @@ def distinct_profile(df: DataFrame) -> DataFrame:
         {"n": "count({x})", "sketch": f"hll_sketch_agg(if({{x}} IS NULL, NULL, xxhash64({{x}})), {_SKETCH_BITS})"},
         ["_merger"],
     )
-    every_column = df.sparkSession.range(0, 1, 1, 1).selectExpr(f"explode({literal(df.columns)}) AS column_name", "0L n")
+    every_column = _indices(df, len(df.columns)).selectExpr(f"{literal(df.columns)}[index] AS column_name", "0L AS n")
     return sql.aggregate(
         sketches.unionByName(every_column, allowMissingColumns=True),
         ["column_name"],
@@ -114,7 +124,7 @@ def level_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each column."""
     quartiles = exact_quantiles(df, {column: quote(column) for column in columns}, QUARTILES)
-    moments = per_column(df, columns, _MOMENTS)
+    moments = per_number(df, columns, _MOMENTS)
     described = sql.with_columns(moments, {"quantiles": sql.lookup("column_name", quartiles)})
     return described.selectExpr("column_name", *_DESCRIPTION)
 
@@ -122,8 +132,8 @@ def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def describe_by_group(df: DataFrame, group: str, column: str, also: Mapping[str, str] | None = None) -> DataFrame:
     """:func:`describe_columns` of one column for any number of groups of any size, after the ``also`` aggregates."""
     also = also or {}
-    moments = {name: template.replace("{x}", quote(column)) for name, template in _MOMENTS.items()}
-    totals = sql.aggregate(without_nans(df), [group], {**also, **moments})
+    numbers = sql.with_columns(df, {"_x": nan_to_null(f"double({quote(column)})")})
+    totals = sql.aggregate(numbers, [group], also | {name: of_x.replace("(x)", "(_x)") for name, of_x in _MOMENTS.items()})
     quartiles = quantiles_by_group(df, [group], column, QUARTILES).withColumnRenamed(group, "_group")
     joined = totals.join(quartiles, F.expr(f"{quote(group)} <=> _group"), "left")
     return sql.select(joined, [group, *also], *_DESCRIPTION)
@@ -131,7 +141,7 @@ def describe_by_group(df: DataFrame, group: str, column: str, also: Mapping[str,
 
 def estimate_description(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Exact counts and extremes with sketched quartiles, per group and column, in one pass."""
-    statistics = {name: _MOMENTS[name] for name in ("n", "lowest", "highest")}
+    statistics = {"n": "count({x})", "lowest": "double(min({x}))", "highest": "double(max({x}))"}
     estimates = per_column(df, columns, {**statistics, "quantiles": sketched("{x}", QUARTILES)}, by)
     return sql.select(estimates, [*by, "column_name", "n", "lowest"], *_QUARTILE_COLUMNS, "highest")
 

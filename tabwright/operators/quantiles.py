@@ -23,7 +23,7 @@ QUARTILES = (0.25, 0.5, 0.75)
 SKETCH_ACCURACY = 4000
 MAX_BUFFERED_VALUES = 100_000
 
-_CELLS_PER_OCTAVE = 8
+_LEADING_BITS = 6
 _PARTS_PER_CELL = 4096
 
 
@@ -52,7 +52,7 @@ def exact_quantiles(df: DataFrame, values: Mapping[str, str], shares: Sequence[f
     Nothing is sorted. All expressions share each scan, which narrows down the cells that hold the wanted ranks by a
     factor of about 4,000.
     """
-    cells = count_cells(df, values, _CELLS_PER_OCTAVE) if values else {}
+    cells = count_cells(df, values, _LEADING_BITS) if values else {}
     while True:
         around = {name: [_neighbours(found, share) for share in shares] for name, found in cells.items() if found}
         unresolved = {

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tabwright.functions.sql import literal, quote
 from tabwright.operators.impute import FillConstant
-from tabwright.operators.profile import per_column
+from tabwright.operators.profile import per_number
 from tabwright.operators.quantiles import QUARTILES, estimated_quantiles, exact_quantiles
 from tabwright.operators.steps import Learner, Projection
 
@@ -56,10 +56,10 @@ class ScaleStandard(Learner):
     def _fit(self, dataset: DataFrame) -> Rescale:
         # Summing can leave a constant column with a deviation of 1e-17, so constants are recognised by their range.
         statistics = {
-            "mean": "if(min({x}) = max({x}), double(min({x})), avg({x}))",
-            "deviation": "if(min({x}) = max({x}), 0D, stddev_pop({x}))",
+            "mean": "if(min(x) = max(x), min(x), avg(x))",
+            "deviation": "if(min(x) = max(x), 0D, stddev_pop(x))",
         }
-        rows = per_column(dataset, self.columns, statistics).collect()
+        rows = per_number(dataset, self.columns, statistics).collect()
         return Rescale({row.column_name: row.mean for row in rows}, {row.column_name: row.deviation for row in rows})
 
 

@@ -7,13 +7,14 @@ pass is one scan for all columns with a map-side aggregate, and what is collecte
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
+from itertools import zip_longest
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from tabwright.functions import sql
-from tabwright.functions.numeric import nan_to_null
 
 
 class Cell(NamedTuple):
@@ -23,38 +24,36 @@ class Cell(NamedTuple):
     marked: int
 
 
-def _count_cells(df: DataFrame, values: Mapping[str, str], keys: Mapping[str, str], mark: str) -> dict[str, list[Cell]]:
-    """Group each value by its key, an expression in which ``{x}`` stands for the value; null keys are left out."""
-    names = list(keys)
-    numbers = {f"x{index}": nan_to_null(f"double({values[name]})") for index, name in enumerate(names)}
-    keyed = sql.inline(
-        {"index": str(index), "x": f"x{index}", "cell": keys[name].format(x=f"x{index}")}
-        for index, name in enumerate(names)
-    )
+def _count_cells(df: DataFrame, values: Mapping[str, str], key: str, mark: str) -> dict[str, list[Cell]]:
+    """Group by ``key``, an expression of a value ``x`` and its ``index`` in ``values``; null keys are left out.
+
+    The values are unpivoted first, which keeps the generated code small however many there are.
+    """
+    numbers = sql.array(f"double({value})" for value in values.values())
+    unpivoted = df.selectExpr(f"{mark} AS mark", f"posexplode({numbers}) AS (index, x)")
     counts = sql.aggregate(
-        df.select(*sql.aliased({**numbers, "mark": mark})).selectExpr("mark", keyed).where("cell IS NOT NULL"),
+        unpivoted.selectExpr("*", f"{key} AS cell").where("x IS NOT NULL AND NOT isnan(x) AND cell IS NOT NULL"),
         ["index", "cell"],
         {"low": "min(x)", "high": "max(x)", "rows": "count(1)", "marked": "count_if(mark)"},
     )
-    cells = {name: [] for name in names}
+    cells = [[] for _ in values]
     for index, *cell in zip(*counts.drop("cell").toArrow().to_pydict().values()):
-        cells[names[index]].append(Cell(*cell))
-    return {name: sorted(found) for name, found in cells.items()}
+        cells[index].append(Cell(*cell))
+    return dict(zip(values, map(sorted, cells)))
 
 
-def count_cells(df: DataFrame, values: Mapping[str, str], per_octave: int, mark: str = "false") -> dict[str, list[Cell]]:
-    """Summarise the non-missing values of each expression; ``marked`` counts the rows where ``mark`` holds."""
-    # A double's binary logarithm is above -1100, so the shifted logarithm is positive and the sign keeps cells apart.
-    key = f"if({{x}} = 0, 0D, signum({{x}}) * rint((log2(abs({{x}})) + 1100) * {per_octave}))"
-    return _count_cells(df, values, dict.fromkeys(values, key), mark)
+def count_cells(df: DataFrame, values: Mapping[str, str], bits: int, mark: str = "false") -> dict[str, list[Cell]]:
+    """Summarise each expression's non-missing values by their leading ``bits``; ``marked`` counts where ``mark`` holds."""
+    # Veltkamp's splitting keeps the leading bits of a double. The clamp keeps its product from overflowing.
+    x = "least(greatest(x, -1e290D), 1e290D)"
+    scaled = f"{x} * {sql.literal(2.0 ** (53 - bits) + 1)}"
+    return _count_cells(df, values, f"{scaled} - ({scaled} - {x})", mark)
 
 
-def _part_of(cell: Cell, parts: int) -> tuple[str, str]:
-    low, high, width = sql.literal(cell.low), sql.literal(cell.high), (cell.high - cell.low) / parts
-    inside = f"{{x}} >= {low} AND {{x}} <= {high}"
-    if cell.rows <= parts or width == 0:
-        return inside, "{x}"
-    return inside, f"least({low} + floor(({{x}} - {low}) / {sql.literal(width)}) * {sql.literal(width)}, {high})"
+def _part_width(cell: Cell, parts: int) -> float:
+    """0 stands for one part per distinct value."""
+    width = (cell.high - cell.low) / parts
+    return width if cell.rows > parts and math.isfinite(width) else 0.0
 
 
 def subdivide(
@@ -66,10 +65,15 @@ def subdivide(
     mark: str = "false",
 ) -> dict[str, list[Cell]]:
     """Replace each chosen cell by about ``parts`` narrower ones, or by its distinct values if it has that few rows."""
-    keys = {
-        name: sql.first_match(_part_of(cell, parts) for cell in sorted(picked))
+    ranges = {
+        name: [(cell.low, cell.high, _part_width(cell, parts)) for cell in picked]
         for name, picked in chosen.items()
         if picked
     }
-    finer = _count_cells(df, values, keys, mark)
+    branches = []
+    for one_per_value in zip_longest(*ranges.values(), fillvalue=(1.0, 0.0, 0.0)):
+        low, high, width = (f"{sql.literal(bounds)}[index]" for bounds in zip(*one_per_value))
+        part = f"if({width} = 0, x, least({low} + floor((x - {low}) / {width}) * {width}, {high}))"
+        branches.append((f"x >= {low} AND x <= {high}", part))
+    finer = _count_cells(df, {name: values[name] for name in ranges}, sql.first_match(branches), mark)
     return {name: sorted(set(cells[name]) - chosen.get(name, set()) | set(finer.get(name, ()))) for name in cells}

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from tabwright.explain.background import background_matrix
+from tabwright.explain.background import BACKGROUND_ROWS, background_matrix
 from tabwright.explain.linear import explain_linear
 from tabwright.explain.sampling import explain_function
 from tabwright.explain.summary import attribution_summary, case_breakdown, feature_importance
@@ -47,8 +47,8 @@ def explain_margin(rows: DataFrame, model: Predictor, train: DataFrame, id_colum
 
 
 def explain_prediction(rows: DataFrame, model: Predictor, train: DataFrame, id_column: str) -> DataFrame:
-    """Estimated attributions of the probability, comparable between kinds of model."""
-    return explain_function(rows, model.prediction_function(), background_matrix(train, id_column))
+    """Estimated attributions of the probability, from one pair of walks per background row."""
+    return explain_function(rows, model.prediction_function(), background_matrix(train, id_column), 2 * BACKGROUND_ROWS)
 
 
 def first_predicted_positives(explained: DataFrame) -> DataFrame:

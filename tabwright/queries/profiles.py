@@ -109,7 +109,7 @@ def target_rate_by_group(spark: SparkSession, sf_dir: str) -> DataFrame:
 def skewness_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The skewness of every numeric house column, which shows where a logarithm would help."""
     columns = [*schemas.NUMERIC_PREDICTORS, "sale_price"]
-    return profile.per_column(HOMES.load(spark, sf_dir), columns, {"skewness": profile.sample_skewness("{x}")})
+    return profile.per_number(HOMES.load(spark, sf_dir), columns, {"skewness": profile.sample_skewness("x")})
 
 
 def distinct_levels(spark: SparkSession, sf_dir: str) -> DataFrame:

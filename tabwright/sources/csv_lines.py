@@ -72,8 +72,7 @@ def field_value(position: int) -> str:
 
 def check_shape(lines: DataFrame, width: str) -> DataFrame:
     """Add each line's ``fields``, and a ``problem`` unless it has exactly ``width`` well-quoted ones."""
-    # Exploding a one-element array keeps Catalyst from copying the split into every later filter.
-    split = lines.selectExpr("*", f"explode(array({split_fields('line_text')})) AS fields")
+    split = lines.selectExpr("*", f"{sql.once(split_fields('line_text'))} AS fields")
     problems = [("fields IS NULL", "'bad quoting'"), (f"NOT size(fields) <=> {width}", "'wrong number of fields'")]
     return sql.with_columns(split, {"problem": sql.first_match(problems)})
 
