@@ -53,6 +53,14 @@ def once(value: str) -> str:
     return f"explode(array({value}))"
 
 
+def elements(values: str) -> str:
+    """A generator of the (position, element) pairs of an array that is never empty.
+
+    For the inner form Catalyst infers a filter on the array's size, and so computes the array a second time.
+    """
+    return f"posexplode_outer({values})"
+
+
 def is_in(value: str, choices: Iterable[Any]) -> str:
     listed = ", ".join(literal(choice) for choice in choices)
     return f"({value} IN ({listed}))" if listed else "false"

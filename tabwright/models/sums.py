@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tabwright.functions import sql
+from tabwright.session import fewer_tasks
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
@@ -33,7 +34,7 @@ def sum_over_rows(
         slots = np.flatnonzero(sums)
         yield pa.record_batch({"slot": slots, "part": sums[slots]})
 
-    parts = rows.mapInArrow(task_sums, "slot bigint, part double")
+    parts = fewer_tasks(rows).mapInArrow(task_sums, "slot bigint, part double")
     found = sql.aggregate(parts, ["slot"], {"total": "sum(part)"}).toArrow()
     totals = np.zeros(length)
     totals[found["slot"].to_numpy()] = found["total"].to_numpy()

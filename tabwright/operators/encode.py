@@ -133,6 +133,8 @@ class FeatureArray(Step):
         return [*self.numbers, *level_names(self.one_hot, [*self.numbers, *self.coded]), *self.coded]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
+        if not self.names:
+            raise ValueError("the training rows gave no feature")
         require_columns(dataset, [*self.numbers, *self.one_hot, *self.coded], "the model")
         numbers = sql.array(f"coalesce(double({quote(column)}), {literal(self.null_as)})" for column in self.numbers)
         indicators = [

@@ -19,6 +19,9 @@ BUCKET = "_bucket"
 BUCKETS_PER_PARTITION = 16
 ROWS_PER_BUCKET = 50_000
 
+# The sketch that places the cuts grows with their number.
+_MAX_VALUE_BUCKETS = 16_384
+
 
 def over(by: Sequence[str], order: str | None = None) -> str:
     """A window clause over the ``by`` columns: the whole group, or up to the current row in the given order."""
@@ -32,10 +35,11 @@ def with_value_buckets(df: DataFrame, column: str, rows_per_bucket: int = ROWS_P
 
     Equal values share a bucket, so aggregate them first. ``df`` is read here and should be checkpointed.
     """
-    wanted = min(math.ceil(df.count() / rows_per_bucket), BUCKETS_PER_PARTITION * shuffle_width(df.sparkSession))
+    most = min(BUCKETS_PER_PARTITION * shuffle_width(df.sparkSession), _MAX_VALUE_BUCKETS)
+    wanted = min(math.ceil(df.count() / rows_per_bucket), most)
     values = sql.with_columns(df, {"_value": f"double({sql.quote(column)})"})
     shares = [step / wanted for step in range(1, wanted)]
-    cuts = {cut for cut in shares and values.approxQuantile("_value", shares, 0.25 / wanted) if math.isfinite(cut)}
+    cuts = set(filter(math.isfinite, values.approxQuantile("_value", shares, 0.25 / wanted) if shares else []))
     if not cuts:
         return sql.with_columns(df, {BUCKET: "0D"})
     splits = [-math.inf, *sorted(cuts), math.inf]

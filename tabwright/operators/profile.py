@@ -13,6 +13,7 @@ from tabwright.functions.sql import literal, quote
 from tabwright.operators.ordering import over
 from tabwright.operators.quantiles import QUARTILES, exact_quantiles, quantiles_by_group, sketched
 from tabwright.operators.rows import without_nans
+from tabwright.session import fewer_tasks
 
 _MOMENTS = {"n": "count(x)", "mean": "avg(x)", "std": "stddev_samp(x)", "lowest": "min(x)", "highest": "max(x)"}
 _QUARTILE_COLUMNS = ("double(quantiles[0]) AS q1", "double(quantiles[1]) AS median", "double(quantiles[2]) AS q3")
@@ -36,7 +37,7 @@ def per_column(
         )
         for column in columns
     )
-    return sql.select(sql.aggregate(without_nans(df), by, {"_rows": rows}), by, "inline(_rows)")
+    return sql.select(sql.aggregate(without_nans(df), by, {"_rows": rows}), by, "inline_outer(_rows)")
 
 
 def _indices(df: DataFrame, count: int) -> DataFrame:
@@ -142,7 +143,7 @@ def describe_by_group(df: DataFrame, group: str, column: str, also: Mapping[str,
 def estimate_description(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Exact counts and extremes with sketched quartiles, per group and column, in one pass."""
     statistics = {"n": "count({x})", "lowest": "double(min({x}))", "highest": "double(max({x}))"}
-    estimates = per_column(df, columns, {**statistics, "quantiles": sketched("{x}", QUARTILES)}, by)
+    estimates = per_column(fewer_tasks(df), columns, {**statistics, "quantiles": sketched("{x}", QUARTILES)}, by)
     return sql.select(estimates, [*by, "column_name", "n", "lowest"], *_QUARTILE_COLUMNS, "highest")
 
 

@@ -1,4 +1,4 @@
-"""Exact, linearly interpolated quantiles at any scale, and estimates with a guaranteed rank error.
+"""Exact, linearly interpolated quantiles at any scale, and one-pass estimates.
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one buffer, so it is used only for groups that are
 known to be small.
@@ -17,12 +17,12 @@ from tabwright.functions import sql
 from tabwright.functions.numeric import nan_to_null
 from tabwright.operators.ordering import running_totals, with_value_buckets
 from tabwright.operators.value_cells import Cell, count_cells, subdivide
-from tabwright.session import checkpoint, materialize
+from tabwright.session import broadcast_if_small, checkpoint, fewer_tasks
 
 QUARTILES = (0.25, 0.5, 0.75)
-SKETCH_ACCURACY = 4000
 MAX_BUFFERED_VALUES = 100_000
 
+_SKETCH_SIZE = 8192
 _LEADING_BITS = 6
 _PARTS_PER_CELL = 4096
 
@@ -66,16 +66,17 @@ def exact_quantiles(df: DataFrame, values: Mapping[str, str], shares: Sequence[f
 
 
 def sketched(value: str, shares: Sequence[float]) -> str:
-    """An aggregate that estimates quantiles to within 1 / ``SKETCH_ACCURACY`` of the rows."""
-    return f"percentile_approx({nan_to_null(f'double({value})')}, {sql.literal(list(shares))}, {SKETCH_ACCURACY})"
+    """An aggregate that estimates quantiles with a KLL sketch, to a standard error of 0.014% of the rows."""
+    number = nan_to_null(f"double({value})")
+    sketch = f"kll_sketch_agg_double({number}, {_SKETCH_SIZE})"
+    return f"if(count({number}) = 0, NULL, kll_sketch_get_quantile_double({sketch}, {sql.literal(shares)}))"
 
 
 def estimated_quantiles(
     df: DataFrame, values: Mapping[str, str], shares: Sequence[float]
 ) -> dict[str, list[float | None]]:
     """The one-pass counterpart of :func:`exact_quantiles`."""
-    numbers = df.selectExpr(*(f"double({value}) AS x{index}" for index, value in enumerate(values.values())))
-    found = numbers.approxQuantile(numbers.columns, list(shares), 1 / SKETCH_ACCURACY)
+    found = fewer_tasks(df).selectExpr(*(sketched(value, shares) for value in values.values())).first()
     return {name: estimates or [None] * len(shares) for name, estimates in zip(values, found)}
 
 
@@ -115,7 +116,7 @@ def quantiles_by_group(
     buffered = {"quantiles": f"percentile(x, {sql.literal(list(shares))}, n)"}
     if large.isEmpty():
         return sql.aggregate(counts, ["key"], buffered).select("key.*", "quantiles")
-    large = materialize(large)
+    large = broadcast_if_small(checkpoint(large))
     of_small = sql.aggregate(counts.join(large, "key", "left_anti"), ["key"], buffered)
     of_large = _ranked_quantiles(counts.join(large, "key"), shares, max_buffered)
     return of_small.unionByName(of_large).select("key.*", "quantiles")

@@ -24,6 +24,7 @@ FOLDS = 5
 MAX_CLASSES = 100
 
 _HASH_DIGITS = 32
+_FIRST_DIGITS = 2
 _DIGITS_PER_PASS = 3
 _PREFIXES_PER_PASS = 16**_DIGITS_PER_PASS
 
@@ -58,7 +59,7 @@ def _prefix_counts(hashed: DataFrame, digits: str) -> dict[Any, list[tuple[str,
 
 def _last_test_hashes(hashed: DataFrame, share: Fraction) -> dict[Any, str]:
     """Per class, the hash of the row that completes its quota, found by counting ever longer hash prefixes."""
-    counts = _prefix_counts(hashed, str(_DIGITS_PER_PASS))
+    counts = _prefix_counts(hashed, str(_FIRST_DIGITS))
     quotas = apportion({label: sum(n for _, n in prefixes) for label, prefixes in counts.items()}, share)
     wanted = {label: quota for label, quota in quotas.items() if quota}
     found = {}
@@ -86,7 +87,7 @@ def split_rows(
     """Add ``split``: 'test' for exactly ceil(test_share × rows) rows, in proportion per ``stratum``, else 'train'.
 
     ``stratum`` is a SQL expression. The rows are not shuffled: a few counting passes over ids find one hash threshold
-    per class (two passes up to 16 million rows, four at a trillion), and the split is a comparison with it.
+    per class (two passes up to a million rows, four at a trillion), and the split is a comparison with it.
     """
     place, label = row_hash(id_column, "split", seed), stratum or "0"
     last = _last_test_hashes(df.selectExpr(f"{label} AS label", f"{place} AS hash"), Fraction(str(test_share)))

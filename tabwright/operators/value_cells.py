@@ -15,6 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tabwright.functions import sql
+from tabwright.session import fewer_tasks
 
 
 class Cell(NamedTuple):
@@ -30,7 +31,8 @@ def _count_cells(df: DataFrame, values: Mapping[str, str], key: str, mark: str)
     The values are unpivoted first, which keeps the generated code small however many there are.
     """
     numbers = sql.array(f"double({value})" for value in values.values())
-    unpivoted = df.selectExpr(f"{mark} AS mark", f"posexplode({numbers}) AS (index, x)")
+    rows = fewer_tasks(df.selectExpr(f"{mark} AS mark", f"{numbers} AS numbers"))
+    unpivoted = rows.selectExpr("mark", f"{sql.elements('numbers')} AS (index, x)")
     counts = sql.aggregate(
         unpivoted.selectExpr("*", f"{key} AS cell").where("x IS NOT NULL AND NOT isnan(x) AND cell IS NOT NULL"),
         ["index", "cell"],

@@ -72,7 +72,7 @@ def _report_lines(df: DataFrame, lines: list[tuple[str, str, str]]) -> DataFrame
     rows = sql.array(
         sql.struct({"section": sql.literal(section), "item": sql.literal(item), "n": n}) for section, item, n in lines
     )
-    counted = sql.aggregate(df, [], {"lines": rows, "total": "count(1)"}).selectExpr("inline(lines)", "total")
+    counted = sql.aggregate(df, [], {"lines": rows, "total": "count(1)"}).selectExpr("inline_outer(lines)", "total")
     return counted.selectExpr("section", "item", "n", f"if(section = 'totals', NULL, {percent('n', 'total')}) percent")
 
 

@@ -108,7 +108,7 @@ def _explain(
     """Write the winner's attributions and case breakdowns; return its top features and the cases."""
     spark, id_column, predictor = test.sparkSession, experiment.id_column, find_step(model, Predictor)
     if experiment.explained_rows is None:
-        chosen = sql.with_columns(spread(test), {"position": sql.quote(id_column)})
+        chosen = sql.with_columns(spread(test, id_column), {"position": sql.quote(id_column)})
     else:
         sample = sample_rows(test, id_column, experiment.explained_rows)
         chosen = sample.repartition(spark.sparkContext.defaultParallelism)

@@ -11,11 +11,11 @@ from tabwright.operators.evaluate import average_precision
 from tabwright.operators.rows import first_per_key
 from tabwright.operators.split import held_out_rows, train_rows
 from tabwright.plans import credit
-from tabwright.plans.ingest import ingest_feed
+from tabwright.plans.ingest import Feed, ingest_feed
 from tabwright.plans.preparation import read_prepared, write_prepared
 from tabwright.session import run_together, small_table
 from tabwright.sources import documents
-from tabwright.sources.schemas import FEEDS, LOANS
+from tabwright.sources.schemas import LOANS
 from tabwright.sources.tables import write_table
 
 _USABLE = f"coalesce(loan_id IS NOT NULL AND {credit.LABEL} IN (0, 1), false)"
@@ -25,14 +25,14 @@ _REPORT = (
 )
 
 
-def run_files_to_model(lines: DataFrame, output: str) -> DataFrame:
+def run_files_to_model(files: Feed, output: str) -> DataFrame:
     """Run the stages ``feed``, ``borrowers``, ``prepared``, ``fitted`` and ``report``, and return the report's one row.
 
     Each stage has its own folder and reads only what earlier stages wrote. A stage is skipped if it was finished from
     the same loads of files, so a new delivery brings everything after the feed up to date.
     """
-    spark = lines.sparkSession
-    feed = ingest_feed(lines, FEEDS["credit"], f"{output}/feed")
+    spark = files.spark
+    feed = ingest_feed(files, f"{output}/feed")
 
     def read_borrowers() -> DataFrame:
         return LOANS.read(spark, f"{output}/borrowers/table")

@@ -55,7 +55,7 @@ def split_report(raw: DataFrame, split: DataFrame) -> DataFrame:
         )
         for stage in rows
     )
-    return sql.aggregate(tagged, [], {"stages": stages}).selectExpr("inline(stages)")
+    return sql.aggregate(tagged, [], {"stages": stages}).selectExpr("inline_outer(stages)")
 
 
 RECIPE = Recipe(

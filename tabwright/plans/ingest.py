@@ -6,36 +6,60 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabwright.functions.sql import literal
-from tabwright.session import cached, materialize, run_together
+from tabwright.functions import sql
+from tabwright.session import broadcast_if_small, cached, collect_bounded, materialize, run_together, spread
 from tabwright.sources import csv_lines
 from tabwright.sources.batch_tables import BatchTable
-from tabwright.sources.schemas import CSV_LINES
+from tabwright.sources.schemas import CSV_LINES, FEEDS
 from tabwright.sources.tables import Table, write_table
 
 SOURCE_FORMATS = ("parquet", "csv")
+MAX_FILES_PER_LOAD = 1_000_000
 
-
-def read_feed(spark: SparkSession, source: str, feed: str, source_format: str = "csv") -> DataFrame:
-    """A feed's lines, from its CSV files or from a Parquet landing table that holds the files of all feeds."""
-    if source_format == "csv":
-        return csv_lines.read_lines(spark, source)
-    return CSV_LINES.read(spark, source).where(f"feed = {literal(feed)}").drop("feed")
+_LINE_IDS_PER_LOAD = 2**44
 
 
 def read_source(spark: SparkSession, table: Table, source: str, source_format: str, output: str) -> DataFrame:
     """A raw table against its declared schema. CSV lines that do not fit it go to ``quarantine/lines`` in ``output``.
 
-    Files whose header is one field short lack the table's first column, its id, and get their line's position instead.
+    Fields are matched by position. Files may lack the ``*_id`` columns that the table starts with: its own id is then
+    the line's position, and any other is null.
     """
     if source_format == "parquet":
         return table.read(spark, source)
-    lines, id_column = csv_lines.read_lines(spark, source), table.columns[0]
-    has_id = len(csv_lines.read_header(lines)) != len(table.columns) - 1
-    parsed = materialize(csv_lines.parse_records(lines, table if has_id else table.without(id_column)))
+    lines = csv_lines.read_lines(spark, source)
+    n_absent = len(table.columns) - len(csv_lines.read_header(lines))
+    absent = table.columns[:n_absent]
+    if n_absent < 0 or not all(column.endswith("_id") for column in absent):
+        raise ValueError(f"the files' header does not have the {len(table.columns)} columns of table {table.name}")
+    parsed = materialize(csv_lines.parse_records(lines, table.without(*absent)))
     write_table(csv_lines.rejected(parsed), f"{output}/quarantine/lines")
-    records = csv_lines.accepted(parsed)
-    return table.conform(records if has_id else records.withColumnRenamed("line_id", id_column))
+    ids = {column: "bigint(NULL)" if position else "line_id" for position, column in enumerate(absent)}
+    return table.conform(csv_lines.accepted(parsed).select("*", *sql.aliased(ids)))
+
+
+@dataclass(frozen=True)
+class Feed:
+    """Where one of the ``FEEDS`` arrives: as CSV files, or in a Parquet landing table with the lines of all feeds."""
+
+    spark: SparkSession
+    name: str
+    source: str
+    source_format: str = "csv"
+
+    def file_names(self) -> DataFrame:
+        if self.source_format == "csv":
+            return csv_lines.list_files(self.spark, self.source)
+        return self.lines().select("file_name").distinct()
+
+    def lines(self, files: DataFrame | None = None, load: int = 0) -> DataFrame:
+        """The lines of all files or only of the given ones. Those of a later ``load`` have higher ids."""
+        if self.source_format == "csv":
+            listed = None if files is None else collect_bounded(files, MAX_FILES_PER_LOAD, "new files")
+            lines = csv_lines.read_lines(self.spark, self.source, listed and [row.file_name for row in listed])
+            return sql.with_columns(lines, {"line_id": f"line_id + {load * _LINE_IDS_PER_LOAD}"})
+        lines = CSV_LINES.read(self.spark, self.source).where(f"feed = {sql.literal(self.name)}").drop("feed")
+        return lines if files is None else lines.join(broadcast_if_small(files), "file_name", "left_semi")
 
 
 @dataclass(frozen=True)
@@ -47,22 +71,22 @@ class LoadedFeed:
     loads: list[int]
 
 
-def ingest_feed(lines: DataFrame, table: Table, output: str) -> LoadedFeed:
+def ingest_feed(feed: Feed, output: str) -> LoadedFeed:
     """Append the files that no earlier run has loaded to ``records``, and their rejected lines to ``quarantine``.
 
-    A load counts once its file names are in the ``files`` ledger, which is written last. A run that stops earlier leaves
-    nothing visible, and the next run writes the same load again.
+    A load counts once its file names are in the ``files`` ledger, which is written last. A run that stops earlier
+    leaves nothing visible, and the next run writes the same load again.
     """
-    spark = lines.sparkSession
+    spark = feed.spark
     records, quarantine, ledger = (BatchTable(spark, f"{output}/{name}") for name in ("records", "quarantine", "files"))
     loads = ledger.batches()
-    fresh = lines.join(ledger.read(loads), "file_name", "left_anti") if loads else lines
-    parsed = csv_lines.parse_records(fresh, table)
-    good, bad = csv_lines.accepted(parsed), csv_lines.rejected(parsed)
-    if not loads or not fresh.isEmpty():
+    new_files = feed.file_names().join(ledger.read(loads), "file_name", "left_anti") if loads else None
+    if new_files is None or not new_files.isEmpty():
         load = max(loads, default=-1) + 1
-        with cached(parsed):
+        lines = spread(feed.lines(new_files, load), "line_id")
+        with cached(csv_lines.parse_records(lines, FEEDS[feed.name])) as parsed:
+            good, bad = csv_lines.accepted(parsed), csv_lines.rejected(parsed)
             run_together(spark, [lambda: records.write(good, load), lambda: quarantine.write(bad, load)])
-        ledger.write(fresh.select("file_name").distinct(), load)
+            ledger.write(parsed.select("file_name").distinct(), load)
         loads = [*loads, load]
-    return LoadedFeed(records.read(loads, good.schema), quarantine.read(loads, bad.schema), loads)
+    return LoadedFeed(*run_together(spark, [lambda: records.read(loads), lambda: quarantine.read(loads)]), loads)

@@ -11,7 +11,7 @@ from tabwright.plans import credit, scoring
 from tabwright.plans.experiment import CLASSIFIER_SUMMARY, prepare_and_train
 from tabwright.plans.files_to_model import run_files_to_model
 from tabwright.plans.preparation import Prepared, run_preparation
-from tabwright.queries.deliveries import feed_lines
+from tabwright.queries.deliveries import landed_feed
 from tabwright.session import work_folder
 from tabwright.sources.schemas import LOANS
 
@@ -70,12 +70,12 @@ def model_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
 def score_loan_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The default risk of every accepted line of the borrower files, from the model saved on ``loans``."""
     output = work_folder(spark, "loan-scores")
-    return scoring.score_loan_files(feed_lines(spark, sf_dir, "credit"), _saved_model(spark, sf_dir, output), output)
+    return scoring.score_loan_files(landed_feed(spark, sf_dir, "credit"), _saved_model(spark, sf_dir, output), output)
 
 
 def credit_files_to_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The counts and the test average precision of one run from borrower files to a saved model."""
-    return run_files_to_model(feed_lines(spark, sf_dir, "credit"), work_folder(spark, "files-to-model"))
+    return run_files_to_model(landed_feed(spark, sf_dir, "credit"), work_folder(spark, "files-to-model"))
 
 
 def class_weights(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ def _default_model(spark: SparkSession, sf_dir: str) -> Scorecard:
 
 def _explained_payments(spark: SparkSession, sf_dir: str, condition: str = "true") -> DataFrame:
     model = saved_fraud_model(spark, sf_dir)
-    scored = model.transform(spread(CARD_TXNS.load(spark, sf_dir)))
+    scored = model.transform(spread(CARD_TXNS.load(spark, sf_dir), "txn_id"))
     return trees.explain_trees(scored.where(condition), find_step(model, TreeModel))
 
 
@@ -48,7 +48,7 @@ def explain_any_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every borrower's probability of default, attributed from nothing but the model's predictions."""
     card, loans = _default_model(spark, sf_dir), LOANS.load(spark, sf_dir)
     background = background_matrix(card.assemble(loans), "loan_id")
-    scored = card.score(card.assemble(spread(loans)))
+    scored = card.score(card.assemble(spread(loans, "loan_id")))
     explained = sampling.explain_function(scored, card.model.prediction_function(), background)
     rows = summary.attribution_rows(explained, ["loan_id", "base_value", "prediction"])
     return rows.selectExpr("loan_id", "feature", "phi", "base_value", "prediction AS probability")

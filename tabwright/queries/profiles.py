@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabwright.operators import checks, profile
 from tabwright.operators.rows import matching_columns, preview, union_labelled
 from tabwright.plans import churn, clinical, credit, fraud
-from tabwright.session import run_together
+from tabwright.session import run_together, spread
 from tabwright.sources import schemas
 from tabwright.sources.schemas import CARD_TXNS, HOMES, LOANS, PATIENTS, SUBSCRIBERS
 from tabwright.sources.tables import Table
@@ -50,7 +50,8 @@ def level_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def describe_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Exact summary statistics of the continuous payment columns."""
-    return profile.describe_columns(CARD_TXNS.load(spark, sf_dir), schemas.PAYMENT_NUMBERS)
+    payments = spread(CARD_TXNS.load(spark, sf_dir), "txn_id", reused=True)
+    return profile.describe_columns(payments, schemas.PAYMENT_NUMBERS)
 
 
 def approx_describe_columns(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -15,10 +15,14 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tabwright.functions.sql import quote
+
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+MAX_BROADCAST_ROWS = 1_000_000
 
+_SUMMARIES_PER_PARTITION = 3
 _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -80,10 +84,22 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give every core a share of a small scan ahead of costly per-row work. A large scan is left as it is."""
+def spread(df: DataFrame, *unique_key: str, reused: bool = False) -> DataFrame:
+    """Give every core a share of a small scan ahead of costly per-row work, only once if it is ``reused``.
+
+    A scan of a few splits may have all of its rows in one of them, since a Parquet row group cannot be divided. A scan
+    of many splits is left as it is.
+    """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() * 2 <= cores else df
+    if df.rdd.getNumPartitions() >= 2 * cores:
+        return df
+    shuffled = df.repartition(cores, *map(quote, unique_key))
+    return checkpoint(shuffled) if reused else shuffled
+
+
+def fewer_tasks(df: DataFrame) -> DataFrame:
+    """Merge a large scan's splits, without a shuffle, ahead of work in which every task emits a sizeable summary."""
+    return df.coalesce(_SUMMARIES_PER_PARTITION * shuffle_width(df.sparkSession))
 
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
@@ -101,6 +117,11 @@ def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Mark a table of short rows for a broadcast join if it has few enough of them; a larger one is shuffled."""
+    return df.hint("broadcast") if df.count() <= MAX_BROADCAST_ROWS else df
+
+
 def small_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: StructType | str) -> DataFrame:
     """A local relation of already aggregated rows. Keys outside the schema are ignored, absent ones are null."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

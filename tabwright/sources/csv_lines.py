@@ -7,32 +7,43 @@ with built-in string functions. A record never spans lines, which keeps files of
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabwright.functions import sql
 from tabwright.functions.text import SPACES_AND_TABS, matches, null_tokens, parse_as, parse_decimal, strip
-from tabwright.session import materialize
+from tabwright.session import broadcast_if_small, checkpoint
 from tabwright.sources.tables import Table
 
 # Field contents that mean "missing", quoted or not.
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
 
 LINE_COLUMNS = ("line_id", "file_name", "line_no", "line_text")
+IS_RECORD = "line_no > 1 AND line_text <> ''"
+IS_ACCEPTED = f"{IS_RECORD} AND problem IS NULL"
+IS_REJECTED = f"{IS_RECORD} AND problem IS NOT NULL"
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
 _LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _SHORT_INTEGER = r"\A[+-]?[0-9]{1,18}\z"
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_name`` of every non-empty file, without reading any of them."""
+    return spark.read.format("binaryFile").load(path).selectExpr("_metadata.file_path AS file_name")
+
+
+def read_lines(spark: SparkSession, path: str, only: Sequence[str] | None = None) -> DataFrame:
     """The lines of text files, numbered within each file (``line_no``) and across all of them (``line_id``).
 
     A first scan counts the lines of every file split. Only those counts are sorted; the lines then find their number
     from their split's offset. ``file_name`` is the full path, so equal names in different folders stay apart.
+    Files that ``only`` does not list are not opened.
     """
-    lines = spark.read.text(path).selectExpr(
+    text = spark.read.text(path)
+    lines = (text if only is None else text.where(F.col("_metadata.file_path").isin(only))).selectExpr(
         "_metadata.file_path AS file_name",
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS read_order",
@@ -45,7 +56,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         "sum(n) OVER (ORDER BY file_name, split_start) - n - first_read + 1 AS id_offset",
         "sum(n) OVER (PARTITION BY file_name ORDER BY split_start) - n - first_read + 1 AS no_offset",
     )
-    return lines.join(materialize(offsets), ["file_name", "split_start"]).selectExpr(
+    return lines.join(broadcast_if_small(checkpoint(offsets)), ["file_name", "split_start"]).selectExpr(
         "read_order + id_offset AS line_id", "file_name", "read_order + no_offset AS line_no", "line_text"
     )
 
@@ -78,8 +89,8 @@ def check_shape(lines: DataFrame, width: str) -> DataFrame:
 
 
 def parse_records(lines: DataFrame, table: Table) -> DataFrame:
-    """Type the lines after each header by position. ``problem`` says why a line is rejected and is null otherwise."""
-    shaped = check_shape(lines.where("line_no > 1 AND line_text <> ''"), str(len(table.types)))
+    """Type each line's fields by position; ``problem`` says why a line does not fit and is null otherwise."""
+    shaped = check_shape(lines, str(len(table.types)))
     written = {column: f"field_{position}" for position, column in enumerate(table.types)}
     values = sql.with_columns(shaped, {name: field_value(position) for position, name in enumerate(written.values())})
     typed = sql.with_columns(values, {column: parse_as(written[column], kind) for column, kind in table.types.items()})
@@ -92,11 +103,13 @@ def parse_records(lines: DataFrame, table: Table) -> DataFrame:
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
-    return parsed.where("problem IS NULL").drop("line_text", "problem")
+    """The parsed lines that fit, apart from headers and empty lines."""
+    return parsed.where(IS_ACCEPTED).drop("line_text", "problem")
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
-    return parsed.where("problem IS NOT NULL").select(*LINE_COLUMNS, "problem")
+    """The parsed lines that do not fit, apart from headers and empty lines."""
+    return parsed.where(IS_REJECTED).select(*LINE_COLUMNS, "problem")
 
 
 def infer_types(lines: DataFrame, widths: Mapping[str, int]) -> DataFrame:
@@ -149,5 +162,4 @@ def scan_inferred(lines: DataFrame, index_column: str | None = None) -> DataFram
     for position, name in enumerate(names):
         kind, value = kinds[position + 1], field_value(position)
         columns[name] = value if kind == "string" else parse_as(strip(value, SPACES_AND_TABS), kind)
-    records = check_shape(lines.where("line_no > 1 AND line_text <> ''"), str(len(header)))
-    return records.where("problem IS NULL").select(*sql.aliased(columns))
+    return check_shape(lines, str(len(header))).where(IS_ACCEPTED).select(*sql.aliased(columns))

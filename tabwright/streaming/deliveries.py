@@ -8,20 +8,19 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tabwright.functions import sql
-from tabwright.session import cached, run_together
+from tabwright.session import cached, run_together, spread
 from tabwright.sources import csv_lines
 from tabwright.sources.batch_tables import BatchTable
+from tabwright.sources.csv_lines import IS_ACCEPTED, IS_REJECTED
 from tabwright.sources.tables import Table
 from tabwright.streaming.runner import run_stream
 
-_RECORD = "line_no > 1 AND line_text <> ''"
-_ACCEPTED = f"{_RECORD} AND problem IS NULL"
 _NULL_FIELDS = f"size(filter(fields, field -> {sql.is_in('field', csv_lines.MISSING_TOKENS)}))"
 _TALLY = {
-    "accepted": f"count_if({_ACCEPTED})",
-    "rejected": f"count_if({_RECORD} AND problem IS NOT NULL)",
+    "accepted": f"count_if({IS_ACCEPTED})",
+    "rejected": f"count_if({IS_REJECTED})",
     "empty_lines": "count_if(line_no > 1 AND line_text = '')",
-    "null_fields": f"sum(if({_ACCEPTED}, {_NULL_FIELDS}, 0))",
+    "null_fields": f"sum(if({IS_ACCEPTED}, {_NULL_FIELDS}, 0))",
 }
 
 
@@ -34,14 +33,14 @@ def sort_deliveries(lines: DataFrame, feeds: Mapping[str, Table], output: str, i
     width = sql.lookup("feed", {feed: len(table.columns) for feed, table in feeds.items()})
 
     def write(batch: DataFrame, number: int) -> None:
-        with cached(csv_lines.check_shape(batch, width)) as checked:
+        with cached(csv_lines.check_shape(spread(batch, "line_id"), width)) as checked:
             outputs = {
                 "tally": sql.aggregate(checked, ["file_name", "feed"], _TALLY),
-                "quarantine": csv_lines.rejected(checked.where(_RECORD)),
+                "quarantine": csv_lines.rejected(checked),
             }
             for feed, table in feeds.items():
                 fields = {column: csv_lines.field_value(position) for position, column in enumerate(table.columns)}
-                records = checked.where(f"{_ACCEPTED} AND feed = {sql.literal(feed)}")
+                records = checked.where(f"{IS_ACCEPTED} AND feed = {sql.literal(feed)}")
                 outputs[f"records/{feed}"] = records.select("file_name", "line_no", *sql.aliased(fields))
             tables = {name: BatchTable(spark, f"{output}/{name}") for name in outputs}
             run_together(spark, [partial(tables[name].write, rows, number) for name, rows in outputs.items()])

@@ -13,7 +13,7 @@ from tabwright.plans.experiment import prepare_and_train, run_experiment
 from tabwright.plans.preparation import read_prepared, run_preparation
 from tabwright.queries import churn_sql, clinical_sql, credit_sql, deliveries_sql
 from tabwright.queries.credit import score_loan_files
-from tabwright.queries.deliveries import feed_lines
+from tabwright.queries.deliveries import landed_feed
 from tabwright.sources.schemas import HOMES, LISTINGS, LOANS, PATIENTS
 from tests.support import assert_same_table, average_precision, values, write_feed_files
 
@@ -112,13 +112,13 @@ def test_files_to_model_resumes_without_redoing_finished_stages(spark, harsh_dir
     def stop(*_):
         raise InterruptedError
 
-    lines, output = feed_lines(spark, harsh_dir, "credit"), tmp_path / "resumed"
-    unbroken = files_to_model.run_files_to_model(lines, f"{tmp_path}/unbroken").first()
+    feed, output = landed_feed(spark, harsh_dir, "credit"), tmp_path / "resumed"
+    unbroken = files_to_model.run_files_to_model(feed, f"{tmp_path}/unbroken").first()
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(files_to_model, "held_out_rows", stop)
-        files_to_model.run_files_to_model(lines, str(output))
+        files_to_model.run_files_to_model(feed, str(output))
     finished = {path: path.stat().st_mtime_ns for path in output.rglob("*.parquet")}
-    assert files_to_model.run_files_to_model(lines, str(output)).first() == pytest.approx(unbroken)
+    assert files_to_model.run_files_to_model(feed, str(output)).first() == pytest.approx(unbroken)
     assert {path: path.stat().st_mtime_ns for path in finished} == finished
 
     accepted = harsh_duck.sql(deliveries_sql.INGEST_CREDIT_CSV).df()

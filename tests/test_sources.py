@@ -2,7 +2,7 @@
 
 import pytest
 
-from tabwright.plans.ingest import ingest_feed, read_source
+from tabwright.plans.ingest import Feed, ingest_feed, read_source
 from tabwright.queries import deliveries, deliveries_sql
 from tabwright.sources import csv_lines, documents
 from tabwright.sources.batch_tables import BatchTable, KeyedTable
@@ -47,7 +47,7 @@ def test_every_line_is_accepted_as_written_or_rejected_with_a_reason(spark, tmp_
 @pytest.mark.parametrize("feed", FEEDS)
 def test_real_files_load_like_the_landing_table(spark, duck, tmp_path, feed):
     write_feed_files(duck, feed, tmp_path / "in")
-    loaded = ingest_feed(csv_lines.read_lines(spark, str(tmp_path / "in")), FEEDS[feed], str(tmp_path / "out"))
+    loaded = ingest_feed(Feed(spark, feed, str(tmp_path / "in")), str(tmp_path / "out"))
     expected = duck.sql(getattr(deliveries_sql, f"INGEST_{feed.upper()}_CSV")).to_arrow_table().drop_columns("file_name")
     assert_same_table(loaded.records.select(*FEEDS[feed].columns).toArrow(), expected)
     records = duck.sql(f"FROM csv_lines WHERE feed = '{feed}' AND line_no > 1 AND line_text <> ''")
@@ -55,16 +55,19 @@ def test_real_files_load_like_the_landing_table(spark, duck, tmp_path, feed):
 
 
 def test_no_file_is_loaded_twice_even_after_a_stop(spark, tmp_path, monkeypatch):
+    monkeypatch.setitem(FEEDS, "notes", NOTES)
     (source := tmp_path / "in").mkdir()
+    (source / "only a header.csv").write_text("id,amount,note\n")
+    (source / "empty.csv").touch()
 
     def run():
-        loaded = ingest_feed(csv_lines.read_lines(spark, str(source)), NOTES, str(tmp_path / "out"))
-        return sorted(values(loaded.records, "id")), loaded.quarantine.count(), loaded.loads
+        loaded = ingest_feed(Feed(spark, "notes", str(source)), str(tmp_path / "out"))
+        return values(loaded.records.orderBy("line_id"), "id"), loaded.quarantine.count(), loaded.loads
 
     (source / "first.csv").write_text("id,amount,note\n1,1,a\n1,1,a\nbroken\n")
     assert run() == run() == ([1, 1], 1, [0])
 
-    (source / "second.csv").write_text("id,amount,note\n2,1,b\n")
+    (source / "a later é%20.csv").write_text("id,amount,note\n2,1,b\n")
     write = BatchTable.write
 
     def stop_before_the_ledger(table, rows, batch):
@@ -75,13 +78,16 @@ def test_no_file_is_loaded_twice_even_after_a_stop(spark, tmp_path, monkeypatch)
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(BatchTable, "write", stop_before_the_ledger)
         run()
-    assert run() == ([1, 1, 2], 1, [0, 1])
+    assert run() == run() == ([1, 1, 2], 1, [0, 1])
 
 
 def test_files_without_ids_get_their_position(spark, tmp_path):
     (tmp_path / "notes.csv").write_text("amount,note\n1.5,a\n2.5,b\n")
-    notes = read_source(spark, Table("notes", {**NOTES.types, "id": "bigint"}), str(tmp_path / "notes.csv"), "csv", str(tmp_path))
-    assert sorted(values(notes, *notes.columns)) == [(2, 1.5, "a"), (3, 2.5, "b")]
+    declared, source = Table("notes", {"note_id": "bigint", "author_id": "bigint", **NOTES.without("id").types}), f"{tmp_path}/*.csv"
+    notes = read_source(spark, declared, source, "csv", str(tmp_path))
+    assert sorted(values(notes, *notes.columns)) == [(2, None, 1.5, "a"), (3, None, 2.5, "b")]
+    with pytest.raises(ValueError, match="header does not have"):
+        read_source(spark, FEEDS["credit"], source, "csv", str(tmp_path))
 
 
 def test_types_are_inferred_from_all_values(spark, tmp_path):
