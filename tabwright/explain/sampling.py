@@ -36,7 +36,7 @@ def _plan_walks(background: np.ndarray, walks: int) -> tuple[np.ndarray, np.ndar
 
 
 def _predict_again(predict: MatrixFunction, mixed: np.ndarray, changed: np.ndarray, before: np.ndarray) -> np.ndarray:
-    """Predictions for features × walks × rows values. Flags mostly agree already, and then only the rest is predicted."""
+    """Predictions for features × walks × rows values; where most are unchanged, as flags are, only of the rest."""
     if changed.mean() > 0.5:
         return predict(mixed.reshape(len(mixed), -1).T).reshape(changed.shape)
     after = before.copy()
@@ -92,5 +92,7 @@ def explain_transformer(
         f"sum(prediction * (int(last <=> {index}) - int(next <=> {index}))) / {len(starts)}"
         for index in range(len(names))
     )
-    explained = sql.aggregate(scored, [id_column], {"phi": credits, "base_value": "avg(if(taken = 0, prediction, NULL))"})
+    explained = sql.aggregate(
+        scored, [id_column], {"phi": credits, "base_value": "avg(if(taken = 0, prediction, NULL))"}
+    )
     return df.join(explained, id_column)

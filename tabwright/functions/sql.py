@@ -49,7 +49,7 @@ def inline(rows: Iterable[Mapping[str, str]]) -> str:
 
 
 def once(value: str) -> str:
-    """A generator that gives the value. Catalyst copies a plain column's expression into later filters, but not this."""
+    """A generator of one value, which unlike a plain column Catalyst does not copy into later expressions."""
     return f"explode(array({value}))"
 
 

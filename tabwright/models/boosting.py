@@ -5,8 +5,8 @@ its leaves are first-order. Here MLlib's forest learner searches the splits of a
 each tree on its own bootstrap sample of the loss at the start of the stage. One more scan then fits the leaves tree by
 tree: each takes a Newton step, times the rate, on what the trees before it have left.
 
-In that scan a block of rows follows its own steps from one tree to the next, and a leaf's value comes from the sums over
-all blocks. With ``trees_per_stage=1`` none of this approximates anything, and it is textbook boosting.
+In that scan a block of rows follows its own steps from one tree to the next, and a leaf's value comes from the sums
+over all blocks. With ``trees_per_stage=1`` none of this approximates anything, and it is textbook boosting.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ from tabwright.models.weights import Weighting, binary_class_sizes, positives_li
 from tabwright.operators.encode import FEATURES, feature_names
 from tabwright.operators.split import SEED
 from tabwright.operators.steps import Learner
-from tabwright.session import cached, checkpoint, shuffle_width
+from tabwright.session import cached, checkpoint, fewer_tasks, shuffle_width
 
 _BLOCK_ROWS = 50_000
 _MIN_ROWS_PER_TASK = 2000
@@ -53,7 +53,7 @@ class Loss(NamedTuple):
 
 
 class Start(NamedTuple):
-    """The training rows' number, their weight as SQL and in total, and the constant margin that boosting starts from."""
+    """The training rows' number, their weight as SQL and in total, and the margin that boosting starts from."""
 
     rows: int
     weight: str
@@ -76,7 +76,7 @@ def _leaf_sums(rows: DataFrame, n_rows: int, trees: Ensemble, loss: Loss, rate:
             margin = margin + (rate * residual / (curvature + own_penalty))[leaf]
         return sums.ravel()
 
-    in_blocks = rows.coalesce(math.ceil(n_rows / _BLOCK_ROWS))
+    in_blocks = fewer_tasks(rows, n_rows / _BLOCK_ROWS)
     return sum_over_rows(in_blocks, block_sums, 3 * size, _BLOCK_ROWS).reshape(3, size)
 
 
@@ -114,7 +114,9 @@ class _Boosting(Learner):
         """The rows in hash order, so that every block of them resembles the whole table."""
         columns = {"label": f"double({sql.quote(self.label)})", "weight": start.weight}
         at_least = min(shuffle_width(dataset.sparkSession), math.ceil(start.rows / _MIN_ROWS_PER_TASK))
-        rows = dataset.select(FEATURES, *sql.aliased(columns)).repartition(max(at_least, start.rows // _MAX_ROWS_PER_TASK))
+        rows = dataset.select(FEATURES, *sql.aliased(columns)).repartition(
+            max(at_least, start.rows // _MAX_ROWS_PER_TASK)
+        )
         return checkpoint(rows.sortWithinPartitions(F.xxhash64(FEATURES)))
 
     def _search_splits(self, scored: DataFrame, first_tree: int, first_node: int, total_curvature: float) -> pa.Table:
@@ -176,7 +178,9 @@ class BoostedRegressor(_Boosting):
     loss: ClassVar[Loss] = Loss("margin", "1D", np.asarray, np.ones_like)
 
     def _start(self, dataset: DataFrame) -> Start:
-        rows, labelled, mean = dataset.select(F.count("*"), F.count(sql.quote(self.label)), F.avg(sql.quote(self.label))).first()
+        rows, labelled, mean = dataset.select(
+            F.count("*"), F.count(sql.quote(self.label)), F.avg(sql.quote(self.label))
+        ).first()
         if not 0 < labelled == rows:
             raise ValueError(f"a regression needs rows that all have a {self.label}")
         return Start(rows, "1D", rows, mean)

@@ -32,8 +32,8 @@ _WALKS_PER_CHUNK = 2**15
 class Ensemble:
     """The node table as parallel arrays.
 
-    A leaf has ``feature`` -1 and is its own child. A categorical node has its row of ``level_sets`` and a threshold that
-    nothing is below; any other has the empty row 0.
+    A leaf has ``feature`` -1 and is its own child. A categorical node has its row of ``level_sets`` and a threshold
+    that nothing is below; any other has the empty row 0.
     """
 
     roots: np.ndarray

@@ -22,11 +22,12 @@ from tabwright.models.sums import sum_over_rows
 from tabwright.models.weights import Weighting, balanced, binary_class_sizes
 from tabwright.operators.encode import FEATURES, feature_names
 from tabwright.operators.steps import Learner
-from tabwright.session import cached
+from tabwright.session import cached, fewer_tasks
 
 MAX_FEATURES = 4096
 
 _MAX_TERMS_IN_SQL = 64
+_MIN_ROWS_PER_TASK = 25_000
 _SETTLED_STEP = 1e-5
 _LOSS_NOISE = 1e-12
 
@@ -62,7 +63,7 @@ class LinearModel(Predictor):
 def _newton_step(
     rows: DataFrame, loss: Loss, penalty: float, coefficients: np.ndarray
 ) -> tuple[float, np.ndarray]:
-    """One pass over the rows: the penalised loss at ``coefficients`` (intercept last) and the Newton step from there."""
+    """From one pass: the penalised loss at ``coefficients`` (intercept last) and the Newton step from there."""
     size = len(coefficients)
     if size > MAX_FEATURES + 1:
         raise ValueError(f"a linear model can have at most {MAX_FEATURES:,} features")
@@ -106,7 +107,7 @@ class Ridge(Learner):
 
         names = feature_names(dataset)
         rows = dataset.selectExpr(FEATURES, f"double({sql.quote(self.label)}) AS label")
-        _, solution = _newton_step(rows, half_squared_error, self.alpha, np.zeros(len(names) + 1))
+        _, solution = _newton_step(fewer_tasks(rows), half_squared_error, self.alpha, np.zeros(len(names) + 1))
         return _model(names, solution, self.link)
 
 
@@ -121,8 +122,9 @@ class Logistic(Learner):
 
     def _fit(self, dataset: DataFrame) -> LinearModel:
         names = feature_names(dataset)
-        with cached(dataset.selectExpr(FEATURES, f"int({sql.quote(self.label)}) AS label")) as rows:
-            by_class = self.weighting(binary_class_sizes(rows, "label"))
+        with cached(dataset.selectExpr(FEATURES, f"int({sql.quote(self.label)}) AS label")) as labelled:
+            sizes = binary_class_sizes(labelled, "label")
+            rows, by_class = fewer_tasks(labelled, sum(sizes.values()) / _MIN_ROWS_PER_TASK), self.weighting(sizes)
             class_weight = np.array([by_class.get(0, 0.0), by_class.get(1, 0.0)])
 
             def log_loss(margins: np.ndarray, labels: np.ndarray):

@@ -70,7 +70,9 @@ def split_nodes(fitted: Model, names: Sequence[str], first_tree: int, first_node
             awaiting_right.pop()["right_id"] = number
         node = {"node_id": number, "tree_id": tree, "feature": LEAF, "left_id": number, "right_id": number}
         if feature:
-            test = {"threshold": float(threshold)} if threshold else {"left_levels": [int(float(code)) for code in levels.split(",")]}
+            test = {"threshold": float(threshold)} if threshold else {
+                "left_levels": [int(float(code)) for code in levels.split(",")]
+            }
             node.update(feature=names[int(feature)], left_id=number + 1, **test)
             awaiting_right.append(node)
         nodes.append(node)

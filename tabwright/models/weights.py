@@ -44,5 +44,7 @@ def with_weights(df: DataFrame, label: str, weightings: Mapping[str, Weighting])
     """Add one column per weighting, from a single count of the classes."""
     sizes = class_sizes(df, label)
     return sql.with_columns(
-        df, {name: f"double({sql.lookup(sql.quote(label), weighting(sizes))})" for name, weighting in weightings.items()}
+        df, {
+            name: f"double({sql.lookup(sql.quote(label), weighting(sizes))})" for name, weighting in weightings.items()
+        }
     )

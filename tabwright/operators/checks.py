@@ -46,4 +46,6 @@ def completeness_check(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def split_summary(df: DataFrame, label: str) -> DataFrame:
     """Each split's rows, positive rate and share of all rows."""
-    return sql.with_columns(target_rate(df, ["split"], label), {"share_percent": percent("n_rows", "sum(n_rows) OVER ()")})
+    return sql.with_columns(
+        target_rate(df, ["split"], label), {"share_percent": percent("n_rows", "sum(n_rows) OVER ()")}
+    )

@@ -33,7 +33,8 @@ def _position(column: str, levels: Sequence[str]) -> str:
 def learn_levels(df: DataFrame, columns: Sequence[str], skip: Sequence[str] = (), drop_binary: bool = False) -> Levels:
     """Each column's non-null levels as text, in code point order.
 
-    ``skip`` lists levels that get no feature. With ``drop_binary`` a column of exactly two levels keeps only its second.
+    ``skip`` lists levels that get no feature. With ``drop_binary`` a column of exactly two levels keeps only its
+    second.
     """
     found = {column: [] for column in columns}
     if columns:
@@ -73,7 +74,7 @@ class IndicatorColumns(Step):
 
 @dataclass
 class ActivePositions(Projection):
-    """The sparse form of :class:`IndicatorColumns`: its ``width``, the ``active`` positions and the ``unseen`` count."""
+    """The sparse form of :class:`IndicatorColumns`: ``width``, ``active`` positions and an ``unseen`` count."""
 
     levels: Levels
     names: Sequence[str]
@@ -98,7 +99,9 @@ class OneHot(Learner):
 
     def _fit(self, dataset: DataFrame) -> Step:
         levels = learn_levels(dataset, self.columns, drop_binary=self.drop_binary)
-        return ActivePositions(levels, level_names(levels, ignore_case=True)) if self.sparse else IndicatorColumns(levels)
+        if self.sparse:
+            return ActivePositions(levels, level_names(levels, ignore_case=True))
+        return IndicatorColumns(levels)
 
 
 def with_features(df: DataFrame, array: str, names: Sequence[str], arities: Sequence[int] | None = None) -> DataFrame:

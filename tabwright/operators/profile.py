@@ -52,7 +52,9 @@ def per_number(df: DataFrame, columns: Sequence[str], statistics: Mapping[str, s
     """
     numbers = sql.array(nan_to_null(f"double({quote(column)})") for column in columns)
     cells = df.selectExpr(f"posexplode({numbers}) AS (index, x)")
-    found = sql.aggregate(cells.unionByName(_indices(df, len(columns)), allowMissingColumns=True), ["index"], statistics)
+    found = sql.aggregate(
+        cells.unionByName(_indices(df, len(columns)), allowMissingColumns=True), ["index"], statistics
+    )
     return found.selectExpr(f"{literal(columns)}[index] AS column_name", *statistics)
 
 
@@ -134,7 +136,9 @@ def describe_by_group(df: DataFrame, group: str, column: str, also: Mapping[str,
     """:func:`describe_columns` of one column for any number of groups of any size, after the ``also`` aggregates."""
     also = also or {}
     numbers = sql.with_columns(df, {"_x": nan_to_null(f"double({quote(column)})")})
-    totals = sql.aggregate(numbers, [group], also | {name: of_x.replace("(x)", "(_x)") for name, of_x in _MOMENTS.items()})
+    totals = sql.aggregate(
+        numbers, [group], also | {name: of_x.replace("(x)", "(_x)") for name, of_x in _MOMENTS.items()}
+    )
     quartiles = quantiles_by_group(df, [group], column, QUARTILES).withColumnRenamed(group, "_group")
     joined = totals.join(quartiles, F.expr(f"{quote(group)} <=> _group"), "left")
     return sql.select(joined, [group, *also], *_DESCRIPTION)

@@ -45,7 +45,7 @@ def _count_cells(df: DataFrame, values: Mapping[str, str], key: str, mark: str)
 
 
 def count_cells(df: DataFrame, values: Mapping[str, str], bits: int, mark: str = "false") -> dict[str, list[Cell]]:
-    """Summarise each expression's non-missing values by their leading ``bits``; ``marked`` counts where ``mark`` holds."""
+    """Summarise each expression's values by their leading ``bits``; ``marked`` counts where ``mark`` holds."""
     # Veltkamp's splitting keeps the leading bits of a double. The clamp keeps its product from overflowing.
     x = "least(greatest(x, -1e290D), 1e290D)"
     scaled = f"{x} * {sql.literal(2.0 ** (53 - bits) + 1)}"

@@ -113,7 +113,9 @@ EXPERIMENT = Experiment(
     id_column="loan_id",
     task=Classification(LABEL),
     shared=FEATURE_STAGES,
-    candidates={"logistic": [LOGISTIC], "boosted": [BoostedClassifier(LABEL, trees=300, depth=6, rate=0.3, trees_per_stage=20)]},
+    candidates={
+        "logistic": [LOGISTIC], "boosted": [BoostedClassifier(LABEL, trees=300, depth=6, rate=0.3, trees_per_stage=20)]
+    },
     explainer=explain_prediction,
     explained_rows=1000,
 )

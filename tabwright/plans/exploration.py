@@ -61,7 +61,9 @@ def payment_report(payments: DataFrame) -> DataFrame:
             lambda: bounded_table(profile.target_correlation(payments, COMPONENTS, LABEL), len(COMPONENTS), "features"),
         ],
     )
-    described = {"count": "n", "min": "lowest", "max": "highest"} | {n: n for n in ("mean", "std", "q1", "median", "q3")}
+    described = {"count": "n", "min": "lowest", "max": "highest"} | {
+        n: n for n in ("mean", "std", "q1", "median", "q3")
+    }
     return union_all(
         [
             _section(size, "'table'", "'all'", {name: sql.quote(name) for name in size.columns}),

@@ -1,4 +1,4 @@
-"""From delivered borrower files to a saved, evaluated default model, in stages that a rerun picks up where it stopped."""
+"""From delivered borrower files to a saved, evaluated default model, in stages that resume after a stop."""
 
 from __future__ import annotations
 

@@ -76,7 +76,9 @@ EXPERIMENT = Experiment(
     id_column="txn_id",
     task=Classification(LABEL),
     shared=[FEATURE_ARRAY],
-    candidates={"forest": [FOREST], "boosted": [BoostedClassifier(LABEL, trees=300, depth=5, rate=0.1, trees_per_stage=20)]},
+    candidates={
+        "forest": [FOREST], "boosted": [BoostedClassifier(LABEL, trees=300, depth=5, rate=0.1, trees_per_stage=20)]
+    },
     explainer=explain_margin,
     explained_rows=1000,
 )

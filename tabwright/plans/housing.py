@@ -59,7 +59,9 @@ def imputation_report(prepared: Prepared) -> DataFrame:
         ["split", "column_name"],
         {f"nulls_{state}": f"sum(if(state = '{state}', n_missing, 0))" for state in states},
     )
-    meanings = {**dict.fromkeys([*ABSENCE_COLUMNS, "garage_yr_blt"], "absent"), **dict.fromkeys(_UNKNOWN_COLUMNS, "unknown")}
+    meanings = {
+        **dict.fromkeys([*ABSENCE_COLUMNS, "garage_yr_blt"], "absent"), **dict.fromkeys(_UNKNOWN_COLUMNS, "unknown")
+    }
     return sql.with_columns(gaps, {"gap_group": sql.lookup("column_name", meanings, "'untreated'")}).selectExpr(
         "split",
         "column_name",

@@ -38,8 +38,8 @@ class Recipe:
 
     In order: ``deduplicate`` removes rows that differ only in their id and ``other_ids``, so that no copy ends up on
     both sides of the split. ``select`` derives the target and picks the usable rows; ``unusable`` picks those to
-    quarantine. The split is stratified by ``label``, if there is one. The ``before_split`` stages are fitted on all kept
-    rows, and the ``stages`` after them on the train rows only.
+    quarantine. The split is stratified by ``label``, if there is one. The ``before_split`` stages are fitted on all
+    kept rows, and the ``stages`` after them on the train rows only.
     """
 
     table: Table

@@ -40,21 +40,28 @@ PREPARE_CLINICAL = f"{_PREPARED} SELECT * FROM prepared"
 AUDIT_CLINICAL_CLEANING = f"""{_PREPARED},
     counted(section, item, n) AS (
         {stacked("SELECT 'flag', '#', sum(#) FROM prepared", FLAGS)}
-        UNION ALL {stacked("SELECT 'level', '#=' || coalesce(#::VARCHAR, 'null'), count(*) FROM prepared GROUP BY 2", FINDINGS)}
+        UNION ALL
+        {stacked("SELECT 'level', '#=' || coalesce(#::VARCHAR, 'null'), count(*) FROM prepared GROUP BY 2", FINDINGS)}
         UNION ALL {stacked("SELECT 'class', '#', count(*) FROM prepared WHERE is_ckd = #", ["0", "1"])}
         UNION ALL {stacked("SELECT 'rows', '#', count(*) FROM prepared WHERE split = '#'", ["train", "test"])}
         UNION ALL SELECT 'totals', 'raw_rows', count(*) FROM patients
         UNION ALL SELECT 'totals', 'left_out', count(*) FROM cleaned WHERE is_ckd IS NULL
-        UNION ALL SELECT 'totals', 'nulls_before', {each("count_if(# IS NULL)", PATIENTS.columns, " + ")} FROM {WITHOUT_NANS}
+        UNION ALL SELECT 'totals', 'nulls_before', {each("count_if(# IS NULL)", PATIENTS.columns, " + ")}
+            FROM {WITHOUT_NANS}
         UNION ALL SELECT 'totals', 'nulls_after', {each("count_if(# IS NULL)", OBSERVATIONS, " + ")} FROM prepared
     )
-    SELECT section, item, n::BIGINT AS n, if(section = 'totals', NULL, 100 * n / (SELECT count(*) FROM prepared)) AS percent
+    SELECT section, item, n::BIGINT AS n,
+        if(section = 'totals', NULL, 100 * n / (SELECT count(*) FROM prepared)) AS percent
     FROM counted"""
 
+_OVERALL_MODE = mode_of("#", "cleaned")
+
 ASSEMBLE_CLINICAL_FEATURES = f"""{_CLEANED},
-    numbers AS ({stacked("SELECT patient_id, '#' AS source, coalesce(#, median(#) OVER ()) AS x FROM cleaned", MEASUREMENTS)}),
+    numbers AS (
+        {stacked("SELECT patient_id, '#' AS source, coalesce(#, median(#) OVER ()) AS x FROM cleaned", MEASUREMENTS)}
+    ),
     texts AS (
-        {stacked("SELECT patient_id, '#' AS source, coalesce(#, " + mode_of("#", "cleaned") + ") AS x FROM cleaned", FINDINGS)}
+        {stacked(f"SELECT patient_id, '#' AS source, coalesce(#, {_OVERALL_MODE}) AS x FROM cleaned", FINDINGS)}
     ),
     levels AS (
         SELECT source, x AS level FROM texts WHERE x IS NOT NULL GROUP BY source, x
@@ -64,7 +71,8 @@ ASSEMBLE_CLINICAL_FEATURES = f"""{_CLEANED},
         SELECT patient_id, source, source AS feature,
             (x - avg(x) OVER same) / coalesce(nullif(stddev_pop(x) OVER same, 0), 1) AS value
         FROM numbers WHERE x IS NOT NULL WINDOW same AS (PARTITION BY source)
-        UNION ALL SELECT patient_id, source, source || '_' || level, (x = level)::DOUBLE FROM texts JOIN levels USING (source)
+        UNION ALL SELECT patient_id, source, source || '_' || level, (x = level)::DOUBLE
+            FROM texts JOIN levels USING (source)
     )
     SELECT patient_id, (dense_rank() OVER (ORDER BY list_position({list(OBSERVATIONS)}, source), feature) - 1)::INTEGER
         AS position, feature, value
@@ -90,13 +98,15 @@ IMPUTE_KNN = f"""{_CLEANED},
         JOIN cells donor ON donor.patient_id = donor_id AND donor.measurement = gap.measurement
         WHERE gap.x IS NULL AND donor.x IS NOT NULL AND shared > 0 GROUP BY ALL
     )
-    SELECT patient_id, measurement, coalesce(list_avg(given), mean) AS filled_value, coalesce(len(given), 0)::INTEGER AS donors
+    SELECT patient_id, measurement, coalesce(list_avg(given), mean) AS filled_value,
+        coalesce(len(given), 0)::INTEGER AS donors
     FROM (SELECT *, avg(x) OVER (PARTITION BY measurement) AS mean FROM cells)
     LEFT JOIN found USING (patient_id, measurement) WHERE x IS NULL"""
 
 MISSINGNESS_SIGNAL = f"""{_CLEANED}
     SELECT column_name, count(*) FILTER (gap) AS n_missing, count(*) FILTER (NOT gap) AS n_observed,
-        100 * avg(is_ckd) FILTER (gap) AS ckd_percent_missing, 100 * avg(is_ckd) FILTER (NOT gap) AS ckd_percent_observed,
+        100 * avg(is_ckd) FILTER (gap) AS ckd_percent_missing,
+            100 * avg(is_ckd) FILTER (NOT gap) AS ckd_percent_observed,
         nullif(corr(gap::INTEGER, is_ckd), 'NaN'::DOUBLE) AS correlation
     FROM ({stacked("SELECT '#' AS column_name, # IS NULL AS gap, is_ckd FROM labelled", OBSERVATIONS)})
     GROUP BY column_name"""

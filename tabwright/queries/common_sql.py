@@ -48,11 +48,13 @@ def mode_of(column: str, rows: str) -> str:
 
 def robustly_scaled(column: str, train: str) -> str:
     spread = f"quantile_cont({column}, 0.75) - quantile_cont({column}, 0.25)"
-    return f"({column} - (SELECT median({column}) FROM {train})) / (SELECT coalesce(nullif({spread}, 0), 1) FROM {train})"
+    return f"""
+        ({column} - (SELECT median({column}) FROM {train})) / (SELECT coalesce(nullif({spread}, 0), 1) FROM {train})"""
 
 
 def skewness(column: str) -> str:
-    return f"CASE WHEN count({column}) < 3 THEN NULL WHEN min({column}) = max({column}) THEN 0 ELSE skewness({column}) END"
+    return f"""
+        CASE WHEN count({column}) < 3 THEN NULL WHEN min({column}) = max({column}) THEN 0 ELSE skewness({column}) END"""
 
 
 def without_copies(table: Table) -> str:
@@ -74,7 +76,8 @@ def with_split(rows: str, id_column: str, label: str = "0") -> str:
             FROM shares
         )
         SELECT * EXCLUDE (class, quota),
-            if(row_number() OVER (PARTITION BY class ORDER BY md5('42:split:' || {id_column})) <= quota, 'test', 'train')
+            if(row_number() OVER (PARTITION BY class ORDER BY md5('42:split:' || {id_column})) <= quota, 'test',
+                'train')
                 AS split
         FROM classed JOIN quotas USING (class)"""
 

@@ -33,7 +33,9 @@ def prepare_credit(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def train_credit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The logistic and the boosted default model compared on the test rows, with the winner's top features."""
-    results = prepare_and_train(credit.RECIPE, credit.EXPERIMENT, LOANS.load(spark, sf_dir), work_folder(spark, "credit"))
+    results = prepare_and_train(
+        credit.RECIPE, credit.EXPERIMENT, LOANS.load(spark, sf_dir), work_folder(spark, "credit")
+    )
     return results.select("model", *CLASSIFIER_SUMMARY)
 
 
@@ -62,7 +64,7 @@ def cross_validate_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def model_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every raw loan's probability of default from a logistic model that was saved with its preparation and reloaded."""
+    """Every raw loan's probability of default from a logistic model saved with its preparation and reloaded."""
     output = work_folder(spark, "loan-scores")
     return scoring.score_table(LOANS.load(spark, sf_dir), _saved_model(spark, sf_dir, output), ["loan_id"], output)
 

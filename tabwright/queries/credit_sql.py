@@ -10,11 +10,12 @@ _PREPARED = f"""
     WITH kept AS ({without_copies(LOANS)}),
     sided AS (SELECT *, {HAS_SYSTEM_CODE} AS late_suspect FROM ({with_split("kept", "loan_id", "serious_dlq")})),
     train AS (FROM sided WHERE split = 'train'),
+    trusted AS (FROM train WHERE late_suspect = 0),
     filled AS (
         SELECT * REPLACE (
                 {each("coalesce(#, (SELECT median(#) FROM train)) AS #", ["monthly_income", "dependents"])},
                 if(age = 0, (SELECT median(age) FROM train), age) AS age,
-                {each("if(late_suspect = 1, (SELECT median(#) FROM train WHERE late_suspect = 0), #) AS #", LATE_COUNTERS)}
+                {each("if(late_suspect = 1, (SELECT median(#) FROM trusted), #) AS #", LATE_COUNTERS)}
             ),
             (monthly_income IS NULL)::INTEGER AS income_missing, (dependents IS NULL)::INTEGER AS dependents_missing
         FROM sided
@@ -48,7 +49,8 @@ AUDIT_CREDIT_CLEANING = f"""{_PREPARED},
     FROM loans
     UNION ALL BY NAME SELECT item, sum(x)::BIGINT AS n, 100 * avg(x) AS percent FROM flags GROUP BY item
     UNION ALL BY NAME
-    SELECT item, count(*) FILTER (x IS NULL OR x < 0 OR x > 1) AS n, min(x) AS lowest, max(x) AS highest, n = 0 AS passed
+    SELECT item, count(*) FILTER (x IS NULL OR x < 0 OR x > 1) AS n, min(x) AS lowest, max(x) AS highest,
+        n = 0 AS passed
     FROM ratios GROUP BY item
     UNION ALL BY NAME
     SELECT 'nulls_left' AS item, sum(value)::BIGINT AS n, n = 0 AS passed

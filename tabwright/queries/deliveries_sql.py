@@ -31,7 +31,8 @@ def _accepted(feed: str) -> str:
         fits.append(f"({field} IS NULL) = ({column} IS NULL)")
     return f"""{SPLIT_LINES}
         SELECT * EXCLUDE fields
-        FROM (SELECT file_name, fields, {", ".join(values)} FROM lines WHERE feed = '{feed}' AND line_no > 1 AND well_formed)
+        FROM (SELECT file_name, fields, {", ".join(values)}
+            FROM lines WHERE feed = '{feed}' AND line_no > 1 AND well_formed)
         WHERE {" AND ".join(fits)}"""
 
 

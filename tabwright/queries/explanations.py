@@ -34,14 +34,18 @@ def _explained_payments(spark: SparkSession, sf_dir: str, condition: str = "true
 def explain_linear(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every home's predicted log price, attributed to the features of the full price model."""
     card = saved_scorecards(spark, sf_dir, "price")["price_full"]
-    rows = summary.attribution_rows(_explained_by(card, HOMES.load(spark, sf_dir), "home_id"), ["home_id", "base_value"])
+    rows = summary.attribution_rows(
+        _explained_by(card, HOMES.load(spark, sf_dir), "home_id"), ["home_id", "base_value"]
+    )
     return rows.select("home_id", "feature", "value", "phi", "base_value")
 
 
 def explain_trees(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every payment's log-odds of fraud, attributed exactly to the features that the saved trees test."""
     rows = summary.attribution_rows(_explained_payments(spark, sf_dir), ["txn_id", "base_value"])
-    return write_table(rows.select("txn_id", "feature", "phi", "base_value"), work_folder(spark, "payment-attributions"))
+    return write_table(
+        rows.select("txn_id", "feature", "phi", "base_value"), work_folder(spark, "payment-attributions")
+    )
 
 
 def explain_any_model(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -19,7 +19,8 @@ def _attributions(table: Table, model: str) -> str:
         )"""
 
 
-EXPLAIN_LINEAR = f"{_attributions(HOMES, 'price_full')} SELECT home_id, feature, value, phi, base_value FROM attributions"
+EXPLAIN_LINEAR = f"""
+    {_attributions(HOMES, 'price_full')} SELECT home_id, feature, value, phi, base_value FROM attributions"""
 
 ATTRIBUTION_SUMMARY = f"""{_attributions(LOANS, "default_full")},
     ranked AS (
@@ -27,7 +28,8 @@ ATTRIBUTION_SUMMARY = f"""{_attributions(LOANS, "default_full")},
             row_number() OVER (ORDER BY importance DESC, feature)::INTEGER AS importance_rank
         FROM attributions GROUP BY feature
     )
-    SELECT loan_id, feature, raw_value, phi, importance, importance_rank FROM attributions JOIN ranked USING (feature)"""
+    SELECT loan_id, feature, raw_value, phi, importance, importance_rank
+    FROM attributions JOIN ranked USING (feature)"""
 
 REFUSAL_REASONS = f"""{_attributions(LOANS, "default_full")}
     SELECT loan_id, row_number() OVER (PARTITION BY loan_id ORDER BY round(phi, 9) DESC, feature)::INTEGER AS reason_no,

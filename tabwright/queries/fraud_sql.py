@@ -52,6 +52,8 @@ AUDIT_FRAUD_SPLIT = f"""{_SPLIT},
 TRAINING_FRAUD_RATE_BY_HOUR = f"""{_SPLIT}
     SELECT {DAY_HOUR} AS hour_of_day, {FRAUD_RATE} FROM sided WHERE split = 'train' AND time_s IS NOT NULL GROUP BY 1"""
 
+_STATISTICS = ("count", "mean", "std", "min", "q1", "median", "q3", "max")
+
 EXPLORE_TRANSACTIONS = f"""
     WITH size AS (
         SELECT count(*)::DOUBLE AS "rows", "rows" - (SELECT count(*) FROM ({without_copies(CARD_TXNS)})) AS duplicates
@@ -67,7 +69,7 @@ EXPLORE_TRANSACTIONS = f"""
     UNION ALL {stacked("SELECT 'nulls', '#', 'count', count(*) - count(#) FROM card_txns", CARD_TXNS.columns[1:])}
     UNION ALL SELECT 'class', is_fraud::VARCHAR, 'count', n FROM classes
     UNION ALL SELECT 'class', is_fraud::VARCHAR, 'percent', share FROM classes
-    UNION ALL {stacked("SELECT 'amount', is_fraud::VARCHAR, '#', # FROM amounts", "count mean std min q1 median q3 max".split())}
+    UNION ALL {stacked("SELECT 'amount', is_fraud::VARCHAR, '#', # FROM amounts", _STATISTICS)}
     UNION ALL SELECT 'hour', {DAY_HOUR}::VARCHAR, 'fraud_percent', 100 * avg(is_fraud)
         FROM card_txns WHERE time_s IS NOT NULL GROUP BY 2
     UNION ALL SELECT 'correlation', feature, 'pearson', correlation FROM ({COMPONENT_CORRELATIONS})
@@ -108,12 +110,14 @@ HISTOGRAM_BY_CLASS = f"""
     FROM ({_bins("time_s", 48, 1800)})"""
 
 HISTOGRAM_LOG = f"""
-    SELECT is_fraud, bin, pow(10, lo + bin * width) AS from_amount, pow(10, lo + (bin + 1) * width) AS to_amount, n_rows,
+    SELECT is_fraud, bin, pow(10, lo + bin * width) AS from_amount, pow(10, lo + (bin + 1) * width) AS to_amount,
+        n_rows,
         n_rows / (n * width) AS density, excluded
     FROM ({_bins("log10(if(amount > 0, amount, NULL))", 50, 0.5)})"""
 
 KFOLD_STRATIFIED = """
-    SELECT txn_id, is_fraud, ((row_number() OVER (ORDER BY is_fraud, md5('42:fold:' || txn_id)) - 1) % 5)::INTEGER AS fold
+    SELECT txn_id, is_fraud,
+        ((row_number() OVER (ORDER BY is_fraud, md5('42:fold:' || txn_id)) - 1) % 5)::INTEGER AS fold
     FROM card_txns"""
 
 SAMPLE_N = """
@@ -124,5 +128,6 @@ IMPUTE_GROUP_MEDIAN = """
     WITH train AS (FROM card_txns WHERE time_s < 86400),
     merchants AS (SELECT merchant_id, median(amount) AS typical FROM train GROUP BY merchant_id)
     SELECT txn_id, merchant_id, coalesce(amount, typical, (SELECT median(amount) FROM train)) AS amount,
-        CASE WHEN amount IS NOT NULL THEN 'observed' WHEN typical IS NOT NULL THEN 'merchant' ELSE 'overall' END AS source
+        CASE WHEN amount IS NOT NULL THEN 'observed' WHEN typical IS NOT NULL THEN 'merchant'
+            ELSE 'overall' END AS source
     FROM card_txns LEFT JOIN merchants USING (merchant_id)"""

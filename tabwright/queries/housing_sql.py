@@ -45,7 +45,8 @@ AUDIT_HOUSING_IMPUTATION = f"""{_PREPARED},
     gaps AS (
         SELECT split, column_name,
             CASE WHEN column_name IN ('lot_frontage', 'mas_vnr_type', 'mas_vnr_area', 'electrical') THEN 'unknown'
-                WHEN column_name IN {(*ABSENCE_COLUMNS, "garage_yr_blt")} THEN 'absent' ELSE 'untreated' END AS gap_group,
+                WHEN column_name IN {(*ABSENCE_COLUMNS, "garage_yr_blt")} THEN 'absent'
+                    ELSE 'untreated' END AS gap_group,
             nulls_before, nulls_after
         FROM {_gaps("sided", "nulls_before")} JOIN {_gaps("prepared", "nulls_after")} USING (split, column_name)
     )
@@ -69,7 +70,8 @@ TARGET_SKEWNESS = f"""{_PREPARED}
         {skewness("sale_price_log - 12")} AS log_skewness
     FROM prepared GROUP BY split"""
 
-KFOLD = "SELECT home_id, ((row_number() OVER (ORDER BY md5('42:fold:' || home_id)) - 1) % 5)::INTEGER AS fold FROM homes"
+KFOLD = """
+    SELECT home_id, ((row_number() OVER (ORDER BY md5('42:fold:' || home_id)) - 1) % 5)::INTEGER AS fold FROM homes"""
 
 SCALE_STANDARD = stacked(
     """SELECT DISTINCT listing_id, '#' AS feature,
@@ -80,7 +82,8 @@ SCALE_STANDARD = stacked(
 
 ONE_HOT_ALIGNED = f"""
     WITH vocabulary AS (
-        SELECT *, (row_number() OVER (ORDER BY list_position({list(TEXT_PREDICTORS)}, source), level) - 1)::INTEGER AS place
+        SELECT *, (row_number() OVER (ORDER BY list_position({list(TEXT_PREDICTORS)}, source), level) - 1)::INTEGER
+            AS place
         FROM ({stacked("SELECT DISTINCT '#' AS source, # AS level FROM homes WHERE # IS NOT NULL", TEXT_PREDICTORS)})
     ),
     cells AS ({stacked("SELECT DISTINCT listing_id, '#' AS source, # AS level FROM listings", TEXT_PREDICTORS)})

@@ -9,7 +9,8 @@ _SOURCES = (schemas.CARD_TXNS, schemas.LOANS, schemas.PATIENTS, schemas.HOMES, s
 _ROWS = {table.name: table.name for table in _SOURCES} | {"patients": clinical_sql.WITHOUT_NANS}
 
 _GAPS = " UNION ALL ".join(
-    f"SELECT '{table.name}', '{column}', {position}, '{kind}', count(*), count(*) - count({column}) FROM {_ROWS[table.name]}"
+    f"SELECT '{table.name}', '{column}', {position}, '{kind}', count(*), count(*) - count({column}) "
+    f"FROM {_ROWS[table.name]}"
     for table in _SOURCES
     for position, (column, kind) in enumerate(table.types.items(), start=1)
 )
@@ -20,10 +21,12 @@ TABLE_PROFILE = f"""
         (sum(n_missing) OVER (PARTITION BY table_name))::BIGINT AS table_missing, n_missing = 0 AS complete
     FROM gaps"""
 
-COMPLETENESS_CHECK = f"SELECT DISTINCT table_name, table_missing AS n, table_missing = 0 AS passed FROM ({TABLE_PROFILE})"
+COMPLETENESS_CHECK = f"""
+    SELECT DISTINCT table_name, table_missing AS n, table_missing = 0 AS passed FROM ({TABLE_PROFILE})"""
 
 _GROUPS = " UNION ALL ".join(
-    f"SELECT '{table.name}', count(*) FROM {_ROWS[table.name]} GROUP BY {', '.join(table.without('customer_code').columns[1:])}"
+    f"SELECT '{table.name}', count(*) FROM {_ROWS[table.name]} "
+    f"GROUP BY {', '.join(table.without('customer_code').columns[1:])}"
     for table in _SOURCES
 )
 
@@ -45,7 +48,8 @@ LEVEL_COUNTS = f"""
 
 DESCRIBE_COLUMNS = f"""
     SELECT column_name, {DESCRIPTION}
-    FROM ({stacked("SELECT '#' AS column_name, # AS x FROM card_txns", schemas.PAYMENT_NUMBERS)}) GROUP BY column_name"""
+    FROM ({stacked("SELECT '#' AS column_name, # AS x FROM card_txns", schemas.PAYMENT_NUMBERS)})
+    GROUP BY column_name"""
 
 DESCRIBE_BY_MERCHANT = f"""
     SELECT merchant_id, count(*) AS n_rows, 100 * avg(is_fraud) AS fraud_percent, {DESCRIPTION}
@@ -65,10 +69,12 @@ TARGET_CORRELATION = f"""
 
 TOP_CORRELATIONS = fraud_sql.RANKED_COMPONENTS
 
-PREVIEW_ROWS = "SELECT loan_id, debt_ratio, monthly_income, late_30_59, late_60_89, late_90 FROM loans ORDER BY 1 LIMIT 5"
+PREVIEW_ROWS = """
+    SELECT loan_id, debt_ratio, monthly_income, late_30_59, late_60_89, late_90 FROM loans ORDER BY 1 LIMIT 5"""
 
 NULL_PROFILE = f"""
-    WITH labelled AS (SELECT *, {clinical_sql.IS_CKD} AS is_ckd FROM {clinical_sql.WITHOUT_NANS} WHERE is_ckd IS NOT NULL),
+    WITH labelled AS (SELECT *, {clinical_sql.IS_CKD} AS is_ckd
+        FROM {clinical_sql.WITHOUT_NANS} WHERE is_ckd IS NOT NULL),
     sided AS ({with_split("labelled", "patient_id", "is_ckd")})
     SELECT split, column_name, count(*) AS n_rows, count(*) FILTER (gap) AS n_missing
     FROM ({stacked("SELECT split, '#' AS column_name, # IS NULL AS gap FROM sided", OBSERVATIONS)}) GROUP BY ALL"""

@@ -40,7 +40,9 @@ def score_loans(spark: SparkSession, sf_dir: str) -> DataFrame:
 def score_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every card payment scored by the saved tree ensemble."""
     scored = saved_fraud_model(spark, sf_dir).transform(CARD_TXNS.load(spark, sf_dir))
-    scores = scored.selectExpr("txn_id", "margin", "prediction AS probability", f"{sql.flag(BETTER_THAN_EVEN)} predicted")
+    scores = scored.selectExpr(
+        "txn_id", "margin", "prediction AS probability", f"{sql.flag(BETTER_THAN_EVEN)} predicted"
+    )
     return write_table(scores, work_folder(spark, "payment-scores"))
 
 
@@ -64,7 +66,9 @@ def confusion_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
 def average_precision(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The saved fraud model's exact average precision, overall and for each hour of the day."""
     scored = saved_fraud_model(spark, sf_dir).transform(CARD_TXNS.load(spark, sf_dir))
-    scoped = scored.selectExpr(fraud.LABEL, "margin", f"explode(array('all', string({hour_of_day('time_s')}))) AS scope")
+    scoped = scored.selectExpr(
+        fraud.LABEL, "margin", f"explode(array('all', string({hour_of_day('time_s')}))) AS scope"
+    )
     return evaluate.average_precision(scoped.where("scope IS NOT NULL"), fraud.LABEL, "margin", ["scope"])
 
 

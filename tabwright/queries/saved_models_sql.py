@@ -23,7 +23,9 @@ def terms(table: Table, models: str) -> str:
 
 
 def linear_margins(table: Table, models: str, keep: str) -> str:
-    return f"SELECT {keep}, model_name, sum(weight * value ORDER BY term_id) AS margin FROM ({terms(table, models)}) GROUP BY ALL"
+    return f"""
+        SELECT {keep}, model_name, sum(weight * value ORDER BY term_id) AS margin
+        FROM ({terms(table, models)}) GROUP BY ALL"""
 
 
 _LOANS = linear_margins(LOANS, "task = 'default'", "loan_id, serious_dlq")
@@ -40,9 +42,11 @@ SCORED_PAYMENTS = f"""
         FROM walk JOIN fraud_trees USING (node_id) JOIN card_txns USING (txn_id) WHERE feature <> 'leaf'
     )
     FROM card_txns
-    JOIN (SELECT txn_id, sum(leaf_value) AS margin FROM walk JOIN fraud_trees USING (node_id) GROUP BY 1) USING (txn_id)"""
+    JOIN (SELECT txn_id, sum(leaf_value) AS margin FROM walk JOIN fraud_trees USING (node_id) GROUP BY 1)
+        USING (txn_id)"""
 
-SCORE_LOANS = f"SELECT loan_id, model_name, {PROBABILITY} AS probability, (margin > 0)::INTEGER AS predicted FROM ({_LOANS})"
+SCORE_LOANS = f"""
+    SELECT loan_id, model_name, {PROBABILITY} AS probability, (margin > 0)::INTEGER AS predicted FROM ({_LOANS})"""
 
 SCORE_TRANSACTIONS = f"""
     SELECT txn_id, margin, {PROBABILITY} AS probability, (margin > 0)::INTEGER AS predicted FROM ({SCORED_PAYMENTS})"""

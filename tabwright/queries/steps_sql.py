@@ -17,7 +17,8 @@ from tabwright.sources.schemas import CATEGORIES, FINDINGS, LATE_COUNTERS
 
 _OPTIONAL = ("monthly_income", "dependents")
 
-SELECT_FEATURES = f"SELECT subscriber_id, {', '.join(CATEGORIES)}, tenure, monthly_charges, total_charges, churn FROM subscribers"
+SELECT_FEATURES = f"""
+    SELECT subscriber_id, {', '.join(CATEGORIES)}, tenure, monthly_charges, total_charges, churn FROM subscribers"""
 
 DROP_COLUMNS = "SELECT * EXCLUDE (merchant_id, time_s, is_fraud) FROM card_txns"
 
@@ -36,7 +37,8 @@ DEDUP_KEEP_FIRST = f"""
 NORMALIZE_TEXT = f"""
     SELECT patient_id, {each("nullif(nullif(" + stripped("#") + ", '?'), 'nan') AS #", FINDINGS)} FROM patients"""
 
-COERCE_NUMERIC = f"""SELECT patient_id, {each(number(stripped("#")) + " AS #", schemas.TEXT_MEASUREMENTS)} FROM patients"""
+COERCE_NUMERIC = f"""
+    SELECT patient_id, {each(number(stripped("#")) + " AS #", schemas.TEXT_MEASUREMENTS)} FROM patients"""
 
 MERGE_CATEGORIES = f"SELECT subscriber_id, {churn_sql.MERGED_SERVICES} FROM subscribers"
 
@@ -72,7 +74,8 @@ IMPUTE_MEDIAN = f"""
     SELECT patient_id, {each("coalesce(#, median(#) OVER ()) AS #", schemas.NUMERIC_MEASUREMENTS)}
     FROM {clinical_sql.WITHOUT_NANS}"""
 
-IMPUTE_MODE = f"""SELECT patient_id, {each("coalesce(#, " + mode_of("#", "patients") + ") AS #", FINDINGS)} FROM patients"""
+IMPUTE_MODE = f"""
+    SELECT patient_id, {each("coalesce(#, " + mode_of("#", "patients") + ") AS #", FINDINGS)} FROM patients"""
 
 REPLACE_INVALID = "SELECT loan_id, if(age = 0, median(age) OVER (), age) AS age FROM loans"
 
@@ -90,7 +93,8 @@ LOG_TARGET = "SELECT home_id, sale_price, ln(1 + sale_price) AS sale_price_log F
 
 ROW_TOTAL = "SELECT loan_id, late_30_59 + late_60_89 + late_90 AS total_past_due FROM loans"
 
-CYCLIC_TIME = f"SELECT txn_id, sin({fraud_sql.DAY_ANGLE}) AS hour_sin, cos({fraud_sql.DAY_ANGLE}) AS hour_cos FROM card_txns"
+CYCLIC_TIME = f"""
+    SELECT txn_id, sin({fraud_sql.DAY_ANGLE}) AS hour_sin, cos({fraud_sql.DAY_ANGLE}) AS hour_cos FROM card_txns"""
 
 HOUR_OF_DAY = f"SELECT txn_id, floor(time_s / 3600)::BIGINT AS elapsed_hour, {DAY_HOUR} AS hour_of_day FROM card_txns"
 

@@ -22,7 +22,8 @@ STREAM_FRAUD_RATE = f"""
     FROM card_txns WHERE time_s IS NOT NULL GROUP BY 1, 2"""
 
 STREAM_FRAUD_ALERTS = f"""
-    SELECT txn_id, merchant_id, time_s, amount, {PROBABILITY} AS probability FROM ({SCORED_PAYMENTS}) WHERE margin > 0"""
+    SELECT txn_id, merchant_id, time_s, amount, {PROBABILITY} AS probability
+    FROM ({SCORED_PAYMENTS}) WHERE margin > 0"""
 
 STREAM_MODEL_QUALITY = f"""
     SELECT floor(time_s / 3600)::BIGINT AS elapsed_hour, {confusion_counts("is_fraud")}, {RATES}

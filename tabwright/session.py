@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -97,9 +98,9 @@ def spread(df: DataFrame, *unique_key: str, reused: bool = False) -> DataFrame:
     return checkpoint(shuffled) if reused else shuffled
 
 
-def fewer_tasks(df: DataFrame) -> DataFrame:
-    """Merge a large scan's splits, without a shuffle, ahead of work in which every task emits a sizeable summary."""
-    return df.coalesce(_SUMMARIES_PER_PARTITION * shuffle_width(df.sparkSession))
+def fewer_tasks(df: DataFrame, at_most: float = math.inf) -> DataFrame:
+    """Merge a scan's splits, without a shuffle, ahead of work in which every task emits a sizeable summary."""
+    return df.coalesce(math.ceil(min(at_most, _SUMMARIES_PER_PARTITION * shuffle_width(df.sparkSession))))
 
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:

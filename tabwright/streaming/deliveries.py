@@ -24,7 +24,9 @@ _TALLY = {
 }
 
 
-def sort_deliveries(lines: DataFrame, feeds: Mapping[str, Table], output: str, interval: str | None = None) -> DataFrame:
+def sort_deliveries(
+    lines: DataFrame, feeds: Mapping[str, Table], output: str, interval: str | None = None
+) -> DataFrame:
     """Append well-formed lines as text records to ``records/<feed>`` and the others to ``quarantine``.
 
     Returns the tally of each file so far. Every batch stores its own counts, so the stream needs no state.

@@ -36,6 +36,8 @@ def clean_listings(listings: DataFrame, homes: DataFrame, output: str, interval:
 
 def track_prices(listings: DataFrame, model: Scorecard, output: str, interval: str | None = None) -> DataFrame:
     """Keep one price per house: that of its latest description, and of equally late ones the highest ``listing_id``."""
-    latest = sql.aggregate(model.score(listings), ["property_id"], {"latest": "max(struct(listed_at, listing_id, prediction))"})
+    latest = sql.aggregate(
+        model.score(listings), ["property_id"], {"latest": "max(struct(listed_at, listing_id, prediction))"}
+    )
     prices = latest.selectExpr("property_id", "latest.listing_id", "latest.prediction AS predicted_price")
     return upsert_to_table(prices, ["property_id"], output, interval)

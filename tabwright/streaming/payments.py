@@ -36,7 +36,9 @@ def raise_alerts(payments: DataFrame, model: PipelineModel, output: str, interva
     return append_to_table(alerts, output, interval)
 
 
-def track_model_quality(payments: DataFrame, model: PipelineModel, output: str, interval: str | None = None) -> DataFrame:
+def track_model_quality(
+    payments: DataFrame, model: PipelineModel, output: str, interval: str | None = None
+) -> DataFrame:
     """Keep a log-odds model's confusion counts, precision, recall and F1 per elapsed hour current."""
     scored = model.transform(_with_elapsed_hour(payments))
     hourly = classification_metrics(scored, LABEL, BETTER_THAN_EVEN, ["elapsed_hour"]).drop("accuracy")

@@ -55,9 +55,9 @@ def _no_rows(stream: DataFrame) -> DataFrame:
 def first_arrivals(stream: DataFrame, id_column: str | None = None) -> DataFrame:
     """Pass each row on once, however late its copies come. Copies are equal in every column but ``id_column``.
 
-    A streaming ``dropDuplicates`` would ship every copy to one task. This aggregate collapses copies before the shuffle,
-    and a row is new while the first and the last batch that held it are the same. State grows with the distinct rows, so
-    long-running streams should use the RocksDB state store.
+    A streaming ``dropDuplicates`` would ship every copy to one task. This aggregate collapses copies before the
+    shuffle, and a row is new while the first and the last batch that held it are the same. State grows with the
+    distinct rows, so long-running streams should use the RocksDB state store.
     """
     compared = [column for column in stream.columns if column != id_column]
     kept = {"_first_batch": "min(_batch_time)", "_last_batch": "max(_batch_time)"}

@@ -11,9 +11,11 @@ from tests.support import TABLES
 
 AWKWARD_TEXT = [
     *("", " ", "nan", "None", "null", r"\N", r"\x0A", "back\\slash\\", "it's", 'say "no"', '"', "a,b", "`tick`"),
-    *("${spark.master}", "{x}", " padded\t", "two\nlines\r\n", "#first", "Ünï", "\U0001f3e0", "￮", "x" * 5000),
+    *("${spark.master}", "{x}", " padded\t", "two\nlines\r\n", "#first", "Ünï", "\U0001f3e0", "\uffee", "x" * 5000),
+]
+AWKWARD_NUMBERS = [
+    "+69", "72.", ".5", "8.1e1", "-0", "1e999", "4d", "0x10", "Infinity", "\u0663", "1_0", "\u20037\u3000"
 ]
-AWKWARD_NUMBERS = ["+69", "72.", ".5", "8.1e1", "-0", "1e999", "4d", "0x10", "Infinity", "٣", "1_0", " 7　"]
 
 
 def _plant(rows: list[dict], column: str, values, start: int = 0) -> None:
@@ -50,7 +52,7 @@ def _loans(rows):
 
 def _patients(rows):
     _plant(rows, "pcv", AWKWARD_NUMBERS + AWKWARD_TEXT)
-    _plant(rows, "dm", [" yes　", " nan\t", "", "NaN"])
+    _plant(rows, "dm", ["\u2003yes\u3000", " nan\t", "", "NaN"])
     _plant(rows, "classification", ["\x85ckd", "", None, "not ckd"], start=60)
     _set_all(rows, su=None, pe=None, sg=1.1, ane="no")
     _copy_one_over_a_third(rows, "patient_id")
@@ -81,14 +83,14 @@ def _subscribers(rows):
 
 def _csv_lines(rows):
     record = "7,0,0.5,40,0,0.3,{},5,0,1,0,2"
-    texts = [record.format(value) for value in [*AWKWARD_NUMBERS, '"1"', '""', '"N/A"', " 1", '"1', '1"', '"1"2', '"1""']]
+    texts = [
+        record.format(value) for value in [*AWKWARD_NUMBERS, '"1"', '""', '"N/A"', " 1", '"1', '1"', '"1"2', '"1""']
+    ]
     texts += ["", ",", "," * 11, record.replace("7,0", "7,2147483648").format(1), "9" * 19 + record.format(1)[1:]]
     header = next(row["line_text"] for row in rows if row["feed"] == "credit" and row["line_no"] == 1)
     for name, lines in (("odd lines.csv", [header, *texts]), ("only a header.csv", [header])):
         for line_no, text in enumerate(lines, start=1):
-            rows.append(
-                {"line_id": 10**6 + len(rows), "feed": "credit", "file_name": name, "line_no": line_no, "line_text": text}
-            )
+            rows.append(dict(line_id=10**6 + len(rows), feed="credit", file_name=name, line_no=line_no, line_text=text))
 
 
 _PLANTERS = {

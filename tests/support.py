@@ -55,7 +55,7 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and nulls, and the same rows in any order up to the last digits of a double."""
     assert actual.column_names == expected.column_names
     for found, wanted in zip(actual.schema, expected.schema):
-        assert getattr(found.type, "value_type", found.type) == getattr(wanted.type, "value_type", wanted.type), found.name
+        assert getattr(found.type, "value_type", found.type) == getattr(wanted.type, "value_type", wanted.type), found
         assert actual[found.name].null_count == expected[found.name].null_count, found.name
     pd.testing.assert_frame_equal(_sorted_frame(actual), _sorted_frame(expected), rtol=1e-9, atol=1e-10)
 
@@ -106,7 +106,9 @@ def balanced_logistic(x, y):
 def neighbour_distances(point: np.ndarray, others: np.ndarray) -> np.ndarray:
     squares = (others - point) ** 2
     shared = np.isfinite(squares).sum(axis=1)
-    return np.where(shared > 0, np.sqrt(len(point) * np.nansum(squares, axis=1) / np.maximum(shared, 1)).round(9), np.inf)
+    return np.where(
+        shared > 0, np.sqrt(len(point) * np.nansum(squares, axis=1) / np.maximum(shared, 1)).round(9), np.inf
+    )
 
 
 def nearest_donors(points: np.ndarray, donors: np.ndarray, k: int = 5) -> dict[tuple[int, int], np.ndarray]:

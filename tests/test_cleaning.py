@@ -27,7 +27,7 @@ def test_only_decimal_text_becomes_a_number(table):
 
 
 def test_text_is_stripped_before_missing_tokens_are_recognised(table):
-    df = table("x string", ["\tno", " ? ", "a b ", None])
+    df = table("x string", ["\tno", " ? ", "a b\u2003", None])
     assert values(clean.NormalizeText(["x"], ["?"]).transform(df), "x") == ["no", None, "a b", None]
 
 
@@ -55,7 +55,9 @@ def test_only_the_offending_cell_is_blanked(table):
 
 
 def test_a_relative_gap_needs_a_nonzero_expectation(table):
-    df = table("n int, price double, total double", [(0, 50.0, 99.0), (2, 50.0, 110.0), (2, 50.0, 111.0), (None, 1.0, 1.0)])
+    df = table(
+        "n int, price double, total double", [(0, 50.0, 99.0), (2, 50.0, 110.0), (2, 50.0, 111.0), (None, 1.0, 1.0)]
+    )
     assert values(clean.FlagRelativeGap("total", "n * price", "flag").transform(df), "flag") == [0, 0, 1, 0]
 
 

@@ -10,7 +10,12 @@ from tests.support import average_precision, values
 
 @pytest.mark.parametrize(
     ("labels", "scores", "expected"),
-    [([0, 0, 1, 1], [0.1, 0.4, 0.35, 0.8], 5 / 6), ([0, 0, 1, 1], [0.5] * 4, 0.5), ([0, 0], [0.1, 0.2], 0), ([], [], 0)],
+    [
+        ([0, 0, 1, 1], [0.1, 0.4, 0.35, 0.8], 5 / 6),
+        ([0, 0, 1, 1], [0.5] * 4, 0.5),
+        ([0, 0], [0.1, 0.2], 0),
+        ([], [], 0),
+    ],
 )
 def test_average_precision_is_a_sum_of_steps(table, labels, scores, expected):
     df = table("y int, p double", zip(labels, scores))
@@ -103,7 +108,9 @@ def test_amounts_are_scaled_by_the_quartiles_that_are_reported(spark, harsh_dir,
     (used,), found = scaled.select("q1", "median", "q3").distinct().collect(), scaled.toPandas()
     assert len(found) == len(harsh_duck.sql("FROM card_txns"))
     _assert_near_quartiles(used, found.amount.dropna().to_numpy())
-    assert found.scaled_amount.tolist() == ((found.amount.fillna(used.median) - used.median) / (used.q3 - used.q1)).tolist()
+    assert found.scaled_amount.tolist() == (
+        (found.amount.fillna(used.median) - used.median) / (used.q3 - used.q1)
+    ).tolist()
 
 
 def test_distinct_estimates_are_within_five_percent(spark, harsh_dir, harsh_duck):

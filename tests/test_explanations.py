@@ -38,7 +38,9 @@ def _random_trees(depths: list[int]) -> list[dict]:
             if node["feature"] == "code":
                 node["left_levels"] = random.choice(4, 2, replace=False).tolist()
             share = random.uniform(0.01, 0.99)
-            node.update(left_id=grow(tree, depth + 1, cover * share), right_id=grow(tree, depth + 1, cover * (1 - share)))
+            node.update(
+                left_id=grow(tree, depth + 1, cover * share), right_id=grow(tree, depth + 1, cover * (1 - share))
+            )
         return number
 
     for tree in range(len(depths)):
@@ -65,7 +67,8 @@ def test_a_function_and_a_transformer_are_explained_alike(spark):
     frame = pd.DataFrame(random.normal(size=(20, 3)), columns=names).reset_index(names="id")
     rows = FeatureArray(names).transform(spark.createDataFrame(frame))
     by_function = sampling.explain_function(rows, model.prediction_function(), background, walks=40).toPandas()
-    by_transformer = sampling.explain_transformer(rows, "id", model.transform, background, walks=40).orderBy("id").toPandas()
+    explained = sampling.explain_transformer(rows, "id", model.transform, background, walks=40)
+    by_transformer = explained.orderBy("id").toPandas()
     assert np.stack(by_transformer.phi) == pytest.approx(np.stack(by_function.phi))
     assert by_transformer.base_value.to_numpy() == pytest.approx(by_function.base_value)
 
@@ -78,7 +81,8 @@ def test_sampled_attributions_are_close_to_exact_ones(spark, harsh_dir, harsh_du
     background = parts.loc[shuffled(parts.index, "background")[:100]]
 
     def worth(known):
-        margins = parts[list(known)].sum(axis=1).values[:, None] + background.drop(columns=list(known)).sum(axis=1).values
+        own, borrowed = parts[list(known)].sum(axis=1), background.drop(columns=list(known)).sum(axis=1)
+        margins = own.to_numpy()[:, None] + borrowed.to_numpy()
         return (1 / (1 + np.exp(-intercept - margins))).mean(axis=1)
 
     found = explanations.explain_any_model(spark, harsh_dir).toPandas()

@@ -14,7 +14,7 @@ from tabwright.plans.preparation import read_prepared, run_preparation
 from tabwright.queries import churn_sql, clinical_sql, credit_sql, deliveries_sql
 from tabwright.queries.credit import score_loan_files
 from tabwright.queries.deliveries import landed_feed
-from tabwright.sources.schemas import HOMES, LISTINGS, LOANS, PATIENTS
+from tabwright.sources.schemas import HOMES, LISTINGS, PATIENTS
 from tests.support import assert_same_table, average_precision, values, write_feed_files
 
 
@@ -103,7 +103,9 @@ def test_training_chooses_explains_saves_and_reports(spark, data_dir, tmp_path,
 
     predictions = pd.read_parquet(trained / "predictions")
     for folder, name in {**{name: name for name in results.index}, "best": best}.items():
-        from_raw_rows = dict(values(load_model(spark, f"{trained}/models/{folder}").transform(raw), id_column, "prediction"))
+        from_raw_rows = dict(
+            values(load_model(spark, f"{trained}/models/{folder}").transform(raw), id_column, "prediction")
+        )
         own = predictions[predictions.model == name]
         assert own[id_column].map(from_raw_rows).to_numpy() == pytest.approx(own.prediction.to_numpy(), rel=1e-12)
 
@@ -127,7 +129,9 @@ def test_files_to_model_resumes_without_redoing_finished_stages(spark, harsh_dir
     assert (unbroken.accepted, unbroken.borrowers) == (len(accepted), usable.loan_id.nunique())
     assert len(pd.read_parquet(output / "borrowers/quarantine")) == len(accepted) - len(usable)
     assert pd.read_parquet(output / "borrowers/table").query("loan_id == 7").monthly_income.tolist() == [69]
-    assert unbroken.average_precision == pytest.approx(average_precision(predictions.serious_dlq, predictions.prediction))
+    assert unbroken.average_precision == pytest.approx(
+        average_precision(predictions.serious_dlq, predictions.prediction)
+    )
 
 
 def test_every_accepted_loan_line_is_scored(spark, harsh_dir, harsh_duck):
@@ -146,5 +150,7 @@ def test_exploration_writes_all_its_tables(spark, tiny_dir, tmp_path):
     cli.main(["explore", f"--input={tiny_dir}/card_txns.parquet", f"--output={tmp_path}"])
     overview = read_json(tmp_path / "overview.json")
     assert (len(overview["column_types"]), [row["txn_id"] for row in overview["first_rows"]]) == (33, [1, 2, 3, 4, 5])
-    sizes = {name: len(pd.read_parquet(tmp_path / name)) for name in ("box_stats", "time_histogram", "amount_histogram")}
+    sizes = {
+        name: len(pd.read_parquet(tmp_path / name)) for name in ("box_stats", "time_histogram", "amount_histogram")
+    }
     assert sizes == {"box_stats": 2, "time_histogram": 96, "amount_histogram": 100}

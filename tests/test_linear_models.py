@@ -9,7 +9,14 @@ from tabwright.operators.encode import FeatureArray
 from tabwright.operators.steps import fit
 from tabwright.plans.clinical import CLEANING, labelled
 from tabwright.queries import clinical, credit, credit_sql, housing, housing_sql
-from tabwright.sources.schemas import FINDINGS, LATE_COUNTERS, MEASUREMENTS, NUMERIC_PREDICTORS, PATIENTS, TEXT_PREDICTORS
+from tabwright.sources.schemas import (
+    FINDINGS,
+    LATE_COUNTERS,
+    MEASUREMENTS,
+    NUMERIC_PREDICTORS,
+    PATIENTS,
+    TEXT_PREDICTORS,
+)
 from tests.support import average_precision, balanced_logistic, dealt_folds, nearest_donors, ridge, standardised, values
 
 
@@ -33,7 +40,9 @@ def test_logistic_regression_reaches_the_minimum(spark, awkward_features, noise)
     y = (awkward_features.a + noise * np.random.default_rng(6).normal(size=400) > 1.5).astype(int)
     df = spark.createDataFrame(awkward_features.assign(y=y))
     scored = fit([FeatureArray(list(awkward_features)), Logistic("y")], df).transform(df)
-    assert values(scored, "prediction") == pytest.approx(balanced_logistic(awkward_features, y)(awkward_features), abs=1e-8)
+    assert values(scored, "prediction") == pytest.approx(
+        balanced_logistic(awkward_features, y)(awkward_features), abs=1e-8
+    )
 
 
 @pytest.mark.parametrize("labels", [[0, 2], [1, None], []])
@@ -46,7 +55,9 @@ def test_a_classifier_refuses_other_labels(table, labels):
 def loans(harsh_duck) -> tuple[pd.DataFrame, pd.DataFrame]:
     rows = harsh_duck.sql(credit_sql.PREPARE_CREDIT).df().set_index("loan_id", drop=False)
     unused = ["loan_id", "split", "serious_dlq", "debt_ratio", "real_estate_loans", "dependents", "dependents_missing"]
-    x, scaled = rows.drop(columns=unused).astype(float), ["monthly_income", "total_past_due", "open_lines", *LATE_COUNTERS]
+    x, scaled = rows.drop(columns=unused).astype(float), [
+        "monthly_income", "total_past_due", "open_lines", *LATE_COUNTERS
+    ]
     x[scaled] = standardised(x[scaled], x.loc[rows.split == "train", scaled])
     return rows, x.fillna(0)
 
@@ -56,7 +67,8 @@ def test_the_default_model(spark, harsh_dir, loans):
     train = rows.split == "train"
     expected = dict(zip(rows.loan_id, balanced_logistic(x[train], rows.serious_dlq[train])(x)))
     assert x.shape[1] == 16
-    assert dict(values(credit.fit_logistic(spark, harsh_dir), "loan_id", "probability")) == pytest.approx(expected, abs=1e-8)
+    found = dict(values(credit.fit_logistic(spark, harsh_dir), "loan_id", "probability"))
+    assert found == pytest.approx(expected, abs=1e-8)
     from_raw_rows = dict(credit.model_roundtrip(spark, harsh_dir).collect())
     assert {loan: from_raw_rows[loan] for loan in expected} == pytest.approx(expected, abs=1e-8)
 
@@ -92,7 +104,8 @@ def homes(harsh_duck) -> pd.DataFrame:
 
 def test_the_price_model(spark, harsh_dir, homes):
     expected = dict(zip(homes.home_id, _ridge_prices(homes[homes.split == "train"], homes)))
-    assert dict(values(housing.fit_ridge(spark, harsh_dir), "home_id", "predicted_price")) == pytest.approx(expected, rel=1e-9)
+    found = dict(values(housing.fit_ridge(spark, harsh_dir), "home_id", "predicted_price"))
+    assert found == pytest.approx(expected, rel=1e-9)
 
 
 def test_listings_are_priced_with_what_the_homes_taught(spark, harsh_dir, harsh_duck, homes):
@@ -108,7 +121,9 @@ def test_listings_are_priced_with_what_the_homes_taught(spark, harsh_dir, harsh_
 def test_the_price_model_across_folds(spark, harsh_dir, homes):
     train = homes[homes.split == "train"]
     folds = dealt_folds(train, "home_id")
-    errors = [_ridge_prices(train[folds != fold], train[folds == fold]) - train.sale_price[folds == fold] for fold in range(5)]
+    errors = [
+        _ridge_prices(train[folds != fold], train[folds == fold]) - train.sale_price[folds == fold] for fold in range(5)
+    ]
     found = dict(values(housing.cross_validate_regressor(spark, harsh_dir), "fold", "rmse"))
     assert found == pytest.approx({fold: np.sqrt(np.mean(error**2)) for fold, error in enumerate(errors)})
 

@@ -48,7 +48,8 @@ def test_running_totals_spread_a_group_over_even_buckets(spark):
     df = spark.range(5000).selectExpr("id % 2 AS parity", "pow(id, 5) AS x", "id")
     bucketed = with_value_buckets(df, "x", rows_per_bucket=250)
     assert max(Counter(values(bucketed, BUCKET)).values()) < 400
-    found = running_totals(bucketed, ["parity"], "x", {"total": "id"}, descending=True).toPandas().sort_values("x")[::-1]
+    found = running_totals(bucketed, ["parity"], "x", {"total": "id"}, descending=True).toPandas()
+    found = found.sort_values("x", ascending=False)
     assert found.total.tolist() == found.groupby("parity").id.cumsum().tolist()
 
 
@@ -65,7 +66,9 @@ def test_a_tied_remainder_goes_to_the_lower_class():
 def test_each_class_gives_its_lowest_hashes(spark, monkeypatch, digits_per_pass):
     monkeypatch.setattr(split, "_DIGITS_PER_PASS", digits_per_pass)
     monkeypatch.setattr(split, "_PREFIXES_PER_PASS", 16**digits_per_pass)
-    df = spark.range(10_001).selectExpr("id", "CASE WHEN id < 100 THEN 1 WHEN id = 100 THEN 2 WHEN id > 200 THEN 0 END y")
+    df = spark.range(10_001).selectExpr(
+        "id", "CASE WHEN id < 100 THEN 1 WHEN id = 100 THEN 2 WHEN id > 200 THEN 0 END y"
+    )
     held_out = set(values(split.held_out_rows(split.split_rows(df.repartition(5), "id", "y")), "id"))
     classes = [(range(100), 20), (range(101, 201), 20), (range(201, 10_001), 1961)]
     assert held_out == {number for ids, quota in classes for number in shuffled(ids, "split")[:quota]}

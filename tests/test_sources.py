@@ -48,7 +48,8 @@ def test_every_line_is_accepted_as_written_or_rejected_with_a_reason(spark, tmp_
 def test_real_files_load_like_the_landing_table(spark, duck, tmp_path, feed):
     write_feed_files(duck, feed, tmp_path / "in")
     loaded = ingest_feed(Feed(spark, feed, str(tmp_path / "in")), str(tmp_path / "out"))
-    expected = duck.sql(getattr(deliveries_sql, f"INGEST_{feed.upper()}_CSV")).to_arrow_table().drop_columns("file_name")
+    statement = getattr(deliveries_sql, f"INGEST_{feed.upper()}_CSV")
+    expected = duck.sql(statement).to_arrow_table().drop_columns("file_name")
     assert_same_table(loaded.records.select(*FEEDS[feed].columns).toArrow(), expected)
     records = duck.sql(f"FROM csv_lines WHERE feed = '{feed}' AND line_no > 1 AND line_text <> ''")
     assert loaded.quarantine.count() == len(records) - len(expected) > 0
@@ -83,7 +84,9 @@ def test_no_file_is_loaded_twice_even_after_a_stop(spark, tmp_path, monkeypatch)
 
 def test_files_without_ids_get_their_position(spark, tmp_path):
     (tmp_path / "notes.csv").write_text("amount,note\n1.5,a\n2.5,b\n")
-    declared, source = Table("notes", {"note_id": "bigint", "author_id": "bigint", **NOTES.without("id").types}), f"{tmp_path}/*.csv"
+    declared, source = Table(
+        "notes", {"note_id": "bigint", "author_id": "bigint", **NOTES.without("id").types}
+    ), f"{tmp_path}/*.csv"
     notes = read_source(spark, declared, source, "csv", str(tmp_path))
     assert sorted(values(notes, *notes.columns)) == [(2, None, 1.5, "a"), (3, None, 2.5, "b")]
     with pytest.raises(ValueError, match="header does not have"):
@@ -93,7 +96,9 @@ def test_files_without_ids_get_their_position(spark, tmp_path):
 def test_types_are_inferred_from_all_values(spark, tmp_path):
     (tmp_path / "any.csv").write_text(",whole,gappy,late.text,NA\n1, 7,1,1,\n2,-8,NA,x,\nshort\n")
     scanned = csv_lines.scan_inferred(csv_lines.read_lines(spark, str(tmp_path)), index_column="row_id")
-    assert dict(scanned.dtypes) == {"row_id": "bigint", "whole": "bigint", "gappy": "double", "late.text": "string", "NA": "double"}
+    assert dict(scanned.dtypes) == {
+        "row_id": "bigint", "whole": "bigint", "gappy": "double", "late.text": "string", "NA": "double"
+    }
     assert sorted(values(scanned, *scanned.columns)) == [(1, 7, 1, "1", None), (2, -8, None, "x", None)]
 
 
@@ -116,7 +121,7 @@ def test_a_table_has_to_fit_its_declared_schema(table):
 
 
 def test_csv_splits_come_back_exactly_and_replace_earlier_ones(spark, table, tmp_path):
-    texts = [*AWKWARD_TEXT, None, "\0", '""', ' "a" ', "﻿", r"\x5C"]
+    texts = [*AWKWARD_TEXT, None, "\0", '""', ' "a" ', "\ufeff", r"\x5C"]
     rows = [(number, 1 / (number + 3) * 10.0 ** (number * 20 - 300), text) for number, text in enumerate(texts)]
     write_csv_splits(table(NOTES.ddl, rows), table(NOTES.ddl, rows), str(tmp_path))
     write_csv_splits(table(NOTES.ddl, rows), table(NOTES.ddl, [(None, None, None)]), str(tmp_path))

@@ -20,7 +20,9 @@ ASSEMBLE = AssembleFeatures(["a", "b"], coded=["kind"])
 def planted(spark):
     """A label that depends on an interaction and on a set of levels that no threshold on their codes separates."""
     random, n = np.random.default_rng(7), 3000
-    frame = pd.DataFrame({"a": random.normal(size=n), "b": random.integers(0, 4, n), "kind": random.choice(list("pqrs"), n)})
+    frame = pd.DataFrame(
+        {"a": random.normal(size=n), "b": random.integers(0, 4, n), "kind": random.choice(list("pqrs"), n)}
+    )
     frame.loc[:99, "kind"] = None
     signal = 2 * frame.a * (frame.b > 1) + 4 * frame.kind.isin(["p", "r"]) - 3
     return spark.createDataFrame(frame.assign(signal=signal, y=(signal + random.logistic(size=n) > 0).astype(int)))
