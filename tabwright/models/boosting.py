@@ -11,20 +11,20 @@ over all blocks. With ``trees_per_stage=1`` none of this approximates anything,
 
 from __future__ import annotations
 
-import math
 from abc import abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import ClassVar, NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml import Model
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions import sql
-from tabwright.functions.matrices import to_matrix
+from tabwright.functions.matrices import map_matrix, to_matrix
 from tabwright.functions.numeric import sigmoid
 from tabwright.models import mllib
 from tabwright.models.base import logistic
@@ -34,11 +34,10 @@ from tabwright.models.weights import Weighting, binary_class_sizes, positives_li
 from tabwright.operators.encode import FEATURES, feature_names
 from tabwright.operators.split import SEED
 from tabwright.operators.steps import Learner
-from tabwright.session import cached, checkpoint, fewer_tasks, shuffle_width
+from tabwright.session import cached, fewer_tasks
 
 _BLOCK_ROWS = 50_000
 _MIN_ROWS_PER_TASK = 2000
-_MAX_ROWS_PER_TASK = 1_000_000
 _FEATURE_SHARE = 0.5
 _MIN_CURVATURE = 1e-6
 
@@ -61,6 +60,10 @@ class Start(NamedTuple):
     margin: float
 
 
+def _with_leaves(splits: pa.Table, values: np.ndarray, cover: np.ndarray) -> pa.Table:
+    return splits.append_column("leaf_value", pa.array(values)).append_column("cover", pa.array(cover))
+
+
 def _leaf_sums(rows: DataFrame, n_rows: int, trees: Ensemble, loss: Loss, rate: float, penalty: float) -> np.ndarray:
     """Residual, curvature and weight per leaf, each tree seeing the margins that the trees before it have moved."""
     size = len(trees.feature)
@@ -76,7 +79,7 @@ def _leaf_sums(rows: DataFrame, n_rows: int, trees: Ensemble, loss: Loss, rate:
             margin = margin + (rate * residual / (curvature + own_penalty))[leaf]
         return sums.ravel()
 
-    in_blocks = fewer_tasks(rows, n_rows / _BLOCK_ROWS)
+    in_blocks = fewer_tasks(rows.withColumn(FEATURES, mllib.as_array(FEATURES)), n_rows / _BLOCK_ROWS)
     return sum_over_rows(in_blocks, block_sums, 3 * size, _BLOCK_ROWS).reshape(3, size)
 
 
@@ -98,59 +101,51 @@ class _Boosting(Learner):
     def _start(self, dataset: DataFrame) -> Start: ...
 
     def _fit(self, dataset: DataFrame) -> TreeModel:
-        start = self._start(dataset)
-        rows, stages, margin = self._mixed_rows(dataset, start), [], F.lit(start.margin)
+        start, names, bins = self._start(dataset), feature_names(dataset), mllib.bins_for(dataset)
+        rows = mllib.training_vectors(dataset, self.label, start.weight, start.rows, _MIN_ROWS_PER_TASK)
+        stages, margin = [], F.lit(start.margin)
         total_curvature = start.total_weight * float(self.loss.curvature(self.loss.prediction(np.array(start.margin))))
         for grown in range(0, self.trees, self.trees_per_stage):
             with cached(rows.withColumn("margin", margin)) as scored:
-                splits = self._search_splits(scored, grown, sum(map(len, stages)), total_curvature)
-                nodes, total_curvature = self._fit_leaves(scored, start, splits)
+                forest = self._search_splits(scored, grown, bins, total_curvature)
+                splits = mllib.split_nodes(forest, names, first_tree=grown, first_node=sum(map(len, stages)))
+                nodes, total_curvature = self._fit_leaves(scored, start, splits, names)
             stages.append(nodes)
-            model = TreeModel(feature_names(dataset), pa.concat_tables(stages), self.link)
-            margin = model.margin_column()
+            model = TreeModel(names, pa.concat_tables(stages), self.link)
+            margin = map_matrix(model.margin_function(), mllib.as_array(FEATURES), "double")
         return model
 
-    def _mixed_rows(self, dataset: DataFrame, start: Start) -> DataFrame:
-        """The rows in hash order, so that every block of them resembles the whole table."""
-        columns = {"label": f"double({sql.quote(self.label)})", "weight": start.weight}
-        at_least = min(shuffle_width(dataset.sparkSession), math.ceil(start.rows / _MIN_ROWS_PER_TASK))
-        rows = dataset.select(FEATURES, *sql.aliased(columns)).repartition(
-            max(at_least, start.rows // _MAX_ROWS_PER_TASK)
-        )
-        return checkpoint(rows.sortWithinPartitions(F.xxhash64(FEATURES)))
-
-    def _search_splits(self, scored: DataFrame, first_tree: int, first_node: int, total_curvature: float) -> pa.Table:
+    def _search_splits(self, scored: DataFrame, grown: int, bins: int, total_curvature: float) -> Model:
         """The squared error of residual / curvature, weighted by curvature, ranks splits by their second-order gain."""
-        size = min(self.trees_per_stage, self.trees - first_tree)
+        size = min(self.trees_per_stage, self.trees - grown)
         curvature = f"greatest({self.loss.curvature_sql}, {sql.literal(_MIN_CURVATURE)})"
         targets = {"label": f"(label - prediction) / {curvature}", "weight": f"weight * {curvature}"}
         predicted = sql.with_columns(scored, {"prediction": self.loss.prediction_sql})
         forest = RandomForestRegressor(
             numTrees=size,
             maxDepth=self.depth,
-            maxBins=mllib.bins_for(scored),
+            maxBins=bins,
             bootstrap=size > 1,
             featureSubsetStrategy=str(_FEATURE_SHARE) if size > 1 else "all",
             minWeightFractionPerNode=min(self.min_leaf_curvature / total_curvature, 0.49),
             weightCol="weight",
-            seed=SEED + first_tree,
+            seed=SEED + grown,
         )
-        fitted = forest.fit(predicted.select(mllib.vector_column(scored), *sql.aliased(targets)))
-        return mllib.split_nodes(fitted, feature_names(scored), first_tree, first_node)
+        return forest.fit(predicted.select(FEATURES, *sql.aliased(targets)))
 
-    def _fit_leaves(self, scored: DataFrame, start: Start, splits: pa.Table) -> tuple[pa.Table, float]:
+    def _fit_leaves(
+        self, scored: DataFrame, start: Start, splits: pa.Table, names: Sequence[str]
+    ) -> tuple[pa.Table, float]:
         """The stage's nodes with their values and cover, and the curvature that is left in the table."""
-        blank = pa.array(np.zeros(len(splits)))
-        unfitted = splits.append_column("leaf_value", blank).append_column("cover", blank)
-        trees = Ensemble.from_nodes(unfitted, feature_names(scored))
+        blank = np.zeros(len(splits))
+        trees = Ensemble.from_nodes(_with_leaves(splits, blank, blank), names)
         residual, curvature, cover = _leaf_sums(scored, start.rows, trees, self.loss, self.rate, self.penalty)
         is_leaf = trees.feature < 0
         for _ in range(trees.depth):
             cover = np.where(is_leaf, cover, cover[trees.children].sum(axis=1))
         carries_start = is_leaf & (splits["tree_id"].to_numpy() == 0)
         values = self.rate * residual / (curvature + self.penalty) + start.margin * carries_start
-        nodes = splits.append_column("leaf_value", pa.array(values)).append_column("cover", pa.array(cover))
-        return nodes, max(float(curvature[trees.roots[-1] :].sum()), _MIN_CURVATURE)
+        return _with_leaves(splits, values, cover), max(float(curvature[trees.roots[-1] :].sum()), _MIN_CURVATURE)
 
 
 @dataclass

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Sequence
 
@@ -10,14 +11,16 @@ import pyarrow as pa
 from pyspark.ml import Model
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabwright.functions import sql
 from tabwright.models.ensemble import LEAF, collect_nodes
 from tabwright.operators.encode import FEATURES, feature_arities
-from tabwright.session import work_folder
+from tabwright.session import checkpoint, shuffle_width, work_folder
 
 BINS = 64
 
+_MAX_ROWS_PER_TASK = 1_000_000
 _NODE = re.compile(r"^ +(?:If \(feature (\d+) (?:<= (\S+)|in \{(.*)\})\)|Predict: \S+)$", re.MULTILINE)
 _SHAPE = pa.schema(
     {
@@ -42,6 +45,23 @@ def vector_column(df: DataFrame) -> Column:
     return array_to_vector(FEATURES).alias(FEATURES, metadata=metadata)
 
 
+def training_vectors(df: DataFrame, label: str, weight: str, n_rows: int, min_rows_per_task: int) -> DataFrame:
+    """Checkpointed (features, label, weight) rows, dealt out and sorted by a hash of the whole row, id included.
+
+    Every run of rows then resembles the table, and bootstrap samples do not depend on how the input was laid out.
+    """
+    tasks = min(shuffle_width(df.sparkSession), math.ceil(n_rows / min_rows_per_task))
+    place = f"xxhash64({', '.join(map(sql.quote, sorted(df.columns)))})"
+    rows = df.select(FEATURES, *sql.aliased({"label": f"double({sql.quote(label)})", "weight": weight, "place": place}))
+    dealt = rows.repartition(max(tasks, n_rows // _MAX_ROWS_PER_TASK), "place").sortWithinPartitions("place")
+    return checkpoint(dealt.select(vector_column(df), "label", "weight"))
+
+
+def as_array(vector: str) -> Column:
+    """The values of a dense vector, which unlike the opposite conversion costs nothing."""
+    return F.unwrap_udt(vector)["values"]
+
+
 def bins_for(df: DataFrame) -> int:
     return max(BINS, *feature_arities(df))
 

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -48,6 +49,28 @@ def harsh_duck(harsh_dir):
     return connect(harsh_dir)
 
 
+@pytest.fixture(scope="session")
+def started():
+    """Worker threads, and the work that they were given per test case."""
+    pool = ThreadPoolExecutor(5)
+    yield pool, {}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def side_by_side(request, started):
+    """Gives ``work(**parameters)`` for this test case; the first case starts the work of all the selected ones."""
+    pool, futures = started
+
+    def result(work):
+        if request.node not in futures:
+            cases = [item for item in request.session.items if item.function is request.function]
+            futures.update({case: pool.submit(work, **case.callspec.params) for case in cases})
+        return futures[request.node].result()
+
+    return result
+
+
 @pytest.fixture
 def table(spark):
     """Builds a DataFrame from a schema and rows; a row of one column may be given as its value."""

@@ -81,15 +81,20 @@ def test_a_rerun_after_a_stop_replaces_partial_output(spark, tiny_dir, data_dir,
     ],
     ids=cli.DOMAINS,
 )
-def test_training_chooses_explains_saves_and_reports(spark, data_dir, tmp_path, domain, metric, least, case_names):
-    raw, id_column = domain.RECIPE.table.load(spark, data_dir), domain.RECIPE.id_column
-    results = prepare_and_train(domain.RECIPE, domain.EXPERIMENT, raw, str(tmp_path)).toPandas().set_index("model")
-    trained = tmp_path / "trained"
+def test_training_chooses_explains_saves_and_reports(
+    spark, data_dir, tmp_path, side_by_side, domain, metric, least, case_names
+):
+    def train(domain, **_):
+        raw, output = domain.RECIPE.table.load(spark, data_dir), tmp_path / domain.__name__
+        return raw, output, prepare_and_train(domain.RECIPE, domain.EXPERIMENT, raw, str(output)).toPandas()
+
+    raw, output, results = side_by_side(train)
+    results, trained, id_column = results.set_index("model"), output / "trained", domain.RECIPE.id_column
     report, best = read_json(trained / "report.json"), results[metric].idxmax()
     assert (results[metric] > least).all()
     assert results.index[results.is_best].tolist() == results.top_features.dropna().index.tolist() == [best]
     assert (report["best_model"], set(report["cases"])) == (best, case_names)
-    assert report["train_rows"] + report["test_rows"] == len(pd.read_parquet(tmp_path / "prepared/tables"))
+    assert report["train_rows"] + report["test_rows"] == len(pd.read_parquet(output / "prepared/tables"))
 
     attributions = pd.read_parquet(trained / "attributions")
     importance = attributions.phi.abs().groupby(attributions.feature).mean()

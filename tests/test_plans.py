@@ -65,6 +65,7 @@ def test_scratch_tables_go_to_the_folder_that_the_session_names():
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: settings.get(session.CHECKPOINT_SETTING))
         return SimpleNamespace(conf=settings, sparkContext=context)
 
-    assert session.work_folder(cluster({session.CHECKPOINT_SETTING: "hdfs:///shared/"}), "x").startswith("hdfs:///shared/")
+    configured = cluster({session.CHECKPOINT_SETTING: "hdfs:///shared/"})
+    assert session.work_folder(configured, "x").startswith("hdfs:///shared/")
     with pytest.raises(RuntimeError, match="all executors share"):
         session.work_folder(cluster({}), "x")

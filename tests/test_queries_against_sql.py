@@ -21,5 +21,6 @@ def _stated_queries():
 
 
 @pytest.mark.parametrize(("query", "statement"), list(_stated_queries()))
-def test_query_matches_its_sql(spark, harsh_dir, harsh_duck, query, statement):
-    assert_same_table(query(spark, harsh_dir).toArrow(), harsh_duck.sql(statement).to_arrow_table())
+def test_query_matches_its_sql(spark, harsh_dir, harsh_duck, side_by_side, query, statement):
+    found = side_by_side(lambda query, **_: query(spark, harsh_dir).toArrow())
+    assert_same_table(found, harsh_duck.sql(statement).to_arrow_table())

@@ -7,6 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from tabwright.models import boosting, mllib
 from tabwright.models.boosting import BoostedClassifier, BoostedRegressor
 from tabwright.models.ensemble import TreeModel, load_ensemble
+from tabwright.models.forest import RandomForest
 from tabwright.operators.encode import AssembleFeatures, FeatureArray, feature_names
 from tabwright.operators.steps import fit, load_model, save_model
 from tabwright.queries import churn, clinical, fraud, housing
@@ -91,6 +92,13 @@ def test_a_reloaded_model_scores_alike_also_on_unseen_levels(spark, planted, tab
     assert predictions[0] > 0.5 > predictions[1] and all(0 < p < 1 for p in predictions)
 
 
+@pytest.mark.parametrize("learner", [RandomForest("y", trees=3, depth=5), BoostedClassifier("y", 4, 3, 0.3)])
+def test_a_fit_does_not_depend_on_the_layout_of_the_rows(planted, learner):
+    first, second = (fit([ASSEMBLE, learner], rows).stages[-1].ensemble for rows in (planted, planted.repartition(3)))
+    assert first.feature.tolist() == second.feature.tolist()
+    assert first.value == pytest.approx(second.value)
+
+
 def test_boosting_copes_with_one_class_and_constant_features(table):
     df = table("x double, y int", [(1.0, 0)] * 20)
     scored = fit([FeatureArray(["x"]), BoostedClassifier("y", trees=5, depth=2, rate=0.3)], df).transform(df)
@@ -105,8 +113,8 @@ def test_boosting_copes_with_one_class_and_constant_features(table):
         (churn.fit_boosted_categorical, "churn", 0.55),
     ],
 )
-def test_classifiers_rank_held_out_rows_well(spark, data_dir, query, label, least):
-    scored = query(spark, data_dir).toPandas()
+def test_classifiers_rank_held_out_rows_well(spark, data_dir, side_by_side, query, label, least):
+    scored = side_by_side(lambda query, **_: query(spark, data_dir).toPandas())
     assert scored.probability.between(0, 1).all()
     assert scored.predicted.tolist() == (scored.probability > 0.5).tolist()
     assert average_precision(scored[label], scored.probability) > least
