@@ -105,10 +105,11 @@ class Ensemble:
 
 
 def collect_nodes(nodes: DataFrame) -> pa.Table:
-    """Fetch a node table, after checking that it is small enough to be sent to every task."""
-    if nodes.count() > MAX_NODES:
+    """Fetch a node table, provided that it is small enough to be sent to every task."""
+    table = nodes.limit(MAX_NODES + 1).toArrow()
+    if len(table) > MAX_NODES:
         raise ValueError(f"a tree model can have at most {MAX_NODES:,} nodes")
-    return nodes.toArrow()
+    return table
 
 
 @dataclass

@@ -60,9 +60,7 @@ class LinearModel(Predictor):
         return {"intercept": self.intercept, **dict(zip(self.names, self.weights))}
 
 
-def _newton_step(
-    rows: DataFrame, loss: Loss, penalty: float, coefficients: np.ndarray
-) -> tuple[float, np.ndarray]:
+def _newton_step(rows: DataFrame, loss: Loss, penalty: float, coefficients: np.ndarray) -> tuple[float, np.ndarray]:
     """From one pass: the penalised loss at ``coefficients`` (intercept last) and the Newton step from there."""
     size = len(coefficients)
     if size > MAX_FEATURES + 1:

@@ -101,11 +101,13 @@ def split_nodes(fitted: Model, names: Sequence[str], first_tree: int, first_node
     return _completed(pa.Table.from_pylist(nodes, _SHAPE))
 
 
-def class_share_nodes(spark: SparkSession, fitted: Model, names: Sequence[str]) -> pa.Table:
-    """A forest's nodes with leaves that add up to the mean share of class 1, read from MLlib's saved form."""
+def class_share_nodes(
+    spark: SparkSession, fitted: Model, names: Sequence[str], first_tree: int, all_trees: int
+) -> pa.Table:
+    """Nodes from a forest's saved form, with leaves that add up over ``all_trees`` to the mean share of class 1."""
     folder = work_folder(spark, "forest")
     fitted.write().save(folder)
-    saved = spark.read.parquet(f"{folder}/data").selectExpr("bigint(treeID) AS tree", "nodeData.*")
+    saved = spark.read.parquet(f"{folder}/data").selectExpr(f"bigint(treeID) + {first_tree} AS tree", "nodeData.*")
     is_leaf, is_categorical = "leftChild < 0", "split.numCategories > 0"
     cover = "aggregate(impurityStats, 0D, (total, weight) -> total + weight)"
     columns = {
@@ -116,7 +118,7 @@ def class_share_nodes(spark: SparkSession, fitted: Model, names: Sequence[str])
         "left_levels": f"if({is_categorical}, cast(split.leftCategoriesOrThreshold AS array<int>), NULL)",
         "left_id": f"shiftleft(tree, 32) + if({is_leaf}, id, leftChild)",
         "right_id": f"shiftleft(tree, 32) + if({is_leaf}, id, rightChild)",
-        "leaf_value": f"if({is_leaf}, coalesce(get(impurityStats, 1), 0D) / {cover} / {fitted.getNumTrees}, 0D)",
+        "leaf_value": f"if({is_leaf}, coalesce(get(impurityStats, 1), 0D) / {cover} / {all_trees}, 0D)",
         "cover": cover,
     }
     return _completed(collect_nodes(saved.select(*sql.aliased(columns))).sort_by("node_id"))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.functions.sql import with_columns
 from tabwright.sources import documents
+from tabwright.sources.tables import write_table
 
 S = TypeVar("S", bound="Step")
 
@@ -80,7 +81,7 @@ def save_model(spark: SparkSession, model: PipelineModel, folder: str) -> None:
             for name, value in step.state(spark).items():
                 if isinstance(value, DataFrame):
                     entry["tables"][name] = f"step{number}_{name}"
-                    value.write.mode("overwrite").parquet(f"{folder}/{entry['tables'][name]}")
+                    write_table(value, f"{folder}/{entry['tables'][name]}")
                 else:
                     entry["settings"][name] = value
             entries.append(entry)

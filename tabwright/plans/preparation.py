@@ -17,7 +17,7 @@ from tabwright.operators.steps import chain, fit, load_model, save_model
 from tabwright.plans.ingest import read_source
 from tabwright.session import collect_bounded, materialize, run_together
 from tabwright.sources import documents
-from tabwright.sources.tables import Table, write_table
+from tabwright.sources.tables import Table, replacing, write_table
 
 MAX_REPORT_ROWS = 10_000
 
@@ -94,11 +94,11 @@ def write_prepared(recipe: Recipe, raw: DataFrame, output: str) -> Prepared:
     - ``report.json``
     - ``quarantine/rows``, if the recipe can find rows unusable
     """
-    spark = raw.sparkSession
+    spark, tables = raw.sparkSession, f"{output}/tables"
     with documents.producing(spark, output):
         prepared = recipe.prepare(raw)
-        prepared.rows.write.parquet(f"{output}/tables", mode="overwrite", partitionBy="split")
-        written = spark.read.schema(prepared.rows.schema).parquet(f"{output}/tables")
+        replacing(prepared.rows, tables).parquet(tables, partitionBy="split")
+        written = spark.read.schema(prepared.rows.schema).parquet(tables)
         prepared = replace(prepared, rows=sql.select(written, prepared.rows.columns))
 
         def write_report() -> None:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tabwright.functions import sql
 from tabwright.functions.text import SPACES_AND_TABS, matches, null_tokens, parse_as, parse_decimal, strip
-from tabwright.session import broadcast_if_small, checkpoint
+from tabwright.session import broadcast_if_small, checkpoint, materialize
 from tabwright.sources.tables import Table
 
 # Field contents that mean "missing", quoted or not.
@@ -38,17 +38,18 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
 def read_lines(spark: SparkSession, path: str, only: Sequence[str] | None = None) -> DataFrame:
     """The lines of text files, numbered within each file (``line_no``) and across all of them (``line_id``).
 
-    A first scan counts the lines of every file split. Only those counts are sorted; the lines then find their number
-    from their split's offset. ``file_name`` is the full path, so equal names in different folders stay apart.
-    Files that ``only`` does not list are not opened.
+    Only the line counts of the file splits are sorted; a line finds its number from its split's offset. The scan is
+    stored first, because Spark may split the files differently once executors have come or gone. ``file_name`` is the
+    full path, so equal names in different folders stay apart. Files that ``only`` does not list are not opened.
     """
     text = spark.read.text(path)
-    lines = (text if only is None else text.where(F.col("_metadata.file_path").isin(only))).selectExpr(
+    scanned = (text if only is None else text.where(F.col("_metadata.file_path").isin(only))).selectExpr(
         "_metadata.file_path AS file_name",
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS read_order",
         "value AS line_text",
     )
+    lines = materialize(scanned)
     splits = sql.aggregate(lines, ["file_name", "split_start"], {"n": "count(1)", "first_read": "min(read_order)"})
     offsets = splits.selectExpr(
         "file_name",

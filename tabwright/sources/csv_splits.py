@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from tabwright.functions import sql
 from tabwright.session import run_together
 from tabwright.sources import documents
+from tabwright.sources.tables import replacing
 
 # Null is written as \N. Backslashes are escaped so that no text looks like it, and line breaks so that files stay
 # splittable.
@@ -41,7 +42,8 @@ def write_csv_splits(train: DataFrame, test: DataFrame, folder: str) -> None:
     spark = train.sparkSession
 
     def write(name: str, rows: DataFrame) -> None:
-        _replace_in_text(rows, _ESCAPES).write.csv(f"{folder}/{name}", mode="overwrite", **_DIALECT)
+        path = f"{folder}/{name}"
+        replacing(_replace_in_text(rows, _ESCAPES), path).csv(path, **_DIALECT)
 
     with documents.producing(spark, folder):
         run_together(spark, [partial(write, "train", train), partial(write, "test", sql.select(test, train.columns))])

@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tabwright.functions.sql import quote
+from tabwright.sources import documents
 
 _WIDENINGS = {("int", "bigint"), ("int", "double"), ("bigint", "double"), ("float", "double")}
 
@@ -19,9 +20,20 @@ def require_columns(df: DataFrame, columns: Iterable[str], needed_by: str) -> No
         raise ValueError(f"{needed_by} needs columns that the input lacks: {', '.join(absent)}")
 
 
+def replacing(df: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces what this library wrote to ``path`` before, and refuses to touch anything else there."""
+    spark, (parent, separator, name) = df.sparkSession, path.rstrip("/").rpartition("/")
+    claim = f"{parent}{separator}.{name}.tabwright"
+    if not documents.exists(spark, claim):
+        if documents.exists(spark, path):
+            raise FileExistsError(f"{path} was not written by this library, so it will not be replaced")
+        documents.touch(spark, claim)
+    return df.write.mode("overwrite")
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write a job's Parquet table, replacing that of an earlier run, and return the rows as written."""
-    df.write.mode("overwrite").parquet(path)
+    replacing(df, path).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

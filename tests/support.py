@@ -100,7 +100,7 @@ def balanced_logistic(x, y):
         p = 0.5 + 0.5 * np.tanh(design @ weights / 2)
         curvature = (design.T * (row_weights * p * (1 - p))) @ design + penalty
         weights -= 0.3 * np.linalg.solve(curvature, design.T @ (row_weights * (p - y)) + penalty @ weights)
-    return lambda rows: 1 / (1 + np.exp(-(_with_intercept(rows) * weights).sum(axis=1)))
+    return lambda rows: np.exp(-np.logaddexp(0, -(_with_intercept(rows) * weights).sum(axis=1)))
 
 
 def neighbour_distances(point: np.ndarray, others: np.ndarray) -> np.ndarray:

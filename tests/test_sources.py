@@ -147,6 +147,14 @@ def test_a_half_written_batch_is_not_read(spark, table, tmp_path):
     assert values(batches.read(), "x") == [1]
 
 
+def test_a_folder_of_someone_else_is_never_replaced(table, tmp_path):
+    (tmp_path / "train").mkdir()
+    (tmp_path / "train" / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        write_csv_splits(table("x int", [1]), table("x int", [2]), str(tmp_path))
+    assert (tmp_path / "train" / "notes.txt").read_text() == "keep"
+
+
 def test_a_document_is_replaced_whole(spark, tmp_path):
     path = str(tmp_path / "reports" / "report.json")
     documents.write_json(spark, path, {"old": "x" * 100})

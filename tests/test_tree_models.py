@@ -48,7 +48,7 @@ def test_a_forest_predicts_as_it_does_in_mllib(spark, planted):
     assembled = ASSEMBLE.fit(planted).transform(planted)
     rows, names = assembled.select(mllib.vector_column(assembled), assembled.y.alias("label")), feature_names(assembled)
     fitted = RandomForestClassifier(numTrees=5, maxDepth=7).fit(rows)
-    model = TreeModel(names, mllib.class_share_nodes(spark, fitted, names), "share")
+    model = TreeModel(names, mllib.class_share_nodes(spark, fitted, names, first_tree=0, all_trees=5), "share")
     expected = values(fitted.transform(rows).select(vector_to_array("probability")[1].alias("p")), "p")
     assert values(model.transform(assembled), "prediction") == pytest.approx(expected)
 
