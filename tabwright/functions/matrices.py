@@ -23,7 +23,7 @@ def chunks(rows: int, size: int) -> list[slice]:
     return [slice(start, start + max(size, 1)) for start in range(0, rows, max(size, 1))]
 
 
-def map_matrix(function: Callable[[np.ndarray], np.ndarray], column: str, data_type: str) -> Column:
+def map_matrix(function: Callable[[np.ndarray], np.ndarray], column: Column | str, data_type: str) -> Column:
     """Run ``function`` on batches of an array column; it gives a 'double' or an 'array<double>' per row."""
 
     def apply(lists: pa.Array) -> pa.Array:

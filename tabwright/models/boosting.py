@@ -34,10 +34,11 @@ from tabwright.models.weights import Weighting, binary_class_sizes, positives_li
 from tabwright.operators.encode import FEATURES, feature_names
 from tabwright.operators.split import SEED
 from tabwright.operators.steps import Learner
-from tabwright.session import cached, fewer_tasks
+from tabwright.session import cached, checkpoint, fewer_tasks
 
 _BLOCK_ROWS = 50_000
 _MIN_ROWS_PER_TASK = 2000
+_TREES_PER_CHECKPOINT = 150
 _FEATURE_SHARE = 0.5
 _MIN_CURVATURE = 1e-6
 
@@ -60,6 +61,25 @@ class Start(NamedTuple):
     margin: float
 
 
+@dataclass
+class _Margins:
+    """The training rows with their current ``margin``: that of the last checkpoint plus the stages grown since."""
+
+    stored: DataFrame
+    names: Sequence[str]
+    stored_stages: int = 0
+
+    def after(self, stages: Sequence[pa.Table]) -> DataFrame:
+        if len(stages) == self.stored_stages:
+            return self.stored
+        recent = Ensemble.from_nodes(pa.concat_tables(stages[self.stored_stages :]), self.names)
+        moved = F.col("margin") + map_matrix(recent.margins, mllib.as_array(FEATURES), "double")
+        if len(recent.roots) < _TREES_PER_CHECKPOINT:
+            return self.stored.withColumn("margin", moved)
+        self.stored, self.stored_stages = checkpoint(self.stored.withColumn("margin", moved)), len(stages)
+        return self.stored
+
+
 def _with_leaves(splits: pa.Table, values: np.ndarray, cover: np.ndarray) -> pa.Table:
     return splits.append_column("leaf_value", pa.array(values)).append_column("cover", pa.array(cover))
 
@@ -102,18 +122,16 @@ class _Boosting(Learner):
 
     def _fit(self, dataset: DataFrame) -> TreeModel:
         start, names, bins = self._start(dataset), feature_names(dataset), mllib.bins_for(dataset)
-        rows = mllib.training_vectors(dataset, self.label, start.weight, start.rows, _MIN_ROWS_PER_TASK)
-        stages, margin = [], F.lit(start.margin)
+        vectors = mllib.training_vectors(dataset, self.label, start.weight, start.rows, _MIN_ROWS_PER_TASK)
+        margins, stages = _Margins(vectors.withColumn("margin", F.lit(start.margin)), names), []
         total_curvature = start.total_weight * float(self.loss.curvature(self.loss.prediction(np.array(start.margin))))
         for grown in range(0, self.trees, self.trees_per_stage):
-            with cached(rows.withColumn("margin", margin)) as scored:
+            with cached(margins.after(stages)) as scored:
                 forest = self._search_splits(scored, grown, bins, total_curvature)
                 splits = mllib.split_nodes(forest, names, first_tree=grown, first_node=sum(map(len, stages)))
                 nodes, total_curvature = self._fit_leaves(scored, start, splits, names)
             stages.append(nodes)
-            model = TreeModel(names, pa.concat_tables(stages), self.link)
-            margin = map_matrix(model.margin_function(), mllib.as_array(FEATURES), "double")
-        return model
+        return TreeModel(names, pa.concat_tables(stages), self.link)
 
     def _search_splits(self, scored: DataFrame, grown: int, bins: int, total_curvature: float) -> Model:
         """The squared error of residual / curvature, weighted by curvature, ranks splits by their second-order gain."""

@@ -57,27 +57,28 @@ def _prefix_counts(hashed: DataFrame, digits: str) -> dict[Any, list[tuple[str,
     return per_class
 
 
+def _holder_of(rank: int, prefixes: list[tuple[str, int]]) -> tuple[str, int, int]:
+    """The prefix of the row at a rank counted from 1, that prefix's number of rows, and the row's rank among them."""
+    for prefix, n in sorted(prefixes):
+        if rank <= n:
+            return prefix, n, rank
+        rank -= n
+    raise RuntimeError("the table changed while it was being split")
+
+
 def _last_test_hashes(hashed: DataFrame, share: Fraction) -> dict[Any, str]:
     """Per class, the hash of the row that completes its quota, found by counting ever longer hash prefixes."""
     counts = _prefix_counts(hashed, str(_FIRST_DIGITS))
     quotas = apportion({label: sum(n for _, n in prefixes) for label, prefixes in counts.items()}, share)
-    wanted = {label: quota for label, quota in quotas.items() if quota}
-    found = {}
+    ranks, found, digits = {label: quota for label, quota in quotas.items() if quota}, {}, {}
     while True:
-        digits = {}
-        for label in list(wanted):
-            for prefix, n in sorted(counts[label]):
-                if wanted[label] <= n:
-                    break
-                wanted[label] -= n
-            found[label] = prefix
-            if len(prefix) == _HASH_DIGITS:
-                del wanted[label]
-            else:
-                digits[label] = _HASH_DIGITS if n <= _PREFIXES_PER_PASS else len(prefix) + _DIGITS_PER_PASS
-        if not wanted:
+        for label, rank in ranks.items():
+            found[label], n, ranks[label] = _holder_of(rank, counts[label])
+            digits[label] = _HASH_DIGITS if n <= _PREFIXES_PER_PASS else len(found[label]) + _DIGITS_PER_PASS
+        ranks = {label: rank for label, rank in ranks.items() if len(found[label]) < _HASH_DIGITS}
+        if not ranks:
             return found
-        candidates = hashed.where(f"startswith(hash, {sql.lookup('label', {label: found[label] for label in wanted})})")
+        candidates = hashed.where(f"startswith(hash, {sql.lookup('label', {label: found[label] for label in ranks})})")
         counts = _prefix_counts(candidates, sql.lookup("label", digits))
 
 

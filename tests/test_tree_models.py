@@ -53,12 +53,13 @@ def test_a_forest_predicts_as_it_does_in_mllib(spark, planted):
     assert values(model.transform(assembled), "prediction") == pytest.approx(expected)
 
 
-def test_every_tree_takes_a_newton_step_on_what_the_trees_before_it_left(planted):
-    model = fit([ASSEMBLE, BoostedClassifier("y", trees=7, depth=3, rate=0.3, trees_per_stage=4)], planted)
+def test_every_tree_takes_a_newton_step_on_what_the_trees_before_it_left(planted, monkeypatch):
+    monkeypatch.setattr(boosting, "_TREES_PER_CHECKPOINT", 8)
+    model = fit([ASSEMBLE, BoostedClassifier("y", trees=15, depth=3, rate=0.3, trees_per_stage=4)], planted)
     scored, trees = model.transform(planted).toPandas(), model.stages[-1].ensemble
     y = scored.y.to_numpy()
     weight, margin = np.where(y == 1, (y == 0).sum() / y.sum(), 1), np.zeros(len(y))
-    assert (len(trees.roots), trees.depth) == (7, 3)
+    assert (len(trees.roots), trees.depth) == (15, 3)
     for leaves in trees.leaves(np.stack(scored.features)).T:
         p = 1 / (1 + np.exp(-margin))
         steps = 0.3 * np.bincount(leaves, weight * (y - p)) / (np.bincount(leaves, weight * p * (1 - p)) + 1)
