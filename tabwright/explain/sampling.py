@@ -48,19 +48,22 @@ def _predict_again(predict: MatrixFunction, mixed: np.ndarray, changed: np.ndarr
 def explain_function(df: DataFrame, predict: MatrixFunction, background: np.ndarray, walks: int = WALKS) -> DataFrame:
     """Explain any function from a rows × features matrix to one number per row. No rows are shuffled."""
     starts, orders = _plan_walks(background, walks)
-    at_start, every_walk = predict(starts), np.arange(len(starts))
+    at_start = predict(starts)
+    every_walk = np.arange(len(starts))
 
     def attributions(matrix: np.ndarray) -> np.ndarray:
         phi = np.zeros(matrix.shape)
         for rows in chunks(len(matrix), _CELLS_PER_CHUNK // starts.size):
             own = matrix[rows].T
             mixed = np.repeat(starts.T[:, :, None], own.shape[1], axis=2)
-            credits, before = np.empty(mixed.shape), np.repeat(at_start[:, None], own.shape[1], axis=1)
+            credits = np.empty(mixed.shape)
+            before = np.repeat(at_start[:, None], own.shape[1], axis=1)
             for taken in orders.T:
                 changed = mixed[taken, every_walk] != own[taken]
                 mixed[taken, every_walk] = own[taken]
                 after = _predict_again(predict, mixed, changed, before)
-                credits[taken, every_walk], before = after - before, after
+                credits[taken, every_walk] = after - before
+                before = after
             phi[rows] = credits.mean(axis=1).T
         return phi
 

@@ -57,7 +57,8 @@ class Predictor(Step):
         """The margins of a rows × features matrix, as a function that can be sent to tasks."""
 
     def prediction_function(self) -> MatrixFunction:
-        margin, link = self.margin_function(), LINKS[self.link].function
+        margin = self.margin_function()
+        link = LINKS[self.link].function
         return lambda matrix: link(margin(matrix))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ from tabwright.models import mllib
 from tabwright.models.base import logistic
 from tabwright.models.ensemble import Ensemble, TreeModel
 from tabwright.models.sums import sum_over_rows
-from tabwright.models.weights import Weighting, binary_class_sizes, positives_like_negatives
+from tabwright.models.weights import Weighting, class_sizes, positives_like_negatives, require_binary
 from tabwright.operators.encode import FEATURES, feature_names
 from tabwright.operators.split import SEED
 from tabwright.operators.steps import Learner
@@ -76,7 +76,8 @@ class _Margins:
         moved = F.col("margin") + map_matrix(recent.margins, mllib.as_array(FEATURES), "double")
         if len(recent.roots) < _TREES_PER_CHECKPOINT:
             return self.stored.withColumn("margin", moved)
-        self.stored, self.stored_stages = checkpoint(self.stored.withColumn("margin", moved)), len(stages)
+        self.stored = checkpoint(self.stored.withColumn("margin", moved))
+        self.stored_stages = len(stages)
         return self.stored
 
 
@@ -90,10 +91,12 @@ def _leaf_sums(rows: DataFrame, n_rows: int, trees: Ensemble, loss: Loss, rate:
 
     def block_sums(block: pa.Table) -> np.ndarray:
         label, weight, margin = (block[name].to_numpy() for name in ("label", "weight", "margin"))
-        sums, own_penalty = np.zeros((3, size)), penalty * len(block) / n_rows
+        sums = np.zeros((3, size))
+        own_penalty = penalty * len(block) / n_rows
         ends = [*trees.roots[1:], size]
         for root, end, reached in zip(trees.roots, ends, trees.leaves(to_matrix(block[FEATURES])).T):
-            leaf, prediction = reached - root, loss.prediction(margin)
+            leaf = reached - root
+            prediction = loss.prediction(margin)
             terms = weight * (label - prediction), weight * loss.curvature(prediction), weight
             sums[:, root:end] = residual, curvature, _ = [np.bincount(leaf, term, end - root) for term in terms]
             margin = margin + (rate * residual / (curvature + own_penalty))[leaf]
@@ -121,9 +124,12 @@ class _Boosting(Learner):
     def _start(self, dataset: DataFrame) -> Start: ...
 
     def _fit(self, dataset: DataFrame) -> TreeModel:
-        start, names, bins = self._start(dataset), feature_names(dataset), mllib.bins_for(dataset)
+        start = self._start(dataset)
+        names = feature_names(dataset)
+        bins = mllib.bins_for(dataset)
         vectors = mllib.training_vectors(dataset, self.label, start.weight, start.rows, _MIN_ROWS_PER_TASK)
-        margins, stages = _Margins(vectors.withColumn("margin", F.lit(start.margin)), names), []
+        margins = _Margins(vectors.withColumn("margin", F.lit(start.margin)), names)
+        stages = []
         total_curvature = start.total_weight * float(self.loss.curvature(self.loss.prediction(np.array(start.margin))))
         for grown in range(0, self.trees, self.trees_per_stage):
             with cached(margins.after(stages)) as scored:
@@ -176,7 +182,7 @@ class BoostedClassifier(_Boosting):
     loss: ClassVar[Loss] = Loss(sigmoid("margin"), "prediction * (1 - prediction)", logistic, lambda p: p * (1 - p))
 
     def _start(self, dataset: DataFrame) -> Start:
-        sizes = binary_class_sizes(dataset, self.label)
+        sizes = require_binary(class_sizes(dataset, self.label))
         weights = self.weighting(sizes) if len(sizes) == 2 else dict.fromkeys(sizes, 1.0)
         total = sum(weights[label] * size for label, size in sizes.items())
         return Start(sum(sizes.values()), sql.lookup(sql.quote(self.label), weights), total, 0.0)

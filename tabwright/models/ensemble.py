@@ -55,10 +55,12 @@ class Ensemble:
         child_ids = np.column_stack([column["left_id"], column["right_id"]])
         if not np.isin(child_ids, column["node_id"]).all():
             raise ValueError("a tree node points to a child that does not exist")
-        level_set, level_sets = np.zeros(len(nodes), np.int32), np.zeros((1, 1), bool)
+        level_set = np.zeros(len(nodes), np.int32)
+        level_sets = np.zeros((1, 1), bool)
         if "left_levels" in nodes.column_names and nodes["left_levels"].null_count < len(nodes):
             listed = nodes["left_levels"].combine_chunks()
-            owners, codes = pc.list_parent_indices(listed).to_numpy(), listed.flatten().to_numpy()
+            owners = pc.list_parent_indices(listed).to_numpy()
+            codes = listed.flatten().to_numpy()
             level_set[np.unique(owners)] = np.arange(len(np.unique(owners))) + 1
             level_sets = np.zeros((level_set.max() + 1, codes.max() + 2), bool)
             level_sets[level_set[owners], codes] = True

@@ -1,28 +1,30 @@
 """Ridge and logistic regression, solved from sums that Spark aggregates.
 
 Both need only the loss, gradient and curvature summed over all rows. Ridge is solved from one such pass. Logistic
-regression takes about ten Newton passes to reach the minimum to ten digits, where MLlib's quasi-Newton solver takes
-seventy or more for six.
+regression takes about ten Newton passes, a fraction of what a quasi-Newton solver needs for the same precision, and the
+folds of a cross-validation share them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tabwright.functions import sql
 from tabwright.functions.matrices import map_matrix, to_matrix
 from tabwright.models.base import MatrixFunction, Predictor, logistic
 from tabwright.models.sums import sum_over_rows
-from tabwright.models.weights import Weighting, balanced, binary_class_sizes
+from tabwright.models.weights import Weighting, balanced, require_binary
 from tabwright.operators.encode import FEATURES, feature_names
+from tabwright.operators.split import MAX_CLASSES
 from tabwright.operators.steps import Learner
-from tabwright.session import cached, fewer_tasks
+from tabwright.session import cached, collect_bounded, fewer_tasks
 
 MAX_FEATURES = 4096
 
@@ -31,8 +33,8 @@ _MIN_ROWS_PER_TASK = 25_000
 _SETTLED_STEP = 1e-5
 _LOSS_NOISE = 1e-12
 
-# (margins, labels) -> the summed loss, and its first and second derivative per row.
-Loss = Callable[[np.ndarray, np.ndarray], tuple[float, np.ndarray, np.ndarray]]
+# (a block of rows, their margins) -> the summed loss, and its first and second derivative per row.
+Loss = Callable[[pa.Table, np.ndarray], tuple[float, np.ndarray, np.ndarray]]
 
 
 @dataclass
@@ -49,42 +51,95 @@ class LinearModel(Predictor):
             products = (f"{FEATURES}[{index}] * {sql.literal(weight)}" for index, weight in enumerate(self.weights))
             return F.expr(" + ".join([sql.literal(self.intercept), *products]))
         # Unlike a matrix product, this adds up every row in the same order, so equal rows get equal margins.
-        weights, intercept = np.array(self.weights), self.intercept
+        weights = np.array(self.weights)
+        intercept = self.intercept
         return map_matrix(lambda matrix: (matrix * weights).sum(axis=1) + intercept, FEATURES, "double")
 
     def margin_function(self) -> MatrixFunction:
-        weights, intercept = np.array(self.weights), self.intercept
+        weights = np.array(self.weights)
+        intercept = self.intercept
         return lambda matrix: matrix @ weights + intercept
 
     def coefficients(self) -> dict[str, float]:
         return {"intercept": self.intercept, **dict(zip(self.names, self.weights))}
 
 
-def _newton_step(rows: DataFrame, loss: Loss, penalty: float, coefficients: np.ndarray) -> tuple[float, np.ndarray]:
-    """From one pass: the penalised loss at ``coefficients`` (intercept last) and the Newton step from there."""
-    size = len(coefficients)
+def _derivative_sums(rows: DataFrame, losses: Sequence[Loss], points: np.ndarray) -> np.ndarray:
+    """One pass for any number of models: per loss and its coefficients, the value, gradient and upper curvature."""
+    size = points.shape[1]
     if size > MAX_FEATURES + 1:
         raise ValueError(f"a linear model can have at most {MAX_FEATURES:,} features")
 
     def block_sums(block: pa.Table) -> np.ndarray:
         x = np.column_stack([to_matrix(block[FEATURES]), np.ones(len(block))])
-        value, slope, bend = loss(x @ coefficients, block["label"].to_numpy())
-        weighted = x * np.sqrt(bend)[:, None]
-        return np.concatenate([[value], slope @ x, (weighted.T @ weighted)[np.triu_indices(size)]])
+        sums = []
+        for loss, coefficients in zip(losses, points):
+            value, slope, bend = loss(block, x @ coefficients)
+            weighted = x * np.sqrt(bend)[:, None]
+            sums += [[value], slope @ x, (weighted.T @ weighted)[np.triu_indices(size)]]
+        return np.concatenate(sums)
 
-    sums = sum_over_rows(rows, block_sums, 1 + size + size * (size + 1) // 2)
-    if not sums.any():
-        raise ValueError("there are no rows to fit on")
-    upper = np.zeros((size, size))
-    upper[np.triu_indices(size)] = sums[1 + size :]
-    shrinkage = np.append(np.full(size - 1, penalty), 0)
-    curvature = upper + np.triu(upper, 1).T + np.diag(shrinkage)
-    step = np.linalg.solve(curvature, -(sums[1 : 1 + size] + shrinkage * coefficients))
-    return sums[0] + shrinkage @ coefficients**2 / 2, step
+    totals = sum_over_rows(rows, block_sums, len(losses) * (1 + size + size * (size + 1) // 2))
+    if not (totals.any() and np.isfinite(totals).all()):
+        raise ValueError("a linear model needs rows to fit on, with finite features and labels")
+    return totals.reshape(len(losses), -1)
 
 
-def _model(names: Sequence[str], coefficients: np.ndarray, link: str) -> LinearModel:
-    return LinearModel(names, coefficients[:-1].tolist(), float(coefficients[-1]), link)
+@dataclass
+class _Descent:
+    """Newton's method on one penalised loss. The intercept comes last, and a step that overshoots is halved."""
+
+    loss: Loss
+    penalty: float
+    point: np.ndarray
+    last_point: np.ndarray | None = None
+    last_value: float = np.inf
+    settled: bool = False
+
+    def advance(self, sums: np.ndarray) -> None:
+        """Move on, given the :func:`_derivative_sums` at the current point."""
+        size = len(self.point)
+        shrinkage = np.append(np.full(size - 1, self.penalty), 0)
+        value = sums[0] + shrinkage @ self.point**2 / 2
+        if value > self.last_value * (1 + _LOSS_NOISE):
+            self.point = (self.point + self.last_point) / 2
+            return
+        upper = np.zeros((size, size))
+        upper[np.triu_indices(size)] = sums[1 + size :]
+        curvature = upper + np.triu(upper, 1).T + np.diag(shrinkage)
+        step = np.linalg.solve(curvature, sums[1 : 1 + size] + shrinkage * self.point)
+        self.last_point = self.point
+        self.last_value = value
+        self.point = self.point - step
+        self.settled = np.abs(step).max() < _SETTLED_STEP or value < _LOSS_NOISE
+
+    def model(self, names: Sequence[str], link: str) -> LinearModel:
+        return LinearModel(names, self.point[:-1].tolist(), float(self.point[-1]), link)
+
+
+def _advance(rows: DataFrame, descents: Sequence[_Descent]) -> None:
+    losses = [descent.loss for descent in descents]
+    points = np.array([descent.point for descent in descents])
+    for descent, sums in zip(descents, _derivative_sums(rows, losses, points)):
+        descent.advance(sums)
+
+
+def _half_squared_error(block: pa.Table, margins: np.ndarray):
+    errors = margins - block["label"].to_numpy()
+    return errors @ errors / 2, errors, np.ones(len(errors))
+
+
+def _log_loss(class_weights: Mapping[int, float], left_out: int) -> Loss:
+    by_label = np.array([class_weights.get(0, 0.0), class_weights.get(1, 0.0)])
+
+    def loss(block: pa.Table, margins: np.ndarray):
+        labels = block["label"].to_numpy()
+        probability = logistic(margins)
+        weight = by_label[labels] * (block["fold"].to_numpy() != left_out)
+        value = weight @ np.logaddexp(0, margins * (1 - 2 * labels))
+        return value, weight * (probability - labels), weight * probability * logistic(-margins)
+
+    return loss
 
 
 @dataclass
@@ -99,14 +154,10 @@ class Ridge(Learner):
     link: str = "identity"
 
     def _fit(self, dataset: DataFrame) -> LinearModel:
-        def half_squared_error(margins: np.ndarray, labels: np.ndarray):
-            errors = margins - labels
-            return errors @ errors / 2, errors, np.ones(len(errors))
-
         names = feature_names(dataset)
-        rows = dataset.selectExpr(FEATURES, f"double({sql.quote(self.label)}) AS label")
-        _, solution = _newton_step(fewer_tasks(rows), half_squared_error, self.alpha, np.zeros(len(names) + 1))
-        return _model(names, solution, self.link)
+        descent = _Descent(_half_squared_error, self.alpha, np.zeros(len(names) + 1))
+        _advance(fewer_tasks(dataset.selectExpr(FEATURES, f"double({sql.quote(self.label)}) AS label")), [descent])
+        return descent.model(names, self.link)
 
 
 @dataclass
@@ -119,24 +170,27 @@ class Logistic(Learner):
     max_passes: int = 1000
 
     def _fit(self, dataset: DataFrame) -> LinearModel:
-        names = feature_names(dataset)
-        with cached(dataset.selectExpr(FEATURES, f"int({sql.quote(self.label)}) AS label")) as labelled:
-            sizes = binary_class_sizes(labelled, "label")
-            rows, by_class = fewer_tasks(labelled, sum(sizes.values()) / _MIN_ROWS_PER_TASK), self.weighting(sizes)
-            class_weight = np.array([by_class.get(0, 0.0), by_class.get(1, 0.0)])
+        return self.fit_without_each_fold(sql.with_columns(dataset, {"fold": "-1"}), 1)[0]
 
-            def log_loss(margins: np.ndarray, labels: np.ndarray):
-                weight, probability = class_weight[labels], logistic(margins)
-                value = weight @ np.logaddexp(0, margins * (1 - 2 * labels))
-                return value, weight * (probability - labels), weight * probability * logistic(-margins)
-
-            best, lowest_loss, step = np.zeros(len(names) + 1), np.inf, 0.0
+    def fit_without_each_fold(self, dataset: DataFrame, folds: int) -> list[LinearModel]:
+        """One model per ``fold`` left out, each with its own class weights, all from the same passes."""
+        names = feature_names(dataset)
+        with cached(dataset.selectExpr(FEATURES, "fold", f"int({sql.quote(self.label)}) AS label")) as rows:
+            counts = collect_bounded(rows.groupBy("fold", "label").count(), folds * MAX_CLASSES, "classes")
+            descents = [
+                _Descent(_log_loss(self._class_weights(counts, fold), fold), self.penalty, np.zeros(len(names) + 1))
+                for fold in range(folds)
+            ]
+            merged = fewer_tasks(rows, sum(n for _, _, n in counts) * folds / _MIN_ROWS_PER_TASK)
             for _ in range(self.max_passes):
-                loss, next_step = _newton_step(rows, log_loss, self.penalty, best + step)
-                if loss > lowest_loss * (1 + _LOSS_NOISE):
-                    step = step / 2
-                    continue
-                best, lowest_loss, step = best + step, loss, next_step
-                if np.abs(step).max() < _SETTLED_STEP or loss < _LOSS_NOISE:
-                    return _model(names, best + step, "log_odds")
+                _advance(merged, [descent for descent in descents if not descent.settled])
+                if all(descent.settled for descent in descents):
+                    return [descent.model(names, "log_odds") for descent in descents]
         raise RuntimeError(f"logistic regression did not converge in {self.max_passes} passes")
+
+    def _class_weights(self, counts: Sequence[Row], left_out: int) -> dict[int, float]:
+        sizes = Counter()
+        for fold, label, n in counts:
+            if fold != left_out:
+                sizes[label] += n
+        return self.weighting(require_binary(sizes))

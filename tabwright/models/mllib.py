@@ -68,12 +68,16 @@ def bins_for(df: DataFrame) -> int:
 
 def _completed(shape: pa.Table) -> pa.Table:
     """Add depths and the rule for nulls to nodes that are sorted by id, with each tree's root first."""
-    ids, trees = shape["node_id"].to_numpy(), shape["tree_id"].to_numpy()
+    ids = shape["node_id"].to_numpy()
+    trees = shape["tree_id"].to_numpy()
     children = np.searchsorted(ids, np.column_stack([shape["left_id"].to_numpy(), shape["right_id"].to_numpy()]))
-    depths, level, depth = np.zeros(len(ids), np.int32), np.unique(trees, return_index=True)[1], 0
+    depths = np.zeros(len(ids), np.int32)
+    level = np.unique(trees, return_index=True)[1]
+    depth = 0
     while len(level):
         depths[level] = depth
-        level, depth = children[level[children[level, 0] != level]].ravel(), depth + 1
+        level = children[level[children[level, 0] != level]].ravel()
+        depth = depth + 1
     # MLlib sends a value equal to the threshold left, a node table sends it right.
     thresholds = np.nextafter(shape["threshold"].fill_null(0).to_numpy(), np.inf)
     added = {"threshold": thresholds, "node_depth": depths, "null_left": np.zeros(len(ids), bool)}
@@ -82,7 +86,9 @@ def _completed(shape: pa.Table) -> pa.Table:
 
 def split_nodes(fitted: Model, names: Sequence[str], first_tree: int, first_node: int) -> pa.Table:
     """An ensemble's splits, without values or weights. They come from its description, which takes no Spark job."""
-    nodes, awaiting_right, tree = [], [], first_tree - 1
+    nodes = []
+    awaiting_right = []
+    tree = first_tree - 1
     for number, (feature, threshold, levels) in enumerate(_NODE.findall(fitted.toDebugString), first_node):
         if not awaiting_right:
             tree += 1
@@ -108,7 +114,8 @@ def class_share_nodes(
     folder = work_folder(spark, "forest")
     fitted.write().save(folder)
     saved = spark.read.parquet(f"{folder}/data").selectExpr(f"bigint(treeID) + {first_tree} AS tree", "nodeData.*")
-    is_leaf, is_categorical = "leftChild < 0", "split.numCategories > 0"
+    is_leaf = "leftChild < 0"
+    is_categorical = "split.numCategories > 0"
     cover = "aggregate(impurityStats, 0D, (total, weight) -> total + weight)"
     columns = {
         "node_id": "shiftleft(tree, 32) + id",

@@ -8,12 +8,14 @@ from functools import partial
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tabwright.functions import sql
-from tabwright.models.base import PREDICTED_POSITIVE
+from tabwright.models.base import LINKS, PREDICTED_POSITIVE
+from tabwright.models.linear import Logistic
 from tabwright.operators.evaluate import average_precision, classification_metrics, regression_metrics
 from tabwright.operators.ordering import over
-from tabwright.operators.rows import union_all
+from tabwright.operators.rows import union_all, union_labelled
 from tabwright.operators.split import FOLDS, assign_folds
 from tabwright.operators.steps import Learner, Step, fit
 from tabwright.session import checkpoint, run_together
@@ -59,6 +61,21 @@ class Regression:
 Task = Classification | Regression
 
 
+def _out_of_fold_predictions(folded: DataFrame, stages: Stages, label: str, folds: int) -> DataFrame:
+    """Every row's ``prediction`` from the stages fitted without its fold."""
+    if len(stages) == 1 and isinstance(stages[0], Logistic):
+        models = stages[0].fit_without_each_fold(folded, folds)
+        margin = F.coalesce(*(F.when(folded.fold == fold, model.margin_column()) for fold, model in enumerate(models)))
+        probability = f"{LINKS['log_odds'].expression} AS prediction"
+        return sql.select(folded.withColumn("margin", margin), ["fold", label], probability)
+
+    def predict(fold: int) -> DataFrame:
+        scored = fit(stages, folded.where(f"fold <> {fold}")).transform(folded.where(f"fold = {fold}"))
+        return checkpoint(sql.select(scored, ["fold", label, "prediction"]))
+
+    return union_all(run_together(folded.sparkSession, [partial(predict, fold) for fold in range(folds)]))
+
+
 def cross_validate(
     df: DataFrame, id_column: str, task: Task, candidates: Mapping[str, Stages], folds: int = FOLDS
 ) -> DataFrame:
@@ -68,13 +85,9 @@ def cross_validate(
     fits run side by side, and all the folds' predictions are evaluated in one query.
     """
     folded = checkpoint(assign_folds(df, id_column, task.stratum, folds))
-
-    def predict(name: str, fold: int) -> DataFrame:
-        scored = fit(candidates[name], folded.where(f"fold <> {fold}")).transform(folded.where(f"fold = {fold}"))
-        return checkpoint(sql.select(scored, ["fold", task.label, "prediction"], f"{sql.literal(name)} AS model"))
-
-    fits = [partial(predict, name, fold) for name in candidates for fold in range(folds)]
-    scores = task.score(union_all(run_together(df.sparkSession, fits)), ["model", "fold"])
+    jobs = [partial(_out_of_fold_predictions, folded, stages, task.label, folds) for stages in candidates.values()]
+    predictions = union_labelled(dict(zip(candidates, run_together(df.sparkSession, jobs))), "model")
+    scores = task.score(predictions, ["model", "fold"])
     per_model = over(["model"])
     return sql.with_columns(
         scores, {"cv_mean": f"avg({task.metric}) {per_model}", "cv_std": f"stddev_pop({task.metric}) {per_model}"}

@@ -17,9 +17,8 @@ def class_sizes(df: DataFrame, label: str) -> dict[int, int]:
     return dict(collect_bounded(df.groupBy(sql.quote(label)).count(), MAX_CLASSES, "classes"))
 
 
-def binary_class_sizes(df: DataFrame, label: str) -> dict[int, int]:
-    """:func:`class_sizes` of training rows, which must exist and be labelled 0 or 1."""
-    sizes = class_sizes(df, label)
+def require_binary(sizes: Mapping[int, int]) -> Mapping[int, int]:
+    """The class sizes of training rows, which must exist and be labelled 0 or 1."""
     if not sizes or not set(sizes) <= {0, 1}:
         raise ValueError(f"a classifier needs rows labelled 0 or 1, but got the labels {list(sizes)}")
     return sizes

@@ -113,7 +113,8 @@ class FillByGroup(Step):
     source: str | None = None
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        value, group = quote(self.column), quote(self.group)
+        value = quote(self.column)
+        group = quote(self.group)
         same_group = F.expr(f"{group} = group_key")
         if self.is_small:
             joined = dataset.join(F.broadcast(self.medians), same_group, "left")

@@ -11,9 +11,10 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
+from pyspark.sql.types import NumericType
 
 from tabwright.functions import sql
-from tabwright.session import shuffle_width
+from tabwright.session import checkpoint, shuffle_width
 
 BUCKET = "_bucket"
 BUCKETS_PER_PARTITION = 16
@@ -31,18 +32,21 @@ def over(by: Sequence[str], order: str | None = None) -> str:
 
 
 def with_value_buckets(df: DataFrame, column: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """Add a bucket that rises with a numeric column and holds about the same number of rows as any other.
+    """Add a bucket that rises with a column and holds about the same number of rows as any other.
 
-    Equal values share a bucket, so aggregate them first. ``df`` is read here and should be checkpointed.
+    Equal values share a bucket, so aggregate them first. ``df`` is read here and should be checkpointed. Numbers are
+    cut at sketched quantiles; text has no such sketch and takes a range shuffle.
     """
     most = min(BUCKETS_PER_PARTITION * shuffle_width(df.sparkSession), _MAX_VALUE_BUCKETS)
     wanted = min(math.ceil(df.count() / rows_per_bucket), most)
+    if wanted <= 1:
+        return sql.with_columns(df, {BUCKET: "0"})
+    if not isinstance(df.schema[column].dataType, NumericType):
+        ranges = df.repartitionByRange(wanted, sql.quote(column))
+        return checkpoint(sql.with_columns(ranges, {BUCKET: "spark_partition_id()"}))
     values = sql.with_columns(df, {"_value": f"double({sql.quote(column)})"})
-    shares = [step / wanted for step in range(1, wanted)]
-    cuts = set(filter(math.isfinite, values.approxQuantile("_value", shares, 0.25 / wanted) if shares else []))
-    if not cuts:
-        return sql.with_columns(df, {BUCKET: "0D"})
-    splits = [-math.inf, *sorted(cuts), math.inf]
+    quantiles = values.approxQuantile("_value", [step / wanted for step in range(1, wanted)], 0.25 / wanted)
+    splits = [-math.inf, *sorted(set(filter(math.isfinite, quantiles)) or {0.0}), math.inf]
     bucketizer = Bucketizer(splits=splits, inputCol="_value", outputCol=BUCKET, handleInvalid="keep")
     return bucketizer.transform(values).drop("_value")
 

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from tabwright.functions import sql
 from tabwright.functions.numeric import nan_to_null, percent
 from tabwright.functions.sql import literal, quote
-from tabwright.operators.ordering import over
+from tabwright.operators.ordering import ROWS_PER_BUCKET, over, running_totals, with_value_buckets
 from tabwright.operators.quantiles import QUARTILES, exact_quantiles, quantiles_by_group, sketched
 from tabwright.operators.rows import without_nans
-from tabwright.session import fewer_tasks
+from tabwright.session import checkpoint, fewer_tasks
 
 _MOMENTS = {"n": "count(x)", "mean": "avg(x)", "std": "stddev_samp(x)", "lowest": "min(x)", "highest": "max(x)"}
 _QUARTILE_COLUMNS = ("double(quantiles[0]) AS q1", "double(quantiles[1]) AS median", "double(quantiles[2]) AS q3")
@@ -110,20 +110,31 @@ def duplicate_profile(df: DataFrame, ignore: Sequence[str]) -> DataFrame:
     )
 
 
-def level_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The non-null levels of categorical columns as text, numbered in code point order, with counts and shares."""
-    cells = without_nans(df).selectExpr(
-        sql.inline({"column_name": literal(column), "level": f"string({quote(column)})"} for column in columns)
-    )
-    return sql.aggregate(cells.where("level IS NOT NULL"), ["column_name", "level"], {"n_rows": "count(1)"}).selectExpr(
-        "column_name",
+def level_counts(df: DataFrame, columns: Sequence[str], rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """The non-null levels of columns as text, numbered in code point order, with counts and shares.
+
+    A column may turn out to be free text, so its levels are numbered across tasks.
+    """
+    levels = sql.array(f"string({quote(column)})" for column in columns)
+    cells = without_nans(df).selectExpr(f"posexplode({levels}) AS (index, level)").where("level IS NOT NULL")
+    counts = checkpoint(sql.aggregate(cells, ["index", "level"], {"n_rows": "count(1)"}))
+    totals = dict(counts.groupBy("index").sum("n_rows").collect())
+    numbered = running_totals(with_value_buckets(counts, "level", rows_per_bucket), ["index"], "level", {"place": "1L"})
+    return numbered.selectExpr(
+        f"{literal(columns)}[index] AS column_name",
         "level",
-        f"row_number() {over(['column_name'], 'level')} AS position",
+        "int(place) AS position",
         "n_rows",
-        f"{percent('n_rows', 'sum(n_rows) ' + over(['column_name']))} AS percent",
+        f"{percent('n_rows', sql.lookup('index', totals))} AS percent",
     )
 
 
+def class_distribution(df: DataFrame, label: str) -> DataFrame:
+    """The number and percentage of rows in each of a label's few classes."""
+    counts = sql.aggregate(df.where(f"{quote(label)} IS NOT NULL"), [label], {"n_rows": "count(1)"})
+    return sql.with_columns(counts, {"percent": percent("n_rows", "sum(n_rows) OVER ()")})
+
+
 def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each column."""
     quartiles = exact_quantiles(df, {column: quote(column) for column in columns}, QUARTILES)

@@ -70,7 +70,9 @@ def _last_test_hashes(hashed: DataFrame, share: Fraction) -> dict[Any, str]:
     """Per class, the hash of the row that completes its quota, found by counting ever longer hash prefixes."""
     counts = _prefix_counts(hashed, str(_FIRST_DIGITS))
     quotas = apportion({label: sum(n for _, n in prefixes) for label, prefixes in counts.items()}, share)
-    ranks, found, digits = {label: quota for label, quota in quotas.items() if quota}, {}, {}
+    ranks = {label: quota for label, quota in quotas.items() if quota}
+    found = {}
+    digits = {}
     while True:
         for label, rank in ranks.items():
             found[label], n, ranks[label] = _holder_of(rank, counts[label])
@@ -90,7 +92,8 @@ def split_rows(
     ``stratum`` is a SQL expression. The rows are not shuffled: a few counting passes over ids find one hash threshold
     per class (two passes up to a million rows, four at a trillion), and the split is a comparison with it.
     """
-    place, label = row_hash(id_column, "split", seed), stratum or "0"
+    place = row_hash(id_column, "split", seed)
+    label = stratum or "0"
     last = _last_test_hashes(df.selectExpr(f"{label} AS label", f"{place} AS hash"), Fraction(str(test_share)))
     return sql.with_columns(df, {"split": f"if({place} <= {sql.lookup(label, last)}, 'test', 'train')"})
 

@@ -93,7 +93,8 @@ def _fit_candidates(experiment: Experiment, train: DataFrame) -> tuple[dict[str,
 
 
 def _compare(experiment: Experiment, predictions: DataFrame, fold_summary: DataFrame | None) -> DataFrame:
-    task, names = experiment.task, list(experiment.candidates)
+    task = experiment.task
+    names = list(experiment.candidates)
     results = task.evaluate(predictions, ["model"])
     if fold_summary is not None:
         results = results.join(fold_summary, "model")
@@ -106,7 +107,9 @@ def _explain(
     experiment: Experiment, model: PipelineModel, train: DataFrame, test: DataFrame, output: str
 ) -> tuple[list[str], list[dict]]:
     """Write the winner's attributions and case breakdowns; return its top features and the cases."""
-    spark, id_column, predictor = test.sparkSession, experiment.id_column, find_step(model, Predictor)
+    spark = test.sparkSession
+    id_column = experiment.id_column
+    predictor = find_step(model, Predictor)
     if experiment.explained_rows is None:
         chosen = sql.with_columns(spread(test, id_column), {"position": sql.quote(id_column)})
     else:
@@ -141,7 +144,9 @@ def run_experiment(spark: SparkSession, experiment: Experiment, prepared: str, o
     - ``report.json``
     """
     rows, preparation = read_prepared(spark, prepared)
-    train, test, label = train_rows(rows), held_out_rows(rows), experiment.task.label
+    train = train_rows(rows)
+    test = held_out_rows(rows)
+    label = experiment.task.label
     with documents.producing(spark, output):
         models, fold_summary = _fit_candidates(experiment, train)
         scored = {

@@ -54,6 +54,8 @@ def payment_report(payments: DataFrame) -> DataFrame:
             "duplicate_percent": "sum(surplus_percent)",
         },
     )
+    gaps = profile.null_profile(payments, payments.columns[1:])
+    classes = profile.class_distribution(payments, LABEL)
     amounts, correlations = run_together(
         payments.sparkSession,
         [
@@ -61,18 +63,12 @@ def payment_report(payments: DataFrame) -> DataFrame:
             lambda: bounded_table(profile.target_correlation(payments, COMPONENTS, LABEL), len(COMPONENTS), "features"),
         ],
     )
-    described = {"count": "n", "min": "lowest", "max": "highest"} | {
-        n: n for n in ("mean", "std", "q1", "median", "q3")
-    }
+    described = dict(count="n", mean="mean", std="std", min="lowest", q1="q1", median="median", q3="q3", max="highest")
     return union_all(
         [
             _section(size, "'table'", "'all'", {name: sql.quote(name) for name in size.columns}),
-            _section(
-                profile.null_profile(payments, payments.columns[1:]), "'nulls'", "column_name", {"count": "n_missing"}
-            ),
-            _section(
-                profile.level_counts(payments, [LABEL]), "'class'", "level", {"count": "n_rows", "percent": "percent"}
-            ),
+            _section(gaps, "'nulls'", "column_name", {"count": "n_missing"}),
+            _section(classes, "'class'", LABEL, {"count": "n_rows", "percent": "percent"}),
             _section(amounts, "'amount'", LABEL, described),
             _section(fraud_rate_by_hour(payments), "'hour'", "hour_of_day", {"fraud_percent": "fraud_percent"}),
             _section(correlations, "'correlation'", "feature", {"pearson": "correlation"}),

@@ -42,7 +42,8 @@ def split_report(raw: DataFrame, split: DataFrame) -> DataFrame:
         kept = f"({train} + {test})"
         return {"raw": everything, "removed": f"({everything} - {kept})", "kept": kept, "train": train, "test": test}
 
-    rows, frauds = counts("true"), counts(f"{LABEL} = 1")
+    rows = counts("true")
+    frauds = counts(f"{LABEL} = 1")
     stages = sql.array(
         sql.struct(
             {

@@ -85,7 +85,8 @@ def ingest_feed(feed: Feed, output: str) -> LoadedFeed:
         load = max(loads, default=-1) + 1
         lines = spread(feed.lines(new_files, load), "line_id")
         with cached(csv_lines.parse_records(lines, FEEDS[feed.name])) as parsed:
-            good, bad = csv_lines.accepted(parsed), csv_lines.rejected(parsed)
+            good = csv_lines.accepted(parsed)
+            bad = csv_lines.rejected(parsed)
             run_together(spark, [lambda: records.write(good, load), lambda: quarantine.write(bad, load)])
             ledger.write(parsed.select("file_name").distinct(), load)
         loads = [*loads, load]

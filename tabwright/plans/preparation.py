@@ -94,7 +94,8 @@ def write_prepared(recipe: Recipe, raw: DataFrame, output: str) -> Prepared:
     - ``report.json``
     - ``quarantine/rows``, if the recipe can find rows unusable
     """
-    spark, tables = raw.sparkSession, f"{output}/tables"
+    spark = raw.sparkSession
+    tables = f"{output}/tables"
     with documents.producing(spark, output):
         prepared = recipe.prepare(raw)
         replacing(prepared.rows, tables).parquet(tables, partitionBy="split")

@@ -98,8 +98,7 @@ def null_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def class_distribution(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The number and share of honest and fraudulent payments."""
-    counts = profile.level_counts(CARD_TXNS.load(spark, sf_dir), [fraud.LABEL])
-    return counts.selectExpr(f"int(level) AS {fraud.LABEL}", "n_rows", "percent")
+    return profile.class_distribution(CARD_TXNS.load(spark, sf_dir), fraud.LABEL)
 
 
 def target_rate_by_group(spark: SparkSession, sf_dir: str) -> DataFrame:

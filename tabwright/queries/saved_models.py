@@ -93,7 +93,8 @@ def select_best_model(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def metrics_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The scalars of the JSON report that compares the saved default models, as read back from it."""
-    path, cards = f"{work_folder(spark, 'model-report')}/report.json", saved_scorecards(spark, sf_dir, "default")
+    path = f"{work_folder(spark, 'model-report')}/report.json"
+    cards = saved_scorecards(spark, sf_dir, "default")
     model_report.write_model_report(LOANS.load(spark, sf_dir), credit.LABEL, cards, path)
     return model_report.read_report(spark, path)
 

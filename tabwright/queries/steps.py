@@ -194,8 +194,10 @@ def split_stratified(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def union_splits(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train and test loans, each filled with the train rows' medians, put back together by column name."""
-    split, columns = split_rows(LOANS.load(spark, sf_dir), "loan_id", credit.LABEL), ["monthly_income", "dependents"]
-    train, test = train_rows(split), held_out_rows(split)
+    split = split_rows(LOANS.load(spark, sf_dir), "loan_id", credit.LABEL)
+    columns = ["monthly_income", "dependents"]
+    train = train_rows(split)
+    test = held_out_rows(split)
     filling = impute.ImputeMedian(impute.missing(columns)).fit(train)
     return rows.union_all([filling.transform(train), filling.transform(test)]).select("loan_id", "split", *columns)
 

@@ -31,23 +31,27 @@ def stream_fraud_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_fraud_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One alert for each payment that the saved tree ensemble takes for fraud."""
-    model, output = saved_fraud_model(spark, sf_dir), work_folder(spark, "fraud-alerts")
+    model = saved_fraud_model(spark, sf_dir)
+    output = work_folder(spark, "fraud-alerts")
     return payments.raise_alerts(_stream(spark, sf_dir, CARD_TXNS), model, output)
 
 
 def stream_model_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The saved fraud model's confusion counts, precision, recall and F1 per elapsed hour."""
-    model, output = saved_fraud_model(spark, sf_dir), work_folder(spark, "model-quality")
+    model = saved_fraud_model(spark, sf_dir)
+    output = work_folder(spark, "model-quality")
     return payments.track_model_quality(_stream(spark, sf_dir, CARD_TXNS), model, output)
 
 
 def stream_clean_listings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each listing once, its gaps filled with values learned from the sold homes."""
-    homes, output = HOMES.load(spark, sf_dir), work_folder(spark, "clean-listings")
+    homes = HOMES.load(spark, sf_dir)
+    output = work_folder(spark, "clean-listings")
     return listings.clean_listings(_stream(spark, sf_dir, LISTINGS), homes, output)
 
 
 def stream_listing_prices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each house's price estimate for its latest description."""
-    model, output = saved_scorecards(spark, sf_dir, "price")["price_full"], work_folder(spark, "current-prices")
+    model = saved_scorecards(spark, sf_dir, "price")["price_full"]
+    output = work_folder(spark, "current-prices")
     return listings.track_prices(_stream(spark, sf_dir, LISTINGS), model, output)

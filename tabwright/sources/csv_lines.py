@@ -161,6 +161,7 @@ def scan_inferred(lines: DataFrame, index_column: str | None = None) -> DataFram
     kinds = dict(inferred.select("position", "inferred_type").collect())
     columns = {}
     for position, name in enumerate(names):
-        kind, value = kinds[position + 1], field_value(position)
+        kind = kinds[position + 1]
+        value = field_value(position)
         columns[name] = value if kind == "string" else parse_as(strip(value, SPACES_AND_TABS), kind)
     return check_shape(lines, str(len(header))).where(IS_ACCEPTED).select(*sql.aliased(columns))

@@ -22,7 +22,8 @@ def require_columns(df: DataFrame, columns: Iterable[str], needed_by: str) -> No
 
 def replacing(df: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces what this library wrote to ``path`` before, and refuses to touch anything else there."""
-    spark, (parent, separator, name) = df.sparkSession, path.rstrip("/").rpartition("/")
+    spark = df.sparkSession
+    (parent, separator, name) = path.rstrip("/").rpartition("/")
     claim = f"{parent}{separator}.{name}.tabwright"
     if not documents.exists(spark, claim):
         if documents.exists(spark, path):

@@ -27,7 +27,8 @@ def clean_listings(listings: DataFrame, homes: DataFrame, output: str, interval:
 
     The fill values are fitted on the first start only and saved in ``fills``, so a resumed stream keeps using them.
     """
-    spark, fills = listings.sparkSession, f"{output}/fills"
+    spark = listings.sparkSession
+    fills = f"{output}/fills"
     if not documents.is_finished(spark, fills):
         save_model(spark, fit(housing.FILLS, homes), fills)
     cleaned = sql.select(load_model(spark, fills).transform(listings), CLEANED_COLUMNS)

@@ -71,7 +71,8 @@ def dealt_folds(frame: pd.DataFrame, id_column: str, label: str | None = None) -
 
 
 def average_precision(labels, scores) -> float:
-    labels, scores = np.asarray(labels), np.asarray(scores)
+    labels = np.asarray(labels)
+    scores = np.asarray(scores)
     return float(np.mean([labels[scores >= score].mean() for score in scores[labels == 1]])) if labels.any() else 0.0
 
 
@@ -95,7 +96,8 @@ def balanced_logistic(x, y):
     """The probability function of class-balanced logistic regression, by many damped steps."""
     design, y = _with_intercept(x), np.asarray(y)
     row_weights = (len(y) / (2 * np.bincount(y)))[y]
-    penalty, weights = np.diag([1.0] * (design.shape[1] - 1) + [0.0]), np.zeros(design.shape[1])
+    penalty = np.diag([1.0] * (design.shape[1] - 1) + [0.0])
+    weights = np.zeros(design.shape[1])
     for _ in range(120):
         p = 0.5 + 0.5 * np.tanh(design @ weights / 2)
         curvature = (design.T * (row_weights * p * (1 - p))) @ design + penalty
@@ -139,7 +141,8 @@ def shapley_values(worth, players: list) -> dict:
 
 def tree_shapley_values(nodes: list[dict], rows: pd.DataFrame) -> pd.DataFrame:
     """Path-dependent Shapley values by enumeration. Each leaf is a game of its own among the features on its path."""
-    by_id, phi = {node["node_id"]: node for node in nodes}, pd.DataFrame(0.0, rows.index, rows.columns)
+    by_id = {node["node_id"]: node for node in nodes}
+    phi = pd.DataFrame(0.0, rows.index, rows.columns)
 
     def descend(node: dict, path: list) -> None:
         if node["feature"] == "leaf":

@@ -1,3 +1,5 @@
+"""Row-by-row steps. The dirty values here are made up for the tests."""
+
 import math
 
 import pytest

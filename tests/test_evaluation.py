@@ -105,7 +105,8 @@ def test_estimated_quartiles_are_within_a_thousandth_of_the_rows(spark, harsh_di
 
 def test_amounts_are_scaled_by_the_quartiles_that_are_reported(spark, harsh_dir, harsh_duck):
     scaled = fraud.approx_scale_robust(spark, harsh_dir)
-    (used,), found = scaled.select("q1", "median", "q3").distinct().collect(), scaled.toPandas()
+    (used,) = scaled.select("q1", "median", "q3").distinct().collect()
+    found = scaled.toPandas()
     assert len(found) == len(harsh_duck.sql("FROM card_txns"))
     _assert_near_quartiles(used, found.amount.dropna().to_numpy())
     assert found.scaled_amount.tolist() == (

@@ -50,7 +50,8 @@ def _random_trees(depths: list[int]) -> list[dict]:
 
 @pytest.mark.parametrize("depths", [[8, 0, 1, 4], [0]])
 def test_tree_attributions_are_exact(spark, depths):
-    random, nodes = np.random.default_rng(9), _random_trees(depths)
+    random = np.random.default_rng(9)
+    nodes = _random_trees(depths)
     frame = pd.DataFrame(random.integers(-2, 3, (60, 5)), columns=["a", "b", "c", "d", "unused"])
     frame = frame.assign(code=random.integers(0, 6, 60)).astype(float).mask(random.random((60, 6)) < 0.15)
     model = TreeModel(list(frame), pa.Table.from_pylist(nodes), "identity")
@@ -62,8 +63,10 @@ def test_tree_attributions_are_exact(spark, depths):
 
 
 def test_a_function_and_a_transformer_are_explained_alike(spark):
-    random, names = np.random.default_rng(10), ["a", "b", "c"]
-    model, background = LinearModel(names, [2.0, -1.0, 0.5], 0.3, "log_odds"), random.normal(size=(7, 3))
+    random = np.random.default_rng(10)
+    names = ["a", "b", "c"]
+    model = LinearModel(names, [2.0, -1.0, 0.5], 0.3, "log_odds")
+    background = random.normal(size=(7, 3))
     frame = pd.DataFrame(random.normal(size=(20, 3)), columns=names).reset_index(names="id")
     rows = FeatureArray(names).transform(spark.createDataFrame(frame))
     by_function = sampling.explain_function(rows, model.prediction_function(), background, walks=40).toPandas()
@@ -75,13 +78,15 @@ def test_a_function_and_a_transformer_are_explained_alike(spark):
 
 def test_sampled_attributions_are_close_to_exact_ones(spark, harsh_dir, harsh_duck):
     terms = harsh_duck.sql("FROM linear_models WHERE model_name = 'default_full'").df().set_index("feature")
-    intercept, terms = terms.weight["intercept"], terms.drop("intercept")
+    intercept = terms.weight["intercept"]
+    terms = terms.drop("intercept")
     raw = harsh_duck.sql("FROM loans ORDER BY loan_id").df().set_index("loan_id")[terms.index].astype(float)
     parts = raw.fillna(terms.fill_value).clip(terms.lowest, terms.highest, axis=1) * terms.weight
     background = parts.loc[shuffled(parts.index, "background")[:100]]
 
     def worth(known):
-        own, borrowed = parts[list(known)].sum(axis=1), background.drop(columns=list(known)).sum(axis=1)
+        own = parts[list(known)].sum(axis=1)
+        borrowed = background.drop(columns=list(known)).sum(axis=1)
         margins = own.to_numpy()[:, None] + borrowed.to_numpy()
         return (1 / (1 + np.exp(-intercept - margins))).mean(axis=1)
 
@@ -138,7 +143,8 @@ def test_breakdowns_run_from_the_base_value_to_the_margin(spark, harsh_dir, paym
     found = explanations.case_breakdown(spark, harsh_dir).toPandas().sort_values("step")
     assert set(found.txn_id) == set(payments.index[payments.margin > 0])
     for txn_id, steps in found.groupby("txn_id"):
-        phi, payment = exact_phi.loc[txn_id], payments.loc[txn_id]
+        phi = exact_phi.loc[txn_id]
+        payment = payments.loc[txn_id]
         largest = sorted(phi.index, key=lambda name: (-round(abs(phi[name]), 9), name))[:9]
         contributions = np.array([*phi[largest], phi.drop(largest).sum()])
         assert (steps.step.tolist(), steps.feature.tolist()) == (list(range(1, 11)), [*largest, "other"])

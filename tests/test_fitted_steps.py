@@ -29,7 +29,8 @@ def test_an_invalid_value_counts_towards_its_own_replacement(table):
 
 
 def test_one_system_code_replaces_all_counters(table):
-    df, counters = table("a int, b int, c int", [(0, 0, 0), (2, 4, 6), (98, 9, 9)]), ["a", "b", "c"]
+    df = table("a int, b int, c int", [(0, 0, 0), (2, 4, 6), (98, 9, 9)])
+    counters = ["a", "b", "c"]
     stages = [impute.flag_sentinels(counters, [96, 98], "flag"), impute.ImputeMedian(impute.flagged(counters, "flag"))]
     assert values(fit(stages, df).transform(df), *counters, "flag") == [(0, 0, 0, 0), (2, 4, 6, 0), (1, 2, 3, 1)]
 
@@ -68,7 +69,8 @@ def test_statistics_come_from_the_training_rows(table, learner, train, expected)
 
 
 def test_unseen_and_null_levels_encode_as_zeros(table):
-    train, later = table("x string", ["b", "a"]), table("x string", ["b", "c", None])
+    train = table("x string", ["b", "a"])
+    later = table("x string", ["b", "c", None])
     assert values(encode.OneHot(["x"]).fit(train).transform(later), "x_a", "x_b") == [(0, 1), (0, 0), (0, 0)]
     assert encode.OneHot(["x"], drop_binary=True).fit(train).transform(later).columns == ["x_b"]
     sparse = encode.OneHot(["x"], sparse=True).fit(train).transform(later)

@@ -30,7 +30,8 @@ def test_test_rows_never_influence_the_fitted_preparation(spark, tiny_dir):
         "if(split = 'test', 1e6D, lot_frontage) AS lot_frontage",
         "if(split = 'test', '!', electrical) AS electrical",
     )
-    before, after = housing.fill_values(prepared), housing.fill_values(housing.RECIPE.prepare(tampered))
+    before = housing.fill_values(prepared)
+    after = housing.fill_values(housing.RECIPE.prepare(tampered))
     assert sorted(before.collect()) == sorted(after.collect())
 
 
@@ -85,12 +86,16 @@ def test_training_chooses_explains_saves_and_reports(
     spark, data_dir, tmp_path, side_by_side, domain, metric, least, case_names
 ):
     def train(domain, **_):
-        raw, output = domain.RECIPE.table.load(spark, data_dir), tmp_path / domain.__name__
+        raw = domain.RECIPE.table.load(spark, data_dir)
+        output = tmp_path / domain.__name__
         return raw, output, prepare_and_train(domain.RECIPE, domain.EXPERIMENT, raw, str(output)).toPandas()
 
     raw, output, results = side_by_side(train)
-    results, trained, id_column = results.set_index("model"), output / "trained", domain.RECIPE.id_column
-    report, best = read_json(trained / "report.json"), results[metric].idxmax()
+    results = results.set_index("model")
+    trained = output / "trained"
+    id_column = domain.RECIPE.id_column
+    report = read_json(trained / "report.json")
+    best = results[metric].idxmax()
     assert (results[metric] > least).all()
     assert results.index[results.is_best].tolist() == results.top_features.dropna().index.tolist() == [best]
     assert (report["best_model"], set(report["cases"])) == (best, case_names)
@@ -119,7 +124,8 @@ def test_files_to_model_resumes_without_redoing_finished_stages(spark, harsh_dir
     def stop(*_):
         raise InterruptedError
 
-    feed, output = landed_feed(spark, harsh_dir, "credit"), tmp_path / "resumed"
+    feed = landed_feed(spark, harsh_dir, "credit")
+    output = tmp_path / "resumed"
     unbroken = files_to_model.run_files_to_model(feed, f"{tmp_path}/unbroken").first()
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(files_to_model, "held_out_rows", stop)

@@ -24,7 +24,8 @@ from tests.support import average_precision, balanced_logistic, dealt_folds, nea
 def awkward_features() -> pd.DataFrame:
     """Features on very different scales, one constant, one a sum of two others and one that is almost never set."""
     random = np.random.default_rng(5)
-    a, b = random.normal(size=400), random.lognormal(3, 1.5, 400)
+    a = random.normal(size=400)
+    b = random.lognormal(3, 1.5, 400)
     return pd.DataFrame({"a": a, "b": b, "both": a + b, "constant": 1.0, "rare": (np.arange(400) < 2) * 1.0})
 
 
@@ -55,7 +56,8 @@ def test_a_classifier_refuses_other_labels(table, labels):
 def loans(harsh_duck) -> tuple[pd.DataFrame, pd.DataFrame]:
     rows = harsh_duck.sql(credit_sql.PREPARE_CREDIT).df().set_index("loan_id", drop=False)
     unused = ["loan_id", "split", "serious_dlq", "debt_ratio", "real_estate_loans", "dependents", "dependents_missing"]
-    x, scaled = rows.drop(columns=unused).astype(float), [
+    x = rows.drop(columns=unused).astype(float)
+    scaled = [
         "monthly_income", "total_past_due", "open_lines", *LATE_COUNTERS
     ]
     x[scaled] = standardised(x[scaled], x.loc[rows.split == "train", scaled])
@@ -75,7 +77,8 @@ def test_the_default_model(spark, harsh_dir, loans):
 
 def test_the_default_model_across_folds(spark, harsh_dir, loans):
     rows, x = (frame[loans[0].split == "train"] for frame in loans)
-    folds, y = dealt_folds(rows, "loan_id", "serious_dlq"), rows.serious_dlq
+    folds = dealt_folds(rows, "loan_id", "serious_dlq")
+    y = rows.serious_dlq
     expected = [
         average_precision(y[folds == fold], balanced_logistic(x[folds != fold], y[folds != fold])(x[folds == fold]))
         for fold in range(5)
@@ -148,7 +151,8 @@ def _clinical_features(patients: pd.DataFrame, fitting: np.ndarray, method: str)
 def test_both_imputers_are_refitted_on_every_fold(spark, data_dir):
     cleaned = CLEANING.transform(labelled(PATIENTS.load(spark, data_dir)))
     patients = cleaned.toPandas().sort_values("patient_id")
-    folds, y = dealt_folds(patients, "patient_id", "is_ckd"), patients.is_ckd.to_numpy()
+    folds = dealt_folds(patients, "patient_id", "is_ckd")
+    y = patients.is_ckd.to_numpy()
     found = clinical.compare_imputers(spark, data_dir).toPandas()
     assert len(found) == 10
     for row in found.itertuples():

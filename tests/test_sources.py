@@ -84,9 +84,10 @@ def test_no_file_is_loaded_twice_even_after_a_stop(spark, tmp_path, monkeypatch)
 
 def test_files_without_ids_get_their_position(spark, tmp_path):
     (tmp_path / "notes.csv").write_text("amount,note\n1.5,a\n2.5,b\n")
-    declared, source = Table(
+    declared = Table(
         "notes", {"note_id": "bigint", "author_id": "bigint", **NOTES.without("id").types}
-    ), f"{tmp_path}/*.csv"
+    )
+    source = f"{tmp_path}/*.csv"
     notes = read_source(spark, declared, source, "csv", str(tmp_path))
     assert sorted(values(notes, *notes.columns)) == [(2, None, 1.5, "a"), (3, None, 2.5, "b")]
     with pytest.raises(ValueError, match="header does not have"):

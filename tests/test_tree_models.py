@@ -46,7 +46,8 @@ def test_a_value_on_the_threshold_goes_right_and_a_null_its_own_way(table):
 
 def test_a_forest_predicts_as_it_does_in_mllib(spark, planted):
     assembled = ASSEMBLE.fit(planted).transform(planted)
-    rows, names = assembled.select(mllib.vector_column(assembled), assembled.y.alias("label")), feature_names(assembled)
+    rows = assembled.select(mllib.vector_column(assembled), assembled.y.alias("label"))
+    names = feature_names(assembled)
     fitted = RandomForestClassifier(numTrees=5, maxDepth=7).fit(rows)
     model = TreeModel(names, mllib.class_share_nodes(spark, fitted, names, first_tree=0, all_trees=5), "share")
     expected = values(fitted.transform(rows).select(vector_to_array("probability")[1].alias("p")), "p")
@@ -56,9 +57,11 @@ def test_a_forest_predicts_as_it_does_in_mllib(spark, planted):
 def test_every_tree_takes_a_newton_step_on_what_the_trees_before_it_left(planted, monkeypatch):
     monkeypatch.setattr(boosting, "_TREES_PER_CHECKPOINT", 8)
     model = fit([ASSEMBLE, BoostedClassifier("y", trees=15, depth=3, rate=0.3, trees_per_stage=4)], planted)
-    scored, trees = model.transform(planted).toPandas(), model.stages[-1].ensemble
+    scored = model.transform(planted).toPandas()
+    trees = model.stages[-1].ensemble
     y = scored.y.to_numpy()
-    weight, margin = np.where(y == 1, (y == 0).sum() / y.sum(), 1), np.zeros(len(y))
+    weight = np.where(y == 1, (y == 0).sum() / y.sum(), 1)
+    margin = np.zeros(len(y))
     assert (len(trees.roots), trees.depth) == (15, 3)
     for leaves in trees.leaves(np.stack(scored.features)).T:
         p = 1 / (1 + np.exp(-margin))
@@ -71,7 +74,8 @@ def test_every_tree_takes_a_newton_step_on_what_the_trees_before_it_left(planted
 
 
 def test_stages_and_blocks_cost_little_accuracy(planted, monkeypatch):
-    train, held_out = planted.where("hash(a) % 3 <> 0"), planted.where("hash(a) % 3 = 0")
+    train = planted.where("hash(a) % 3 <> 0")
+    held_out = planted.where("hash(a) % 3 = 0")
 
     def unexplained(trees_per_stage: int) -> float:
         learner = BoostedRegressor("signal", trees=16, depth=3, rate=0.2, trees_per_stage=trees_per_stage)
