@@ -85,6 +85,13 @@ def _with_leaves(splits: pa.Table, values: np.ndarray, cover: np.ndarray) -> pa.
     return splits.append_column("leaf_value", pa.array(values)).append_column("cover", pa.array(cover))
 
 
+def _starting_from(margin: float, nodes: pa.Table) -> pa.Table:
+    """Add the starting margin to the first tree's leaves, so that the trees alone give the model's output."""
+    first_leaves = (nodes["tree_id"].to_numpy() == 0) & (nodes["left_id"].to_numpy() == nodes["node_id"].to_numpy())
+    values = nodes["leaf_value"].to_numpy() + margin * first_leaves
+    return nodes.drop_columns("leaf_value").append_column("leaf_value", pa.array(values))
+
+
 def _leaf_sums(rows: DataFrame, n_rows: int, trees: Ensemble, loss: Loss, rate: float, penalty: float) -> np.ndarray:
     """Residual, curvature and weight per leaf, each tree seeing the margins that the trees before it have moved."""
     size = len(trees.feature)
@@ -98,7 +105,8 @@ def _leaf_sums(rows: DataFrame, n_rows: int, trees: Ensemble, loss: Loss, rate:
             leaf = reached - root
             prediction = loss.prediction(margin)
             terms = weight * (label - prediction), weight * loss.curvature(prediction), weight
-            sums[:, root:end] = residual, curvature, _ = [np.bincount(leaf, term, end - root) for term in terms]
+            sums[:, root:end] = [np.bincount(leaf, term, end - root) for term in terms]
+            residual, curvature, _ = sums[:, root:end]
             margin = margin + (rate * residual / (curvature + own_penalty))[leaf]
         return sums.ravel()
 
@@ -108,7 +116,7 @@ def _leaf_sums(rows: DataFrame, n_rows: int, trees: Ensemble, loss: Loss, rate:
 
 @dataclass
 class _Boosting(Learner):
-    """``penalty`` is the L2 penalty on leaf values; a split has to leave ``min_leaf_curvature`` on both sides."""
+    """``penalty`` is the positive L2 penalty on leaf values; a split leaves ``min_leaf_curvature`` on each side."""
 
     label: str
     trees: int
@@ -135,9 +143,9 @@ class _Boosting(Learner):
             with cached(margins.after(stages)) as scored:
                 forest = self._search_splits(scored, grown, bins, total_curvature)
                 splits = mllib.split_nodes(forest, names, first_tree=grown, first_node=sum(map(len, stages)))
-                nodes, total_curvature = self._fit_leaves(scored, start, splits, names)
+                nodes, total_curvature = self._fit_leaves(scored, start.rows, splits, names)
             stages.append(nodes)
-        return TreeModel(names, pa.concat_tables(stages), self.link)
+        return TreeModel(names, _starting_from(start.margin, pa.concat_tables(stages)), self.link)
 
     def _search_splits(self, scored: DataFrame, grown: int, bins: int, total_curvature: float) -> Model:
         """The squared error of residual / curvature, weighted by curvature, ranks splits by their second-order gain."""
@@ -158,17 +166,16 @@ class _Boosting(Learner):
         return forest.fit(predicted.select(FEATURES, *sql.aliased(targets)))
 
     def _fit_leaves(
-        self, scored: DataFrame, start: Start, splits: pa.Table, names: Sequence[str]
+        self, scored: DataFrame, n_rows: int, splits: pa.Table, names: Sequence[str]
     ) -> tuple[pa.Table, float]:
         """The stage's nodes with their values and cover, and the curvature that is left in the table."""
         blank = np.zeros(len(splits))
         trees = Ensemble.from_nodes(_with_leaves(splits, blank, blank), names)
-        residual, curvature, cover = _leaf_sums(scored, start.rows, trees, self.loss, self.rate, self.penalty)
+        residual, curvature, cover = _leaf_sums(scored, n_rows, trees, self.loss, self.rate, self.penalty)
         is_leaf = trees.feature < 0
         for _ in range(trees.depth):
             cover = np.where(is_leaf, cover, cover[trees.children].sum(axis=1))
-        carries_start = is_leaf & (splits["tree_id"].to_numpy() == 0)
-        values = self.rate * residual / (curvature + self.penalty) + start.margin * carries_start
+        values = self.rate * residual / (curvature + self.penalty)
         return _with_leaves(splits, values, cover), max(float(curvature[trees.roots[-1] :].sum()), _MIN_CURVATURE)
 
 
@@ -197,9 +204,8 @@ class BoostedRegressor(_Boosting):
     loss: ClassVar[Loss] = Loss("margin", "1D", np.asarray, np.ones_like)
 
     def _start(self, dataset: DataFrame) -> Start:
-        rows, labelled, mean = dataset.select(
-            F.count("*"), F.count(sql.quote(self.label)), F.avg(sql.quote(self.label))
-        ).first()
+        label = sql.quote(self.label)
+        rows, labelled, mean = dataset.select(F.count("*"), F.count(label), F.avg(label)).first()
         if not 0 < labelled == rows:
             raise ValueError(f"a regression needs rows that all have a {self.label}")
         return Start(rows, "1D", rows, mean)

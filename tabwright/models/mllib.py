@@ -77,7 +77,7 @@ def _completed(shape: pa.Table) -> pa.Table:
     while len(level):
         depths[level] = depth
         level = children[level[children[level, 0] != level]].ravel()
-        depth = depth + 1
+        depth += 1
     # MLlib sends a value equal to the threshold left, a node table sends it right.
     thresholds = np.nextafter(shape["threshold"].fill_null(0).to_numpy(), np.inf)
     added = {"threshold": thresholds, "node_depth": depths, "null_left": np.zeros(len(ids), bool)}
@@ -96,10 +96,11 @@ def split_nodes(fitted: Model, names: Sequence[str], first_tree: int, first_node
             awaiting_right.pop()["right_id"] = number
         node = {"node_id": number, "tree_id": tree, "feature": LEAF, "left_id": number, "right_id": number}
         if feature:
-            test = {"threshold": float(threshold)} if threshold else {
-                "left_levels": [int(float(code)) for code in levels.split(",")]
-            }
-            node.update(feature=names[int(feature)], left_id=number + 1, **test)
+            node.update(feature=names[int(feature)], left_id=number + 1)
+            if threshold:
+                node["threshold"] = float(threshold)
+            else:
+                node["left_levels"] = [int(float(code)) for code in levels.split(",")]
             awaiting_right.append(node)
         nodes.append(node)
     if len(nodes) != fitted.totalNumNodes:
