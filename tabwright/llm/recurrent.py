@@ -55,11 +55,14 @@ def _states(weights: Weights, inputs: np.ndarray, tape: list | None = None) -> n
 
 
 def _pool(weights: Weights, states: np.ndarray, present: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each step's attention and vote, and the pooled vote. Pooling is linear, so votes are pooled instead of states."""
-    salience = np.where(present, weights["attention"] @ states, -np.inf)
+    """Each step's attention and vote, and the pooled vote. Pooling is linear, so votes are pooled instead of states.
+
+    A step's own vote adds to its salience, so that from the start of training one word can decide its window.
+    """
+    votes = weights["output"] @ states
+    salience = np.where(present, weights["attention"] @ states + votes, -np.inf)
     attention = np.exp(salience - salience.max(axis=0))
     attention /= attention.sum(axis=0)
-    votes = weights["output"] @ states
     return attention, votes, (attention * votes).sum(axis=0)
 
 
@@ -77,8 +80,8 @@ def logits_with_gradient(
     attention, votes, pooled = _pool(weights, states, present)
 
     def backward(d_logits: np.ndarray) -> tuple[Weights, np.ndarray]:
-        d_votes = attention * d_logits
-        d_salience = d_votes * (votes - pooled)
+        d_salience = attention * d_logits * (votes - pooled)
+        d_votes = attention * d_logits + d_salience
         gradient = {name: np.zeros_like(weights[name]) for name in ("input", "recurrent", "bias")}
         gradient["attention"] = np.einsum("thn,tn->h", states, d_salience)
         gradient["output"] = np.einsum("thn,tn->h", states, d_votes)

@@ -38,7 +38,8 @@ class Training:
     embedding_width: int = 8
     hidden: int = 12
     steps: int = 300
-    documents_per_step: int = 32
+    clean_per_step: int = 48
+    toxic_per_step: int = 16
     rate: float = 0.03
     decay: float = 0.01
     seed: int = 42
@@ -140,7 +141,8 @@ class ToxicityModel:
         inputs = _Inputs.of(tokens, vocabulary)
         optimizer = recurrent.Adam(weights, training.decay)
         for step in range(training.steps):
-            batch = np.concatenate([random.choice(own, training.documents_per_step // 2) for own in (clean, toxic)])
+            drawn = random.choice(clean, training.clean_per_step), random.choice(toxic, training.toxic_per_step)
+            batch = np.concatenate(drawn)
             gradient = _gradient(weights, inputs, batch, labels[batch].astype(np.float32))
             optimizer.step(gradient, training.rate * (1 - step / training.steps))
         return cls(vocabulary, weights)

@@ -17,7 +17,7 @@ _PREFIXES = range(2, 10)
 _SUFFIXES = range(3, 7)
 _FOLDING = batches.folding(code for code in range(128) if not chr(code).isalnum())
 _WIDE_PUNCTUATION = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
-_COMMON_WORDS = 64
+_POSITIVES_PER_COMMON_WORD = 40
 _MAX_TELLING_PER_COLUMN = 4096
 
 
@@ -72,7 +72,7 @@ class Vocabulary(NamedTuple):
 
     @classmethod
     def choose(cls, tokens: Tokens, labels: np.ndarray) -> Vocabulary:
-        """The commonest words, for context, and the features that go with label 1 beyond chance.
+        """The features that go with label 1 beyond chance and, for context, as many common words as the sample bears.
 
         Leaving out the others keeps a network from learning its training texts by their rare words.
         """
@@ -89,7 +89,8 @@ class Vocabulary(NamedTuple):
             strongest = np.argsort(-strength, kind="stable")[:_MAX_TELLING_PER_COLUMN]
             chosen = strongest[strength[strongest] > 2 * math.log(n_words)]
             if not columns:
-                chosen = np.union1d(chosen, np.argsort(-totals, kind="stable")[:_COMMON_WORDS])
+                commonest = np.argsort(-totals, kind="stable")[: labels.sum() // _POSITIVES_PER_COMMON_WORD]
+                chosen = np.union1d(chosen, commonest)
             columns.append(features[chosen])
         return cls(columns)
 
