@@ -7,7 +7,6 @@ lost executor or a speculative task can leave a stray file but never a wrong cor
 
 from __future__ import annotations
 
-import math
 import os
 import uuid
 import zlib
@@ -30,8 +29,6 @@ from tabwright.operators.ordering import BUCKET, ROWS_PER_BUCKET, running_totals
 from tabwright.session import shuffle_width
 from tabwright.sources.documents import exists
 
-SHARD_TEXT_BYTES = 2**27
-
 _ENCODED_AT_ONCE = 2**22
 _SHARDS = "shard int, file string, n_documents long, n_tokens long, first_doc_id long, last_doc_id long"
 _PLACES = "doc_id long, start long, n_tokens long"
@@ -43,7 +40,7 @@ def write_token_ids(
     tokenizer_file: str,
     end_id: int,
     special_tokens_as_text: bool = False,
-    shard_text_bytes: int = SHARD_TEXT_BYTES,
+    n_shards: int | None = None,
     block_ids: int = BLOCK_IDS,
 ) -> DataFrame:
     """Write the documents' ids, each followed by ``end_id``, to a new ``folder``, and return its manifest.
@@ -51,7 +48,8 @@ def write_token_ids(
     An id takes the fewest bits that hold the vocabulary. Documents come in ascending doc_id order, null ids last and
     equal ids by a hash of their text; a repeated row is written again. A null or empty text is just the end id.
     ``tokenizer_file`` is a ``tokenizers`` JSON file, which only this process has to see. A special token's string
-    inside a text becomes that token unless ``special_tokens_as_text``.
+    inside a text becomes that token unless ``special_tokens_as_text``. There are at most ``n_shards`` files, by default
+    one per shuffle partition.
     """
     spark = docs.sparkSession
     if exists(spark, folder):
@@ -59,12 +57,15 @@ def write_token_ids(
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     bits = bits_for(max(*Tokenizer.from_str(definition).get_vocab().values(), end_id) + 1)
     make_encoder = WordEncoder if splits_at_spaces(definition) else TextEncoder
+    # A worker keeps a broadcast value from task to task, so it builds its encoder once and remembers its words.
+    per_worker = spark.sparkContext.broadcast({"definition": definition})
 
     def write_shard(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(rows, None)) is None:
             return
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encoder = make_encoder(definition, special_tokens_as_text)
+        if "encoder" not in (state := per_worker.value):
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            state["encoder"] = make_encoder(state["definition"], special_tokens_as_text)
         shard = TaskContext.get().partitionId()
         name = f"shard-{shard:06d}-{uuid.uuid4().hex}.bin"
         file_system, root = locate(folder)
@@ -73,7 +74,7 @@ def write_token_ids(
             writer = ShardWriter(stream, bits, block_ids)
             for batch in chain([first], rows):
                 for part in batches.text_slices(batch["text"], _ENCODED_AT_ONCE):
-                    ids, lengths = encoder.encode(batch["text"][part])
+                    ids, lengths = state["encoder"].encode(batch["text"][part])
                     writer.add(batch["doc_id"][part], np.insert(ids, np.cumsum(lengths), end_id), lengths + 1)
             doc_ids, n_tokens = writer.finish()
         sizes = {"n_documents": [len(doc_ids)], "n_tokens": [n_tokens]}
@@ -81,9 +82,7 @@ def write_token_ids(
         yield pa.record_batch({"shard": pa.array([shard], pa.int32()), "file": [name], **sizes, **ends})
 
     texts = docs.select(row_key(), whole_text().alias("text"))
-    n_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
-    n_shards = max(math.ceil(n_bytes / shard_text_bytes), spark.sparkContext.defaultParallelism)
-    ordered = texts.repartitionByRange(n_shards, ROW_KEY).sortWithinPartitions(ROW_KEY)
+    ordered = texts.repartitionByRange(n_shards or shuffle_width(spark), ROW_KEY).sortWithinPartitions(ROW_KEY)
     shards = settle(ordered.select(f"{ROW_KEY}.doc_id", "text").mapInArrow(write_shard, _SHARDS))
     bucketed = shards.withColumn(BUCKET, F.floor(F.col("shard") / ROWS_PER_BUCKET))
     ends = running_totals(bucketed, [], "shard", {"start": "n_tokens"})
