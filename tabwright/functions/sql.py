@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterable, Mapping
 from typing import Any
 
@@ -18,6 +19,12 @@ def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def names_in(expressions: Iterable[str]) -> set[str]:
+    """The quoted and unquoted names in expressions, among which are all the columns that they read."""
+    found = re.findall(r"'(?:\\.|[^'\\])*'|`((?:``|[^`])+)`|(\w+)", " ".join(expressions))
+    return {quoted.replace("``", "`") or plain for quoted, plain in found}
+
+
 def literal(value: Any) -> str:
     """A Python scalar or list as an expression that gives exactly that value."""
     if value is None:

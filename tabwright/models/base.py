@@ -7,7 +7,7 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from tabwright.functions.numeric import sigmoid
 from tabwright.functions.sql import with_columns
@@ -49,8 +49,8 @@ class Predictor(Step):
     link: str
 
     @abstractmethod
-    def margin_column(self) -> Column:
-        """The margin of each row."""
+    def with_margin(self, dataset: DataFrame) -> DataFrame:
+        """Add the ``margin`` of each row."""
 
     @abstractmethod
     def margin_function(self) -> MatrixFunction:
@@ -62,5 +62,4 @@ class Predictor(Step):
         return lambda matrix: link(margin(matrix))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        scored = dataset.withColumn("margin", self.margin_column())
-        return with_columns(scored, {"prediction": LINKS[self.link].expression})
+        return with_columns(self.with_margin(dataset), {"prediction": LINKS[self.link].expression})

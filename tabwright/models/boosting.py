@@ -1,182 +1,54 @@
-"""Gradient boosting with second-order, regularised leaves (Friedman 2001; Chen and Guestrin 2016), in stages.
+"""Gradient boosting (Friedman 2001) by MLlib, kept as a node table for scoring and explanation.
 
-MLlib's own boosting scans the table once per level of every tree, which is 6,000 scans for 1,000 trees of depth 6, and
-its leaves are first-order. Here MLlib's forest learner searches the splits of a whole stage of trees in the same scans,
-each tree on its own bootstrap sample of the loss at the start of the stage. One more scan then fits the leaves tree by
-tree: each takes a Newton step, times the rate, on what the trees before it have left.
-
-In that scan a block of rows follows its own steps from one tree to the next, and a leaf's value comes from the sums
-over all blocks. With ``trees_per_stage=1`` none of this approximates anything, and it is textbook boosting.
+Every tree is fitted after all earlier ones, to the gradient on all rows, with every feature tried at every split. A leaf
+is the weighted mean of its rows' negative gradient. As in MLlib, the first tree counts in full and each later one by
+the ``rate``. The model has at most trees × 2^(depth + 1) nodes, however large the table.
 """
 
 from __future__ import annotations
 
-from abc import abstractmethod
-from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import ClassVar, NamedTuple
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml import Model
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions import sql
-from tabwright.functions.matrices import map_matrix, to_matrix
-from tabwright.functions.numeric import sigmoid
 from tabwright.models import mllib
-from tabwright.models.base import logistic
-from tabwright.models.ensemble import Ensemble, TreeModel
-from tabwright.models.sums import sum_over_rows
+from tabwright.models.ensemble import TreeModel, collect_nodes
 from tabwright.models.weights import Weighting, class_sizes, positives_like_negatives, require_binary
-from tabwright.operators.encode import FEATURES, feature_names
+from tabwright.operators.encode import feature_names
 from tabwright.operators.split import SEED
 from tabwright.operators.steps import Learner
-from tabwright.session import cached, checkpoint, fewer_tasks
-
-_BLOCK_ROWS = 50_000
-_MIN_ROWS_PER_TASK = 2000
-_TREES_PER_CHECKPOINT = 150
-_FEATURE_SHARE = 0.5
-_MIN_CURVATURE = 1e-6
-
-
-class Loss(NamedTuple):
-    """A loss by the prediction at a margin and the curvature at a prediction, in SQL and in NumPy."""
-
-    prediction_sql: str
-    curvature_sql: str
-    prediction: Callable[[np.ndarray], np.ndarray]
-    curvature: Callable[[np.ndarray], np.ndarray]
-
-
-class Start(NamedTuple):
-    """The training rows' number, their weight as SQL and in total, and the margin that boosting starts from."""
-
-    rows: int
-    weight: str
-    total_weight: float
-    margin: float
-
-
-@dataclass
-class _Margins:
-    """The training rows with their current ``margin``: that of the last checkpoint plus the stages grown since."""
-
-    stored: DataFrame
-    names: Sequence[str]
-    stored_stages: int = 0
-
-    def after(self, stages: Sequence[pa.Table]) -> DataFrame:
-        if len(stages) == self.stored_stages:
-            return self.stored
-        recent = Ensemble.from_nodes(pa.concat_tables(stages[self.stored_stages :]), self.names)
-        moved = F.col("margin") + map_matrix(recent.margins, mllib.as_array(FEATURES), "double")
-        if len(recent.roots) < _TREES_PER_CHECKPOINT:
-            return self.stored.withColumn("margin", moved)
-        self.stored = checkpoint(self.stored.withColumn("margin", moved))
-        self.stored_stages = len(stages)
-        return self.stored
-
-
-def _with_leaves(splits: pa.Table, values: np.ndarray, cover: np.ndarray) -> pa.Table:
-    return splits.append_column("leaf_value", pa.array(values)).append_column("cover", pa.array(cover))
-
-
-def _starting_from(margin: float, nodes: pa.Table) -> pa.Table:
-    """Add the starting margin to the first tree's leaves, so that the trees alone give the model's output."""
-    first_leaves = (nodes["tree_id"].to_numpy() == 0) & (nodes["left_id"].to_numpy() == nodes["node_id"].to_numpy())
-    values = nodes["leaf_value"].to_numpy() + margin * first_leaves
-    return nodes.drop_columns("leaf_value").append_column("leaf_value", pa.array(values))
-
-
-def _leaf_sums(rows: DataFrame, n_rows: int, trees: Ensemble, loss: Loss, rate: float, penalty: float) -> np.ndarray:
-    """Residual, curvature and weight per leaf, each tree seeing the margins that the trees before it have moved."""
-    size = len(trees.feature)
-
-    def block_sums(block: pa.Table) -> np.ndarray:
-        label, weight, margin = (block[name].to_numpy() for name in ("label", "weight", "margin"))
-        sums = np.zeros((3, size))
-        own_penalty = penalty * len(block) / n_rows
-        ends = [*trees.roots[1:], size]
-        for root, end, reached in zip(trees.roots, ends, trees.leaves(to_matrix(block[FEATURES])).T):
-            leaf = reached - root
-            prediction = loss.prediction(margin)
-            terms = weight * (label - prediction), weight * loss.curvature(prediction), weight
-            sums[:, root:end] = [np.bincount(leaf, term, end - root) for term in terms]
-            residual, curvature, _ = sums[:, root:end]
-            margin = margin + (rate * residual / (curvature + own_penalty))[leaf]
-        return sums.ravel()
-
-    in_blocks = fewer_tasks(rows.withColumn(FEATURES, mllib.as_array(FEATURES)), n_rows / _BLOCK_ROWS)
-    return sum_over_rows(in_blocks, block_sums, 3 * size, _BLOCK_ROWS).reshape(3, size)
 
 
 @dataclass
 class _Boosting(Learner):
-    """``penalty`` is the positive L2 penalty on leaf values; a split leaves ``min_leaf_curvature`` on each side."""
-
     label: str
     trees: int
     depth: int
     rate: float
-    trees_per_stage: int = 10
-    penalty: float = 1.0
-    min_leaf_curvature: float = 1.0
-
-    loss: ClassVar[Loss]
+    seed: int = SEED
 
-    @abstractmethod
-    def _start(self, dataset: DataFrame) -> Start: ...
-
-    def _fit(self, dataset: DataFrame) -> TreeModel:
-        start = self._start(dataset)
+    def _boost(
+        self, kind: type[GBTClassifier | GBTRegressor], dataset: DataFrame, weight: str, n_rows: int, link: str
+    ) -> TreeModel:
         names = feature_names(dataset)
-        bins = mllib.bins_for(dataset)
-        vectors = mllib.training_vectors(dataset, self.label, start.weight, start.rows, _MIN_ROWS_PER_TASK)
-        margins = _Margins(vectors.withColumn("margin", F.lit(start.margin)), names)
-        stages = []
-        total_curvature = start.total_weight * float(self.loss.curvature(self.loss.prediction(np.array(start.margin))))
-        for grown in range(0, self.trees, self.trees_per_stage):
-            with cached(margins.after(stages)) as scored:
-                forest = self._search_splits(scored, grown, bins, total_curvature)
-                splits = mllib.split_nodes(forest, names, first_tree=grown, first_node=sum(map(len, stages)))
-                nodes, total_curvature = self._fit_leaves(scored, start.rows, splits, names)
-            stages.append(nodes)
-        return TreeModel(names, _starting_from(start.margin, pa.concat_tables(stages)), self.link)
-
-    def _search_splits(self, scored: DataFrame, grown: int, bins: int, total_curvature: float) -> Model:
-        """The squared error of residual / curvature, weighted by curvature, ranks splits by their second-order gain."""
-        size = min(self.trees_per_stage, self.trees - grown)
-        curvature = f"greatest({self.loss.curvature_sql}, {sql.literal(_MIN_CURVATURE)})"
-        targets = {"label": f"(label - prediction) / {curvature}", "weight": f"weight * {curvature}"}
-        predicted = sql.with_columns(scored, {"prediction": self.loss.prediction_sql})
-        forest = RandomForestRegressor(
-            numTrees=size,
+        learner = kind(
+            maxIter=self.trees,
             maxDepth=self.depth,
-            maxBins=bins,
-            bootstrap=size > 1,
-            featureSubsetStrategy=str(_FEATURE_SHARE) if size > 1 else "all",
-            minWeightFractionPerNode=min(self.min_leaf_curvature / total_curvature, 0.49),
+            stepSize=self.rate,
+            maxBins=mllib.bins_for(dataset),
             weightCol="weight",
-            seed=SEED + grown,
+            seed=self.seed,
         )
-        return forest.fit(predicted.select(FEATURES, *sql.aliased(targets)))
-
-    def _fit_leaves(
-        self, scored: DataFrame, n_rows: int, splits: pa.Table, names: Sequence[str]
-    ) -> tuple[pa.Table, float]:
-        """The stage's nodes with their values and cover, and the curvature that is left in the table."""
-        blank = np.zeros(len(splits))
-        trees = Ensemble.from_nodes(_with_leaves(splits, blank, blank), names)
-        residual, curvature, cover = _leaf_sums(scored, n_rows, trees, self.loss, self.rate, self.penalty)
-        is_leaf = trees.feature < 0
-        for _ in range(trees.depth):
-            cover = np.where(is_leaf, cover, cover[trees.children].sum(axis=1))
-        values = self.rate * residual / (curvature + self.penalty)
-        return _with_leaves(splits, values, cover), max(float(curvature[trees.roots[-1] :].sum()), _MIN_CURVATURE)
+        fitted = learner.fit(mllib.training_vectors(dataset, self.label, weight, n_rows))
+        # A classifier's margin in MLlib is half the log-odds.
+        scale = 2 if kind is GBTClassifier else 1
+        leaf_value = f"{scale} * {sql.literal(fitted.treeWeights)}[tree] * prediction"
+        values = {"leaf_value": leaf_value, "cover": "impurityStats[0]"}
+        return TreeModel(names, collect_nodes(mllib.node_table(dataset.sparkSession, fitted, names, values)), link)
 
 
 @dataclass
@@ -185,14 +57,11 @@ class BoostedClassifier(_Boosting):
 
     weighting: Weighting = positives_like_negatives
 
-    link: ClassVar[str] = "log_odds"
-    loss: ClassVar[Loss] = Loss(sigmoid("margin"), "prediction * (1 - prediction)", logistic, lambda p: p * (1 - p))
-
-    def _start(self, dataset: DataFrame) -> Start:
+    def _fit(self, dataset: DataFrame) -> TreeModel:
         sizes = require_binary(class_sizes(dataset, self.label))
-        weights = self.weighting(sizes) if len(sizes) == 2 else dict.fromkeys(sizes, 1.0)
-        total = sum(weights[label] * size for label, size in sizes.items())
-        return Start(sum(sizes.values()), sql.lookup(sql.quote(self.label), weights), total, 0.0)
+        weights = mllib.summable(self.weighting(sizes), sizes) if len(sizes) == 2 else dict.fromkeys(sizes, 1.0)
+        weight = sql.lookup(sql.quote(self.label), weights)
+        return self._boost(GBTClassifier, dataset, weight, sum(sizes.values()), "log_odds")
 
 
 @dataclass
@@ -201,11 +70,8 @@ class BoostedRegressor(_Boosting):
 
     link: str = "identity"
 
-    loss: ClassVar[Loss] = Loss("margin", "1D", np.asarray, np.ones_like)
-
-    def _start(self, dataset: DataFrame) -> Start:
-        label = sql.quote(self.label)
-        rows, labelled, mean = dataset.select(F.count("*"), F.count(label), F.avg(label)).first()
+    def _fit(self, dataset: DataFrame) -> TreeModel:
+        rows, labelled = dataset.select(F.count("*"), F.count(sql.quote(self.label))).first()
         if not 0 < labelled == rows:
             raise ValueError(f"a regression needs rows that all have a {self.label}")
-        return Start(rows, "1D", rows, mean)
+        return self._boost(GBTRegressor, dataset, "1D", rows, self.link)

@@ -6,6 +6,7 @@ is one of them. A null goes left where ``null_left``. The margin is the sum of t
 
 from __future__ import annotations
 
+from abc import abstractmethod
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -14,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.functions.matrices import chunks, map_matrix
 from tabwright.models.base import MatrixFunction, Predictor
@@ -114,9 +115,17 @@ def collect_nodes(nodes: DataFrame) -> pa.Table:
     return table
 
 
+class Trees(Predictor):
+    """A model whose margin is a sum over trees."""
+
+    @abstractmethod
+    def parts(self, spark: SparkSession) -> Iterator[Ensemble]:
+        """Its trees, in groups that are each small enough to be sent to every task."""
+
+
 @dataclass
-class TreeModel(Predictor):
-    """An ensemble over the features called ``names``."""
+class TreeModel(Trees):
+    """An ensemble of bounded size over the features called ``names``."""
 
     names: Sequence[str]
     nodes: pa.Table
@@ -126,8 +135,11 @@ class TreeModel(Predictor):
         super().__post_init__()
         self.ensemble = Ensemble.from_nodes(self.nodes, self.names)
 
-    def margin_column(self) -> Column:
-        return map_matrix(self.ensemble.margins, FEATURES, "double")
+    def with_margin(self, dataset: DataFrame) -> DataFrame:
+        return dataset.withColumn("margin", map_matrix(self.ensemble.margins, FEATURES, "double"))
+
+    def parts(self, spark: SparkSession) -> Iterator[Ensemble]:
+        yield self.ensemble
 
     def margin_function(self) -> MatrixFunction:
         return self.ensemble.margins

@@ -46,6 +46,9 @@ class LinearModel(Predictor):
     intercept: float
     link: str
 
+    def with_margin(self, dataset: DataFrame) -> DataFrame:
+        return dataset.withColumn("margin", self.margin_column())
+
     def margin_column(self) -> Column:
         if len(self.weights) <= _MAX_TERMS_IN_SQL:
             products = (f"{FEATURES}[{index}] * {sql.literal(weight)}" for index, weight in enumerate(self.weights))

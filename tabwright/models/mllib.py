@@ -1,38 +1,25 @@
-"""Handing rows to MLlib's tree learners, and reading their trees back as a node table."""
+"""Handing rows to MLlib's tree learners so that a seed fixes the model, and reading their trees as a node table."""
 
 from __future__ import annotations
 
 import math
-import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import Model
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.util import MLWritable
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tabwright.functions import sql
-from tabwright.models.ensemble import LEAF, collect_nodes
+from tabwright.models.ensemble import LEAF
 from tabwright.operators.encode import FEATURES, feature_arities
-from tabwright.session import checkpoint, shuffle_width, work_folder
+from tabwright.session import checkpoint, work_folder
 
 BINS = 64
 
+_ROWS_FOR_ONE_TASK = 4000
 _MAX_ROWS_PER_TASK = 1_000_000
-_NODE = re.compile(r"^ +(?:If \(feature (\d+) (?:<= (\S+)|in \{(.*)\})\)|Predict: \S+)$", re.MULTILINE)
-_SHAPE = pa.schema(
-    {
-        "node_id": pa.int64(),
-        "tree_id": pa.int64(),
-        "feature": pa.string(),
-        "threshold": pa.float64(),
-        "left_levels": pa.list_(pa.int32()),
-        "left_id": pa.int64(),
-        "right_id": pa.int64(),
-    }
-)
 
 
 def vector_column(df: DataFrame) -> Column:
@@ -45,88 +32,69 @@ def vector_column(df: DataFrame) -> Column:
     return array_to_vector(FEATURES).alias(FEATURES, metadata=metadata)
 
 
-def training_vectors(df: DataFrame, label: str, weight: str, n_rows: int, min_rows_per_task: int) -> DataFrame:
+def summable(weights: Mapping[int, float], sizes: Mapping[int, int]) -> dict[int, float]:
+    """Class weights without their last few bits, so that sums of them are exact in whatever order tasks finish."""
+    total = sum(weights[label] * size for label, size in sizes.items())
+    unit = 2.0 ** (math.ceil(total).bit_length() - 50)
+    return {label: round(weight / unit) * unit for label, weight in weights.items()}
+
+
+def training_vectors(df: DataFrame, label: str, weight: str, n_rows: int) -> DataFrame:
     """Checkpointed (features, label, weight) rows, dealt out and sorted by a hash of the whole row, id included.
 
-    Every run of rows then resembles the table, and bootstrap samples do not depend on how the input was laid out.
+    MLlib draws its samples partition by partition. Here the partitions follow from the rows alone, and not from the
+    input's layout, the cores or the shuffle width. Each partition adds a histogram per node, so their number grows with
+    the square root of the rows until they are full.
     """
-    tasks = min(shuffle_width(df.sparkSession), math.ceil(n_rows / min_rows_per_task))
+    tasks = math.ceil(max(math.sqrt(n_rows / _ROWS_FOR_ONE_TASK), n_rows / _MAX_ROWS_PER_TASK))
     place = f"xxhash64({', '.join(map(sql.quote, sorted(df.columns)))})"
     rows = df.select(FEATURES, *sql.aliased({"label": f"double({sql.quote(label)})", "weight": weight, "place": place}))
-    dealt = rows.repartition(max(tasks, n_rows // _MAX_ROWS_PER_TASK), "place").sortWithinPartitions("place")
+    dealt = rows.repartition(tasks, "place").sortWithinPartitions("place")
     return checkpoint(dealt.select(vector_column(df), "label", "weight"))
 
 
-def as_array(vector: str) -> Column:
-    """The values of a dense vector, which unlike the opposite conversion costs nothing."""
-    return F.unwrap_udt(vector)["values"]
-
-
 def bins_for(df: DataFrame) -> int:
     return max(BINS, *feature_arities(df))
 
 
-def _completed(shape: pa.Table) -> pa.Table:
-    """Add depths and the rule for nulls to nodes that are sorted by id, with each tree's root first."""
-    ids = shape["node_id"].to_numpy()
-    trees = shape["tree_id"].to_numpy()
-    children = np.searchsorted(ids, np.column_stack([shape["left_id"].to_numpy(), shape["right_id"].to_numpy()]))
+def _completed(tree: pa.Table) -> pa.Table:
+    """Fill in one tree's depths, and turn its thresholds into those of a node table."""
+    tree = tree.sort_by("node_id")
+    ids = tree["node_id"].to_numpy()
+    children = np.searchsorted(ids, np.column_stack([tree["left_id"].to_numpy(), tree["right_id"].to_numpy()]))
+    is_inner = children[:, 0] != np.arange(len(ids))
     depths = np.zeros(len(ids), np.int32)
-    level = np.unique(trees, return_index=True)[1]
-    depth = 0
-    while len(level):
-        depths[level] = depth
-        level = children[level[children[level, 0] != level]].ravel()
-        depth += 1
+    level = np.zeros(1, np.intp)
+    while len(level := level[is_inner[level]]):
+        depths[children[level]] = depths[level, None] + 1
+        level = children[level].ravel()
     # MLlib sends a value equal to the threshold left, a node table sends it right.
-    thresholds = np.nextafter(shape["threshold"].fill_null(0).to_numpy(), np.inf)
-    added = {"threshold": thresholds, "node_depth": depths, "null_left": np.zeros(len(ids), bool)}
-    return pa.table({**dict(zip(shape.column_names, shape.columns)), **added})
-
-
-def split_nodes(fitted: Model, names: Sequence[str], first_tree: int, first_node: int) -> pa.Table:
-    """An ensemble's splits, without values or weights. They come from its description, which takes no Spark job."""
-    nodes = []
-    awaiting_right = []
-    tree = first_tree - 1
-    for number, (feature, threshold, levels) in enumerate(_NODE.findall(fitted.toDebugString), first_node):
-        if not awaiting_right:
-            tree += 1
-        elif awaiting_right[-1]["left_id"] != number:
-            awaiting_right.pop()["right_id"] = number
-        node = {"node_id": number, "tree_id": tree, "feature": LEAF, "left_id": number, "right_id": number}
-        if feature:
-            node.update(feature=names[int(feature)], left_id=number + 1)
-            if threshold:
-                node["threshold"] = float(threshold)
-            else:
-                node["left_levels"] = [int(float(code)) for code in levels.split(",")]
-            awaiting_right.append(node)
-        nodes.append(node)
-    if len(nodes) != fitted.totalNumNodes:
-        raise RuntimeError("this version of MLlib describes its trees in an unknown way")
-    return _completed(pa.Table.from_pylist(nodes, _SHAPE))
-
-
-def class_share_nodes(
-    spark: SparkSession, fitted: Model, names: Sequence[str], first_tree: int, all_trees: int
-) -> pa.Table:
-    """Nodes from a forest's saved form, with leaves that add up over ``all_trees`` to the mean share of class 1."""
-    folder = work_folder(spark, "forest")
+    thresholds = np.nan_to_num(np.nextafter(tree["threshold"].to_numpy(), np.inf))
+    return pa.table({**dict(zip(tree.column_names, tree.columns)), "threshold": thresholds, "node_depth": depths})
+
+
+def node_table(spark: SparkSession, fitted: MLWritable, names: Sequence[str], values: Mapping[str, str]) -> DataFrame:
+    """The nodes of an ensemble, from its saved form, with trees counted from 1.
+
+    ``values`` is SQL for ``leaf_value``, ``cover`` and any further columns, in terms of a node's ``tree`` (from 0),
+    ``prediction`` and ``impurityStats``.
+    """
+    folder = work_folder(spark, "trees")
     fitted.write().save(folder)
-    saved = spark.read.parquet(f"{folder}/data").selectExpr(f"bigint(treeID) + {first_tree} AS tree", "nodeData.*")
-    is_leaf = "leftChild < 0"
-    is_categorical = "split.numCategories > 0"
-    cover = "aggregate(impurityStats, 0D, (total, weight) -> total + weight)"
+    saved = spark.read.parquet(f"{folder}/data").selectExpr("treeID AS tree", "nodeData.*")
+    is_leaf, is_categorical, first_id = "leftChild < 0", "split.numCategories > 0", "shiftleft(bigint(tree), 32)"
     columns = {
-        "node_id": "shiftleft(tree, 32) + id",
-        "tree_id": "tree",
+        "node_id": f"{first_id} + id",
+        "tree_id": "tree + 1L",
+        "node_depth": "0",
         "feature": f"if({is_leaf}, {sql.literal(LEAF)}, get({sql.literal(list(names))}, split.featureIndex))",
         "threshold": f"if({is_categorical}, NULL, get(split.leftCategoriesOrThreshold, 0))",
         "left_levels": f"if({is_categorical}, cast(split.leftCategoriesOrThreshold AS array<int>), NULL)",
-        "left_id": f"shiftleft(tree, 32) + if({is_leaf}, id, leftChild)",
-        "right_id": f"shiftleft(tree, 32) + if({is_leaf}, id, rightChild)",
-        "leaf_value": f"if({is_leaf}, coalesce(get(impurityStats, 1), 0D) / {cover} / {all_trees}, 0D)",
-        "cover": cover,
+        "left_id": f"{first_id} + if({is_leaf}, id, leftChild)",
+        "right_id": f"{first_id} + if({is_leaf}, id, rightChild)",
+        "null_left": "true",
+        **values,
+        "leaf_value": f"if({is_leaf}, {values['leaf_value']}, 0D)",
     }
-    return _completed(collect_nodes(saved.select(*sql.aliased(columns))).sort_by("node_id"))
+    nodes = saved.select(*sql.aliased(columns))
+    return nodes.groupBy("tree_id").applyInArrow(_completed, nodes.schema)

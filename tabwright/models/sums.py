@@ -9,27 +9,14 @@ from pyspark.sql import DataFrame
 from tabwright.functions import sql
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
-    pending = []
-    for batch in batches:
-        pending.append(batch)
-        if sum(map(len, pending)) >= size:
-            yield pa.Table.from_batches(pending)
-            pending = []
-    if pending:
-        yield pa.Table.from_batches(pending)
-
-
-def sum_over_rows(
-    rows: DataFrame, statistics: Callable[[pa.Table], np.ndarray], length: int, block_rows: int = 1
-) -> np.ndarray:
-    """The sum of ``statistics``, which gives ``length`` numbers, over blocks of at least ``block_rows`` rows.
+def sum_over_rows(rows: DataFrame, statistics: Callable[[pa.Table], np.ndarray], length: int) -> np.ndarray:
+    """The sum of ``statistics``, which gives ``length`` numbers, over blocks of rows.
 
     Each task adds up its own blocks. The tasks' sums are then added per slot, so no one task receives them all.
     """
 
     def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = sum(map(statistics, _blocks(batches, block_rows)), np.zeros(length))
+        sums = sum((statistics(pa.table(batch)) for batch in batches), np.zeros(length))
         slots = np.flatnonzero(sums)
         yield pa.record_batch({"slot": slots, "part": sums[slots]})
 

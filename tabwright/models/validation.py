@@ -18,7 +18,7 @@ from tabwright.operators.ordering import over
 from tabwright.operators.rows import union_all, union_labelled
 from tabwright.operators.split import FOLDS, assign_folds
 from tabwright.operators.steps import Learner, Step, fit
-from tabwright.session import checkpoint, run_together
+from tabwright.session import checkpoint, materialize, run_together
 
 Stages = Sequence[Step | Learner]
 
@@ -61,7 +61,7 @@ class Regression:
 Task = Classification | Regression
 
 
-def _out_of_fold_predictions(folded: DataFrame, stages: Stages, label: str, folds: int) -> DataFrame:
+def out_of_fold_predictions(folded: DataFrame, stages: Stages, label: str, folds: int = FOLDS) -> DataFrame:
     """Every row's ``prediction`` from the stages fitted without its fold."""
     if len(stages) == 1 and isinstance(stages[0], Logistic):
         models = stages[0].fit_without_each_fold(folded, folds)
@@ -84,8 +84,8 @@ def cross_validate(
     All candidates see the same folds, and every one of their stages is fitted anew without the fold that it scores. The
     fits run side by side, and all the folds' predictions are evaluated in one query.
     """
-    folded = checkpoint(assign_folds(df, id_column, task.stratum, folds))
-    jobs = [partial(_out_of_fold_predictions, folded, stages, task.label, folds) for stages in candidates.values()]
+    folded = materialize(assign_folds(df, id_column, task.stratum, folds))
+    jobs = [partial(out_of_fold_predictions, folded, stages, task.label, folds) for stages in candidates.values()]
     predictions = union_labelled(dict(zip(candidates, run_together(df.sparkSession, jobs))), "model")
     scores = task.score(predictions, ["model", "fold"])
     per_model = over(["model"])

@@ -12,6 +12,8 @@ from tabwright.functions.sql import literal, quote
 from tabwright.operators.profile import per_column, target_rate
 from tabwright.operators.rows import without_nans
 
+FLAG_RATE = {"n": "count_if({x} = 1)", "percent": percent("count_if({x} = 1)", "count(1)")}
+
 
 def null_cells(columns: Sequence[str]) -> str:
     """An aggregate that counts the null cells of the columns."""
@@ -28,14 +30,18 @@ def rows_removed(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def flag_rates(df: DataFrame, flags: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """The number and percentage of rows on which each 0/1 flag is set."""
-    return per_column(df, flags, {"n": "count_if({x} = 1)", "percent": percent("count_if({x} = 1)", "count(1)")}, by)
+    return per_column(df, flags, FLAG_RATE, by)
+
+
+def in_range(lowest: float, highest: float) -> dict[str, str]:
+    """The statistics of :func:`range_check` for a column ``{x}``."""
+    outside = f"count(1) - count_if({{x}} >= {literal(lowest)} AND {{x}} <= {literal(highest)})"
+    return {"n": outside, "lowest": "double(min({x}))", "highest": "double(max({x}))", "passed": f"{outside} = 0"}
 
 
 def range_check(df: DataFrame, columns: Sequence[str], lowest: float, highest: float) -> DataFrame:
     """How many values of each column are missing or outside a closed range, with the column's extremes."""
-    outside = f"count(1) - count_if({{x}} >= {literal(lowest)} AND {{x}} <= {literal(highest)})"
-    extremes = {"lowest": "double(min({x}))", "highest": "double(max({x}))"}
-    return per_column(df, columns, {"n": outside, **extremes, "passed": f"{outside} = 0"})
+    return per_column(df, columns, in_range(lowest, highest))
 
 
 def completeness_check(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:

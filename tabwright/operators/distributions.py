@@ -21,16 +21,15 @@ def _values(df: DataFrame, label: str, value: str) -> DataFrame:
     return sql.select(df, [label], f"{nan_to_null(f'double({value})')} AS x").where(f"{quote(label)} IS NOT NULL")
 
 
-def box_stats(df: DataFrame, label: str, column: str) -> DataFrame:
-    """Exact quartiles, whiskers at the furthest values within 1.5 interquartile ranges, and the outliers beyond."""
+def box_stats(df: DataFrame, label: str, column: str, quartiles: DataFrame | None = None) -> DataFrame:
+    """Exact quartiles, whiskers at the furthest values within 1.5 interquartile ranges, and the outliers beyond.
+
+    ``quartiles`` may give each class's ``q1``, ``median`` and ``q3`` where they are known already.
+    """
     values = _values(df, label, quote(column)).where("x IS NOT NULL")
-    quartiles = sql.select(
-        quantiles_by_group(values, [label], "x", QUARTILES),
-        [label],
-        "quantiles[0] AS q1",
-        "quantiles[1] AS median",
-        "quantiles[2] AS q3",
-    )
+    if quartiles is None:
+        found = quantiles_by_group(values, [label], "x", QUARTILES)
+        quartiles = sql.select(found, [label], "quantiles[0] AS q1", "quantiles[1] AS median", "quantiles[2] AS q3")
     reach = f"({literal(WHISKER_REACH)} * (q3 - q1) + {literal(_WHISKER_SLACK)})"
     boxes = sql.aggregate(
         values.join(F.broadcast(bounded_table(quartiles, MAX_CLASSES, "classes")), label),

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions import sql
+from tabwright.functions.numeric import nan_to_null
 from tabwright.functions.sql import literal, quote
 from tabwright.operators.steps import Learner, Projection, Step
 from tabwright.session import collect_bounded
@@ -30,6 +31,13 @@ def _position(column: str, levels: Sequence[str]) -> str:
     return f"int(array_position(cast({literal(levels)} AS array<string>), {_text(column)}))"
 
 
+def _indicators(column: str, levels: Sequence[str]) -> str:
+    """A value's 0/1 features, as a window on a constant row with one 1. Unlike a lambda per level, this compiles."""
+    size = len(levels)
+    row = f"concat(array_repeat(0D, {size - 1}), array(1D), array_repeat(0D, {size}))"
+    return f"slice({row}, {size + 1} - coalesce({_position(column, levels)}, 0), {size})"
+
+
 def learn_levels(df: DataFrame, columns: Sequence[str], skip: Sequence[str] = (), drop_binary: bool = False) -> Levels:
     """Each column's non-null levels as text, in code point order.
 
@@ -139,12 +147,9 @@ class FeatureArray(Step):
         if not self.names:
             raise ValueError("the training rows gave no feature")
         require_columns(dataset, [*self.numbers, *self.one_hot, *self.coded], "the model")
-        numbers = sql.array(f"coalesce(double({quote(column)}), {literal(self.null_as)})" for column in self.numbers)
-        indicators = [
-            f"transform({literal(levels)}, _level -> if(_level = {_text(column)}, 1D, 0D))"
-            for column, levels in self.one_hot.items()
-            if levels
-        ]
+        values = (nan_to_null(f"double({quote(column)})") for column in self.numbers)
+        numbers = sql.array(f"coalesce({value}, {literal(self.null_as)})" for value in values)
+        indicators = [_indicators(column, levels) for column, levels in self.one_hot.items() if levels]
         codes = sql.array(
             f"double(if({quote(column)} IS NULL, 0, pmod({_position(column, levels)} - 1, {len(levels) + 1}) + 1))"
             for column, levels in self.coded.items()

@@ -13,8 +13,9 @@ from tabwright.functions import sql
 from tabwright.functions.sql import literal, quote
 from tabwright.operators.clean import FlagRules
 from tabwright.operators.quantiles import exact_quantiles, quantiles_by_group
+from tabwright.operators.rows import without_nans
 from tabwright.operators.steps import Learner, Projection, Step
-from tabwright.session import materialize, run_together
+from tabwright.session import materialize, run_together, shuffle_width
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 
@@ -102,7 +103,7 @@ class FillByGroup(Step):
     """Fill a column from a table of (group_key, group_median), or with ``fallback`` where that has no entry.
 
     ``source`` names an optional output column that says 'observed', 'group' or 'overall'. A table that was measured to
-    be small is broadcast. Otherwise only the rows with a gap are shuffled, and Spark splits a hot group's share.
+    be small is broadcast. Otherwise only the rows with a gap are shuffled, with a salt that spreads a hot group.
     """
 
     column: str
@@ -113,6 +114,7 @@ class FillByGroup(Step):
     source: str | None = None
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
+        dataset = without_nans(dataset, [self.column])
         value = quote(self.column)
         group = quote(self.group)
         same_group = F.expr(f"{group} = group_key")
@@ -120,7 +122,11 @@ class FillByGroup(Step):
             joined = dataset.join(F.broadcast(self.medians), same_group, "left")
         else:
             has_gap = f"({value} IS NULL AND {group} IS NOT NULL)"
-            looked_up = dataset.where(has_gap).join(self.medians, same_group, "left")
+            salt = F.pmod(F.hash(*map(quote, dataset.columns)), F.lit(shuffle_width(dataset.sparkSession)))
+            gaps = dataset.where(has_gap).withColumn("_salt", salt)
+            wanted = gaps.select(group, "_salt").distinct().join(self.medians, same_group)
+            looked_up = gaps.join(wanted, [self.group, "_salt"], "left")
+            looked_up = sql.select(looked_up, [*dataset.columns, *self.medians.columns])
             joined = looked_up.unionByName(dataset.where(f"NOT {has_gap}"), allowMissingColumns=True)
         outputs = {self.column: f"coalesce(double({value}), group_median, {literal(self.fallback)})"}
         if self.source:

@@ -135,9 +135,11 @@ def class_distribution(df: DataFrame, label: str) -> DataFrame:
     return sql.with_columns(counts, {"percent": percent("n_rows", "sum(n_rows) OVER ()")})
 
 
-def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quartiles of each column."""
-    quartiles = exact_quantiles(df, {column: quote(column) for column in columns}, QUARTILES)
+def describe_columns(
+    df: DataFrame, columns: Sequence[str], quartiles: Mapping[str, Sequence[float | None]] | None = None
+) -> DataFrame:
+    """Count, mean, sample deviation, extremes and exact quartiles of each column; one pass if those are given."""
+    quartiles = quartiles or exact_quantiles(df, {column: quote(column) for column in columns}, QUARTILES)
     moments = per_number(df, columns, _MOMENTS)
     described = sql.with_columns(moments, {"quantiles": sql.lookup("column_name", quartiles)})
     return described.selectExpr("column_name", *_DESCRIPTION)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Container, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -31,9 +31,13 @@ def matching_columns(df: DataFrame, numeric: bool = False, prefix: str = "", exc
     ]
 
 
-def without_nans(df: DataFrame) -> DataFrame:
-    """Turn every NaN into null, so that there is one way to be missing."""
-    floating = {name: nan_to_null(sql.quote(name)) for name, kind in df.dtypes if kind in ("float", "double")}
+def without_nans(df: DataFrame, only: Container[str] | None = None) -> DataFrame:
+    """Turn every NaN, or those in ``only`` some columns, into null, so that there is one way to be missing."""
+    floating = {
+        name: f"{kind}({nan_to_null(sql.quote(name))})"
+        for name, kind in df.dtypes
+        if kind in ("float", "double") and (only is None or name in only)
+    }
     return sql.with_columns(df, floating) if floating else df
 
 

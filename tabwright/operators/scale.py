@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
@@ -16,16 +16,21 @@ from tabwright.operators.steps import Learner, Projection
 
 @dataclass
 class Rescale(Projection):
-    """(x - centre) / spread per column. A zero spread divides by 1; a column without a centre becomes null."""
+    """(x - centre) / spread per column. A zero spread divides by 1; a column without a centre becomes null.
+
+    A robust scaling keeps the ``quartiles`` that it came from, for reports.
+    """
 
     centres: Mapping[str, float | None]
     spreads: Mapping[str, float | None]
+    quartiles: Mapping[str, Sequence[float | None]] = field(default_factory=dict)
 
     @classmethod
     def from_quartiles(cls, quartiles: Mapping[str, Sequence[float | None]]) -> Rescale:
         return cls(
             {column: median for column, (_, median, _) in quartiles.items()},
             {column: None if q1 is None else q3 - q1 for column, (q1, _, q3) in quartiles.items()},
+            quartiles,
         )
 
     def expressions(self):

@@ -118,13 +118,6 @@ def assign_folds(
 
 
 def sample_rows(df: DataFrame, id_column: str, size: int, purpose: str = "sample", seed: int = SEED) -> DataFrame:
-    """Exactly min(size, rows) rows without replacement, with their ``position`` in the draw, counted from 1.
-
-    Left alone, every task would send its own ``size`` best rows to the final merge. Hashes are uniform, so only the
-    range in which 4 × size + 400 rows are expected takes part; it holds too few with a probability below 1e-80.
-    """
+    """Exactly min(size, rows) rows without replacement, with their ``position`` in the draw, counted from 1."""
     hashed = sql.with_columns(df, {"_hash": row_hash(id_column, purpose, seed)})
-    expected, rows = 4 * size + 400, df.count()
-    if expected < rows:
-        hashed = hashed.where(f"_hash < '{16**_HASH_DIGITS * expected // rows:0{_HASH_DIGITS}x}'")
     return sql.select(hashed.orderBy("_hash").limit(size), df.columns, f"row_number() {over([], '_hash')} AS position")

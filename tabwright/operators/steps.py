@@ -7,15 +7,18 @@ learned, so nothing that the step is later applied to can influence it. Both are
 from __future__ import annotations
 
 import importlib
+import uuid
 from abc import abstractmethod
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, fields
 from typing import Any, TypeVar
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
+from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 
-from tabwright.functions.sql import with_columns
+from tabwright.functions.sql import names_in, with_columns
+from tabwright.operators.rows import without_nans
 from tabwright.sources import documents
 from tabwright.sources.tables import write_table
 
@@ -30,7 +33,7 @@ class Step(Transformer):
         Transformer.__init__(self)
 
     def state(self, spark: SparkSession) -> dict[str, Any]:
-        """What to save: JSON values, and DataFrames for anything table-sized."""
+        """What to save: JSON values, DataFrames, and MLlib models, of which :meth:`restore` gets the folder."""
         return {field.name: getattr(self, field.name) for field in fields(self)}
 
     @classmethod
@@ -39,7 +42,10 @@ class Step(Transformer):
 
 
 class Projection(Step):
-    """A step that adds or replaces columns row by row. It never shuffles and works on streams too."""
+    """A step that adds or replaces columns row by row. It never shuffles and works on streams too.
+
+    In the columns that it reads, NaN becomes null first.
+    """
 
     @abstractmethod
     def expressions(self) -> Mapping[str, str]:
@@ -47,7 +53,9 @@ class Projection(Step):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         expressions = self.expressions()
-        return with_columns(dataset, expressions) if expressions else dataset
+        if not expressions:
+            return dataset
+        return with_columns(without_nans(dataset, names_in(expressions.values())), expressions)
 
 
 @dataclass
@@ -77,11 +85,15 @@ def save_model(spark: SparkSession, model: PipelineModel, folder: str) -> None:
     entries = []
     with documents.producing(spark, folder):
         for number, step in enumerate(model.stages):
-            entry = {"step": f"{type(step).__module__}.{type(step).__name__}", "settings": {}, "tables": {}}
+            kind = f"{type(step).__module__}.{type(step).__name__}"
+            entry = {"step": kind, "settings": {}, "tables": {}, "mllib": {}}
             for name, value in step.state(spark).items():
                 if isinstance(value, DataFrame):
                     entry["tables"][name] = f"step{number}_{name}"
                     write_table(value, f"{folder}/{entry['tables'][name]}")
+                elif isinstance(value, MLWritable):
+                    entry["mllib"][name] = f"step{number}_{name}_{uuid.uuid4().hex}"
+                    value.write().save(f"{folder}/{entry['mllib'][name]}")
                 else:
                     entry["settings"][name] = value
             entries.append(entry)
@@ -98,5 +110,6 @@ def load_model(spark: SparkSession, folder: str) -> PipelineModel:
         if not (isinstance(kind, type) and issubclass(kind, Step)):
             raise ValueError(f"{entry['step']} is not a pipeline step")
         tables = {field: spark.read.parquet(f"{folder}/{table}") for field, table in entry["tables"].items()}
-        steps.append(kind.restore({**entry["settings"], **tables}))
+        folders = {field: f"{folder}/{saved}" for field, saved in entry.get("mllib", {}).items()}
+        steps.append(kind.restore({**entry["settings"], **tables, **folders}))
     return PipelineModel(steps)

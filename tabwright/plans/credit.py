@@ -6,16 +6,16 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
 from tabwright.functions import sql
+from tabwright.functions.numeric import percent
 from tabwright.models.boosting import BoostedClassifier
 from tabwright.models.linear import LinearModel, Logistic
 from tabwright.models.validation import Classification
-from tabwright.operators.checks import completeness_check, flag_rates, range_check, rows_removed
+from tabwright.operators.checks import FLAG_RATE, in_range, null_cells
 from tabwright.operators.clean import CapAndFlag, FlagRules
 from tabwright.operators.encode import FeatureArray
 from tabwright.operators.features import LogFeatures, RowTotal
 from tabwright.operators.impute import ImputeMedian, flag_sentinels, flagged, invalid, missing
 from tabwright.operators.profile import describe_columns
-from tabwright.operators.rows import union_all
 from tabwright.operators.scale import ScaleRobust, ScaleStandard
 from tabwright.operators.split import train_rows
 from tabwright.operators.steps import find_step
@@ -38,6 +38,7 @@ FLAGS = (
     "debt_capped",
     "late_suspect",
 )
+_CLEANING_FIGURES = ("n", "percent", "lowest", "highest", "passed")
 RATIOS = ("utilization", "debt_ratio")
 ROBUSTLY_SCALED = ("age", "debt_ratio_log", "income_log")
 COLUMNS = (*LOANS.columns[1:], *FLAGS, "debt_ratio_log", "income_log", "total_past_due")
@@ -69,13 +70,24 @@ _REPAIR_AND_DERIVE = (
 
 def cleaning_report(prepared: Prepared) -> DataFrame:
     """Duplicates removed, flag rates, remaining nulls, and whether both ratios lie in [0, 1]."""
-    parts = [
-        rows_removed(prepared.raw, prepared.rows).selectExpr("'duplicates' AS column_name", "*"),
-        flag_rates(prepared.rows, FLAGS),
-        completeness_check(prepared.rows).selectExpr("'nulls_left' AS column_name", "*"),
-        range_check(prepared.rows, RATIOS, 0.0, 1.0),
-    ]
-    return union_all(parts, pad=True).selectExpr("column_name AS item", "n", "percent", "lowest", "highest", "passed")
+    n_raw = prepared.raw.count()
+    removed, nulls = f"{n_raw} - count(1)", null_cells(prepared.rows.columns)
+    items = {
+        "duplicates": {"n": removed, "percent": percent(removed, str(n_raw))},
+        **dict.fromkeys(FLAGS, FLAG_RATE),
+        "nulls_left": {"n": nulls, "passed": f"{nulls} = 0"},
+        **dict.fromkeys(RATIOS, in_range(0.0, 1.0)),
+    }
+    lines = sql.array(
+        sql.struct(
+            {
+                "item": sql.literal(item),
+                **{name: figures.get(name, "NULL").replace("{x}", item) for name in _CLEANING_FIGURES},
+            }
+        )
+        for item, figures in items.items()
+    )
+    return sql.aggregate(prepared.rows, [], {"lines": lines}).selectExpr("inline_outer(lines)")
 
 
 def scaling_report(prepared: Prepared) -> DataFrame:
@@ -84,7 +96,12 @@ def scaling_report(prepared: Prepared) -> DataFrame:
     stages = {f"before {column}": column for column in ROBUSTLY_SCALED}
     stages |= {f"after {column}": scaled for column, scaled in scaling.expressions().items()}
     both = PipelineModel(repairs).transform(train_rows(prepared.split)).select(*sql.aliased(stages))
-    described = describe_columns(both, both.columns)
+    quartiles = {}
+    for column, fitted in scaling.quartiles.items():
+        centre, spread = scaling.centres[column], scaling.spreads[column] or 1.0
+        quartiles[f"before {column}"] = fitted
+        quartiles[f"after {column}"] = [None if value is None else (value - centre) / spread for value in fitted]
+    described = describe_columns(both, both.columns, quartiles)
     return described.selectExpr(
         "substring_index(column_name, ' ', -1) AS column_name",
         "substring_index(column_name, ' ', 1) AS stage",
@@ -96,6 +113,7 @@ RECIPE = Recipe(
     table=LOANS,
     deduplicate=True,
     label=LABEL,
+    required=[LABEL],
     stages=(*_REPAIR_AND_DERIVE, ScaleRobust(ROBUSTLY_SCALED)),
     columns=COLUMNS,
     reports={"cleaning": cleaning_report, "scaling": scaling_report},
@@ -113,9 +131,7 @@ EXPERIMENT = Experiment(
     id_column="loan_id",
     task=Classification(LABEL),
     shared=FEATURE_STAGES,
-    candidates={
-        "logistic": [LOGISTIC], "boosted": [BoostedClassifier(LABEL, trees=300, depth=6, rate=0.3, trees_per_stage=20)]
-    },
+    candidates={"logistic": [LOGISTIC], "boosted": [BoostedClassifier(LABEL, trees=300, depth=6, rate=0.3)]},
     explainer=explain_prediction,
     explained_rows=1000,
 )

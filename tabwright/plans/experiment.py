@@ -16,7 +16,7 @@ from tabwright.explain.summary import attribution_summary, case_breakdown, featu
 from tabwright.explain.trees import explain_trees
 from tabwright.functions import sql
 from tabwright.models.base import PREDICTED_POSITIVE, Predictor
-from tabwright.models.ensemble import TreeModel
+from tabwright.models.ensemble import Trees
 from tabwright.models.validation import Regression, Stages, Task, cross_validate
 from tabwright.operators.cases import first_positive_cases
 from tabwright.operators.encode import FEATURES, FeatureArray
@@ -41,7 +41,7 @@ Explainer = Callable[[DataFrame, Predictor, DataFrame, str], DataFrame]
 
 def explain_margin(rows: DataFrame, model: Predictor, train: DataFrame, id_column: str) -> DataFrame:
     """Exact attributions in the model's own additive units."""
-    if isinstance(model, TreeModel):
+    if isinstance(model, Trees):
         return explain_trees(rows, model)
     return explain_linear(rows, model, background_matrix(train, id_column))
 

@@ -8,11 +8,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.functions import sql
-from tabwright.functions.clock import SECONDS_PER_HOUR
+from tabwright.functions.clock import SECONDS_PER_HOUR, hour_of_day
+from tabwright.functions.numeric import percent
 from tabwright.operators import profile
-from tabwright.operators.distributions import box_stats, histogram
-from tabwright.operators.rows import preview, union_all
-from tabwright.plans.fraud import LABEL, fraud_rate_by_hour
+from tabwright.operators.distributions import MAX_CLASSES, box_stats, histogram
+from tabwright.operators.rows import preview, union_all, without_nans
+from tabwright.plans.fraud import LABEL
 from tabwright.plans.ingest import read_source
 from tabwright.plans.preparation import report_rows
 from tabwright.session import bounded_table, run_together
@@ -43,8 +44,25 @@ def _section(df: DataFrame, section: str, item: str, statistics: Mapping[str, st
     return df.selectExpr(f"{section} AS section", f"string({item}) AS item", values)
 
 
-def payment_report(payments: DataFrame) -> DataFrame:
-    """Size, duplicates, gaps, class balance, amounts per class, fraud by hour and correlations in one long table."""
+def _counted_sections(payments: DataFrame) -> list[DataFrame]:
+    """Gaps, class balance and fraud by hour, all from one aggregate by class and hour."""
+    columns = payments.columns[1:]
+    counts = {"n": "count(1)", "gaps": sql.array(f"count(1) - count({sql.quote(column)})" for column in columns)}
+    hourly = sql.with_columns(without_nans(payments), {"hour": hour_of_day("time_s")})
+    cells = bounded_table(sql.aggregate(hourly, [LABEL, "hour"], counts), MAX_CLASSES, "classes and hours")
+    gaps = sql.aggregate(cells.selectExpr("posexplode(gaps) AS (index, n)"), ["index"], {"n": "sum(n)"})
+    classes = sql.aggregate(cells.where(f"{LABEL} IS NOT NULL"), [LABEL], {"n": "sum(n)"})
+    rate = percent(f"sum(if({LABEL} = 1, n, 0))", "sum(n)")
+    hours = sql.aggregate(cells.where("hour IS NOT NULL"), ["hour"], {"rate": rate})
+    return [
+        _section(gaps, "'nulls'", f"{sql.literal(columns)}[index]", {"count": "n"}),
+        _section(classes, "'class'", LABEL, {"count": "n", "percent": percent("n", "sum(n) OVER ()")}),
+        _section(hours, "'hour'", "hour", {"fraud_percent": "rate"}),
+    ]
+
+
+def payment_report(payments: DataFrame, amounts: DataFrame) -> DataFrame:
+    """Size, duplicates, gaps, class balance, the classes' ``amounts``, fraud by hour and correlations in one table."""
     size = sql.aggregate(
         profile.duplicate_profile(payments, ["txn_id"]),
         [],
@@ -54,12 +72,10 @@ def payment_report(payments: DataFrame) -> DataFrame:
             "duplicate_percent": "sum(surplus_percent)",
         },
     )
-    gaps = profile.null_profile(payments, payments.columns[1:])
-    classes = profile.class_distribution(payments, LABEL)
-    amounts, correlations = run_together(
+    counted, correlations = run_together(
         payments.sparkSession,
         [
-            lambda: profile.describe_by_group(payments, LABEL, "amount"),
+            lambda: _counted_sections(payments),
             lambda: bounded_table(profile.target_correlation(payments, COMPONENTS, LABEL), len(COMPONENTS), "features"),
         ],
     )
@@ -67,10 +83,8 @@ def payment_report(payments: DataFrame) -> DataFrame:
     return union_all(
         [
             _section(size, "'table'", "'all'", {name: sql.quote(name) for name in size.columns}),
-            _section(gaps, "'nulls'", "column_name", {"count": "n_missing"}),
-            _section(classes, "'class'", LABEL, {"count": "n_rows", "percent": "percent"}),
+            *counted,
             _section(amounts, "'amount'", LABEL, described),
-            _section(fraud_rate_by_hour(payments), "'hour'", "hour_of_day", {"fraud_percent": "fraud_percent"}),
             _section(correlations, "'correlation'", "feature", {"pearson": "correlation"}),
             _section(profile.top_correlations(correlations), "concat('top_', direction)", "feature", {"rank": "rank"}),
         ]
@@ -84,9 +98,10 @@ def run_exploration(spark: SparkSession, source: str, output: str, source_format
     column types and the first five rows.
     """
     payments = read_source(spark, CARD_TXNS, source, source_format, output)
+    amounts = bounded_table(profile.describe_by_group(payments, LABEL, "amount"), MAX_CLASSES, "classes")
     tables = {
-        "report": payment_report,
-        "box_stats": partial(box_stats, label=LABEL, column="amount"),
+        "report": partial(payment_report, amounts=amounts),
+        "box_stats": partial(box_stats, label=LABEL, column="amount", quartiles=amounts),
         "time_histogram": time_histogram,
         "amount_histogram": amount_histogram,
     }

@@ -63,6 +63,7 @@ RECIPE = Recipe(
     table=CARD_TXNS,
     deduplicate=True,
     label=LABEL,
+    required=[LABEL],
     before_split=[ImputeMedian(missing(PAYMENT_NUMBERS))],
     stages=[CyclicTime("time_s"), LogFeatures({"amount": "amount_log"}), ScaleRobust(["amount", "amount_log"])],
     columns=[*CARD_TXNS.columns[1:], "hour_sin", "hour_cos", "amount_log"],
@@ -72,14 +73,13 @@ RECIPE = Recipe(
 # Elapsed time would only teach a model these two days, and a merchant's id says nothing by its size.
 FEATURE_ARRAY = FeatureArray([*COMPONENTS, "amount", "amount_log", "hour_sin", "hour_cos"])
 FOREST = RandomForest(LABEL, trees=200)
+BOOSTED = BoostedClassifier(LABEL, trees=300, depth=5, rate=0.1)
 
 EXPERIMENT = Experiment(
     id_column="txn_id",
     task=Classification(LABEL),
     shared=[FEATURE_ARRAY],
-    candidates={
-        "forest": [FOREST], "boosted": [BoostedClassifier(LABEL, trees=300, depth=5, rate=0.1, trees_per_stage=20)]
-    },
+    candidates={"forest": [FOREST], "boosted": [BOOSTED]},
     explainer=explain_margin,
     explained_rows=1000,
 )

@@ -112,6 +112,7 @@ RECIPE = Recipe(
     table=HOMES,
     select=lambda raw: LOG_TARGET.transform(exclude_keys(raw, "home_id", BAD_RECORDS)),
     label=None,
+    required=[PRICE],
     stages=FILLS,
     columns=[*PREDICTORS, PRICE, LOG_PRICE],
     reports={
@@ -127,7 +128,7 @@ RIDGE = (ScaleStandard(NUMERIC_PREDICTORS), _ENCODE, Ridge(LOG_PRICE, alpha=10.0
 BOOSTED = (
     ImputeMean(NUMERIC_PREDICTORS),
     _ENCODE,
-    BoostedRegressor(LOG_PRICE, trees=300, depth=4, rate=0.05, trees_per_stage=20, link="log1p"),
+    BoostedRegressor(LOG_PRICE, trees=300, depth=4, rate=0.05, link="log1p"),
 )
 
 EXPERIMENT = Experiment(

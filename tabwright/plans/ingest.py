@@ -2,40 +2,67 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.functions import sql
-from tabwright.session import broadcast_if_small, cached, collect_bounded, materialize, run_together, spread
-from tabwright.sources import csv_lines
+from tabwright.session import cached, materialize, run_together, spread
+from tabwright.sources import csv_lines, documents
 from tabwright.sources.batch_tables import BatchTable
 from tabwright.sources.schemas import CSV_LINES, FEEDS
 from tabwright.sources.tables import Table, write_table
 
 SOURCE_FORMATS = ("parquet", "csv")
-MAX_FILES_PER_LOAD = 1_000_000
 
 _LINE_IDS_PER_LOAD = 2**44
+_FILE_REFUSED = sql.is_in("problem", [csv_lines.NO_HEADER, csv_lines.BAD_HEADER])
 
 
-def read_source(spark: SparkSession, table: Table, source: str, source_format: str, output: str) -> DataFrame:
+def mark_repeated_ids(records: DataFrame, id_column: str) -> DataFrame:
+    """Of the records that have no ``problem`` and share an id, give all but that of the lowest ``line_id`` one."""
+    firsts = sql.aggregate(records.where("problem IS NULL"), [id_column], {"line_id": "min(line_id)"})
+    joined = records.join(firsts.selectExpr("line_id", "true AS _is_first"), "line_id", "left")
+    repeated = f"if(_is_first, NULL, {sql.literal(f'{id_column} is repeated')})"
+    return sql.select(sql.with_columns(joined, {"problem": f"coalesce(problem, {repeated})"}), records.columns)
+
+
+def read_source(
+    spark: SparkSession, table: Table, source: str, source_format: str, output: str, required: Sequence[str] = ()
+) -> DataFrame:
     """A raw table against its declared schema. CSV lines that do not fit it go to ``quarantine/lines`` in ``output``.
 
-    Fields are matched by position. Files may lack the ``*_id`` columns that the table starts with: its own id is then
-    the line's position, and any other is null.
+    Fields are bound by header name. Files may lack the ``*_id`` columns that the table starts with: its own id is then
+    the line's position, and any other is null. A line is also set aside if its id or a ``required`` column is missing,
+    or if an earlier line has its id.
     """
     if source_format == "parquet":
         return table.read(spark, source)
-    lines = csv_lines.read_lines(spark, source)
-    n_absent = len(table.columns) - len(csv_lines.read_header(lines))
-    absent = table.columns[:n_absent]
-    if n_absent < 0 or not all(column.endswith("_id") for column in absent):
+    ids = takewhile(lambda column: column.endswith("_id"), table.columns)
+    defaults = {column: "NULL" if position else "line_id" for position, column in enumerate(ids)}
+    parsed = csv_lines.parse_records(csv_lines.read_lines(spark, source), table, defaults)
+    gaps = [(f"{sql.quote(name)} IS NULL", sql.literal(f"{name} is missing")) for name in (table.columns[0], *required)]
+    complete = sql.with_columns(parsed, {"problem": f"coalesce(problem, {sql.first_match(gaps)})"})
+    checked = materialize(mark_repeated_ids(complete, table.columns[0]))
+    quarantine = write_table(csv_lines.rejected(checked), f"{output}/quarantine/lines")
+    records = table.conform(csv_lines.accepted(checked))
+    if records.isEmpty() and not quarantine.where(_FILE_REFUSED).isEmpty():
         raise ValueError(f"the files' header does not have the {len(table.columns)} columns of table {table.name}")
-    parsed = materialize(csv_lines.parse_records(lines, table.without(*absent)))
-    write_table(csv_lines.rejected(parsed), f"{output}/quarantine/lines")
-    ids = {column: "bigint(NULL)" if position else "line_id" for position, column in enumerate(absent)}
-    return table.conform(csv_lines.accepted(parsed).select("*", *sql.aliased(ids)))
+    return records
+
+
+def load_by_header(spark: SparkSession, table: Table, source: str, output: str) -> tuple[DataFrame, DataFrame]:
+    """Write and return the typed ``records`` of a folder of CSV files, repeats included, and the ``quarantine``.
+
+    A quarantined line has its ``problem``, and its file's ``status``: why the whole file was refused, or 'loaded'.
+    """
+    parsed = csv_lines.parse_records(csv_lines.read_lines(spark, source), table)
+    status = f"if({_FILE_REFUSED}, problem, 'loaded') AS status"
+    with documents.producing(spark, output), cached(parsed):
+        records = write_table(csv_lines.accepted(parsed), f"{output}/records")
+        return records, write_table(csv_lines.rejected(parsed).selectExpr("*", status), f"{output}/quarantine")
 
 
 @dataclass(frozen=True)
@@ -55,11 +82,10 @@ class Feed:
     def lines(self, files: DataFrame | None = None, load: int = 0) -> DataFrame:
         """The lines of all files or only of the given ones. Those of a later ``load`` have higher ids."""
         if self.source_format == "csv":
-            listed = None if files is None else collect_bounded(files, MAX_FILES_PER_LOAD, "new files")
-            lines = csv_lines.read_lines(self.spark, self.source, listed and [row.file_name for row in listed])
+            lines = csv_lines.read_lines(self.spark, self.source, files)
             return sql.with_columns(lines, {"line_id": f"line_id + {load * _LINE_IDS_PER_LOAD}"})
         lines = CSV_LINES.read(self.spark, self.source).where(f"feed = {sql.literal(self.name)}").drop("feed")
-        return lines if files is None else lines.join(broadcast_if_small(files), "file_name", "left_semi")
+        return lines if files is None else lines.join(files, "file_name", "left_semi")
 
 
 @dataclass(frozen=True)
@@ -80,7 +106,7 @@ def ingest_feed(feed: Feed, output: str) -> LoadedFeed:
     spark = feed.spark
     records, quarantine, ledger = (BatchTable(spark, f"{output}/{name}") for name in ("records", "quarantine", "files"))
     loads = ledger.batches()
-    new_files = feed.file_names().join(ledger.read(loads), "file_name", "left_anti") if loads else None
+    new_files = materialize(feed.file_names().join(ledger.read(loads), "file_name", "left_anti")) if loads else None
     if new_files is None or not new_files.isEmpty():
         load = max(loads, default=-1) + 1
         lines = spread(feed.lines(new_files, load), "line_id")

@@ -39,7 +39,8 @@ class Recipe:
     In order: ``deduplicate`` removes rows that differ only in their id and ``other_ids``, so that no copy ends up on
     both sides of the split. ``select`` derives the target and picks the usable rows; ``unusable`` picks those to
     quarantine. The split is stratified by ``label``, if there is one. The ``before_split`` stages are fitted on all
-    kept rows, and the ``stages`` after them on the train rows only.
+    kept rows, and the ``stages`` after them on the train rows only. A CSV line without a ``required`` column is
+    quarantined.
     """
 
     table: Table
@@ -47,6 +48,7 @@ class Recipe:
     stages: Stages
     columns: Sequence[str]
     reports: Mapping[str, Callable[[Prepared], DataFrame]]
+    required: Sequence[str] = ()
     deduplicate: bool = False
     other_ids: Sequence[str] = ()
     before_split: Stages = ()
@@ -57,6 +59,9 @@ class Recipe:
     def id_column(self) -> str:
         return self.table.columns[0]
 
+    def read(self, spark: SparkSession, source: str, source_format: str, output: str) -> DataFrame:
+        return read_source(spark, self.table, source, source_format, output, self.required)
+
     def split(self, raw: DataFrame, columns: Sequence[str]) -> DataFrame:
         """The kept rows' id, label and ``split`` with the raw values of some columns, for which nothing is fitted."""
         return self._split_kept(self._keep(raw, [self.id_column, *filter(None, [self.label]), *columns]))
@@ -117,7 +122,7 @@ def run_preparation(
     spark: SparkSession, recipe: Recipe, source: str, output: str, source_format: str = "parquet"
 ) -> DataFrame:
     """:func:`write_prepared` for a Parquet table or CSV files with a header; returns the rows of both tables."""
-    return write_prepared(recipe, read_source(spark, recipe.table, source, source_format, output), output).rows
+    return write_prepared(recipe, recipe.read(spark, source, source_format, output), output).rows
 
 
 def read_prepared(spark: SparkSession, folder: str) -> tuple[DataFrame, PipelineModel]:

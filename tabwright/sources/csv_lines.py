@@ -10,20 +10,19 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tabwright.functions import sql
 from tabwright.functions.text import SPACES_AND_TABS, matches, null_tokens, parse_as, parse_decimal, strip
-from tabwright.session import broadcast_if_small, checkpoint, materialize
+from tabwright.session import materialize
 from tabwright.sources.tables import Table
 
 # Field contents that mean "missing", quoted or not.
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
 
 LINE_COLUMNS = ("line_id", "file_name", "line_no", "line_text")
-IS_RECORD = "line_no > 1 AND line_text <> ''"
-IS_ACCEPTED = f"{IS_RECORD} AND problem IS NULL"
-IS_REJECTED = f"{IS_RECORD} AND problem IS NOT NULL"
+NO_HEADER, BAD_HEADER = "no_header", "bad_header"
+IS_ACCEPTED = "line_no > 1 AND line_text <> '' AND problem IS NULL"
+IS_REJECTED = f"(line_no > 1 OR problem = '{NO_HEADER}') AND line_text <> '' AND problem IS NOT NULL"
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
 _LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
@@ -31,25 +30,30 @@ _SHORT_INTEGER = r"\A[+-]?[0-9]{1,18}\z"
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file_name`` of every non-empty file, without reading any of them."""
-    return spark.read.format("binaryFile").load(path).selectExpr("_metadata.file_path AS file_name")
+    """The ``file_name`` of every non-empty file and when it was ``modified``, without reading any of them."""
+    files = spark.read.format("binaryFile").load(path)
+    return files.selectExpr("_metadata.file_path AS file_name", "_metadata.file_modification_time AS modified")
 
 
-def read_lines(spark: SparkSession, path: str, only: Sequence[str] | None = None) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, only: DataFrame | None = None) -> DataFrame:
     """The lines of text files, numbered within each file (``line_no``) and across all of them (``line_id``).
 
     Only the line counts of the file splits are sorted; a line finds its number from its split's offset. The scan is
     stored first, because Spark may split the files differently once executors have come or gone. ``file_name`` is the
-    full path, so equal names in different folders stay apart. Files that ``only`` does not list are not opened.
+    full path, so equal names in different folders stay apart. ``only`` picks any number of rows of
+    :func:`list_files`; files that are older than all of those are not opened.
     """
     text = spark.read.text(path)
-    scanned = (text if only is None else text.where(F.col("_metadata.file_path").isin(only))).selectExpr(
+    if only is not None:
+        oldest = only.selectExpr("unix_micros(min(modified))").first()[0]
+        text = text.where(f"_metadata.file_modification_time >= timestamp_micros({sql.literal(oldest)})")
+    scanned = text.selectExpr(
         "_metadata.file_path AS file_name",
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS read_order",
         "value AS line_text",
     )
-    lines = materialize(scanned)
+    lines = materialize(scanned if only is None else scanned.join(only, "file_name", "left_semi"))
     splits = sql.aggregate(lines, ["file_name", "split_start"], {"n": "count(1)", "first_read": "min(read_order)"})
     offsets = splits.selectExpr(
         "file_name",
@@ -57,7 +61,7 @@ def read_lines(spark: SparkSession, path: str, only: Sequence[str] | None = None
         "sum(n) OVER (ORDER BY file_name, split_start) - n - first_read + 1 AS id_offset",
         "sum(n) OVER (PARTITION BY file_name ORDER BY split_start) - n - first_read + 1 AS no_offset",
     )
-    return lines.join(broadcast_if_small(checkpoint(offsets)), ["file_name", "split_start"]).selectExpr(
+    return lines.join(materialize(offsets), ["file_name", "split_start"]).selectExpr(
         "read_order + id_offset AS line_id", "file_name", "read_order + no_offset AS line_no", "line_text"
     )
 
@@ -77,7 +81,7 @@ def read_header(lines: DataFrame) -> list[str]:
     return header
 
 
-def field_value(position: int) -> str:
+def field_value(position: int | str) -> str:
     """The content of one of a line's ``fields``, counted from 0, with missing-value tokens as null."""
     return null_tokens(f"get(fields, {position})", MISSING_TOKENS)
 
@@ -89,11 +93,44 @@ def check_shape(lines: DataFrame, width: str) -> DataFrame:
     return sql.with_columns(split, {"problem": sql.first_match(problems)})
 
 
-def parse_records(lines: DataFrame, table: Table) -> DataFrame:
-    """Type each line's fields by position; ``problem`` says why a line does not fit and is null otherwise."""
-    shaped = check_shape(lines, str(len(table.types)))
+def _headers(lines: DataFrame, table: Table, optional: Sequence[str]) -> DataFrame:
+    """Per file: its ``width``, each column's place among its fields (0 if absent), and why it is refused, if so."""
+    written = lines.where("line_no = 1").selectExpr("file_name", f"{sql.once(split_fields('line_text'))} AS names")
+    declared = sql.literal(table.columns)
+    # Files that were exported with a row index leave the name of their first column empty.
+    first = sql.literal(table.columns[0])
+    is_index = f"place = 0 AND name = '' AND NOT array_contains(names, {first})"
+    bound = sql.with_columns(written, {"bound": f"transform(names, (name, place) -> if({is_index}, {first}, name))"})
+    times = "size(filter(bound, name -> name = wanted))"
+    refusals = [
+        (f"NOT coalesce(arrays_overlap(names, {declared}), false)", sql.literal(NO_HEADER)),
+        (
+            f"exists({declared}, wanted -> {times} > 1 OR {times} = 0 AND NOT {sql.is_in('wanted', optional)})",
+            sql.literal(BAD_HEADER),
+        ),
+    ]
+    return bound.selectExpr(
+        "file_name",
+        "size(names) AS width",
+        f"transform({declared}, wanted -> int(array_position(bound, wanted))) AS places",
+        f"{sql.first_match(refusals)} AS refusal",
+    ).dropDuplicates(["file_name"])
+
+
+def parse_records(lines: DataFrame, table: Table, defaults: Mapping[str, str] | None = None) -> DataFrame:
+    """Type each line's fields by the names in its own file's header; ``problem`` says why a line does not fit.
+
+    Columns may come in any order, and unknown ones are ignored. Every line of a file whose first line names no column
+    has the problem ``NO_HEADER``. If it repeats a column, or lacks one without SQL in ``defaults``, ``BAD_HEADER``.
+    """
+    defaults = defaults or {}
+    shaped = check_shape(lines.join(materialize(_headers(lines, table, list(defaults))), "file_name", "left"), "width")
     written = {column: f"field_{position}" for position, column in enumerate(table.types)}
-    values = sql.with_columns(shaped, {name: field_value(position) for position, name in enumerate(written.values())})
+    contents = {"problem": "coalesce(refusal, problem)"}
+    for position, (column, name) in enumerate(written.items()):
+        place = f"places[{position}]"
+        contents[name] = f"if({place} = 0, string({defaults.get(column, 'NULL')}), {field_value(f'{place} - 1')})"
+    values = sql.with_columns(shaped, contents)
     typed = sql.with_columns(values, {column: parse_as(written[column], kind) for column, kind in table.types.items()})
     misfit = sql.first_match(
         (f"{written[column]} IS NOT NULL AND {sql.quote(column)} IS NULL", sql.literal(f"{column} is no {kind}"))

@@ -9,7 +9,7 @@ from tabwright.models.scorecards import Scorecard
 from tabwright.operators.steps import fit, load_model, save_model
 from tabwright.plans import housing
 from tabwright.sources import documents
-from tabwright.streaming.runner import append_to_table, first_arrivals, upsert_to_table
+from tabwright.streaming.runner import append_to_table, first_per_key, upsert_to_table
 
 CLEANED_COLUMNS = (
     "listing_id",
@@ -32,7 +32,7 @@ def clean_listings(listings: DataFrame, homes: DataFrame, output: str, interval:
     if not documents.is_finished(spark, fills):
         save_model(spark, fit(housing.FILLS, homes), fills)
     cleaned = sql.select(load_model(spark, fills).transform(listings), CLEANED_COLUMNS)
-    return append_to_table(first_arrivals(cleaned), output, interval)
+    return append_to_table(first_per_key(cleaned, "listing_id"), output, interval)
 
 
 def track_prices(listings: DataFrame, model: Scorecard, output: str, interval: str | None = None) -> DataFrame:

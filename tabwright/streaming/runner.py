@@ -10,6 +10,11 @@ from tabwright.functions import sql
 from tabwright.sources.batch_tables import BatchTable, KeyedTable
 from tabwright.sources.tables import Table
 
+# A deduplicating stream remembers every row that it has seen, which outgrows the heap.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_SALTS = 64
+
 
 def read_stream(spark: SparkSession, table: Table, source: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files that arrive in a folder, or a single file, with the table's declared schema."""
@@ -27,8 +32,11 @@ def run_stream(
     """Hand each batch's new or changed rows to ``write``, which must be safe to repeat for the same batch number.
 
     Progress and state are kept in ``output``. With an ``interval`` such as '1 minute' the stream runs until it is
-    stopped; without one it works off what has arrived and returns.
+    stopped; without one it works off what has arrived and returns. State lives in RocksDB unless the session names
+    another store.
     """
+    conf = stream.sparkSession.conf
+    conf.set(STATE_STORE, conf.get(STATE_STORE, None) or _ROCKS_DB)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(write).trigger(**trigger)
     writer.start(checkpointLocation=f"{output}/checkpoint").awaitTermination()
@@ -56,8 +64,7 @@ def first_arrivals(stream: DataFrame, id_column: str | None = None) -> DataFrame
     """Pass each row on once, however late its copies come. Copies are equal in every column but ``id_column``.
 
     A streaming ``dropDuplicates`` would ship every copy to one task. This aggregate collapses copies before the
-    shuffle, and a row is new while the first and the last batch that held it are the same. State grows with the
-    distinct rows, so long-running streams should use the RocksDB state store.
+    shuffle, and a row is new while the first and the last batch that held it are the same.
     """
     compared = [column for column in stream.columns if column != id_column]
     kept = {"_first_batch": "min(_batch_time)", "_last_batch": "max(_batch_time)"}
@@ -65,3 +72,9 @@ def first_arrivals(stream: DataFrame, id_column: str | None = None) -> DataFrame
         kept[id_column] = f"min({sql.quote(id_column)})"
     seen = sql.aggregate(sql.with_columns(stream, {"_batch_time": "current_timestamp()"}), compared, kept)
     return sql.select(seen.where("_first_batch = _last_batch"), stream.columns)
+
+
+def first_per_key(stream: DataFrame, key: str) -> DataFrame:
+    """Pass one row of each key on, remembering only the keys. A salted first step thins out a hot key's copies."""
+    salted = sql.with_columns(stream, {"_salt": f"spark_partition_id() % {_SALTS}"})
+    return salted.dropDuplicates([key, "_salt"]).drop("_salt").dropDuplicates([key])
