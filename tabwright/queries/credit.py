@@ -8,6 +8,7 @@ from tabwright.operators.encode import FEATURES
 from tabwright.operators.split import train_rows
 from tabwright.operators.steps import fit
 from tabwright.plans import credit, scoring
+from tabwright.plans.credit_threshold import choose_thresholds
 from tabwright.plans.experiment import CLASSIFIER_SUMMARY, prepare_and_train
 from tabwright.plans.files_to_model import run_files_to_model
 from tabwright.plans.preparation import Prepared, run_preparation
@@ -63,6 +64,11 @@ def cross_validate_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
     return cross_validate(rows, "loan_id", credit.EXPERIMENT.task, {"logistic": [credit.LOGISTIC]}).drop("model")
 
 
+def choose_default_threshold(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The cheapest refusal threshold for each cost of a default, and what it costs on the test rows beside 0.5."""
+    return choose_thresholds(LOANS.load(spark, sf_dir), work_folder(spark, "default-threshold"))
+
+
 def model_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every raw loan's probability of default from a logistic model saved with its preparation and reloaded."""
     output = work_folder(spark, "loan-scores")
