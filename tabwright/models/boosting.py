@@ -1,8 +1,9 @@
 """Gradient boosting (Friedman 2001) by MLlib, kept as a node table for scoring and explanation.
 
-Every tree is fitted after all earlier ones, to the gradient on all rows, with every feature tried at every split. A leaf
-is the weighted mean of its rows' negative gradient. As in MLlib, the first tree counts in full and each later one by
-the ``rate``. The model has at most trees × 2^(depth + 1) nodes, however large the table.
+Every tree is fitted after all earlier ones, to the gradient on all rows, with every feature tried at every split. A
+leaf's full step is the weighted mean of its rows' residuals; for log-loss, divided by the curvature at even odds. As in
+MLlib, the first tree takes the full step and each later one ``rate`` times it. The model has at most
+trees × 2^(depth + 1) nodes, however large the table.
 """
 
 from __future__ import annotations
@@ -35,10 +36,11 @@ class _Boosting(Learner):
         self, kind: type[GBTClassifier | GBTRegressor], dataset: DataFrame, weight: str, n_rows: int, link: str
     ) -> TreeModel:
         names = feature_names(dataset)
+        # MLlib's gradients are twice the full step, for both losses.
         learner = kind(
             maxIter=self.trees,
             maxDepth=self.depth,
-            stepSize=self.rate,
+            stepSize=self.rate / 2,
             maxBins=mllib.bins_for(dataset),
             weightCol="weight",
             seed=self.seed,

@@ -92,7 +92,8 @@ class ImputeMode(Learner):
     columns: Sequence[str]
 
     def _fit(self, dataset: DataFrame) -> FillConstant:
-        cells = dataset.selectExpr(f"posexplode({sql.array(map(quote, self.columns))}) AS (index, level)")
+        known = without_nans(dataset, self.columns)
+        cells = known.selectExpr(f"posexplode({sql.array(map(quote, self.columns))}) AS (index, level)")
         counts = sql.aggregate(cells.where("level IS NOT NULL"), ["index", "level"], {"n": "count(1)"})
         modes = dict(sql.aggregate(counts, ["index"], {"mode": "min_by(level, struct(-n, level))"}).collect())
         return FillConstant({column: modes.get(index) for index, column in enumerate(self.columns)})

@@ -52,11 +52,12 @@ def _counted_sections(payments: DataFrame) -> list[DataFrame]:
     cells = bounded_table(sql.aggregate(hourly, [LABEL, "hour"], counts), MAX_CLASSES, "classes and hours")
     gaps = sql.aggregate(cells.selectExpr("posexplode(gaps) AS (index, n)"), ["index"], {"n": "sum(n)"})
     classes = sql.aggregate(cells.where(f"{LABEL} IS NOT NULL"), [LABEL], {"n": "sum(n)"})
+    shares = sql.with_columns(classes, {"share": percent("n", "sum(n) OVER ()")})
     rate = percent(f"sum(if({LABEL} = 1, n, 0))", "sum(n)")
     hours = sql.aggregate(cells.where("hour IS NOT NULL"), ["hour"], {"rate": rate})
     return [
         _section(gaps, "'nulls'", f"{sql.literal(columns)}[index]", {"count": "n"}),
-        _section(classes, "'class'", LABEL, {"count": "n", "percent": percent("n", "sum(n) OVER ()")}),
+        _section(shares, "'class'", LABEL, {"count": "n", "percent": "share"}),
         _section(hours, "'hour'", "hour", {"fraud_percent": "rate"}),
     ]
 

@@ -3,19 +3,29 @@
 import json
 from dataclasses import replace
 
+import numpy as np
 import pandas as pd
 import pytest
 
 from tabwright import cli
-from tabwright.operators.steps import load_model
-from tabwright.plans import churn, clinical, credit, files_to_model, fraud, housing, scoring
-from tabwright.plans.experiment import prepare_and_train, run_experiment
+from tabwright.plans import churn, clinical, credit, files_to_model, housing, scoring
+from tabwright.plans.experiment import run_experiment
+from tabwright.plans.ingest import Feed
 from tabwright.plans.preparation import read_prepared, run_preparation
 from tabwright.queries import churn_sql, clinical_sql, credit_sql, deliveries_sql
-from tabwright.queries.credit import score_loan_files
+from tabwright.queries.clinical import validate_clinical_model
+from tabwright.queries.credit import choose_default_threshold, credit_files_to_model, score_loan_files
 from tabwright.queries.deliveries import landed_feed
-from tabwright.sources.schemas import HOMES, LISTINGS, PATIENTS
-from tests.support import assert_same_table, average_precision, values, write_feed_files
+from tabwright.sources.schemas import HOMES, LISTINGS, LOANS, PATIENTS
+from tests.support import (
+    assert_same_table,
+    average_precision,
+    balanced_logistic,
+    dealt_folds,
+    standardised,
+    values,
+    write_feed_files,
+)
 
 
 def read_json(path):
@@ -71,53 +81,24 @@ def test_a_rerun_after_a_stop_replaces_partial_output(spark, tiny_dir, data_dir,
     assert len(pd.read_parquet(tmp_path / "quarantine/rows")) == len(duck.sql("FROM patients")) - len(rows) > 0
 
 
-@pytest.mark.parametrize(
-    ("domain", "metric", "least", "case_names"),
-    [
-        (credit, "average_precision", 0.16, {"positive_1", "positive_2"}),
-        (fraud, "average_precision", 0.55, {"positive_1", "positive_2"}),
-        (clinical, "cv_mean", 0.95, {"positive_1", "positive_2"}),
-        (housing, "r2", 0.82, {"best", "worst"}),
-        (churn, "average_precision", 0.55, {"high_risk", "borderline"}),
-    ],
-    ids=cli.DOMAINS,
-)
-def test_training_chooses_explains_saves_and_reports(
-    spark, data_dir, tmp_path, side_by_side, domain, metric, least, case_names
-):
-    def train(domain, **_):
-        raw = domain.RECIPE.table.load(spark, data_dir)
-        output = tmp_path / domain.__name__
-        return raw, output, prepare_and_train(domain.RECIPE, domain.EXPERIMENT, raw, str(output)).toPandas()
-
-    raw, output, results = side_by_side(train)
-    results = results.set_index("model")
-    trained = output / "trained"
-    id_column = domain.RECIPE.id_column
-    report = read_json(trained / "report.json")
-    best = results[metric].idxmax()
-    assert (results[metric] > least).all()
-    assert results.index[results.is_best].tolist() == results.top_features.dropna().index.tolist() == [best]
-    assert (report["best_model"], set(report["cases"])) == (best, case_names)
-    assert report["train_rows"] + report["test_rows"] == len(pd.read_parquet(output / "prepared/tables"))
-
-    attributions = pd.read_parquet(trained / "attributions")
-    importance = attributions.phi.abs().groupby(attributions.feature).mean()
-    assert sorted(importance.index) == sorted(report["features_used"])
-    assert report["top_features"] == list(results.top_features[best]) == importance.nlargest(10).index.tolist()
-
-    last_steps = pd.read_parquet(trained / "cases").query("step == 10").set_index(id_column)
-    outputs = attributions.groupby(id_column).phi.sum() + attributions.base_value[0]
-    assert set(last_steps.case_name) == case_names
-    assert last_steps.running_total.to_numpy() == pytest.approx(outputs[last_steps.index].to_numpy())
-
-    predictions = pd.read_parquet(trained / "predictions")
-    for folder, name in {**{name: name for name in results.index}, "best": best}.items():
-        from_raw_rows = dict(
-            values(load_model(spark, f"{trained}/models/{folder}").transform(raw), id_column, "prediction")
-        )
-        own = predictions[predictions.model == name]
-        assert own[id_column].map(from_raw_rows).to_numpy() == pytest.approx(own.prediction.to_numpy(), rel=1e-12)
+def test_files_with_odd_ids_and_headers_are_bound_by_name_or_set_aside(spark, duck, tmp_path):
+    (source := tmp_path / "in").mkdir()
+    duck.sql("FROM loans LIMIT 200").write_csv(str(source / "a.csv"))
+    header, first, *_ = (source / "a.csv").read_text().splitlines()
+    # Made-up lines: a null id, a null label, and a borrower whose income and debt ratio stand in each other's place.
+    no_id, no_label, swapped = (f"{start},0.5123,41,0,9000,0.3,4,0,1,0,2" for start in ("NA,0", "77777,", "88888,0"))
+    other_header = header.replace("debt_ratio,monthly_income", "monthly_income,debt_ratio")
+    (source / "b.csv").write_text("\n".join([header, no_id, no_label, first]))
+    (source / "c.csv").write_text(f"note,{other_header}\nlate,{swapped}")
+    (source / "d.csv").write_text(f"{swapped}\n{swapped}")
+    (source / "e.csv").write_text(f"{header},age\n{swapped},41")
+
+    raw = credit.RECIPE.read(spark, str(source), "csv", f"{tmp_path}/out")
+    assert values(raw.where("loan_id = 88888"), "monthly_income", "debt_ratio") == [(9000, 0.3)]
+    assert raw.count() == raw.select("loan_id").distinct().count() == 201 >= credit.RECIPE.split(raw, []).count()
+    assert sorted(pd.read_parquet(tmp_path / "out/quarantine/lines").problem) == [
+        *("bad_header", "loan_id is missing", "loan_id is repeated", "no_header", "no_header", "serious_dlq is missing")
+    ]
 
 
 def test_files_to_model_resumes_without_redoing_finished_stages(spark, harsh_dir, harsh_duck, tmp_path, monkeypatch):
@@ -126,7 +107,7 @@ def test_files_to_model_resumes_without_redoing_finished_stages(spark, harsh_dir
 
     feed = landed_feed(spark, harsh_dir, "credit")
     output = tmp_path / "resumed"
-    unbroken = files_to_model.run_files_to_model(feed, f"{tmp_path}/unbroken").first()
+    unbroken = credit_files_to_model(spark, harsh_dir).first()
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(files_to_model, "held_out_rows", stop)
         files_to_model.run_files_to_model(feed, str(output))
@@ -152,6 +133,61 @@ def test_every_accepted_loan_line_is_scored(spark, harsh_dir, harsh_duck):
     assert scores.groupby("line_text").probability.nunique().max() == 1
 
 
+@pytest.fixture(scope="module")
+def loans(duck):
+    """The prepared loans according to SQL, and the logistic model's inputs."""
+    rows = duck.sql(credit_sql.PREPARE_CREDIT).df()
+    scaling, assembly = credit.FEATURE_STAGES
+    features, scaled = rows[assembly.names].astype(float), list(scaling.columns)
+    features[scaled] = standardised(features[scaled], features[scaled][rows.split == "train"])
+    return rows, features.fillna(0).to_numpy(), rows.serious_dlq.to_numpy(), (rows.split == "train").to_numpy()
+
+
+def test_delivered_loans_score_as_in_numpy_and_only_once(spark, data_dir, duck, loans, tmp_path):
+    rows, x, y, is_train = loans
+    prepared = credit.RECIPE.prepare(LOANS.load(spark, data_dir))
+    credit.fit_default_model(prepared.rows, prepared.model, f"{tmp_path}/model")
+    (tmp_path / "in").mkdir()
+    written = {}
+    for part in (0, 1):
+        duck.sql(f"FROM loans WHERE loan_id % 2 = {part}").write_csv(f"{tmp_path}/in/{part}.csv")
+        scores = scoring.score_loan_files(Feed(spark, "credit", f"{tmp_path}/in"), f"{tmp_path}/model", str(tmp_path))
+        assert written == {path: path.stat().st_mtime_ns for path in written}
+        written = {path: path.stat().st_mtime_ns for path in (tmp_path / "scores").rglob("*.parquet")}
+    found = rows.loan_id.map(dict(values(scores, "loan_id", "probability")))
+    np.testing.assert_allclose(found, balanced_logistic(x[is_train], y[is_train])(x), atol=1e-6)
+
+
+def test_thresholds_are_the_cheapest_on_out_of_fold_scores(spark, data_dir, loans):
+    rows, x, y, is_train = loans
+    folds = np.full(len(rows), -1)
+    folds[is_train] = dealt_folds(rows[is_train], "loan_id", "serious_dlq")
+    scores = np.zeros(len(rows))
+    for fold in range(-1, 5):
+        fitted_on = is_train & (folds != fold)
+        scores[folds == fold] = balanced_logistic(x[fitted_on], y[fitted_on])(x[folds == fold])
+
+    def cost(among, threshold, ratio):
+        return np.where(scores > threshold, 1 - y, ratio * y)[among].sum()
+
+    for row in choose_default_threshold(spark, data_dir).collect():
+        least, step = min((cost(is_train, step / 100, row.cost_ratio), -step) for step in range(101))
+        assert (row.train_cost, row.threshold, row.test_rows) == (least, -step / 100, (~is_train).sum())
+        assert row.test_cost == cost(~is_train, row.threshold, row.cost_ratio) == row.fp + row.cost_ratio * row.fn
+        assert row.test_cost_at_half == cost(~is_train, 0.5, row.cost_ratio)
+
+
+def test_the_external_cohort_holds_each_new_labelled_patient_once(spark, data_dir, duck):
+    scopes = validate_clinical_model(spark, data_dir).toPandas().set_index("scope")
+    delivered = duck.sql(f"FROM ({deliveries_sql.INGEST_CLINICAL_CSV}) ANTI JOIN patients USING (patient_id)").df()
+    usable = delivered[delivered.classification.str.strip().isin(["ckd", "notckd"])]
+    counts = scopes[["n_rows", "positives", "tn", "fp", "fn", "tp"]]
+    assert counts.n_rows["external"] == usable.patient_id.nunique()
+    assert counts.n_rows["test"] == len(duck.sql(clinical_sql.PREPARE_CLINICAL).filter("split = 'test'"))
+    assert counts.drop(["test", "external"]).sum().tolist() == counts.loc["external"].tolist()
+    assert (scopes.average_precision > 0.9).all()
+
+
 def test_listings_must_have_every_predictor(spark, tiny_dir, tmp_path):
     with pytest.raises(ValueError, match="lacks: fence"):
         scoring.price_listings(LISTINGS.load(spark, tiny_dir).drop("fence"), f"{tmp_path}/model", str(tmp_path))

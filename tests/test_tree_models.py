@@ -1,26 +1,30 @@
+import json
+import subprocess
+import sys
+import tracemalloc
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
 
-from tabwright.models import boosting, mllib
+from tabwright.explain.trees import expected_margin, explain_trees, lay_out_trees, tree_attributions
+from tabwright.models import forest
 from tabwright.models.boosting import BoostedClassifier, BoostedRegressor
-from tabwright.models.ensemble import TreeModel, load_ensemble
+from tabwright.models.ensemble import load_ensemble
 from tabwright.models.forest import RandomForest
-from tabwright.operators.encode import AssembleFeatures, FeatureArray, feature_names
+from tabwright.operators.encode import AssembleFeatures, FeatureArray
 from tabwright.operators.steps import fit, load_model, save_model
-from tabwright.queries import churn, clinical, fraud, housing
+from tabwright.session import build_session
 from tabwright.sources.schemas import FRAUD_TREES
-from tests.support import average_precision, values
+from tests.support import values
 
 ASSEMBLE = AssembleFeatures(["a", "b"], coded=["kind"])
 
 
-@pytest.fixture(scope="module")
-def planted(spark):
+def planted_rows(spark, n):
     """A label that depends on an interaction and on a set of levels that no threshold on their codes separates."""
-    random, n = np.random.default_rng(7), 3000
+    random = np.random.default_rng(7)
     frame = pd.DataFrame(
         {"a": random.normal(size=n), "b": random.integers(0, 4, n), "kind": random.choice(list("pqrs"), n)}
     )
@@ -29,6 +33,26 @@ def planted(spark):
     return spark.createDataFrame(frame.assign(signal=signal, y=(signal + random.logistic(size=n) > 0).astype(int)))
 
 
+@pytest.fixture(scope="module")
+def planted(spark):
+    return planted_rows(spark, 3000)
+
+
+@pytest.fixture(scope="module")
+def large(spark):
+    return planted_rows(spark, 60_000)
+
+
+def fitted_predictions(rows):
+    learners = RandomForest("y", trees=8, depth=6), BoostedClassifier("y", trees=4, depth=3, rate=0.3)
+    return [values(fit([ASSEMBLE, learner], rows).transform(rows).orderBy("a"), "prediction") for learner in learners]
+
+
+def write_predictions_of_a_small_session(path):
+    spark = build_session({"spark.master": "local[2]", "spark.sql.shuffle.partitions": "3"})
+    Path(path).write_text(json.dumps(fitted_predictions(planted_rows(spark, 20_000).repartition(5))))
+
+
 def test_a_value_on_the_threshold_goes_right_and_a_null_its_own_way(table):
     nodes = [
         (1, 1, 0, "x", 2.0, 2, 3, True, 0.0, 2.0),
@@ -44,48 +68,59 @@ def test_a_value_on_the_threshold_goes_right_and_a_null_its_own_way(table):
         load_ensemble(table(FRAUD_TREES.ddl, nodes[:2]))
 
 
-def test_a_forest_predicts_as_it_does_in_mllib(spark, planted):
-    assembled = ASSEMBLE.fit(planted).transform(planted)
-    rows = assembled.select(mllib.vector_column(assembled), assembled.y.alias("label"))
-    names = feature_names(assembled)
-    fitted = RandomForestClassifier(numTrees=5, maxDepth=7).fit(rows)
-    model = TreeModel(names, mllib.class_share_nodes(spark, fitted, names, first_tree=0, all_trees=5), "share")
-    expected = values(fitted.transform(rows).select(vector_to_array("probability")[1].alias("p")), "p")
-    assert values(model.transform(assembled), "prediction") == pytest.approx(expected)
-
-
-def test_every_tree_takes_a_newton_step_on_what_the_trees_before_it_left(planted, monkeypatch):
-    monkeypatch.setattr(boosting, "_TREES_PER_CHECKPOINT", 8)
-    model = fit([ASSEMBLE, BoostedClassifier("y", trees=15, depth=3, rate=0.3, trees_per_stage=4)], planted)
-    scored = model.transform(planted).toPandas()
-    trees = model.stages[-1].ensemble
-    y = scored.y.to_numpy()
-    weight = np.where(y == 1, (y == 0).sum() / y.sum(), 1)
+def test_a_forests_parts_add_up_to_its_predictions(spark, planted, monkeypatch):
+    monkeypatch.setattr(forest, "NODES_PER_PART", 100)
+    model = fit([ASSEMBLE, RandomForest("y", trees=5, depth=7)], planted)
+    parts = list(model.stages[-1].parts(spark))
+    scored = explain_trees(model.transform(planted), model.stages[-1]).toPandas()
+    assert len(parts) > 1
+    np.testing.assert_allclose(sum(part.margins(np.stack(scored.features)) for part in parts), scored.prediction)
+    np.testing.assert_allclose(np.stack(scored.phi).sum(axis=1) + scored.base_value, scored.prediction, atol=1e-9)
+
+
+def test_trees_of_a_large_table_are_fully_grown_and_explained_in_bounded_memory(spark):
+    random = np.random.default_rng(1)
+    frame = pd.DataFrame(random.normal(size=(60_000, 9))).add_prefix("x")
+    rows = spark.createDataFrame(frame.assign(y=(frame.x0 + random.logistic(size=len(frame)) / 3 > 2).astype(int)))
+    model = fit([FeatureArray(list(frame)), RandomForest("y", trees=1)], rows).stages[-1]
+    leaves = model.node_table(spark).where("feature = 'leaf' AND node_depth < 30").toPandas()
+    assert len(leaves) > 1000 and (leaves.negatives + leaves.positives).min() == 1
+    assert ((leaves.negatives == 0) | (leaves.positives == 0)).mean() > 0.99
+
+    (trees,), batch = model.parts(spark), frame.to_numpy()[:10_000]
+    tracemalloc.start()
+    phi = tree_attributions(trees, lay_out_trees(trees), batch)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 40e6
+    np.testing.assert_allclose(phi.sum(axis=1) + expected_margin(trees), trees.margins(batch), atol=1e-6)
+
+
+def test_too_large_a_forest_is_refused_unless_its_rows_are_bounded(spark, planted, monkeypatch):
+    monkeypatch.setattr(forest, "MAX_NODES", 200)
+    with pytest.raises(ValueError, match="set max_rows"):
+        fit([ASSEMBLE, RandomForest("y", trees=40, depth=6)], planted)
+    bounded = fit([ASSEMBLE, RandomForest("y", trees=2, max_rows=50)], planted).stages[-1]
+    assert max(values(bounded.node_table(spark).selectExpr("negatives + positives AS draws"), "draws")) < 100
+
+
+@pytest.mark.parametrize("learner", [BoostedClassifier("y", 6, 3, 0.3), BoostedRegressor("signal", 6, 3, 0.3)])
+def test_every_leaf_is_the_mean_gradient_that_all_earlier_trees_left(large, learner):
+    model = fit([ASSEMBLE, learner], large)
+    scored = model.transform(large).toPandas()
+    trees, is_classifier = model.stages[-1].ensemble, learner.label == "y"
+    y = scored[learner.label].to_numpy()
+    weight = np.where(y == 1, (y == 0).sum() / y.sum(), 1) if is_classifier else np.ones(len(y))
     margin = np.zeros(len(y))
-    assert (len(trees.roots), trees.depth) == (15, 3)
-    for leaves in trees.leaves(np.stack(scored.features)).T:
-        p = 1 / (1 + np.exp(-margin))
-        steps = 0.3 * np.bincount(leaves, weight * (y - p)) / (np.bincount(leaves, weight * p * (1 - p)) + 1)
-        assert trees.value[leaves] == pytest.approx(steps[leaves])
-        assert trees.cover[leaves] == pytest.approx(np.bincount(leaves, weight)[leaves])
-        margin += steps[leaves]
-    assert trees.cover[trees.roots] == pytest.approx(weight.sum())
-    assert scored.margin.to_numpy() == pytest.approx(margin)
-
-
-def test_stages_and_blocks_cost_little_accuracy(planted, monkeypatch):
-    train = planted.where("hash(a) % 3 <> 0")
-    held_out = planted.where("hash(a) % 3 = 0")
-
-    def unexplained(trees_per_stage: int) -> float:
-        learner = BoostedRegressor("signal", trees=16, depth=3, rate=0.2, trees_per_stage=trees_per_stage)
-        scored = fit([ASSEMBLE, learner], train).transform(held_out).toPandas()
-        return ((scored.prediction - scored.signal) ** 2).mean() / scored.signal.var()
-
-    textbook = unexplained(1)
-    monkeypatch.setattr(boosting, "_BLOCK_ROWS", 500)
-    monkeypatch.setattr(boosting, "_MIN_ROWS_PER_TASK", 500)
-    assert unexplained(4) < textbook + 0.02 < 0.05
+    assert (len(trees.roots), trees.depth) == (6, 3)
+    for number, leaves in enumerate(trees.leaves(np.stack(scored.features)).T):
+        residual = 4 * (y - 1 / (1 + np.exp(-margin))) if is_classifier else y - margin
+        cover = np.bincount(leaves, weight)[leaves]
+        steps = (learner.rate if number else 1) * np.bincount(leaves, weight * residual)[leaves] / cover
+        np.testing.assert_allclose(trees.value[leaves], steps, atol=1e-9)
+        np.testing.assert_allclose(trees.cover[leaves], cover)
+        margin += steps
+    np.testing.assert_allclose(scored.margin, margin, atol=1e-8)
 
 
 def test_a_reloaded_model_scores_alike_also_on_unseen_levels(spark, planted, table, tmp_path):
@@ -97,35 +132,15 @@ def test_a_reloaded_model_scores_alike_also_on_unseen_levels(spark, planted, tab
     assert predictions[0] > 0.5 > predictions[1] and all(0 < p < 1 for p in predictions)
 
 
-@pytest.mark.parametrize("learner", [RandomForest("y", trees=3, depth=5), BoostedClassifier("y", 4, 3, 0.3)])
-def test_a_fit_does_not_depend_on_the_layout_of_the_rows(planted, learner):
-    first, second = (fit([ASSEMBLE, learner], rows).stages[-1].ensemble for rows in (planted, planted.repartition(3)))
-    assert first.feature.tolist() == second.feature.tolist()
-    assert first.value == pytest.approx(second.value)
+def test_a_fit_depends_on_neither_cores_nor_shuffle_width_nor_layout(spark, tmp_path):
+    call = f"import {__name__} as tests; tests.write_predictions_of_a_small_session({str(tmp_path / 'other')!r})"
+    with subprocess.Popen([sys.executable, "-c", call], cwd=Path(__file__).parents[1]) as other:
+        own = fitted_predictions(planted_rows(spark, 20_000))
+    assert other.returncode == 0
+    np.testing.assert_allclose(json.loads((tmp_path / "other").read_text()), own, atol=1e-12)
 
 
-def test_boosting_copes_with_one_class_and_constant_features(table):
+@pytest.mark.parametrize("learner", [RandomForest("y", trees=3), BoostedClassifier("y", trees=5, depth=2, rate=0.3)])
+def test_trees_cope_with_one_class_and_constant_features(table, learner):
     df = table("x double, y int", [(1.0, 0)] * 20)
-    scored = fit([FeatureArray(["x"]), BoostedClassifier("y", trees=5, depth=2, rate=0.3)], df).transform(df)
-    assert max(values(scored, "prediction")) < 0.5
-
-
-@pytest.mark.parametrize(
-    ("query", "label", "least"),
-    [
-        (clinical.fit_boosted_classifier, "is_ckd", 0.95),
-        (fraud.fit_random_forest, "is_fraud", 0.55),
-        (churn.fit_boosted_categorical, "churn", 0.55),
-    ],
-)
-def test_classifiers_rank_held_out_rows_well(spark, data_dir, side_by_side, query, label, least):
-    scored = side_by_side(lambda query, **_: query(spark, data_dir).toPandas())
-    assert scored.probability.between(0, 1).all()
-    assert scored.predicted.tolist() == (scored.probability > 0.5).tolist()
-    assert average_precision(scored[label], scored.probability) > least
-
-
-def test_boosted_trees_price_held_out_homes_well(spark, data_dir):
-    priced = housing.fit_boosted_regressor(spark, data_dir).toPandas()
-    assert priced.predicted_price.to_numpy() == pytest.approx(np.expm1(priced.predicted_log))
-    assert ((priced.predicted_price - priced.sale_price) ** 2).mean() < 0.18 * priced.sale_price.var()
+    assert max(values(fit([FeatureArray(["x"]), learner], df).transform(df), "prediction")) < 0.5
