@@ -88,7 +88,8 @@ def owners(sizes: np.ndarray) -> np.ndarray:
 
 def run_starts(values: np.ndarray) -> np.ndarray:
     """Whether each value is the first of a run of equal ones."""
-    starts = np.ones(len(values), bool)
+    starts = np.empty(len(values), bool)
+    starts[:1] = True
     np.not_equal(values[1:], values[:-1], out=starts[1:])
     return starts
 

@@ -24,20 +24,21 @@ from pyspark.sql.types import StructType
 
 from tabwright.llm import batches
 from tabwright.llm.corpus import ROW_KEY, attach, row_key, settle, whole_text, with_fields
-from tabwright.llm.suffixes import burrows_wheeler, merge_transforms
+from tabwright.llm.suffixes import SYMBOL_BITS, burrows_wheeler, merge_transforms
 from tabwright.session import shuffle_width
 
 MIN_REPEAT_BYTES = 400
-MAX_PIECES_PER_ANCHOR = 1024
+MAX_PIECES_PER_ANCHOR = 48
 
 _WINDOWS_PER_CHUNK = 2**16
 _MAX_WINDOWS_PER_PIECE = 1024
-_PIECES_PER_MERGE = 128
+_PIECES_PER_MERGE = 192
 _SHARDS = 4
 _SLACK_DIVISOR = 20
 
-# Symbols below the separator end the shards; the bytes follow it.
+# Symbols below the separator end the shards. From 256 on, each run of 256 symbols is an alphabet for bytes.
 _SEPARATOR = _SHARDS
+_ALPHABETS = 2**SYMBOL_BITS // 256 - 1
 
 _PIECE_COLUMNS = "copies long, anchor long, digest binary, start long, size long, recurs boolean"
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
@@ -122,7 +123,9 @@ def _cut(texts: DataFrame, window: int, slack: int) -> DataFrame:
 def _repeated_in(pieces: pa.RecordBatch, window: int) -> pa.RecordBatch:
     """The spans of pieces that are covered by windows whose interval holds more than one occurrence."""
     data, offsets = batches.flat(pieces["data"])
-    symbols = np.insert(data.astype(np.uint16) + _SEPARATOR + 1, offsets[1:], _SEPARATOR)
+    # Pieces of different anchors share no window. Spelled in different alphabets, they part in the first round.
+    alphabet = np.cumsum(batches.run_starts(pieces["anchor"].to_numpy())) % _ALPHABETS + 1
+    symbols = np.insert(data + np.repeat(256 * alphabet.astype(np.uint16), np.diff(offsets)), offsets[1:], _SEPARATOR)
     offsets = offsets + np.arange(len(offsets))
     piece = batches.owners(np.diff(offsets))
 

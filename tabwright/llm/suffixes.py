@@ -9,9 +9,9 @@ import numpy as np
 
 from tabwright.llm.batches import offsets_of, run_starts
 
-# Seven symbols of nine bits fit one sort key.
-_SYMBOL_BITS = 9
-_SYMBOLS_PER_KEY = 7
+# Four symbols fit one sort key.
+SYMBOL_BITS = 15
+_SYMBOLS_PER_KEY = 4
 
 
 def sort_suffixes(keys: np.ndarray, depth: int, known: int = 1) -> tuple[np.ndarray, np.ndarray]:
@@ -48,11 +48,11 @@ class Transform(NamedTuple):
 
 
 def burrows_wheeler(symbols: np.ndarray) -> Transform:
-    """Transform symbols below 512, of which the last occurs nowhere else and is the smallest."""
+    """Transform symbols of ``SYMBOL_BITS``, of which the last occurs nowhere else and is the smallest."""
     padded = np.concatenate([symbols, np.zeros(_SYMBOLS_PER_KEY, np.int64)])
     keys = np.zeros(len(symbols), np.int64)
     for offset in range(_SYMBOLS_PER_KEY):
-        keys <<= _SYMBOL_BITS
+        keys <<= SYMBOL_BITS
         keys |= padded[offset : offset + len(symbols)]
     positions, _ = sort_suffixes(keys, len(symbols), _SYMBOLS_PER_KEY)
     return Transform(symbols[positions - 1], positions)
@@ -86,17 +86,17 @@ def merge_transforms(shards: Sequence[np.ndarray], depth: int) -> tuple[np.ndarr
     cut = run_starts(preceding[by_symbol])
     interleave = longer[by_symbol]
     common = np.where(cut, 0, depth)
-    block = np.empty(len(preceding), np.int32)
+    block = np.empty_like(counting)
     block[interleave] = np.maximum.accumulate(counting * cut)
 
-    rows = interleave.copy()
+    # Most rounds are tiny, so this loop prefers array methods, which cost less per call than NumPy's functions.
+    rows, source = interleave.copy(), block.take(interleave)
     for agreed in range(1, depth):
-        rows = rows.take(np.argsort(preceding.take(rows), kind="stable"))
-        extended = longer.take(rows)
+        dealt = preceding.take(rows).argsort(kind="stable")
+        extended = longer.take(rows.take(dealt))
         home = block.take(extended)
-        opens = run_starts(home)
-        parted = run_starts(block.take(rows))
-        cuts = np.flatnonzero(parted > opens)
+        opens, parted = run_starts(home), run_starts(source.take(dealt))
+        (cuts,) = (parted > opens).nonzero()
         if not len(cuts):
             break
         index = counting[: len(rows)]
@@ -106,8 +106,8 @@ def merge_transforms(shards: Sequence[np.ndarray], depth: int) -> tuple[np.ndarr
 
         was_cut = np.zeros(len(rows), bool)
         was_cut[leader.take(cuts)] = True
-        moved = np.flatnonzero(was_cut.take(leader))
+        (moved,) = was_cut.take(leader).nonzero()
         rows, slots = extended.take(moved), slots.take(moved)
         interleave[slots] = rows
-        block[rows] = np.maximum.accumulate(slots * (opens | parted).take(moved))
+        block[rows] = source = np.maximum.accumulate(slots * (opens | parted).take(moved))
     return interleave, common
