@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -181,6 +181,15 @@ def _representatives(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     return holders.mapInArrow(_with_bytes, "anchor long, variants long, owner binary, copies long, data binary")
 
 
+def _maximal_runs(spans: DataFrame) -> DataFrame:
+    """Join each piece's overlapping spans, before they are handed to all of its copies."""
+    so_far = Window.partitionBy("owner").orderBy("start", "end")
+    reach = F.max("end").over(so_far.rowsBetween(Window.unboundedPreceding, -1))
+    run = F.count_if("opens").over(so_far)
+    numbered = spans.withColumn("opens", F.col("start") > reach).withColumn("run", run)
+    return numbered.groupBy("owner", "run").agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("run")
+
+
 def _repeats(texts: DataFrame, window: int, slack: int, max_pieces: int) -> DataFrame:
     """(owner, start, end) spans, which may overlap, of the repeats in (owner, copies, data) texts."""
     pieces = settle(_cut(texts, window, slack))
@@ -192,7 +201,7 @@ def _repeats(texts: DataFrame, window: int, slack: int, max_pieces: int) -> Data
     found = _merge(distinct.where(~is_crowded).drop("variants"), window)
     crowded = distinct.where(is_crowded).select("owner", "copies", "data")
     if not crowded.isEmpty():
-        found = found.unionByName(_repeats(crowded, window, slack // _SLACK_DIVISOR, max_pieces))
+        found = found.unionByName(_maximal_runs(_repeats(crowded, window, slack // _SLACK_DIVISOR, max_pieces)))
     places = candidates.select("owner", "digest", F.col("start").alias("base"))
     spans = places.join(found.withColumnRenamed("owner", "digest"), "digest")
     return spans.select("owner", *((F.col("base") + F.col(edge)).alias(edge) for edge in ("start", "end")))
