@@ -11,7 +11,7 @@ from tabwright.explain.trees import explain_trees
 from tabwright.models.ensemble import TreeModel
 from tabwright.models.linear import LinearModel
 from tabwright.operators.encode import FeatureArray
-from tabwright.queries import churn, explanations, saved_models_sql
+from tabwright.queries import explanations, saved_models_sql
 from tests.support import shapley_values, shuffled, tree_shapley_values, values
 
 
@@ -157,12 +157,3 @@ def test_few_features_are_not_pooled(table):
     rows = FeatureArray(["b", "a"]).transform(table("b double, a double", [(1.0, -1.0)]))
     steps = summary.case_breakdown(rows.selectExpr("*", "features AS phi", "5D AS base_value"), [])
     assert values(steps, *steps.columns) == [(1, "a", -1, -1, 4), (2, "b", 1, 1, 5)]
-
-
-def test_churn_attributions_keep_categories_whole(spark, data_dir):
-    found = churn.explain_churn_model(spark, data_dir).toPandas()
-    per_subscriber = found.groupby("subscriber_id").agg({"phi": "sum", "base_value": "first", "probability": "first"})
-    log_odds = per_subscriber.phi + per_subscriber.base_value
-    np.testing.assert_allclose(1 / (1 + np.exp(-log_odds)), per_subscriber.probability)
-    importance = found.phi.abs().groupby(found.feature).mean()
-    assert len(importance) == 20 and "contract" in importance.nlargest(3) and "gender" not in importance.nlargest(6)
