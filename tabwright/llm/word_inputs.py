@@ -19,6 +19,8 @@ _FOLDING = batches.folding(code for code in range(128) if not chr(code).isalnum(
 _WIDE_PUNCTUATION = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 _POSITIVES_PER_COMMON_WORD = 40
 _MAX_TELLING_PER_COLUMN = 4096
+_MAX_VOTES_PER_TEXT = 4
+_MIN_POSITIVE_TEXTS = 2
 
 
 class Tokens(NamedTuple):
@@ -60,7 +62,7 @@ def feature_hashes(words: pa.Array) -> list[np.ndarray]:
 
 
 def _association(positives: np.ndarray, totals: np.ndarray, expected: float) -> np.ndarray:
-    """The G statistic for a feature's texts being positive more often than expected; 0 if they are not."""
+    """The G statistic for a feature's votes being positive more often than expected; 0 if they are not."""
     share = np.clip(positives / totals, expected, 1 - 1e-12)
     return 2 * totals * (share * np.log(share / expected) + (1 - share) * np.log((1 - share) / (1 - expected)))
 
@@ -74,7 +76,9 @@ class Vocabulary(NamedTuple):
     def choose(cls, tokens: Tokens, labels: np.ndarray) -> Vocabulary:
         """The features that go with label 1 beyond chance and, for context, as many common words as the sample bears.
 
-        Leaving out the others keeps a network from learning its training texts by their rare words.
+        Leaving out the others keeps a network from learning its training texts by their rare words. A text votes for a
+        feature with each of its first few distinct words that have it, so a stem stands out by its many endings even in
+        a small sample, while no single text can make it telling.
         """
         n_words = max(len(tokens.words), 1)
         pairs = batches.distinct(batches.owners(np.diff(tokens.firsts)) * n_words + tokens.numbers)
@@ -83,9 +87,12 @@ class Vocabulary(NamedTuple):
         columns = []
         for hashes in feature_hashes(tokens.words):
             features, feature = np.unique(hashes, return_inverse=True)
-            seen, seen_in = np.divmod(batches.distinct(feature[word] * len(labels) + text), len(labels))
-            totals = np.bincount(seen)
-            strength = _association(np.bincount(seen, labels[seen_in]), totals, expected) * (features != 0)
+            sightings, votes = np.unique(feature[word] * len(labels) + text, return_counts=True)
+            np.minimum(votes, _MAX_VOTES_PER_TEXT, out=votes)
+            seen, positive = sightings // len(labels), labels[sightings % len(labels)]
+            totals = np.bincount(seen, votes)
+            eligible = (features != 0) & (np.bincount(seen, positive) >= _MIN_POSITIVE_TEXTS)
+            strength = _association(np.bincount(seen, votes * positive), totals, expected) * eligible
             strongest = np.argsort(-strength, kind="stable")[:_MAX_TELLING_PER_COLUMN]
             chosen = strongest[strength[strongest] > 2 * math.log(n_words)]
             if not columns:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tabwright.llm import recurrent
 from tabwright.llm.queries import toxicity_scores
 from tabwright.llm.toxicity import THRESHOLD, ToxicityModel, Training
+from tabwright.llm.word_inputs import Vocabulary, tokenize
 from tests.llm.support import bag, prose, stored_rows, with_clashes
 
 LABELS = "doc_id long, toxic int"
@@ -48,6 +49,16 @@ def test_unseen_words_are_known_by_their_characters(model):
     assert (scores.to_numpy() >= THRESHOLD).tolist() == [True] * 50 + [False] * 50
 
 
+@pytest.mark.parametrize(("texts_with_stem", "is_known"), [(1, False), (3, True)])
+def test_a_stem_is_learned_from_a_few_texts_but_not_from_one(texts_with_stem, is_known):
+    # Made-up insults: one stem with several endings.
+    insults = [" ".join(f"qjvw{ending}" for ending in prose(800 + seed, 6).split()) for seed in range(texts_with_stem)]
+    texts = [" ".join([prose(seed, 50), *insults[seed : seed + 1]]) for seed in range(200)]
+    vocabulary = Vocabulary.choose(tokenize(pa.array(texts)), (np.arange(200) < 20).astype(int))
+    features, _ = vocabulary.look_up(tokenize(pa.array(["qjvwyyy"])).words)
+    assert features.any() == is_known
+
+
 @pytest.mark.parametrize("place", [0, 23, 24, 31, 20_000, 60_000])
 def test_one_passage_is_found_anywhere_in_a_long_text(model, place):
     words = prose(700, 60_000).split()
@@ -86,7 +97,7 @@ def test_report_is_accurate_on_held_out_labels_and_blind_to_them(spark, data_dir
         assert row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1)
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.7)
     outcomes = [(labels[row.doc_id], row.predicted) for row in scored if row.held_out and row.doc_id in labels]
-    assert outcomes.count((1, 1)) >= outcomes.count((1, 0)) and outcomes.count((0, 1)) <= 0.02 * len(outcomes)
+    assert outcomes.count((1, 1)) >= 3 * outcomes.count((1, 0)) and outcomes.count((0, 1)) <= 0.02 * len(outcomes)
 
     held_out = {row.doc_id for row in scored if row.held_out}
     flipped = [(doc_id, toxic ^ (doc_id in held_out)) for doc_id, toxic in labels.items()]
