@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 
 from tabwright.functions import sql
 from tabwright.models.base import LINKS, PREDICTED_POSITIVE
-from tabwright.models.linear import Logistic
+from tabwright.models.linear import Logistic, Ridge
+from tabwright.models.ridge_folds import out_of_fold_margins
+from tabwright.operators.encode import AssembleFeatures
 from tabwright.operators.evaluate import average_precision, classification_metrics, regression_metrics
 from tabwright.operators.ordering import over
 from tabwright.operators.rows import union_all, union_labelled
+from tabwright.operators.scale import ScaleStandard
 from tabwright.operators.split import FOLDS, assign_folds
 from tabwright.operators.steps import Learner, Step, fit
 from tabwright.session import checkpoint, materialize, run_together
@@ -61,25 +64,51 @@ class Regression:
 Task = Classification | Regression
 
 
+def fit_without_fold(folded: DataFrame, stages: Stages, fold: int) -> tuple[Step, DataFrame]:
+    """Fit the stages on the other folds. Returns the last step, and the fold's rows as that step takes them.
+
+    The earlier steps are applied to all folds at once, so that a costly one, such as a neighbour search, runs once.
+    """
+    rows, others = folded, f"fold <> {fold}"
+    for stage in stages[:-1]:
+        rows = fit([stage], rows.where(others)).transform(rows)
+    return fit(stages[-1:], rows.where(others)).stages[0], rows.where(f"fold = {fold}")
+
+
 def out_of_fold_predictions(folded: DataFrame, stages: Stages, label: str, folds: int = FOLDS) -> DataFrame:
-    """Every row's ``prediction`` from the stages fitted without its fold."""
-    if len(stages) == 1 and isinstance(stages[0], Logistic):
-        models = stages[0].fit_without_each_fold(folded, folds)
-        margin = F.coalesce(*(F.when(folded.fold == fold, model.margin_column()) for fold, model in enumerate(models)))
-        probability = f"{LINKS['log_odds'].expression} AS prediction"
-        return sql.select(folded.withColumn("margin", margin), ["fold", label], probability)
+    """Every row's ``prediction`` from the stages fitted without its fold. A linear model's folds share their passes."""
 
-    def predict(fold: int) -> DataFrame:
-        scored = fit(stages, folded.where(f"fold <> {fold}")).transform(folded.where(f"fold = {fold}"))
-        return checkpoint(sql.select(scored, ["fold", label, "prediction"]))
+    def predictions(margins: DataFrame, link: str) -> DataFrame:
+        return sql.select(margins, ["fold", label], f"{LINKS[link].expression} AS prediction")
 
+    def predict(fold: int) -> DataFrame:
+        model, rows = fit_without_fold(folded, stages, fold)
+        return checkpoint(sql.select(model.transform(rows), ["fold", label, "prediction"]))
+
+    match stages:
+        case [Logistic() as logistic]:
+            models = enumerate(logistic.fit_without_each_fold(folded, folds))
+            margin = F.coalesce(*(F.when(folded.fold == fold, model.margin_column()) for fold, model in models))
+            return predictions(folded.withColumn("margin", margin), "log_odds")
+        case [ScaleStandard(scaled), AssembleFeatures(coded=[], drop_binary=False) as encoding, Ridge() as ridge] if (
+            scaled == encoding.numbers
+        ):
+            margins = out_of_fold_margins(folded, encoding, ridge.label, [ridge.alpha], folds, keep=label)
+            return predictions(margins, ridge.link)
     return union_all(run_together(folded.sparkSession, [partial(predict, fold) for fold in range(folds)]))
 
 
+def fold_scores(predictions: DataFrame, task: Task) -> DataFrame:
+    """The task's metric per ``model`` and non-empty ``fold``, with each model's ``cv_mean`` and ``cv_std``."""
+    per_model = over(["model"])
+    summary = {"cv_mean": f"avg({task.metric}) {per_model}", "cv_std": f"stddev_pop({task.metric}) {per_model}"}
+    return sql.with_columns(task.score(predictions, ["model", "fold"]), summary)
+
+
 def cross_validate(
     df: DataFrame, id_column: str, task: Task, candidates: Mapping[str, Stages], folds: int = FOLDS
 ) -> DataFrame:
-    """The task's metric per ``model`` and non-empty ``fold``, with each model's ``cv_mean`` and ``cv_std``.
+    """The :func:`fold_scores` of some candidates.
 
     All candidates see the same folds, and every one of their stages is fitted anew without the fold that it scores. The
     fits run side by side, and all the folds' predictions are evaluated in one query.
@@ -87,8 +116,4 @@ def cross_validate(
     folded = materialize(assign_folds(df, id_column, task.stratum, folds))
     jobs = [partial(out_of_fold_predictions, folded, stages, task.label, folds) for stages in candidates.values()]
     predictions = union_labelled(dict(zip(candidates, run_together(df.sparkSession, jobs))), "model")
-    scores = task.score(predictions, ["model", "fold"])
-    per_model = over(["model"])
-    return sql.with_columns(
-        scores, {"cv_mean": f"avg({task.metric}) {per_model}", "cv_std": f"stddev_pop({task.metric}) {per_model}"}
-    )
+    return fold_scores(predictions, task)
