@@ -141,6 +141,10 @@ class TreeModel(Trees):
     def parts(self, spark: SparkSession) -> Iterator[Ensemble]:
         yield self.ensemble
 
+    def first_trees(self, trees: int) -> TreeModel:
+        """The trees numbered up to ``trees``: the model that boosting gives if it stops there."""
+        return TreeModel(self.names, self.nodes.filter(self.nodes["tree_id"].to_numpy() <= trees), self.link)
+
     def margin_function(self) -> MatrixFunction:
         return self.ensemble.margins
 
