@@ -36,6 +36,9 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
+# Python refuses to read a number of thousands of digits. Eight are already past the last code point.
+_DECIMAL_CHARACTER = re.compile("&#0*([0-9]{1,8})[0-9]*")
+
 
 class Region(IntEnum):
     """Where a block stands, from least to most likely to be main text."""
@@ -91,7 +94,7 @@ class _PageReader:
         self._linked = self._size = 0
 
     def add_text(self, text: str) -> None:
-        self._texts.append(unescape(text))
+        self._texts.append(unescape(_DECIMAL_CHARACTER.sub(r"&#\1", text)))
         if self._n_open["a"]:
             self._linked += len(self._texts[-1].strip())
 

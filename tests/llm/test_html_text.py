@@ -94,3 +94,9 @@ def test_report_gives_each_page_its_article(spark, data_dir):
         text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
         expected[page_id, url, text, len(text)] += 1
     assert bag(main_text(spark, data_dir)) == expected
+
+
+@pytest.mark.parametrize(("digits", "decoded"), [("9" * 5000, "�"), ("0" * 5000 + "65", "A")], ids=["big", "padded"])
+def test_a_character_number_may_have_thousands_of_digits(digits, decoded):
+    # Deliberately corrupted markup, made up for this test.
+    assert [block.text for block in text_blocks(f"<p>a&#{digits};b &#233;&#128578;</p>")] == [f"a{decoded}b é🙂"]
