@@ -4,17 +4,19 @@ Every 23-bit word lies within three bits of exactly one of the code's 4,096 code
 the codewords within four bits of it: one or six. Two words at most two bits apart share an index, namely that of the
 word halfway between them.
 
-A fingerprint is cut into two 23-bit segments and an 18-bit rest. If two fingerprints differ in at most four bits, then
-by the pigeonhole principle one of these holds, and each is a family of keys:
+A fingerprint is cut into three segments, each padded with zeros to such a word. If two fingerprints differ in at most
+four bits, then by the pigeonhole principle some segment differs in at most two, and besides that
 
-- both segments differ in at most two bits: the key is an index of each;
-- one segment differs in at most two bits and the rest in none: an index of that segment, and the rest;
-- one segment does not differ: that segment.
+- one of the other two segments does not differ, or
+- each of them differs in one bit, so that a half of each does not.
+
+A key is an index of the first segment together with such intact bits. With 33 bits or more to a key, about one pair of
+unrelated fingerprints in ten million meets by chance.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
+from itertools import combinations, pairwise, product
 
 import numpy as np
 
@@ -25,6 +27,9 @@ _CHECK_BITS = 11
 _INDEX_BITS = LENGTH - _CHECK_BITS
 _MOST_INDICES = 6
 _NONE = -1
+_SEGMENT_EDGES = (0, 22, 43, 64)
+_HALF_BITS = 11
+_KEY_BITS = 2 * _HALF_BITS + _INDEX_BITS
 
 # The code's generator polynomial, x^11 + x^10 + x^6 + x^5 + x^4 + x^2 + 1.
 _GENERATOR = 0b110001110101
@@ -55,15 +60,17 @@ def nearby_indices(words: np.ndarray) -> np.ndarray:
     return np.where(errors == _NONE, _NONE, (words[:, None] ^ errors) >> _CHECK_BITS)
 
 
+def _halves(segment: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return segment >> _HALF_BITS, segment & (2**_HALF_BITS - 1)
+
+
 def fuzzy_keys(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(position, key) pairs, about 41 for each of the signed 64-bit fingerprints."""
-    segments = [(fingerprints >> shift) & (2**LENGTH - 1) for shift in (0, LENGTH)]
-    rest = ((fingerprints >> 2 * LENGTH) & (2 ** (64 - 2 * LENGTH) - 1))[:, None]
-    first, second = map(nearby_indices, segments)
-    families = [
-        (first[:, :, None] << _INDEX_BITS | second[:, None, :]).reshape(-1, _MOST_INDICES**2),
-        *(rest << _INDEX_BITS | indices for indices in (first, second)),
-        *(segment[:, None] for segment in segments),
-    ]
-    keys = np.hstack([family << 32 | part for family, part in enumerate(families)])
+    """(position, key) pairs, about 96 for each of the signed 64-bit fingerprints."""
+    segments = [(fingerprints >> low) & (2 ** (high - low) - 1) for low, high in pairwise(_SEGMENT_EDGES)]
+    families = []
+    for number, indices in enumerate(map(nearby_indices, segments)):
+        others = segments[:number] + segments[number + 1 :]
+        intact = [*others, *(first << _HALF_BITS | second for first, second in product(*map(_halves, others)))]
+        families += [bits[:, None] << _INDEX_BITS | indices for bits in intact]
+    keys = np.hstack([family << _KEY_BITS | part for family, part in enumerate(families)])
     return np.nonzero(keys >= 0)[0], keys[keys >= 0]

@@ -57,6 +57,12 @@ def test_fingerprints_within_four_bits_always_share_a_key():
     assert len(set(np.intersect1d(own, other, assume_unique=True) >> 40)) == len(prints)
 
 
+def test_unrelated_fingerprints_seldom_share_a_key():
+    prints = np.random.default_rng(4).integers(-(2**63), 2**63 - 1, 60_000)
+    _, sizes = np.unique(golay.fuzzy_keys(prints)[1], return_counts=True)
+    assert (sizes * (sizes - 1)).sum() < 2e-7 * len(prints) ** 2
+
+
 @pytest.mark.parametrize("distance, block_size", [(4, 1024), (4, 8), (2, 8)])
 def test_links_connect_what_all_close_pairs_do(table, distance, block_size):
     draw = random.Random(2)
