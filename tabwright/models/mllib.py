@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from tabwright.functions import sql
 from tabwright.models.ensemble import LEAF
 from tabwright.operators.encode import FEATURES, feature_arities
-from tabwright.session import checkpoint, work_folder
+from tabwright.session import checkpoint, scratch_folder
 
 BINS = 64
 
@@ -79,7 +79,7 @@ def node_table(spark: SparkSession, fitted: MLWritable, names: Sequence[str], va
     ``values`` is SQL for ``leaf_value``, ``cover`` and any further columns, in terms of a node's ``tree`` (from 0),
     ``prediction`` and ``impurityStats``.
     """
-    folder = work_folder(spark, "trees")
+    folder = scratch_folder(spark, "trees")
     fitted.write().save(folder)
     saved = spark.read.parquet(f"{folder}/data").selectExpr("treeID AS tree", "nodeData.*")
     is_leaf, is_categorical, first_id = "leftChild < 0", "split.numCategories > 0", "shiftleft(bigint(tree), 32)"

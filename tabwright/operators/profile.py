@@ -11,9 +11,9 @@ from tabwright.functions import sql
 from tabwright.functions.numeric import nan_to_null, percent
 from tabwright.functions.sql import literal, quote
 from tabwright.operators.ordering import ROWS_PER_BUCKET, over, running_totals, with_value_buckets
-from tabwright.operators.quantiles import QUARTILES, exact_quantiles, quantiles_by_group, sketched
+from tabwright.operators.quantiles import QUARTILES, exact_quantiles, partial_sketches, quantiles_by_group, sketched
 from tabwright.operators.rows import without_nans
-from tabwright.session import checkpoint, fewer_tasks
+from tabwright.session import checkpoint
 
 _MOMENTS = {"n": "count(x)", "mean": "avg(x)", "std": "stddev_samp(x)", "lowest": "min(x)", "highest": "max(x)"}
 _QUARTILE_COLUMNS = ("double(quantiles[0]) AS q1", "double(quantiles[1]) AS median", "double(quantiles[2]) AS q3")
@@ -159,8 +159,9 @@ def describe_by_group(df: DataFrame, group: str, column: str, also: Mapping[str,
 
 def estimate_description(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Exact counts and extremes with sketched quartiles, per group and column, in one pass."""
-    statistics = {"n": "count({x})", "lowest": "double(min({x}))", "highest": "double(max({x}))"}
-    estimates = per_column(fewer_tasks(df), columns, {**statistics, "quantiles": sketched("{x}", QUARTILES)}, by)
+    statistics = {"n": "coalesce(sum({x}.n), 0)", "lowest": "min({x}.lowest)", "highest": "max({x}.highest)"}
+    summaries = partial_sketches(df, {column: quote(column) for column in columns}, by)
+    estimates = per_column(summaries, columns, {**statistics, "quantiles": sketched("{x}", QUARTILES)}, by)
     return sql.select(estimates, [*by, "column_name", "n", "lowest"], *_QUARTILE_COLUMNS, "highest")
 
 

@@ -23,6 +23,7 @@ QUARTILES = (0.25, 0.5, 0.75)
 MAX_BUFFERED_VALUES = 100_000
 
 _SKETCH_SIZE = 8192
+_SKETCH_PARTS = 256
 _LEADING_BITS = 6
 _PARTS_PER_CELL = 4096
 
@@ -65,18 +66,32 @@ def exact_quantiles(df: DataFrame, values: Mapping[str, str], shares: Sequence[f
         cells = subdivide(df, values, cells, unresolved, _PARTS_PER_CELL)
 
 
-def sketched(value: str, shares: Sequence[float]) -> str:
-    """An aggregate that estimates quantiles with a KLL sketch, to a standard error of 0.014% of the rows."""
-    number = nan_to_null(f"double({value})")
-    sketch = f"kll_sketch_agg_double({number}, {_SKETCH_SIZE})"
-    return f"if(count({number}) = 0, NULL, kll_sketch_get_quantile_double({sketch}, {sql.literal(shares)}))"
+def partial_sketches(df: DataFrame, values: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:
+    """A bounded number of rows per group, with a summary (n, lowest, highest, KLL sketch) of each value.
+
+    Each row merges the sketches of a part of the scan's tasks, so no one task receives those of all.
+    """
+
+    def summary(value: str) -> str:
+        x = nan_to_null(f"double({value})")
+        sketch = f"kll_sketch_agg_double({x}, {_SKETCH_SIZE})"
+        return sql.struct({"n": f"count({x})", "lowest": f"min({x})", "highest": f"max({x})", "sketch": sketch})
+
+    parted = sql.with_columns(fewer_tasks(df), {"_part": f"spark_partition_id() % {_SKETCH_PARTS}"})
+    return sql.aggregate(parted, [*by, "_part"], {name: summary(value) for name, value in values.items()})
+
+
+def sketched(summary: str, shares: Sequence[float]) -> str:
+    """An aggregate of :func:`partial_sketches` that estimates quantiles, to a standard error of 0.014% of the rows."""
+    sketch = f"kll_merge_agg_double({summary}.sketch, {_SKETCH_SIZE})"
+    return f"if(sum({summary}.n) > 0, kll_sketch_get_quantile_double({sketch}, {sql.literal(shares)}), NULL)"
 
 
 def estimated_quantiles(
     df: DataFrame, values: Mapping[str, str], shares: Sequence[float]
 ) -> dict[str, list[float | None]]:
     """The one-pass counterpart of :func:`exact_quantiles`."""
-    found = fewer_tasks(df).selectExpr(*(sketched(value, shares) for value in values.values())).first()
+    found = partial_sketches(df, values).selectExpr(*(sketched(sql.quote(name), shares) for name in values)).first()
     return {name: estimates or [None] * len(shares) for name, estimates in zip(values, found)}
 
 

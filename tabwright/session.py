@@ -24,6 +24,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = 1_000_000
 
 _SUMMARIES_PER_PARTITION = 3
+_BYTES_PER_SUMMARY = 2**30
+_MAX_TASKS = 2**31 - 1
+_SCRATCH_SPACE = "tabwright.scratchSpace"
 _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -50,22 +53,48 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession, name: str) -> str:
-    """A location in the shared folder that no other run uses."""
+    """A lasting location in the shared folder that no other run uses."""
     return f"{shared_folder(spark)}/tabwright/{name}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """A new location for an intermediate result. It goes with the innermost :func:`scratch_space`, if there is one."""
+    space = spark.sparkContext.getLocalProperty(_SCRATCH_SPACE)
+    return work_folder(spark, f"{space}/{name}" if space else name)
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Keep the block's intermediate tables in a new folder of its own, and remove that folder when the block ends.
+
+    A DataFrame that reads those tables must be written out inside the block. The space belongs to the calling thread
+    and to the jobs of its :func:`run_together`, so other work in the session is not affected.
+    """
+    context = spark.sparkContext
+    outer, own = context.getLocalProperty(_SCRATCH_SPACE), f"scratch-{uuid.uuid4().hex}"
+    context.setLocalProperty(_SCRATCH_SPACE, own)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCRATCH_SPACE, outer)
+        # A session without a shared folder cannot have written anything there.
+        if context.getCheckpointDir() is not None:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(f"{shared_folder(spark)}/tabwright/{own}")
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it survives the loss of any executor."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, but as Parquet.
+def materialize(df: DataFrame, folder: str | None = None) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet in a new ``folder``, by default a :func:`scratch_folder`.
 
     Later passes read only the columns they need, and Spark knows the true size when it chooses whether to broadcast.
     """
-    folder = work_folder(df.sparkSession, "table")
+    folder = folder or scratch_folder(df.sparkSession, "table")
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
@@ -99,8 +128,14 @@ def spread(df: DataFrame, *unique_key: str, reused: bool = False) -> DataFrame:
 
 
 def fewer_tasks(df: DataFrame, at_most: float = math.inf) -> DataFrame:
-    """Merge a scan's splits, without a shuffle, ahead of work in which every task emits a sizeable summary."""
-    return df.coalesce(math.ceil(min(at_most, _SUMMARIES_PER_PARTITION * shuffle_width(df.sparkSession))))
+    """Merge a scan's splits, without a shuffle, ahead of work in which every task emits a sizeable summary.
+
+    Merging stops at about a gigabyte per task by Spark's estimate, even if that leaves more than ``at_most`` tasks. So
+    a task of a large table stays short and cheap to retry.
+    """
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    few = min(at_most, _SUMMARIES_PER_PARTITION * shuffle_width(df.sparkSession))
+    return df.coalesce(max(math.ceil(few), min(size // _BYTES_PER_SUMMARY + 1, _MAX_TASKS)))
 
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:

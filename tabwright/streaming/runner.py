@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.functions import sql
+from tabwright.session import scratch_space
 from tabwright.sources.batch_tables import BatchTable, KeyedTable
 from tabwright.sources.tables import Table
 
@@ -33,12 +34,17 @@ def run_stream(
 
     Progress and state are kept in ``output``. With an ``interval`` such as '1 minute' the stream runs until it is
     stopped; without one it works off what has arrived and returns. State lives in RocksDB unless the session names
-    another store.
+    another store. A batch's intermediate tables are removed once it is written.
     """
+
+    def write_batch(rows: DataFrame, batch: int) -> None:
+        with scratch_space(stream.sparkSession):
+            write(rows, batch)
+
     conf = stream.sparkSession.conf
     conf.set(STATE_STORE, conf.get(STATE_STORE, None) or _ROCKS_DB)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(write).trigger(**trigger)
+    writer = stream.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
     writer.start(checkpointLocation=f"{output}/checkpoint").awaitTermination()
 
 

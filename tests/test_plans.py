@@ -1,12 +1,14 @@
 """Properties of physical plans and of shared-folder use that matter on a cluster."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from types import SimpleNamespace
 
 import pytest
 
 from tabwright import session
 from tabwright.queries import explanations, fraud, housing, profiles, saved_models, steps
+from tabwright.sources.documents import exists
 
 
 def plan_of(df) -> str:
@@ -69,3 +71,35 @@ def test_scratch_tables_go_to_the_folder_that_the_session_names():
     assert session.work_folder(configured, "x").startswith("hdfs:///shared/")
     with pytest.raises(RuntimeError, match="all executors share"):
         session.work_folder(cluster({}), "x")
+
+
+def is_stored(df) -> bool:
+    return all(exists(df.sparkSession, file) for file in df.inputFiles())
+
+
+def test_a_scratch_space_removes_its_own_tables_and_no_others(spark):
+    def stored(folder=None):
+        return session.materialize(spark.range(3), folder)
+
+    earlier, reserved = stored(), session.scratch_folder(spark, "result")
+    with session.scratch_space(spark), ThreadPoolExecutor(1) as other_thread:
+        own = [stored(), *session.run_together(spark, [stored])]
+        with session.scratch_space(spark):
+            inner = stored()
+        own.append(stored())
+        lasting = [earlier, stored(reserved), stored(session.work_folder(spark, "output"))]
+        lasting.append(other_thread.submit(stored).result())
+        assert all(map(is_stored, own)) and not is_stored(inner)
+    assert all(map(is_stored, lasting)) and not any(map(is_stored, own))
+
+
+def test_a_scratch_space_is_removed_after_a_failure(spark):
+    with pytest.raises(KeyError), session.scratch_space(spark):
+        table = session.materialize(spark.range(3))
+        raise KeyError
+    assert not is_stored(table)
+
+
+def test_only_a_small_scan_is_merged_into_few_tasks(spark):
+    small, large = (session.fewer_tasks(spark.range(0, rows, 1, 5000), at_most=4) for rows in (10**6, 10**12))
+    assert (small.rdd.getNumPartitions(), large.rdd.getNumPartitions()) == (4, 5000)
