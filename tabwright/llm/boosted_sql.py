@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tabwright.functions import sql
 from tabwright.functions.numeric import sigmoid
-from tabwright.session import checkpoint, work_folder
+from tabwright.session import checkpoint, scratch_folder
 
 MAX_TRAINING_ROWS = 50_000
 
@@ -40,7 +40,7 @@ def fit_probability_sql(
         return sql.literal((n_true + 1) / (n_rows + 2))
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(sample)
     model = GBTClassifier(labelCol=label, maxIter=trees, maxDepth=depth, stepSize=0.5, seed=42).fit(vectors)
-    folder = work_folder(rows.sparkSession, "trees")
+    folder = scratch_folder(rows.sparkSession, "trees")
     model.write().save(folder)
     nodes = [{} for _ in range(trees)]
     for tree, node in rows.sparkSession.read.parquet(f"{folder}/data").select("treeID", "nodeData").collect():

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.llm.corpus import settle
+from tabwright.session import scratch_folder, scratch_space
 
 
 def _least_neighbours(edges: DataFrame, node: str) -> DataFrame:
@@ -42,5 +43,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low")
     edges = settle(links.select(*ends).where("high > low").distinct())
     while not _all_stars(edges):
-        edges = settle(_small_star(settle(_large_star(edges))))
+        folder = scratch_folder(links.sparkSession, "edges")
+        with scratch_space(links.sparkSession):
+            edges = settle(_small_star(settle(_large_star(edges))), folder)
     return edges.toDF("node", "root")

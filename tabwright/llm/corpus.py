@@ -55,13 +55,13 @@ def attach(docs: DataFrame, facts: DataFrame) -> DataFrame:
     return rest.withColumn(key, row_key()).join(facts.withColumnRenamed(ROW_KEY, key), key, "left").drop(key)
 
 
-def settle(df: DataFrame) -> DataFrame:
+def settle(df: DataFrame, folder: str | None = None) -> DataFrame:
     """Write an intermediate table to the shared folder, and free the executors' disks of the shuffles behind it."""
     conf = df.sparkSession.conf
     before = conf.get(_SHUFFLE_CLEANUP)
     conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(df)
+        return materialize(df, folder)
     finally:
         conf.set(_SHUFFLE_CLEANUP, before)
 
