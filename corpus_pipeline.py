@@ -14,6 +14,7 @@ from tabwright.llm.decontamination import drop_contaminated
 from tabwright.llm.mixing import plan_mix
 from tabwright.llm.queries import fit_toxicity, rotating_weights, write_and_verify_tokens
 from tabwright.llm.simhash import drop_near_duplicates
+from tabwright.session import scratch_folder, scratch_space
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,8 +52,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the shared folder and read from there."""
+    """Apply the stages to the folder's documents.
+
+    Each result is written to the shared folder and read from there, and the stage's intermediate tables are removed.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = scratch_folder(spark, name)
+        with scratch_space(spark):
+            docs = settle(stage(spark, docs, sf_dir), folder)
     return docs
