@@ -92,7 +92,10 @@ def fingerprint_links(prints: DataFrame, max_distance: int, block_size: int = BL
     """Pairs from a table of distinct ``fingerprint`` that connect the same ones as all pairs within the distance do."""
     if not 0 <= max_distance <= golay.MAX_DISTANCE:
         raise ValueError(f"the keys find every link only up to {golay.MAX_DISTANCE} bits")
-    keyed = prints.mapInArrow(_keyed, "key long, fingerprint long")
+    # A fingerprint becomes about a hundred rows, so Spark must not size these tasks by their input. It would drop a
+    # repartition by the bare column as redundant after a distinct.
+    dealt = prints.repartition(shuffle_width(prints.sparkSession), F.xxhash64("fingerprint"))
+    keyed = dealt.mapInArrow(_keyed, "key long, fingerprint long")
     crowded = settle(keyed.groupBy("key").agg(F.ceil(F.count("*") / block_size).alias("blocks")).where("blocks > 2"))
     block = F.pmod(F.xxhash64("fingerprint"), F.col("blocks"))
     partner = F.explode_outer(F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), block))
@@ -111,7 +114,7 @@ def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> Dat
     spark = docs.sparkSession
     share = salt(spark, "doc_id").alias("share")
     prints = settle(docs.select(row_key(), fingerprint(whole_text(), shingle_words).alias("fingerprint"), share))
-    distinct = prints.select("fingerprint").distinct().repartition(shuffle_width(spark), "fingerprint")
+    distinct = prints.select("fingerprint").distinct()
     roots = connected_components(fingerprint_links(distinct, max_distance)).toDF("fingerprint", "root")
     shares = prints.groupBy("fingerprint", "share").agg(F.min(ROW_KEY).alias("leader"))
     rooted = settle(shares.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")))
