@@ -33,14 +33,22 @@ def text_slices(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     return slices(pc.binary_length(texts).to_numpy().astype(np.int64) + _ROW_BYTES, limit)
 
 
+def release_memory() -> None:
+    """Hand what Arrow has freed back to the system. A worker outlives its tasks and would otherwise keep it."""
+    pa.default_memory_pool().release_unused()
+
+
 def map_texts(
     function: Callable[..., pa.Array], returns: str, texts: Column, *others: Column, chunk_bytes: int = CHUNK_BYTES
 ) -> Column:
     """A column computed by ``function`` from chunks of texts, which are never null, and of any other columns."""
 
     def in_chunks(*columns: pa.Array) -> pa.Array:
-        parts = text_slices(columns[0], chunk_bytes)
-        return pa.concat_arrays([function(*(column[part] for column in columns)) for part in parts])
+        results = []
+        for part in text_slices(columns[0], chunk_bytes):
+            results.append(function(*(column[part] for column in columns)))
+            release_memory()
+        return pa.concat_arrays(results)
 
     return F.arrow_udf(in_chunks, returns)(texts, *others)
 

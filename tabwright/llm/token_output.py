@@ -76,6 +76,7 @@ def write_token_ids(
                 for part in batches.text_slices(batch["text"], _ENCODED_AT_ONCE):
                     ids, lengths = state["encoder"].encode(batch["text"][part])
                     writer.add(batch["doc_id"][part], np.insert(ids, np.cumsum(lengths), end_id), lengths + 1)
+                batches.release_memory()
             doc_ids, n_tokens = writer.finish()
         sizes = {"n_documents": [len(doc_ids)], "n_tokens": [n_tokens]}
         ends = {"first_doc_id": doc_ids[:1], "last_doc_id": doc_ids[-1:]}
