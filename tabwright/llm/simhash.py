@@ -140,5 +140,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each component, with all its columns: that with the least doc_id, null ids last."""
     leaders = settle(_with_leaders(docs, shingle_words, max_distance).select(F.col("leader").alias(ROW_KEY)).distinct())
-    kept = docs.select(row_key(), F.struct("*").alias("row")).join(leaders, ROW_KEY, "left_semi")
-    return kept.dropDuplicates([ROW_KEY]).select("row.*")
+    # A stored key's fields are nullable. With that very type the join needs no cast, and so no shuffle of its own.
+    key = row_key().cast(leaders.schema[ROW_KEY].dataType).alias(ROW_KEY)
+    unique = docs.select(key, F.struct("*").alias("row")).dropDuplicates([ROW_KEY])
+    return unique.join(leaders, ROW_KEY).select("row.*")

@@ -11,7 +11,7 @@ from tabwright.llm import golay
 from tabwright.llm.components import connected_components
 from tabwright.llm.queries import near_duplicates
 from tabwright.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicate_components
-from tests.llm.support import bag, lower_ascii, prose, stored_rows, with_clashes
+from tests.llm.support import bag, lower_ascii, plan_of, prose, stored_rows, with_clashes
 
 
 def simhash(text):
@@ -97,6 +97,14 @@ def test_odd_rows(docs):
     assert bag(kept, "doc_id", "text") == Counter(leaders)
 
 
+def test_texts_are_shuffled_once(spark, tiny_dir):
+    own = spark.newSession()
+    own.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = plan_of(drop_near_duplicates(own.read.parquet(f"{tiny_dir}/documents.parquet")))
+    above_the_texts = plan[: plan.index("FileScan")]
+    assert "SortMergeJoin" in above_the_texts and above_the_texts.count("Exchange") == 1
+
+
 def test_empty_table(docs):
     assert near_duplicate_components(docs([])).collect() == []
 
