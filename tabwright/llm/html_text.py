@@ -6,32 +6,48 @@ of blocks stay. What changes from page to page and still is no article, such as
 by its markup.
 
 Pages are parsed where they lie, so only their compressed visible text is shuffled. A large host is dealt by hash into
-parts of bounded size. A template is on the same share of the pages of every part.
+parts of bounded size. The parts only bound the tasks: their counts are added up, and every page is judged by the totals
+of its whole host. Most substrings are on one page only, so a first count by short hashes, which is never too low, rules
+out those that cannot matter before the others are counted exactly.
 """
 
 from __future__ import annotations
 
 import json
 import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import compress, pairwise
+from itertools import compress, groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tabwright.llm import batches
 from tabwright.llm.corpus import settle, whole_text
-from tabwright.llm.html_blocks import Block, Region, text_blocks
-from tabwright.llm.suffixes import sort_suffixes
+from tabwright.llm.html_blocks import Region, text_blocks
+from tabwright.llm.substring_counts import MESSAGES, Counts, Substrings, add_up
 from tabwright.llm.urls import with_host_and_path
 
 PAGES_PER_PART = 256
 BYTES_PER_PART = 2**23
 
 _FOLDING = batches.folding(b" ")
+_PART = ["host", "part"]
+_VERDICT = pa.schema(
+    {
+        "host": pa.string(),
+        "page": pa.binary(),
+        "kept": pa.binary(),
+        "kept_of_version": pa.binary(),
+        "n_marked": pa.int64(),
+        "n_common": pa.int64(),
+    }
+)
 
 
 @dataclass(frozen=True)
@@ -52,52 +68,145 @@ class Template:
 
 
 def _pack_pages(pages: pa.Array) -> pa.Array:
-    encoded = (json.dumps(text_blocks(html), ensure_ascii=False).encode() for html in pages.to_pylist())
-    return pa.array([zlib.compress(page, 1) for page in encoded], pa.binary())
-
-
-def pages_sharing(tokens: np.ndarray, page_sizes: np.ndarray, length: int) -> np.ndarray:
-    """For each token, the most pages that share a substring of ``length`` tokens which covers it."""
-    page = batches.owners(page_sizes)
-    order, rank = sort_suffixes(tokens, length)
-    starts = order[order + length <= np.cumsum(page_sizes)[page[order]]]
-    interval_pages = batches.distinct(rank[starts] * len(page_sizes) + page[starts])
-    sharing = np.zeros(len(tokens), np.int64)
-    sharing[starts] = np.bincount(interval_pages // len(page_sizes), minlength=len(tokens))[rank[starts]]
-    covering = sharing.copy()
+    columns = (list(zip(*text_blocks(html))) or [(), (), ()] for html in pages.to_pylist())
+    encoded = (json.dumps(page, ensure_ascii=False, separators=(",", ":")).encode() for page in columns)
+    return pa.array(map(zlib.compress, encoded), pa.binary())
+
+
+def _unpack(page: bytes) -> list[list]:
+    """The regions, the tags and the texts of a page's blocks."""
+    return json.loads(zlib.decompress(page))
+
+
+def _kept_texts(pages: pa.Array, kept: pa.Array) -> pa.Array:
+    texts = (compress(_unpack(page)[2], flags) for page, flags in zip(pages.to_pylist(), kept.to_pylist()))
+    return pa.array(map(" ".join, texts), pa.string())
+
+
+class _Stream:
+    """Packed pages as one run of ``tokens``. These are hashes, so a word is the same token in every part."""
+
+    def __init__(self, packed: list[bytes]) -> None:
+        pages = [list(zip(*_unpack(page))) for page in packed]
+        blocks = [block for page in pages for block in page]
+        words = batches.split_words(pa.array([f"{tags} {text}" for _, tags, text in blocks], pa.string()), _FOLDING)
+        encoded = batches.binary_array(words.data, words.starts).dictionary_encode()
+        hashes = map(xxhash.xxh3_64_intdigest, encoded.dictionary.to_numpy(zero_copy_only=False))
+        self.tokens = np.fromiter(hashes, np.uint64)[encoded.indices.to_numpy()]
+        self.first_blocks = batches.offsets_of(list(map(len, pages)))
+        self.page_sizes = np.diff(words.firsts[self.first_blocks])
+        self.region = np.array([region for region, _, _ in blocks], np.int64)
+        self.n_words = np.array([text.count(" ") + 1 for _, _, text in blocks], np.int64)
+        self.first_words = words.firsts[1:] - self.n_words
+
+    def substrings(self, length: int) -> Substrings:
+        return Substrings(self.tokens, self.page_sizes, length)
+
+
+def pages_sharing(
+    tokens: np.ndarray, page_sizes: np.ndarray, length: int, by_start: np.ndarray | None = None
+) -> np.ndarray:
+    """For each token, the most pages that share a substring of ``length`` tokens which covers it.
+
+    If there are more pages than these, ``by_start`` has the count over all of them for the substring at each token.
+    """
+    if by_start is None:
+        substrings = Substrings(tokens, page_sizes, length)
+        by_start = substrings.by_start(substrings.count())
+    covering = by_start.copy()
     for offset in range(1, length):
-        np.maximum(covering[offset:], sharing[:-offset], out=covering[offset:])
+        np.maximum(covering[offset:], by_start[:-offset], out=covering[offset:])
     return covering
 
 
-def _main_texts(pages: list[list[Block]], template: Template) -> list[str]:
-    """The texts of distinct pages of one host."""
-    blocks = [block for page in pages for block in page]
-    if not blocks:
-        return [""] * len(pages)
-    bounds = batches.offsets_of(list(map(len, pages)))
-    stream = batches.split_words(pa.array([f"{block.tags} {block.text}" for block in blocks]), _FOLDING)
-    tokens = batches.binary_array(stream.data, stream.starts).dictionary_encode().indices.to_numpy()
-    sharing = pages_sharing(tokens, np.diff(stream.firsts[bounds]), template.min_tokens)
+def _verdicts(stream: _Stream, totals: Counts, n_pages: int, template: Template) -> Iterator[dict]:
+    """Per page, a flag for each block that stays, and the same in case its host has only versions of one article."""
+    region, n_words = stream.region, stream.n_words
+    by_start = stream.substrings(template.min_tokens).by_start(totals)
+    sharing = pages_sharing(stream.tokens, stream.page_sizes, template.min_tokens, by_start)
 
-    region = np.array([block.region for block in blocks])
     marked = region > Region.BODY
-    n_words = np.array([block.text.count(" ") + 1 for block in blocks])
-    in_article = max(template.min_pages_in_article, template.min_share_in_article * len(pages))
-    elsewhere = max(template.min_pages, template.min_share * len(pages))
+    in_article = max(template.min_pages_in_article, template.min_share_in_article * n_pages)
+    elsewhere = max(template.min_pages, template.min_share * n_pages)
     needed = np.repeat(np.where(marked, in_article, elsewhere), n_words)
-    covered = sharing[batches.ranges(stream.firsts[1:] - n_words, n_words)] >= needed
+    covered = sharing[batches.ranges(stream.first_words, n_words)] >= needed
     repeated = np.bincount(batches.owners(n_words), covered) >= template.min_cover * n_words
-    # Articles that have most of their words in common are versions of one article, not a template.
-    if 2 * n_words[marked & repeated].sum() > n_words[marked].sum():
-        repeated &= ~marked
 
-    standing = np.where(repeated, Region.FURNITURE, region)
-    texts = []
-    for page, (low, high) in zip(pages, pairwise(bounds)):
-        best = standing[low:high].max(initial=Region.BODY)
-        texts.append(" ".join(block.text for block in compress(page, standing[low:high] == best)))
-    return texts
+    standings = {
+        "kept": np.where(repeated, Region.FURNITURE, region),
+        "kept_of_version": np.where(repeated & ~marked, Region.FURNITURE, region),
+    }
+    sizes = {"n_marked": n_words * marked, "n_common": n_words * (marked & repeated)}
+    for low, high in pairwise(stream.first_blocks):
+        verdict = {name: int(size[low:high].sum()) for name, size in sizes.items()}
+        for name, standing in standings.items():
+            verdict[name] = (standing[low:high] == standing[low:high].max(initial=Region.BODY)).tobytes()
+        yield verdict
+
+
+def _deal(pages: DataFrame, pages_per_part: int, bytes_per_part: int) -> DataFrame:
+    """The parsed rows, part after part. ``page`` is 128 bits of SHA-256 of the blocks."""
+    hosted = with_host_and_path(pages.select("page_id", "url", whole_text("html").alias("html")))
+    n_parts = F.ceil(F.greatest(F.count("*") / pages_per_part, F.sum(F.octet_length("html")) / bytes_per_part))
+    large_hosts = settle(hosted.groupBy("host").agg(n_parts.alias("n_parts")).where("n_parts > 1"))
+    parsed = hosted.withColumn("blocks", batches.map_texts(_pack_pages, "binary", F.col("html"))).drop("html", "path")
+    sized = parsed.join(large_hosts, "host", "left").fillna({"n_parts": 1})
+    dealt = sized.withColumn("part", F.pmod(F.xxhash64("page_id", "url", "blocks"), F.col("n_parts")))
+    digest = F.unhex(F.substring(F.sha2("blocks", 256), 1, 32))
+    return settle(dealt.repartition(*_PART).sortWithinPartitions(*_PART).withColumn("page", digest))
+
+
+def _own_pages(dealt: DataFrame) -> DataFrame:
+    """Per part, the distinct pages that it counts and judges for all their copies, and the host's number of them."""
+    homes = dealt.groupBy("host", "page").agg(F.min("part").alias("part"))
+    own = settle(homes.groupBy(*_PART).agg(F.collect_list("page").alias("own")))
+    return own.join(own.groupBy("host").agg(F.sum(F.size("own")).alias("n_pages")), "host")
+
+
+def _short_hash_bits(n_parts: int) -> int:
+    """Enough that few of a host's substrings meet by chance. Those that do only cost an exact count."""
+    return 24 + n_parts.bit_length()
+
+
+def _judge(dealt: DataFrame, template: Template) -> DataFrame:
+    """One verdict for each distinct page of each host."""
+    address = itemgetter(*_PART, "n_parts")
+
+    def bound(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            for (host, part, n_parts), rows in groupby(chunk.to_pylist(), address):
+                substrings = _Stream(list({row["blocks"] for row in rows})).substrings(template.min_tokens)
+                bits = _short_hash_bits(n_parts)
+                yield from substrings.upper_bounds(bits).messages(host, part, n_parts, bits).to_batches()
+            batches.release_memory()
+
+    def read(rows: pa.Table, facts: pa.Table) -> tuple[dict, _Stream, Counts]:
+        (known,) = facts.to_pylist() or [{"own": [], "n_pages": 0, "totals": None}]
+        blocks = dict(zip(rows["page"].to_pylist(), rows["blocks"].to_pylist()))
+        return known, _Stream([blocks[page] for page in known["own"]]), Counts.unpack(known["totals"] or [])
+
+    def count(rows: pa.Table, facts: pa.Table) -> pa.Table:
+        host, part, n_parts = address(rows[:1].to_pylist()[0])
+        _, stream, bounds = read(rows, facts)
+        substrings = stream.substrings(template.min_tokens)
+        possible = bounds.of(substrings.hashes >> (64 - _short_hash_bits(n_parts))) > 0
+        return substrings.count(possible).messages(host, part, n_parts)
+
+    def judge(rows: pa.Table, facts: pa.Table) -> pa.Table:
+        known, stream, totals = read(rows, facts)
+        verdicts = zip(known["own"], _verdicts(stream, totals, known["n_pages"], template))
+        return pa.Table.from_pylist([dict(row, host=known["host"], page=page) for page, row in verdicts], _VERDICT)
+
+    own = _own_pages(dealt)
+    parts = dealt.drop("page_id", "url").groupBy(*_PART)
+
+    def totals_of(messages: DataFrame) -> GroupedData:
+        totals = add_up(messages, min(template.min_pages, template.min_pages_in_article))
+        return settle(own.join(totals, _PART, "left")).groupBy(*_PART)
+
+    bounds = totals_of(dealt.select(*_PART, "n_parts", "blocks").mapInArrow(bound, MESSAGES))
+    totals = totals_of(parts.cogroup(bounds).applyInArrow(count, MESSAGES))
+    return settle(parts.cogroup(totals).applyInArrow(judge, from_arrow_schema(_VERDICT)))
 
 
 def extract_main_text(
@@ -110,20 +219,14 @@ def extract_main_text(
 
     Where a page marks its article, or else its main element, only the blocks in there count. Null or empty html, or a
     page of nothing but template, gives an empty text. Pages with the same blocks, repeated rows among them, count as
-    one page, so copies never turn an article into a template. Pages without a host share the empty one.
+    one page, so copies never turn an article into a template. Pages without a host share the empty one. The sizes of
+    the parts have no bearing on the result.
     """
-    hosted = with_host_and_path(pages.select("page_id", "url", whole_text("html").alias("html")))
-    n_parts = F.ceil(F.greatest(F.count("*") / pages_per_part, F.sum(F.octet_length("html")) / bytes_per_part))
-    large_hosts = settle(hosted.groupBy("host").agg(n_parts.alias("n_parts")).where("n_parts > 1"))
-    parsed = hosted.withColumn("blocks", batches.map_texts(_pack_pages, "binary", F.col("html"))).drop("html", "path")
-    part = F.pmod(F.xxhash64("page_id", "url", "blocks"), F.coalesce("n_parts", F.lit(1)))
-    dealt = parsed.join(large_hosts, "host", "left").withColumn("part", part).drop("n_parts")
-
-    def extract(rows: pa.Table) -> pa.Table:
-        packed = rows["blocks"].combine_chunks().dictionary_encode()
-        unpacked = (json.loads(zlib.decompress(page)) for page in packed.dictionary.to_pylist())
-        texts = _main_texts([[Block(*block) for block in page] for page in unpacked], template)
-        return rows.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()).take(packed.indices))
-
-    schema = StructType([dealt.schema["page_id"], dealt.schema["url"], StructField("text", StringType())])
-    return dealt.groupBy("host", "part").applyInArrow(extract, schema)
+    dealt = _deal(pages, pages_per_part, bytes_per_part)
+    verdicts = _judge(dealt, template)
+    # Articles that have most of their words in common are versions of one article, not a template.
+    hosts = verdicts.groupBy("host").agg((2 * F.sum("n_common") > F.sum("n_marked")).alias("versions"))
+    flags = F.when(F.col("versions"), F.col("kept_of_version")).otherwise(F.col("kept"))
+    kept = verdicts.join(hosts, "host").select("host", "page", flags.alias("kept"))
+    text = batches.map_texts(_kept_texts, "string", F.col("blocks"), F.col("kept"))
+    return dealt.join(kept, ["host", "page"]).select("page_id", "url", text.alias("text"))

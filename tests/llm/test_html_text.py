@@ -69,6 +69,22 @@ def test_templates_go_by_repetition_alone(table, pages_per_part):
     assert bag(extracted, "page_id", "text") == Counter(articles.items())
 
 
+@pytest.mark.parametrize(
+    ("copies", "sizes"), [(5000, {}), (0, {"pages_per_part": 1}), (30, {"bytes_per_part": 1000})], ids=str
+)
+def test_neither_copies_nor_part_sizes_change_the_result(table, copies, sizes):
+    # Made-up pages: an unmarked template, a notice in articles, versions of one story, and a text on too few pages.
+    notice, story = prose(1, 10), prose(2, 60)
+    articles = [prose(100 + n, 40) for n in range(20)]
+    cases = [("plain", unmarked_page(10, text), text) for text in [*articles, *[prose(3, 30)] * copies]]
+    cases += [("notice", f"<article><p>{text}<p>{notice}", text) for text in [*articles, prose(4, 6)]]
+    cases += [("versions", f"<article><p>{story}<p>version {n}", f"{story} version {n}") for n in range(12)]
+    cases += [("pair", f"<p>{text}<p>{notice}", f"{text} {notice}") for text in articles[:2] * (1 + copies // 10)]
+    rows = [(n, f"http://{host}.test/{n}", page) for n, (host, page, _) in enumerate(cases)]
+    expected = Counter(enumerate(text for _, _, text in cases))
+    assert bag(extract_main_text(table(PAGES, rows), **sizes), "page_id", "text") == expected
+
+
 def test_articles_lose_a_notice_but_not_their_common_text(table):
     notice, story = prose(1, 10), prose(2, 60)
     cases = [("large", f"{prose(n, 40)}<p>{notice}", prose(n, 40)) for n in range(50, 62)]
