@@ -17,7 +17,7 @@ import json
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import compress, groupby, pairwise
+from itertools import compress, groupby, pairwise, zip_longest
 from operator import itemgetter
 
 import numpy as np
@@ -42,6 +42,7 @@ _VERDICT = pa.schema(
     {
         "host": pa.string(),
         "page": pa.binary(),
+        "folder": pa.string(),
         "kept": pa.binary(),
         "kept_of_version": pa.binary(),
         "n_marked": pa.int64(),
@@ -57,6 +58,12 @@ class Template:
     A substring of ``min_tokens`` tags and words must be on ``min_pages`` distinct pages and on ``min_share`` of them.
     Inside a marked article or main element it takes more, since a few articles may well share a stock sentence. A block
     goes whole if such substrings cover ``min_cover`` of its words; otherwise it stays whole.
+
+    The template of a section or a language needs no share of its host. In a passage of ``passage_tokens`` it is enough
+    that every such substring is on the least number of pages, and each token less doubles that number, since short
+    phrases recur by chance. Only an article keeps what is merely frequent: there a substring needs its share among the
+    pages under one of the URL's folders, at any depth. In both cases versions count once. If all but ``min_own`` of a
+    page's words, or half of its marked ones, are on n pages, it is one of n versions and needs n times as many pages.
     """
 
     min_tokens: int = 5
@@ -65,6 +72,8 @@ class Template:
     min_pages_in_article: int = 10
     min_share_in_article: float = 0.8
     min_cover: float = 0.8
+    passage_tokens: int = 10
+    min_own: float = 0.2
 
 
 def _pack_pages(pages: pa.Array) -> pa.Array:
@@ -94,6 +103,7 @@ class _Stream:
         hashes = map(xxhash.xxh3_64_intdigest, encoded.dictionary.to_numpy(zero_copy_only=False))
         self.tokens = np.fromiter(hashes, np.uint64)[encoded.indices.to_numpy()]
         self.first_blocks = batches.offsets_of(list(map(len, pages)))
+        self.page = batches.owners(np.diff(self.first_blocks))
         self.page_sizes = np.diff(words.firsts[self.first_blocks])
         self.region = np.array([region for region, _, _ in blocks], np.int64)
         self.n_words = np.array([text.count(" ") + 1 for _, _, text in blocks], np.int64)
@@ -102,6 +112,16 @@ class _Stream:
     def substrings(self, length: int) -> Substrings:
         return Substrings(self.tokens, self.page_sizes, length)
 
+    def levels(self, own: list[dict], length: int) -> Iterator[tuple[Substrings, np.ndarray, np.ndarray]]:
+        """For the host and then each depth of folders: the substrings, which differ from section to section, and per
+        page the size of its section, 0 if it has none, and whether it is counted there."""
+        absent = {"section": "", "n_pages": 0, "counted": False}
+        for sections in zip_longest(*(page["sections"] for page in own), fillvalue=absent):
+            names, n_pages, counted = zip(*map(itemgetter(*absent), sections))
+            salts = np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, names)), np.uint64)
+            tokens = self.tokens + salts.repeat(self.page_sizes)
+            yield Substrings(tokens, self.page_sizes, length), np.array(n_pages), np.array(counted)
+
 
 def pages_sharing(
     tokens: np.ndarray, page_sizes: np.ndarray, length: int, by_start: np.ndarray | None = None
@@ -119,29 +139,76 @@ def pages_sharing(
     return covering
 
 
-def _verdicts(stream: _Stream, totals: Counts, n_pages: int, template: Template) -> Iterator[dict]:
+def _passage_pages(by_start: np.ndarray, template: Template) -> np.ndarray:
+    """For each token, the most pages of a passage that covers it, halved for each token that the passage is short."""
+    least = [by_start.astype(np.float32)]
+    for _ in range(template.min_tokens, template.passage_tokens):
+        least.append(np.minimum(least[-1][:-1], least[-1][1:]))
+    covering, reaching = np.zeros((2, len(by_start)), np.float32)
+    for missing, offset in enumerate(reversed(range(template.min_tokens + len(least) - 1))):
+        if least:
+            pages = least.pop() / 2**missing
+            np.maximum(reaching[: len(pages)], pages, out=reaching[: len(pages)])
+        covered = covering[offset:]
+        np.maximum(covered, reaching[: len(covered)], out=covered)
+    return covering
+
+
+def _quantiles(values: np.ndarray, sizes: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """For groups of values that lie end to end, the least value that a group's share does not exceed; 0 if empty."""
+    groups = np.split(values, np.cumsum(sizes)[:-1])
+    ranks = np.maximum(np.ceil(shares * sizes).astype(np.int64) - 1, 0)
+    return np.array([np.sort(group)[rank] if len(group) else 0 for group, rank in zip(groups, ranks)])
+
+
+def _versions(stream: _Stream, passages: np.ndarray, standing: np.ndarray, template: Template) -> np.ndarray:
+    """For each block, of how many versions its page is one, by the pages that have the passage around each word."""
+    best = np.full(len(stream.page_sizes), Region.BODY)
+    np.maximum.at(best, stream.page, standing)
+    is_text = standing == best[stream.page]
+    sizes = np.bincount(stream.page, stream.n_words * is_text, len(best)).astype(np.int64)
+    shares = np.where(best > Region.BODY, 0.5, template.min_own)
+    return np.maximum(_quantiles(passages[is_text.repeat(stream.n_words)], sizes, shares), 1)[stream.page]
+
+
+def _verdicts(stream: _Stream, own: list[dict], totals: Counts, template: Template) -> Iterator[dict]:
     """Per page, a flag for each block that stays, and the same in case its host has only versions of one article."""
+    if not own:
+        return
     region, n_words = stream.region, stream.n_words
-    by_start = stream.substrings(template.min_tokens).by_start(totals)
-    sharing = pages_sharing(stream.tokens, stream.page_sizes, template.min_tokens, by_start)
-
+    words, block = batches.ranges(stream.first_words, n_words), batches.owners(n_words)
     marked = region > Region.BODY
-    in_article = max(template.min_pages_in_article, template.min_share_in_article * n_pages)
-    elsewhere = max(template.min_pages, template.min_share * n_pages)
-    needed = np.repeat(np.where(marked, in_article, elsewhere), n_words)
-    covered = sharing[batches.ranges(stream.first_words, n_words)] >= needed
-    repeated = np.bincount(batches.owners(n_words), covered) >= template.min_cover * n_words
+    min_pages = np.where(marked, template.min_pages_in_article, template.min_pages)
+    min_share = np.where(marked, template.min_share_in_article, template.min_share)
+
+    def on_share(by_start: np.ndarray, n_pages: np.ndarray) -> np.ndarray:
+        sharing = pages_sharing(stream.tokens, stream.page_sizes, template.min_tokens, by_start)[words]
+        size = n_pages[stream.page]
+        return sharing * (sharing >= np.where(size, np.maximum(min_pages, min_share * size), np.inf).repeat(n_words))
+
+    def mostly(covered: np.ndarray) -> np.ndarray:
+        return np.bincount(block[covered], minlength=len(n_words)) >= template.min_cover * n_words
+
+    levels = ((found.by_start(totals), n_pages) for found, n_pages, _ in stream.levels(own, template.min_tokens))
+    by_start, n_pages = next(levels)
+    of_host = on_share(by_start, n_pages) > 0
+    passages = _passage_pages(by_start, template)[words]
+    versions = _versions(stream, passages, np.where(mostly(of_host), Region.FURNITURE, region), template)
+    of_section = passages * (region != Region.ARTICLE).repeat(n_words)
+    for level in levels:
+        of_section = np.maximum(of_section, on_share(*level) * marked.repeat(n_words))
+    repeated = mostly(of_host | (of_section >= (min_pages * versions).repeat(n_words)))
 
     standings = {
         "kept": np.where(repeated, Region.FURNITURE, region),
         "kept_of_version": np.where(repeated & ~marked, Region.FURNITURE, region),
     }
     sizes = {"n_marked": n_words * marked, "n_common": n_words * (marked & repeated)}
-    for low, high in pairwise(stream.first_blocks):
-        verdict = {name: int(size[low:high].sum()) for name, size in sizes.items()}
+    for page, (low, high) in zip(own, pairwise(stream.first_blocks)):
+        verdict = {name: int(size[low:high].sum()) * page["sections"][0]["counted"] for name, size in sizes.items()}
         for name, standing in standings.items():
             verdict[name] = (standing[low:high] == standing[low:high].max(initial=Region.BODY)).tobytes()
-        yield verdict
+        yield dict(verdict, page=page["page"], folder=page["folder"])
 
 
 def _deal(pages: DataFrame, pages_per_part: int, bytes_per_part: int) -> DataFrame:
@@ -149,18 +216,30 @@ def _deal(pages: DataFrame, pages_per_part: int, bytes_per_part: int) -> DataFra
     hosted = with_host_and_path(pages.select("page_id", "url", whole_text("html").alias("html")))
     n_parts = F.ceil(F.greatest(F.count("*") / pages_per_part, F.sum(F.octet_length("html")) / bytes_per_part))
     large_hosts = settle(hosted.groupBy("host").agg(n_parts.alias("n_parts")).where("n_parts > 1"))
-    parsed = hosted.withColumn("blocks", batches.map_texts(_pack_pages, "binary", F.col("html"))).drop("html", "path")
+    blocks, folder = batches.map_texts(_pack_pages, "binary", F.col("html")), F.regexp_replace("path", "/[^/]*+$", "")
+    parsed = hosted.withColumns({"blocks": blocks, "folder": folder}).drop("html", "path")
     sized = parsed.join(large_hosts, "host", "left").fillna({"n_parts": 1})
     dealt = sized.withColumn("part", F.pmod(F.xxhash64("page_id", "url", "blocks"), F.col("n_parts")))
     digest = F.unhex(F.substring(F.sha2("blocks", 256), 1, 32))
     return settle(dealt.repartition(*_PART).sortWithinPartitions(*_PART).withColumn("page", digest))
 
 
-def _own_pages(dealt: DataFrame) -> DataFrame:
-    """Per part, the distinct pages that it counts and judges for all their copies, and the host's number of them."""
-    homes = dealt.groupBy("host", "page").agg(F.min("part").alias("part"))
-    own = settle(homes.groupBy(*_PART).agg(F.collect_list("page").alias("own")))
-    return own.join(own.groupBy("host").agg(F.sum(F.size("own")).alias("n_pages")), "host")
+def _own_pages(dealt: DataFrame, template: Template) -> DataFrame:
+    """Per part, the pages that it judges for all their copies in a folder.
+
+    A page's ``sections`` are its host and then the folders above it that have enough pages for a template. Of its
+    copies in a section, one is ``counted``.
+    """
+    homes = settle(dealt.groupBy("host", "page", "folder").agg(F.min("part").alias("part")))
+    depths = homes.withColumn("depth", F.explode(F.sequence(F.lit(1), F.size(F.split("folder", "/")))))
+    members = depths.withColumn("section", F.expr("substring_index(folder, '/', depth)"))
+    firsts = members.groupBy("host", "section", "page").agg(F.min("folder").alias("first"))
+    sizes = firsts.groupBy("host", "section").agg(F.count("*").alias("n_pages"))
+    sizes = settle(sizes.where((F.col("section") == "") | (F.col("n_pages") >= template.min_pages_in_article)))
+    listed = members.join(firsts, ["host", "section", "page"]).join(sizes, ["host", "section"]).repartition(*_PART)
+    section = F.struct("section", "n_pages", (F.col("folder") == F.col("first")).alias("counted"))
+    pages = listed.groupBy(*_PART, "page", "folder").agg(F.sort_array(F.collect_list(section)).alias("sections"))
+    return settle(pages.groupBy(*_PART).agg(F.collect_list(F.struct("page", "folder", "sections")).alias("own")))
 
 
 def _short_hash_bits(n_parts: int) -> int:
@@ -180,25 +259,26 @@ def _judge(dealt: DataFrame, template: Template) -> DataFrame:
                 yield from substrings.upper_bounds(bits).messages(host, part, n_parts, bits).to_batches()
             batches.release_memory()
 
-    def read(rows: pa.Table, facts: pa.Table) -> tuple[dict, _Stream, Counts]:
-        (known,) = facts.to_pylist() or [{"own": [], "n_pages": 0, "totals": None}]
+    def read(rows: pa.Table, facts: pa.Table) -> tuple[_Stream, list[dict], Counts]:
+        (known,) = facts.to_pylist() or [{"own": [], "totals": None}]
         blocks = dict(zip(rows["page"].to_pylist(), rows["blocks"].to_pylist()))
-        return known, _Stream([blocks[page] for page in known["own"]]), Counts.unpack(known["totals"] or [])
+        stream = _Stream([blocks[page["page"]] for page in known["own"]])
+        return stream, known["own"], Counts.unpack(known["totals"] or [])
 
     def count(rows: pa.Table, facts: pa.Table) -> pa.Table:
         host, part, n_parts = address(rows[:1].to_pylist()[0])
-        _, stream, bounds = read(rows, facts)
-        substrings = stream.substrings(template.min_tokens)
-        possible = bounds.of(substrings.hashes >> (64 - _short_hash_bits(n_parts))) > 0
-        return substrings.count(possible).messages(host, part, n_parts)
+        stream, own, bounds = read(rows, facts)
+        possible = bounds.of(stream.substrings(template.min_tokens).hashes >> (64 - _short_hash_bits(n_parts))) > 0
+        levels = stream.levels(own, template.min_tokens)
+        counts = [found.count(possible & (n_pages > 0)[found.pages], counted) for found, n_pages, counted in levels]
+        return pa.concat_tables(level.messages(host, part, n_parts) for level in counts or [Counts()])
 
     def judge(rows: pa.Table, facts: pa.Table) -> pa.Table:
-        known, stream, totals = read(rows, facts)
-        verdicts = zip(known["own"], _verdicts(stream, totals, known["n_pages"], template))
-        return pa.Table.from_pylist([dict(row, host=known["host"], page=page) for page, row in verdicts], _VERDICT)
+        host = rows["host"][0].as_py()
+        return pa.Table.from_pylist([dict(row, host=host) for row in _verdicts(*read(rows, facts), template)], _VERDICT)
 
-    own = _own_pages(dealt)
-    parts = dealt.drop("page_id", "url").groupBy(*_PART)
+    own = _own_pages(dealt, template)
+    parts = dealt.drop("page_id", "url", "folder").groupBy(*_PART)
 
     def totals_of(messages: DataFrame) -> GroupedData:
         totals = add_up(messages, min(template.min_pages, template.min_pages_in_article))
@@ -227,6 +307,6 @@ def extract_main_text(
     # Articles that have most of their words in common are versions of one article, not a template.
     hosts = verdicts.groupBy("host").agg((2 * F.sum("n_common") > F.sum("n_marked")).alias("versions"))
     flags = F.when(F.col("versions"), F.col("kept_of_version")).otherwise(F.col("kept"))
-    kept = verdicts.join(hosts, "host").select("host", "page", flags.alias("kept"))
+    kept = verdicts.join(hosts, "host").select("host", "page", "folder", flags.alias("kept"))
     text = batches.map_texts(_kept_texts, "string", F.col("blocks"), F.col("kept"))
-    return dealt.join(kept, ["host", "page"]).select("page_id", "url", text.alias("text"))
+    return dealt.join(kept, ["host", "page", "folder"]).select("page_id", "url", text.alias("text"))

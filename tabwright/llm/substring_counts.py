@@ -87,14 +87,17 @@ class Substrings:
         self.hashes = hashes[self.starts]
 
     def upper_bounds(self, bits: int) -> Counts:
-        """Pages by the first ``bits`` of the hashes. Substrings that agree in those can only raise each other's count."""
+        """Pages by the first ``bits`` of the hashes. Substrings that agree in those only raise each other's count."""
         page_bits = self._n_pages.bit_length()
         short = batches.distinct(self.hashes >> (64 - bits) << page_bits | self.pages.view(np.uint64)) >> page_bits
         firsts = np.flatnonzero(batches.run_starts(short))
         return Counts(short[firsts], np.diff(firsts, append=len(short)))
 
-    def count(self, chosen: np.ndarray | slice = slice(None)) -> Counts:
-        """The distinct pages in each chosen substring's interval of the suffix array, even where there is only one."""
+    def count(self, chosen: np.ndarray | slice = slice(None), counted: np.ndarray | None = None) -> Counts:
+        """The distinct pages in each chosen substring's interval of the suffix array, even where there is only one.
+
+        A page that is not flagged as ``counted`` has its substrings listed, but adds nothing to them.
+        """
         starts = self.starts[chosen]
         if not len(starts):
             return Counts()
@@ -103,7 +106,8 @@ class Substrings:
             needed[starts + offset] = True
         _, rank = sort_suffixes(self._tokens[needed], self._length)
         interval = rank[np.cumsum(needed)[starts] - 1]
-        pages = np.bincount(batches.distinct(interval * self._n_pages + self.pages[chosen]) // self._n_pages)
+        seen, page = np.divmod(batches.distinct(interval * self._n_pages + self.pages[chosen]), self._n_pages)
+        pages = np.bincount(seen if counted is None else seen[counted[page]], minlength=len(rank))
         hashes, example = np.unique(self.hashes[chosen], return_index=True)
         return Counts(hashes, pages[interval[example]])
 

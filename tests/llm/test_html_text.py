@@ -85,6 +85,40 @@ def test_neither_copies_nor_part_sizes_change_the_result(table, copies, sizes):
     assert bag(extract_main_text(table(PAGES, rows), **sizes), "page_id", "text") == expected
 
 
+def test_a_template_on_a_tenth_of_a_large_host_goes_but_versions_and_phrases_stay(table):
+    # Made-up pages. The notice has one word that differs from page to page.
+    story, phrase = prose(3, 60), prose(4, 3)
+    cases = []
+    for tag in ("div", "main"):
+        for n in range(1200):
+            text, notice = prose(100 + n, 40), f"{prose(1, 10)} {n} {prose(2, 10)}"
+            if n % 10 == 0:
+                blocks, kept = [text, notice], [text]
+            elif n < 14:
+                blocks, kept = [story, f"version {n}", notice], [story, f"version {n}"]
+            elif n < 20:
+                blocks = kept = [text, phrase]
+            else:
+                blocks = kept = [text]
+            cases.append((tag, f"<{tag}><p>{'<p>'.join(blocks)}</{tag}>", " ".join(kept)))
+    rows = [(n, f"http://{host}.test/{n}", page) for n, (host, page, _) in enumerate(cases)]
+    expected = Counter(enumerate(text for _, _, text in cases))
+    assert bag(extract_main_text(table(PAGES, rows)), "page_id", "text") == expected
+
+
+def test_articles_lose_the_template_of_their_folder_but_not_a_stock_sentence(table):
+    # Made-up articles. A tenth lie under /en/shop, one of those has copies elsewhere, and /story holds versions.
+    notice, stock, story = prose(1, 12), prose(2, 12), prose(3, 60)
+    texts = [prose(100 + n, 40) + f"<p>{stock}" * (n % 3 == 0) for n in range(600)]
+    cases = [(f"en/shop/{n % 7}", f"{text}<p>{notice}", text) for n, text in enumerate(texts[:60])]
+    cases += [("en", text, text) for text in texts[60:]]
+    cases += [(f"mirror/{n}", cases[1][1], cases[1][1]) for n in range(20)]
+    cases += [("story", text, text) for text in (f"{story}<p>version {n}" for n in range(12))]
+    rows = [(n, f"http://a.test/{folder}/{n}", f"<article><p>{body}") for n, (folder, body, _) in enumerate(cases)]
+    expected = Counter(enumerate(text.replace("<p>", " ") for _, _, text in cases))
+    assert bag(extract_main_text(table(PAGES, rows), pages_per_part=50), "page_id", "text") == expected
+
+
 def test_articles_lose_a_notice_but_not_their_common_text(table):
     notice, story = prose(1, 10), prose(2, 60)
     cases = [("large", f"{prose(n, 40)}<p>{notice}", prose(n, 40)) for n in range(50, 62)]
