@@ -46,16 +46,17 @@ class Training:
 
 
 class _Inputs(NamedTuple):
-    """Texts as one row of ``features`` per word."""
+    """Texts as one row number per word, and the ``features`` of those rows."""
 
     features: np.ndarray
     rows: np.ndarray
     firsts: np.ndarray
+    n_rows: int
 
     @classmethod
     def of(cls, tokens: Tokens, vocabulary: Vocabulary) -> _Inputs:
         features, row = vocabulary.look_up(tokens.words)
-        return cls(features, row[tokens.numbers], tokens.firsts)
+        return cls(features, row[tokens.numbers], tokens.firsts, row.max(initial=-1) + 1)
 
     def windows(self, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Steps × windows of rows, -1 past a text's end, that cover texts with words, and each text's first window."""
@@ -67,8 +68,9 @@ class _Inputs(NamedTuple):
 
     def embedded(self, embedding: np.ndarray) -> np.ndarray:
         """Per row, its word's vector beside the sum of its n-grams' vectors; then a row of zeros for padding."""
-        vectors = embedding[self.features]
-        return np.pad(np.hstack([vectors[:, 0], vectors[:, 1:].sum(axis=1)]), [(0, 1), (0, 0)])
+        row, kind, number = self.features
+        halves = [np.bincount(2 * row + kind, values[number], 2 * (self.n_rows + 1)) for values in embedding.T]
+        return np.stack(halves, axis=1).astype(embedding.dtype).reshape(self.n_rows + 1, -1)
 
 
 def _window_logits(weights: recurrent.Weights, table: np.ndarray, windows: np.ndarray) -> np.ndarray:
@@ -85,11 +87,11 @@ def _gradient(weights: recurrent.Weights, inputs: _Inputs, texts: np.ndarray, la
     present = worst >= 0
     logits, backward = recurrent.logits_with_gradient(weights, table[worst], present)
     gradient, d_inputs = backward((recurrent.sigmoid(logits) - labels) / len(texts))
-    features = inputs.features[worst[present]]
-    word, column = np.nonzero(features != UNKNOWN)
-    d_halves = d_inputs[present].reshape(len(features), 2, -1)
+    d_table = np.zeros_like(table)
+    np.add.at(d_table, worst[present], d_inputs[present])
+    row, kind, number = inputs.features[:, d_table.any(axis=1)[inputs.features[0]]]
     d_embedding = np.zeros_like(weights["embedding"])
-    np.add.at(d_embedding, features[word, column], d_halves[word, np.minimum(column, 1)])
+    np.add.at(d_embedding, number, d_table.reshape(len(table), 2, -1)[row, kind])
     return {**gradient, "embedding": d_embedding}
 
 

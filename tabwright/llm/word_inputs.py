@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -15,12 +16,14 @@ UNKNOWN = 0
 
 _PREFIXES = range(2, 10)
 _SUFFIXES = range(3, 7)
+_ANYWHERE = range(2, 7)
 _FOLDING = batches.folding(code for code in range(128) if not chr(code).isalnum())
 _WIDE_PUNCTUATION = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 _POSITIVES_PER_COMMON_WORD = 40
 _MAX_TELLING_PER_COLUMN = 4096
 _MAX_VOTES_PER_TEXT = 4
 _MIN_POSITIVE_TEXTS = 2
+_VOTES_AT_ONCE = 2**20
 
 
 class Tokens(NamedTuple):
@@ -41,24 +44,57 @@ def tokenize(texts: pa.Array) -> Tokens:
     return Tokens(encoded.dictionary, encoded.indices.to_numpy(), batches.offsets_of(np.concatenate(sizes)))
 
 
-def feature_hashes(words: pa.Array) -> list[np.ndarray]:
-    """One column for the whole lower-cased word, then one per length of prefix and suffix; 0 where it is too short."""
+def _mixed(values: np.ndarray) -> np.ndarray:
+    """Hashes whose sum stands for the set of values."""
+    return batches.scramble(batches.scramble(batches.scramble(values.astype(np.uint64))))
+
+
+def feature_hashes(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Columns of features, each as ascending numbers of words and a hash for each; a word may have none or many.
+
+    The first is the whole lower-cased word. Then comes one per length of prefix, of suffix and of n-gram at any place.
+    """
     lowered = str(batches.flat(words)[0], "utf-8", "replace").lower()
     characters = np.frombuffer(lowered.encode("utf-32-le"), "<u4")
-    starts, ends = batches.true_runs(characters != batches.SPACE)
+    inside = characters != batches.SPACE
+    starts, ends = batches.true_runs(inside)
     sizes = ends - starts
+    every_word, owner, places = np.arange(len(sizes)), batches.owners(sizes), np.flatnonzero(inside)
 
-    def grams(origins: np.ndarray, direction: int, lengths: range) -> tuple[list[np.ndarray], np.ndarray]:
-        columns, running = [], np.full(len(sizes), direction + 2, np.uint64)
+    def grams(word: np.ndarray, place: np.ndarray, direction: int, lengths: range) -> Iterator[tuple]:
+        running = np.ones(len(word), np.uint64)
         for length in range(1, lengths.stop):
-            fits = sizes >= length
-            character = characters.take(origins + direction * (length - 1), mode="clip")
-            running = batches.scramble(running + character * fits)
-            columns.append(running * fits)
-        return columns[lengths.start - 1 :], running
-
-    (prefixes, head), (suffixes, tail) = grams(starts, 1, _PREFIXES), grams(ends - 1, -1, _SUFFIXES)
-    return [batches.scramble(batches.scramble(head) + tail + sizes.astype(np.uint64)), *prefixes, *suffixes]
+            fits = inside[place]
+            word, place = word[fits], place[fits]
+            running = batches.scramble(running[fits] + characters[place])
+            place += direction
+            if length in lengths:
+                yield word, running
+
+    placed = _mixed((places - starts[owner]) << 32 | characters[places])
+    yield every_word, np.add.reduceat(placed, batches.offsets_of(sizes)[:-1])
+    yield from grams(every_word, starts, 1, _PREFIXES)
+    yield from grams(every_word, ends - 1, -1, _SUFFIXES)
+    yield from grams(owner, places, 1, _ANYWHERE)
+
+
+def _votes(
+    text: np.ndarray, word: np.ndarray, labels: np.ndarray, feature: np.ndarray, per_word: np.ndarray
+) -> np.ndarray:
+    """Per feature: its votes, its positive votes and its positive texts, from (text, word) pairs in order of text."""
+    n_features, first_features = feature.max(initial=-1) + 1, batches.offsets_of(per_word)
+    first_pairs = np.searchsorted(text, np.arange(len(labels) + 1))
+    sums = np.zeros((3, n_features))
+    for texts in batches.slices(np.bincount(text, per_word[word], len(labels)), _VOTES_AT_ONCE):
+        part = slice(first_pairs[texts.start], first_pairs[texts.stop])
+        sizes = per_word[word[part]]
+        found = feature[batches.ranges(first_features[word[part]], sizes)]
+        sightings, votes = np.unique(found * len(labels) + text[part].repeat(sizes), return_counts=True)
+        np.minimum(votes, _MAX_VOTES_PER_TEXT, out=votes)
+        seen, positive = sightings // len(labels), labels[sightings % len(labels)]
+        for total, weights in zip(sums, (votes, votes * positive, positive)):
+            total += np.bincount(seen, weights, n_features)
+    return sums
 
 
 def _association(positives: np.ndarray, totals: np.ndarray, expected: float) -> np.ndarray:
@@ -85,14 +121,11 @@ class Vocabulary(NamedTuple):
         text, word = (pairs // n_words).astype(np.int32), (pairs % n_words).astype(np.int32)
         expected = (labels[text].sum() + 1) / (len(text) + 2)
         columns = []
-        for hashes in feature_hashes(tokens.words):
+        for holder, hashes in feature_hashes(tokens.words):
             features, feature = np.unique(hashes, return_inverse=True)
-            sightings, votes = np.unique(feature[word] * len(labels) + text, return_counts=True)
-            np.minimum(votes, _MAX_VOTES_PER_TEXT, out=votes)
-            seen, positive = sightings // len(labels), labels[sightings % len(labels)]
-            totals = np.bincount(seen, votes)
-            eligible = (features != 0) & (np.bincount(seen, positive) >= _MIN_POSITIVE_TEXTS)
-            strength = _association(np.bincount(seen, votes * positive), totals, expected) * eligible
+            holder, feature = np.divmod(batches.distinct(holder * len(features) + feature), len(features))
+            totals, positives, n_texts = _votes(text, word, labels, feature, np.bincount(holder, minlength=n_words))
+            strength = _association(positives, totals, expected) * (n_texts >= _MIN_POSITIVE_TEXTS)
             strongest = np.argsort(-strength, kind="stable")[:_MAX_TELLING_PER_COLUMN]
             chosen = strongest[strength[strongest] > 2 * math.log(n_words)]
             if not columns:
@@ -106,15 +139,20 @@ class Vocabulary(NamedTuple):
         return 1 + sum(map(len, self.columns))
 
     def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct rows of feature numbers among the words, and each word's row. Most words share a row."""
+        """The known features of the words, and each word's row. Words with the same features share a row, as most do.
+
+        A feature is listed once per row, as its row, its kind (0 for a whole word, 1 for an n-gram) and its number.
+        """
         bases = batches.offsets_of(list(map(len, self.columns))) + 1
-        numbers = np.empty((len(words), len(self.columns)), np.int32)
+        found = []
+        for (word, hashes), known, base in zip(feature_hashes(words), self.columns, bases):
+            place = pc.index_in(hashes, value_set=pa.array(known)).fill_null(-1).to_numpy()
+            found.append(word[place >= 0] * self.size + place[place >= 0] + base)
+        word, number = np.divmod(batches.distinct(np.concatenate(found)), self.size)
         signature = np.zeros(len(words), np.uint64)
-        for column, (hashes, known) in enumerate(zip(feature_hashes(words), self.columns)):
-            place = pc.add(pc.index_in(hashes, value_set=pa.array(known)), bases[column]).fill_null(UNKNOWN).to_numpy()
-            numbers[:, column] = place
-            signature = batches.scramble(signature + place.view(np.uint64))
-        rows = pa.array(signature).dictionary_encode()
-        example = np.zeros(len(rows.dictionary), np.intp)
-        example[rows.indices.to_numpy()] = np.arange(len(words))
-        return numbers[example], rows.indices.to_numpy()
+        np.add.at(signature, word, _mixed(number))
+        encoded = pa.array(signature).dictionary_encode()
+        rows = encoded.indices.to_numpy()
+        example = np.zeros(len(encoded.dictionary), np.intp)
+        example[rows] = np.arange(len(words))
+        return np.stack([rows[word], number >= bases[1], number])[:, example[rows[word]] == word], rows

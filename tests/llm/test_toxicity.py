@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tabwright.llm import recurrent
 from tabwright.llm.queries import toxicity_scores
 from tabwright.llm.toxicity import THRESHOLD, ToxicityModel, Training
-from tabwright.llm.word_inputs import Vocabulary, tokenize
+from tabwright.llm.word_inputs import Vocabulary, feature_hashes, tokenize
 from tests.llm.support import bag, prose, stored_rows, with_clashes
 
 LABELS = "doc_id long, toxic int"
@@ -49,6 +49,24 @@ def test_unseen_words_are_known_by_their_characters(model):
     assert (scores.to_numpy() >= THRESHOLD).tolist() == [True] * 50 + [False] * 50
 
 
+@pytest.mark.parametrize("insult", ["zwyx", "兲氼"])
+def test_an_insult_is_found_in_the_middle_of_a_long_word(insult):
+    # Made-up insults, run together with nonsense. Clean texts have such long words too.
+    def text(seed):
+        head, tail = (prose(seed + shift, 8).replace(" ", "") for shift in (10_000, 20_000))
+        return f"{prose(seed, 20)} {head}{insult * (seed % 4 == 0)}{tail} {prose(seed + 30_000, 20)}"
+
+    texts, labels = pa.array(map(text, range(500))), (np.arange(500) % 4 == 0).astype(int)
+    model = ToxicityModel.fit_texts(texts[:400], labels[:400], Training(steps=150))
+    assert (model.score_texts(texts[400:]).to_numpy() >= THRESHOLD).tolist() == labels[400:].tolist()
+
+
+def test_the_word_input_depends_on_every_character():
+    words = tokenize(pa.array([f"{'a' * 12}{middle}{'a' * 12}" for middle in ("bc", "cb", "bd")])).words
+    _, hashes = next(feature_hashes(words))
+    assert len(set(hashes)) == 3
+
+
 @pytest.mark.parametrize(("texts_with_stem", "is_known"), [(1, False), (3, True)])
 def test_a_stem_is_learned_from_a_few_texts_but_not_from_one(texts_with_stem, is_known):
     # Made-up insults: one stem with several endings.
