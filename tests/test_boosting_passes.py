@@ -32,3 +32,10 @@ def test_slow_boosting_takes_far_fewer_jobs_than_its_trees_have_levels(spark, ro
         context.setLocalProperty("spark.jobGroup.id", None)
     assert (len(model.ensemble.roots), model.ensemble.depth) == (30, 5)
     assert 30 <= len(context.statusTracker().getJobIdsForGroup("slow boosting")) < 100
+
+
+def test_counting_ahead_changes_no_split_value_or_cover(rows, monkeypatch):
+    learner = BoostedRegressor("signal", trees=12, depth=3, rate=0.05)
+    ahead = learner.fit(rows).nodes.to_pandas()
+    monkeypatch.setattr(boosting, "_WORK_AHEAD", 0)
+    pd.testing.assert_frame_equal(learner.fit(rows).nodes.to_pandas(), ahead, rtol=0, atol=1e-12)
