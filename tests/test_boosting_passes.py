@@ -39,3 +39,12 @@ def test_counting_ahead_changes_no_split_value_or_cover(rows, monkeypatch):
     ahead = learner.fit(rows).nodes.to_pandas()
     monkeypatch.setattr(boosting, "_WORK_AHEAD", 0)
     pd.testing.assert_frame_equal(learner.fit(rows).nodes.to_pandas(), ahead, rtol=0, atol=1e-12)
+
+
+def test_indicator_features_share_their_bytes_without_loss():
+    matrix = np.random.default_rng(1).integers(0, 2, (50, 240))
+    columns = Columns(Bins(list(map(str, range(240))), [0] * 240, [np.array([0.5])] * 240))
+    codes = columns.encode(matrix * 1.0)
+    assert codes.nbytes == 50 * 30
+    for feature, (column, _, _) in enumerate(columns.digits):
+        np.testing.assert_array_equal(columns.bin_of_code(feature)[codes[column]], matrix[:, feature])
