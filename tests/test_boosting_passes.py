@@ -48,3 +48,12 @@ def test_indicator_features_share_their_bytes_without_loss():
     assert codes.nbytes == 50 * 30
     for feature, (column, _, _) in enumerate(columns.digits):
         np.testing.assert_array_equal(columns.bin_of_code(feature)[codes[column]], matrix[:, feature])
+
+
+def test_a_fit_leaves_no_blocks_in_the_cache(spark, rows):
+    def cached():
+        return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    before = cached()
+    BoostedRegressor("signal", trees=12, depth=1, rate=0.1).fit(rows)
+    assert cached() <= before
