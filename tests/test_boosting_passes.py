@@ -57,3 +57,20 @@ def test_a_fit_leaves_no_blocks_in_the_cache(spark, rows):
     before = cached()
     BoostedRegressor("signal", trees=12, depth=1, rate=0.1).fit(rows)
     assert cached() <= before
+
+
+def test_boosted_predictions_are_those_of_mllib(rows):
+    own = BoostedRegressor("signal", trees=5, depth=3, rate=0.3).fit(rows)
+    vectors = own.with_margin(rows).withColumn("vector", array_to_vector("features"))
+    other = GBTRegressor(featuresCol="vector", labelCol="signal", maxIter=5, maxDepth=3, stepSize=0.15, maxBins=64)
+    scored = other.fit(vectors).transform(vectors).select("margin", "prediction").toPandas()
+    np.testing.assert_allclose(scored.margin, scored.prediction, atol=1e-9)
+
+
+def test_blocks_are_bounded_and_hold_every_row(rows, monkeypatch):
+    monkeypatch.setattr(bins, "_MAX_ROWS_PER_BLOCK", 500)
+    training = training_rows(rows, "signal")
+    encode = Bins.learn(training, ROWS, 1, None).encode
+    blocks = list(map(Block.unpack, deal_blocks(training, encode, ROWS, 1).collect()))
+    assert max(len(block.labels) for block in blocks) < 600
+    assert sorted(np.concatenate([block.labels for block in blocks])) == sorted(rows.toPandas().signal)
