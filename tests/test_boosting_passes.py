@@ -74,3 +74,19 @@ def test_blocks_are_bounded_and_hold_every_row(rows, monkeypatch):
     blocks = list(map(Block.unpack, deal_blocks(training, encode, ROWS, 1).collect()))
     assert max(len(block.labels) for block in blocks) < 600
     assert sorted(np.concatenate([block.labels for block in blocks])) == sorted(rows.toPandas().signal)
+
+
+def test_the_histograms_of_many_blocks_add_up_in_groups_to_those_of_one(rows, monkeypatch):
+    training, weights = training_rows(rows, "y"), [1.0, 2.0]
+    columns = Columns(Bins.learn(training, ROWS, 1, weights))
+
+    def root():
+        with closing(Residuals(training, columns, ROWS, weights)) as blocks:
+            return blocks.n_blocks, blocks.histograms([], [0])
+
+    one, expected = root()
+    monkeypatch.setattr(residuals, "_ROWS_FOR_ONE_TASK", 120)
+    monkeypatch.setattr(residuals, "_SUMS_PER_GROUP", 2)
+    many, found = root()
+    assert (one, many, expected[0, 1:].sum()) == (1, 5, 3 * ROWS)
+    np.testing.assert_array_equal(found, expected)
