@@ -7,6 +7,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tabwright.llm import html_text
+from tabwright.llm.corpus import settle
 from tabwright.llm.html_blocks import Region, text_blocks
 from tabwright.llm.html_text import extract_main_text, pages_sharing
 from tabwright.llm.queries import main_text
@@ -150,3 +152,16 @@ def test_report_gives_each_page_its_article(spark, data_dir):
 def test_a_character_number_may_have_thousands_of_digits(digits, decoded):
     # Deliberately corrupted markup, made up for this test.
     assert [block.text for block in text_blocks(f"<p>a&#{digits};b &#233;&#128578;</p>")] == [f"a{decoded}b é🙂"]
+
+
+def test_the_pages_text_is_neither_stored_nor_shuffled_a_second_time(table, monkeypatch):
+    stored = []
+    monkeypatch.setattr(html_text, "settle", lambda df: stored.extend(df.columns) or settle(df))
+    articles = {number: prose(1000 + number, 40) for number in range(8)}
+    rows = [(n, f"http://site.test/{n}", unmarked_page(10, text)) for n, text in articles.items()]
+    extracted = extract_main_text(table(PAGES, rows), pages_per_part=3)
+    assert stored and "blocks" not in stored
+    plan = extracted.sparkSession._jvm.PythonSQLUtils.explainString(extracted._jdf.queryExecution(), "formatted")
+    shuffles = re.findall(r"\) Exchange\nInput .*blocks#.*\nArguments: (.*)", plan)
+    assert shuffles and not any("ENSURE_REQUIREMENTS" in shuffle for shuffle in shuffles)
+    assert bag(extracted, "page_id", "text") == Counter(articles.items())
