@@ -83,3 +83,10 @@ def test_report_matches_brute_force(spark, tiny_dir):
         n_removed = sum(end - start for start, end in runs)
         expected[doc_id, len(kept) + n_removed, n_removed, len(runs), hashlib.sha256(kept).hexdigest()] += 1
     assert bag(repeated_passages(spark, tiny_dir)) == expected
+
+
+def test_a_repeat_is_judged_by_its_bytes_however_many_words_it_has(docs):
+    short, long = (" ".join(map(str, range(first, first + 110)))[:size] for first, size in ((100, 399), (500, 400)))
+    found = remove_repeats(docs([f"a{short}b", f"c{short}d", f"e{long}f", f"g{long}h"])).collect()
+    assert len(short.split()) == 100
+    assert sorted(bytes(row.kept).decode() for row in found) == [f"a{short}b", f"c{short}d", "ef", "gh"]
