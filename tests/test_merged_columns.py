@@ -39,3 +39,9 @@ def test_the_indicators_of_several_categories_are_counted_as_one_column():
     levels = [np.eye(8, dtype=np.uint8)[random.integers(0, 8, ROWS)] for _ in range(8)]
     matrix = np.hstack([random.integers(0, 64, (ROWS, 1), np.uint8), *levels])
     assert {len(chunk.codes) for chunk in checked_chunks(matrix, random.normal(size=ROWS), None)} == {3}
+
+
+def test_a_large_block_is_cached_in_small_chunks_of_paired_numbers():
+    random = np.random.default_rng(2)
+    chunks = checked_chunks(random.integers(0, 64, (ROWS, 6)), (random.random(ROWS) < 0.1) * 1.0, [1.0, 9.0])
+    assert max(chunk.codes.shape for chunk in chunks) == (3, 2**15)
